@@ -1,0 +1,40 @@
+"""Small helpers for making and combining DataFrames."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A handful of rows, such as a run's statuses, as a DataFrame that needs no Python worker."""
+    text = F.lit(json.dumps(list(rows), default=str))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
+
+
+def compute_once(frame: DataFrame, column: str) -> DataFrame:
+    """Keep filters on an expensive column from being pushed below it.
+
+    The optimizer would copy the column's expression into every such filter, and so read each
+    timestamp's text five times over. It cannot see through a generator, even of a single value.
+    """
+    return frame.withColumn(column, F.expr(f"explode(array({column}))"))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that one of them lacks is null there."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
+
+
+def join_matching_nulls(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join on equal keys, in which null equals null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
