@@ -1,0 +1,58 @@
+"""Plain SQL statements of what the queries return, for checking the Spark plans against.
+
+Each lies in the ``sql`` folder of its query's package and is written for DuckDB, in the most
+direct way and with no thought for scale. A definition reads others by their names. To read one
+under other parameters, it starts with a line such as::
+
+    -- with earlier: current_breakage as_of=2026-03-31
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+from string import Template
+
+from lapsebook.settings import DEFAULTS
+from lapsebook.sources.schemas import SOURCES
+
+DEFAULT_PARAMETERS = {
+    "as_of": str(DEFAULTS.as_of),
+    "cycle_days": str(DEFAULTS.cycle_days),
+    "curves_from": "0001-01-01",
+    **{source.name: source.name for source in SOURCES},
+}
+
+_READS = re.compile(r"\b(?:FROM|JOIN) (\w+)")
+_VARIANT = re.compile(r"^-- with (\w+): (\w+)(.*)$", re.MULTILINE)
+_COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def definition_names() -> list[str]:
+    return sorted(_texts())
+
+
+def definition(name: str, **parameters: str) -> str:
+    """One self-contained statement over the raw tables."""
+    parameters = {**DEFAULT_PARAMETERS, **parameters}
+    steps: dict[str, str] = {}
+
+    def add(step: str) -> None:
+        text = Template(_texts()[step]).safe_substitute(parameters)
+        for needed in _READS.findall(text):
+            if needed in _texts() and needed not in steps:
+                add(needed)
+        for alias, other, changes in _VARIANT.findall(text):
+            changed = dict(pair.split("=") for pair in changes.split())
+            steps[alias] = definition(other, **{**parameters, **changed})
+        steps[step] = _COMMENT.sub("", text).strip()
+
+    add(name)
+    listed = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())
+    return f"WITH {listed}\nSELECT * FROM {name}"

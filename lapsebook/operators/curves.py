@@ -86,10 +86,12 @@ def curves_by_segment(daily_curves: DataFrame) -> DataFrame:
     )
 
 
-def attach_curves(usage: DataFrame, curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Give each cycle its segment's curve; nulls if there is none or the plan is null.
+def attach_segment_values(
+    cycles: DataFrame, per_segment: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Give each cycle its segment's row, such as the curve; nulls if it has none or no plan.
 
     Plan sizes are 16-bit integers, so however much data there is, there are at most 131,074
     segments to broadcast.
     """
-    return usage.join(F.broadcast(curves), [*SEGMENT_KEYS, *by], "left")
+    return cycles.join(F.broadcast(per_segment), [*SEGMENT_KEYS, *by], "left")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -17,6 +18,16 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(text, f"array<struct<{schema}>>")))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost blocks are recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def compute_once(frame: DataFrame, column: str) -> DataFrame:
     """Keep filters on an expensive column from being pushed below it.
 

@@ -79,6 +79,7 @@ def add_revenue(days: DataFrame, settings: Settings) -> DataFrame:
     segment = revenue.segment_estimate(
         plan, booked, price, F.col("pct_booked_today"), F.col("pct_booked_final")
     )
+    chosen = revenue.chosen_estimate(method, linear, segment)
     return days.withColumns(
         {
             "commission_revenue_usd": revenue.commission_revenue(
@@ -87,9 +88,8 @@ def add_revenue(days: DataFrame, settings: Settings) -> DataFrame:
             "method_used": method,
             "estimated_breakage_linear_usd": linear,
             "estimated_breakage_segment_usd": segment,
-            "breakage_usd": revenue.resolve_breakage(
-                F.col("actual_breakage_usd"), revenue.chosen_estimate(method, linear, segment)
-            ),
+            "estimated_breakage_usd": chosen,
+            "breakage_usd": revenue.resolve_breakage(F.col("actual_breakage_usd"), chosen),
         }
     )
 

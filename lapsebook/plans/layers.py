@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from lapsebook.operators.assignment import lesson_cycles
 from lapsebook.operators.curves import (
-    attach_curves,
+    attach_segment_values,
     curves_by_day,
     curves_by_segment,
     segment_curves,
@@ -78,7 +78,7 @@ def _burn_curves(tables: Tables, settings: Settings) -> DataFrame:
 
 def _mart(tables: Tables, settings: Settings) -> DataFrame:
     labelled = attach_students(tables[CYCLE_USAGE], tables[STAGED_STUDENTS])
-    usage = attach_curves(labelled, curves_by_segment(tables[BURN_CURVES]))
+    usage = attach_segment_values(labelled, curves_by_segment(tables[BURN_CURVES]))
     return daily_positions(usage, settings).select(*MART_COLUMNS)
 
 

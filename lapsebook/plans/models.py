@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsebook.operators.assignment import lesson_cycles, student_timelines
-from lapsebook.operators.curves import attach_curves, curves_by_day, segment_curves
+from lapsebook.operators.curves import attach_segment_values, curves_by_day, segment_curves
 from lapsebook.operators.cycles import cycle_bounds, flag_closed, flag_renewals, payment_cycles
 from lapsebook.operators.mart import (
     MART_COLUMNS,
@@ -17,6 +17,7 @@ from lapsebook.operators.mart import (
     daily_positions,
     settle,
 )
+from lapsebook.operators.ordered import OrderedGroups
 from lapsebook.operators.progress import daily_progress
 from lapsebook.operators.staging import stage
 from lapsebook.operators.usage import attach_booked, booked_hours
@@ -30,7 +31,7 @@ def positions_on(usage: DataFrame, settings: Settings, as_of: date) -> DataFrame
     """Where every payment stood on a day, under the curves that had been learned by then."""
     settings = settings.on(as_of)
     usage = flag_closed(usage, as_of)
-    return current_positions(attach_curves(usage, segment_curves(usage, settings)), settings)
+    return current_positions(attach_segment_values(usage, segment_curves(usage, settings)), settings)
 
 
 class Models:
@@ -87,10 +88,14 @@ class Models:
         """One row per payment with its cycle and its booked hours by day."""
         return self.with_booked(self.cycles)
 
+    def settled_of(self, cycles: DataFrame) -> DataFrame:
+        """The usage and actual of those cycles that have one: closed, with a plan and a price."""
+        has_actual = "is_closed AND plan_hours IS NOT NULL AND price_per_hour_usd IS NOT NULL"
+        return settle(self.with_booked(cycles.where(has_actual)))
+
     @cached_property
     def settled(self) -> DataFrame:
-        """The usage of payments that have an actual: closed, with a plan and a price."""
-        return settle(self.usage).where("actual_breakage_usd IS NOT NULL")
+        return self.settled_of(self.cycles)
 
     @cached_property
     def curves(self) -> DataFrame:
@@ -99,12 +104,12 @@ class Models:
 
     def current_of(self, cycles: DataFrame) -> DataFrame:
         """Today's position of each given cycle that has started or is undated."""
-        usage = attach_curves(self.with_booked(cycles), self.curves)
+        usage = attach_segment_values(self.with_booked(cycles), self.curves)
         return current_positions(usage, self.settings)
 
     def daily_of(self, cycles: DataFrame) -> DataFrame:
         """The position of each given cycle on each of its days so far."""
-        usage = attach_curves(self.with_booked(cycles), self.curves)
+        usage = attach_segment_values(self.with_booked(cycles), self.curves)
         return daily_positions(usage, self.settings)
 
     @cached_property

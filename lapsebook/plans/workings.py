@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsebook.operators import mart
 from lapsebook.operators.curves import SEGMENT_KEYS, mean_share
 from lapsebook.operators.cycles import numbered_cycles
-from lapsebook.operators.mart import attach_students, settle
 from lapsebook.operators.progress import every_day
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ ESTIMATE_INPUTS = ("plan_hours", "price_per_hour_usd", "hours_booked_to_date")
 
 
 def _days(models: Models, cycles: DataFrame) -> DataFrame:
-    return every_day(settle(models.with_booked(cycles)), models.settings.as_of)
+    return every_day(mart.settle(models.with_booked(cycles)), models.settings.as_of)
 
 
 def _cycle_days(spark: SparkSession, data: Locations, settings: Settings, *shown: str) -> DataFrame:
@@ -33,28 +33,30 @@ def _estimates(spark: SparkSession, data: Locations, settings: Settings, *shown:
     return Models.load(spark, data, settings).daily.select(*PAYMENT_DAY, *shown)
 
 
-def bounds(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def cycle_bounds(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """When each payment's cycle starts and ends."""
     return Models.load(spark, data, settings).intervals.select(
         "payment_id", "cycle_start", "cycle_start_date", "cycle_end_exclusive"
     )
 
 
-def closed_flags(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def closed_flag(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each cycle has ended by the reporting date."""
     return Models.load(spark, data, settings).intervals.select(
         "payment_id", "cycle_end_exclusive", "is_closed"
     )
 
 
-def numbers(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def cycle_number(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Each payment's place in its student's history."""
     return Models.load(spark, data, settings).payment_cycles.select(
         "payment_id", "student_id", "cycle_start", "cycle_number", "is_renewal"
     )
 
 
-def previous_ends(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def previous_cycle_end(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """When the student's cycle before each payment ended."""
     payments = Models.load(spark, data, settings).payments
     return numbered_cycles(payments, settings.cycle_days).select(
@@ -62,17 +64,21 @@ def previous_ends(spark: SparkSession, data: Locations, settings: Settings = DEF
     )
 
 
-def day_spine(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def cycle_day_spine(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The calendar days on which each payment is reported."""
     return _cycle_days(spark, data, settings, "cycle_start_date", "snapshot_date")
 
 
-def snapshot_keys(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def surrogate_key(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The single-column key of each payment and day."""
     return _cycle_days(spark, data, settings, "snapshot_date", "payment_snapshot_key")
 
 
-def current_flags(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def current_snapshot_flag(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which of a payment's days counts towards today's totals."""
     return _cycle_days(spark, data, settings, "snapshot_date", "is_current_snapshot")
 
@@ -82,31 +88,39 @@ def hours_to_date(spark: SparkSession, data: Locations, settings: Settings = DEF
     return _cycle_days(spark, data, settings, "snapshot_date", "hours_booked_to_date")
 
 
-def prices(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_price(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The payer and the hourly price that apply to each payment and day."""
     return _cycle_days(spark, data, settings, "student_id", "price_per_hour_usd")
 
 
-def commissions(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def commission_revenue(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The commission earned so far. It is cumulative, so it must not be summed over days."""
     shown = ("hours_booked_to_date", "price_per_hour_usd", "commission_revenue_usd")
     return _estimates(spark, data, settings, *shown)
 
 
-def actuals(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def actual_breakage(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The actual breakage, which stands on every day of a closed cycle."""
     return _cycle_days(spark, data, settings, *ESTIMATE_INPUTS, "is_closed", "actual_breakage_usd")
 
 
-def labels(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_students(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The country and channel under which each payment and day is reported."""
     models = Models.load(spark, data, settings)
-    return _days(models, attach_students(models.intervals, models.students)).select(
+    return _days(models, mart.attach_students(models.intervals, models.students)).select(
         *PAYMENT_DAY, "student_id", "country_code", "acquisition_channel"
     )
 
 
-def closed_shares(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def closed_pct_booked(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The share of its plan that each closed cycle had booked by each day: what curves average."""
     models = Models.load(spark, data, settings)
     return _days(models, models.cycles.where("is_closed")).selectExpr(
@@ -114,40 +128,52 @@ def closed_shares(spark: SparkSession, data: Locations, settings: Settings = DEF
     )
 
 
-def final_shares(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def final_day_curve(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The share of its plan that each segment ends up booking."""
     return Models.load(spark, data, settings).curves.selectExpr(
         *SEGMENT_KEYS, f"curve[{settings.cycle_days}] AS pct_booked_final"
     )
 
 
-def curve_today(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_curve_today(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where the segment's curve stands on each payment's days, and how much history it has."""
     return _estimates(spark, data, settings, *SEGMENT_KEYS, "n_closed_cycles", "pct_booked_today")
 
 
-def curve_final(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def attach_curve_final(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where the segment's curve ends, for each payment and day."""
     return _estimates(spark, data, settings, *SEGMENT_KEYS, "pct_booked_final")
 
 
-def by_own_pace(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def linear_estimate(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The linear estimate for each payment and day."""
     return _estimates(spark, data, settings, *ESTIMATE_INPUTS, "estimated_breakage_linear_usd")
 
 
-def by_segment(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_estimate(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The segment estimate for each payment and day."""
     shown = ("pct_booked_today", "pct_booked_final", "estimated_breakage_segment_usd")
     return _estimates(spark, data, settings, *ESTIMATE_INPUTS, *shown)
 
 
-def methods(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def choose_method(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Which estimate is trusted for each payment and day."""
     return _estimates(spark, data, settings, "n_closed_cycles", "method_used")
 
 
-def reported(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
+def resolve_breakage(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The reported breakage beside the three figures from which it is picked."""
     estimates = ("estimated_breakage_linear_usd", "estimated_breakage_segment_usd")
     shown = ("method_used", *estimates, "actual_breakage_usd", "breakage_usd")

@@ -49,6 +49,11 @@ class Settings:
             ends.append(ends[-1].replace(day=1) - timedelta(days=1))
         return ends[:0:-1]
 
+    @property
+    def training_cutoff(self) -> date:
+        """The month end up to which models learn, leaving two full months to test them on."""
+        return self.month_ends(3)[0]
+
     def as_text(self) -> dict[str, str]:
         """The settings in the form in which they are recorded with a stored table."""
         return {name: str(value) for name, value in asdict(self).items()}
