@@ -112,7 +112,7 @@ def segmentation_backtest(
     settings: Settings = DEFAULTS,
     trained_until: date | None = None,
 ) -> DataFrame:
-    """Curves from coarser and finer segments, learned on earlier cycles and scored on later ones."""
+    """Coarser and finer segments, learned on earlier cycles and scored on later ones."""
     cut = F.lit(trained_until or settings.training_cutoff)
     models = Models.load(spark, data, settings)
     labelled = attach_students(models.cycles.where("plan_hours > 0"), models.students)

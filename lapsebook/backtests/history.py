@@ -90,7 +90,7 @@ def as_reported_history(
 def breakage_restatement(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS, since: date | None = None
 ) -> DataFrame:
-    """How each payment's reported breakage has moved since a date, by default the last month end."""
+    """How each payment's reported breakage moved since a date, by default the last month end."""
     since = since or settings.month_ends(1)[0]
     usage = Models.load(spark, data, settings).usage
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsebook.feeds.merge import apply_changes, touched_records
+from lapsebook.feeds.merge import apply_changes, records_of, touched_records
 from lapsebook.functions.amounts import BREAKAGE
 from lapsebook.functions.dates import date_of
-from lapsebook.operators.frames import join_matching_nulls, union_all
+from lapsebook.operators.frames import union_all
 from lapsebook.operators.mart import settle
 from lapsebook.operators.ordered import fold_in_ranges, lowest
 from lapsebook.operators.staging import staged_values
@@ -64,9 +64,7 @@ def restated_actuals(sources: Sources, feeds: Sources, settings: Settings) -> Da
         touched_records(sources.lessons, feeds.lessons, LESSONS),
     ]
     students = materialize(union_all(touched).select("student_id").distinct(), "touched-students")
-    before = Sources(
-        *(join_matching_nulls(raw, students, ["student_id"], "left_semi") for raw in sources)
-    )
+    before = records_of(students, sources)
     after = before._replace(
         payments=apply_changes(before.payments, feeds.payments, PAYMENTS),
         lessons=apply_changes(before.lessons, feeds.lessons, LESSONS),

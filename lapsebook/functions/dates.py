@@ -11,6 +11,11 @@ def date_of(column: str) -> Column:
     return F.expr(f"CAST({column} AS date)")
 
 
+def midnight_of(column: str) -> Column:
+    """The start of a timestamp's day."""
+    return F.expr(f"CAST(CAST({column} AS date) AS timestamp_ntz)")
+
+
 def month_of(column: str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(date_of(column), "month")

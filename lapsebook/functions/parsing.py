@@ -7,14 +7,15 @@ accept a bare year as a timestamp), hence the patterns in front of them.
 
 from __future__ import annotations
 
-_NUMBER = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)"
-_EXPONENT = "[eE][+-]?[0-9]+"
-_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{1,6})?"
+# These fix only the shape. The casts reject a lone sign or point, February 30 and hour 24.
+_NUMBER = r"[+-]?+\d*+\.?+\d*+"
+_EXPONENT = r"[eE][+-]?\d++"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME = r"\d\d:\d\d:\d\d(?:\.\d{1,6}+)?"
 
 
 def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^ *{pattern} *\z'"
+    return rf"{text} RLIKE r'^ *+{pattern} *+\z'"
 
 
 def read_decimal(text: str, sql_type: str) -> str:

@@ -25,9 +25,11 @@ from lapsebook.operators.mart import MART_SCHEMA
 from lapsebook.plans.layers import BURN_CURVES, DAILY_PROGRESS, LESSON_CYCLES, MART, PAYMENT_CYCLES
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
+from lapsebook.sources.catalog import Layer
 from lapsebook.sources.csv_files import unpack_export
+from lapsebook.sources.schemas import SOURCES
 from lapsebook.sources.scratch import scratch_folder
-from lapsebook.sources.tables import Locations, read_feeds, read_sources
+from lapsebook.sources.tables import Locations, locate, read_feeds, read_sources
 
 # The column of each stored model whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -98,6 +100,19 @@ def breakage_cycle_length(
     return _published_mart(spark, data, replace(settings, cycle_days=cycle_days))
 
 
+def publish_views(spark: SparkSession, data: Locations) -> DataFrame:
+    """Publish only the staging views, and return what SQL users read through them."""
+    warehouse = Warehouse.temporary(spark)
+    for source in SOURCES:
+        warehouse.publish_staging(source, locate(data, source.name))
+    return union_all(
+        spark.table(warehouse.catalog.name(Layer.STAGING, source.staging_model)).select(
+            F.lit(source.staging_model).alias("model"), "*"
+        )
+        for source in SOURCES
+    )
+
+
 def publish_layers(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -127,7 +142,7 @@ def resume_stopped_refresh(
 
 
 def gated_build(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
-    """Run the gated build and return whether each source and model passed, failed or was skipped."""
+    """Run the gated build; return whether each source and model passed, failed or was skipped."""
     warehouse = Warehouse.temporary(spark)
     GatedBuild(warehouse, data, settings).run()
     return warehouse[BUILD_STATUS]

@@ -81,7 +81,8 @@ def learned_breakage_estimate(
 ) -> DataFrame:
     """Train and store the estimator on earlier cycles, and score every day of later ones."""
     models = Models.load(spark, data, settings)
-    usage = materialize(models.with_booked(attach_students(models.cycles, models.students)), "usage")
+    labelled = attach_students(models.cycles, models.students)
+    usage = materialize(models.with_booked(labelled), "usage")
     described = attach_track_record(usage, settings.cycle_days).where(IS_PRICED)
     earlier, later = _split(materialize(described, "features"), settings.training_cutoff)
 

@@ -136,6 +136,7 @@ def future_revenue_forecast(
     running = cohorts.where(F.col("start") > -cycle_days)
     future = _future_cycles(running, _market_rates(cohorts, cycle_days), cycle_days, days)
 
+    month = month_of(f"DATE '{settings.as_of}' + day")
     close = f"start + {cycle_days}"
     booked_per_day = f"(unbooked - estimated) / ({close} - greatest(start, 1) + 1)"
     return (
@@ -143,7 +144,7 @@ def future_revenue_forecast(
         .where("payments > 0")
         .withColumn("day", F.expr(f"explode(sequence(greatest(start, 1), {close}))"))
         .where(F.col("day") <= days)
-        .groupBy(MARKET, month_of(f"DATE '{settings.as_of}' + day").alias("revenue_month"), "origin")
+        .groupBy(MARKET, month.alias("revenue_month"), "origin")
         .agg(
             F.expr("sum(IF(day = start, payments, 0)) AS expected_payments"),
             F.expr("sum(IF(day = start, paid, 0)) AS paid_usd"),

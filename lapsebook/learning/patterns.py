@@ -76,10 +76,11 @@ def burn_shape_clusters(
 
 
 def _poisson_draw(*seed_columns: str) -> Column:
-    """A Poisson(1) count that depends only on the seed columns, so a retried task draws the same."""
-    thresholds = accumulate(math.exp(-1) / math.factorial(count) for count in range(8))
+    """A Poisson(1) count fixed by the seed columns, so that a retried task draws the same."""
+    cumulative = accumulate(math.exp(-1) / math.factorial(count) for count in range(8))
+    limits = (int((chance - 0.5) * 2**64) for chance in cumulative)
     uniform = f"xxhash64({', '.join(seed_columns)})"
-    cases = (f"WHEN {uniform} < {int((p - 0.5) * 2**64)}L THEN {n}" for n, p in enumerate(thresholds))
+    cases = (f"WHEN {uniform} < {limit}L THEN {count}" for count, limit in enumerate(limits))
     return F.expr(f"CASE {' '.join(cases)} ELSE 8 END")
 
 

@@ -74,7 +74,8 @@ def _values_in_memory(segments: DataFrame, moves: DataFrame, discount: float) ->
     own = segments.select("segment", "mean_breakage_usd").toArrow()
     edges = moves.toArrow()
     index = pd.Index(own["segment"].to_numpy())
-    origin, target = (index.get_indexer(edges[end].to_numpy()) for end in ("segment", "next_segment"))
+    origin = index.get_indexer(edges["segment"].to_numpy())
+    target = index.get_indexer(edges["next_segment"].to_numpy())
     weights = discount * edges["share"].to_numpy()
     means = values = own["mean_breakage_usd"].to_numpy()
     for _ in range(_most_steps(discount)):

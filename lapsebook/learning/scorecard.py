@@ -40,7 +40,9 @@ Solver = Callable[[DataFrame, int], tuple[float, Sequence[float]]]
 
 def _with_levels(rows: DataFrame, factors: Factors, target: str) -> DataFrame:
     levels = ", ".join(f"'{name}=' || CAST({value} AS string)" for name, value in factors.items())
-    return rows.selectExpr(f"array_compact(array({levels})) AS levels", f"double({target}) AS label")
+    return rows.selectExpr(
+        f"array_compact(array({levels})) AS levels", f"double({target}) AS label"
+    )
 
 
 def _fit(cells: DataFrame, solve: Solver) -> DataFrame:
@@ -70,7 +72,8 @@ def fit_ridge(rows: DataFrame, factors: Factors, target: str, penalty: float) ->
     """The effects that minimize the mean squared error plus ``penalty`` times their squares."""
 
     def solve(cells: DataFrame, n_payments: int) -> tuple[float, Sequence[float]]:
-        total, squares = cells.selectExpr("sum(weight * label)", "sum(weight * label * label)").first()
+        moments = cells.selectExpr("sum(weight * label)", "sum(weight * label * label)")
+        total, squares = moments.first()
         # MLlib divides the penalty by the label's standard deviation.
         deviation = max(squares / n_payments - (total / n_payments) ** 2, 0.0) ** 0.5
         model = LinearRegression(

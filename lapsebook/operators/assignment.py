@@ -52,9 +52,10 @@ def cycles_holding(cycles: DataFrame, lessons: DataFrame, cycle_days: int) -> Da
     """
     spans = (
         compute_once(lessons, "booked_at")
-        .groupBy(F.col("student_id").alias("_booker"), period_of("booked_at", cycle_days).alias("p"))
+        .withColumn("_period", period_of("booked_at", cycle_days))
+        .groupBy(F.col("student_id").alias("_booker"), "_period")
         .agg(F.min("booked_at").alias("_first"), F.max("booked_at").alias("_last"))
-        .withColumn("_start_period", F.expr("explode(array(p - 1, p))"))
+        .withColumn("_start_period", F.expr("explode(array(_period - 1, _period))"))
     )
     overlaps = F.expr(
         "student_id = _booker AND cycle_start <= _last AND cycle_end_exclusive > _first"

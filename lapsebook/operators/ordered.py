@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsebook.operators.frames import join_matching_nulls
+from lapsebook.operators.skew import large_groups
 from lapsebook.sources.scratch import materialize
 
 LARGE_GROUP_SETTING = "spark.lapsebook.largeGroupRows"
 LARGE_GROUP_ROWS = 100_000
 
-# Group sizes are estimated from a sample in which a group at the limit has this many rows.
-SAMPLED_ROWS_AT_LIMIT = 100
-
 
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose partial results can be put together by ``combine``."""
@@ -112,17 +110,13 @@ class OrderedGroups:
     """Folds over the earlier or later rows of each row's group.
 
     Construction runs one job over the group columns of ``sized_by`` to find the large groups.
-    Their size only picks the route: both routes process every row and give the same result, so
-    any cheap frame with about as many rows per group will do. Null is a group like any other.
+    Any cheap frame with about as many rows per group will do. Null is a group like any other.
     """
 
     def __init__(self, sized_by: DataFrame, *group: str) -> None:
         limit = int(sized_by.sparkSession.conf.get(LARGE_GROUP_SETTING, str(LARGE_GROUP_ROWS)))
-        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-        sizes = sized_by.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-        large = sizes.where(f"count > {limit * fraction}").drop("count")
         self._group = group
-        self._large = None if large.isEmpty() else materialize(large, "large-groups")
+        self._large = large_groups(sized_by, group, limit)
 
     def over_earlier(self, frame: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
         """Add a column per fold, over the rows that sort before each row.

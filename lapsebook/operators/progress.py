@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import to_hours
@@ -34,29 +34,32 @@ def started_by(usage: DataFrame, as_of: date) -> DataFrame:
     return usage.withColumn("last_day", last_day).where("last_day >= 0")
 
 
-def _on_days(usage: DataFrame, days: Column) -> DataFrame:
-    return (
-        usage.withColumn("day", days)
-        .withColumns(
-            {
-                "day_in_cycle": F.expr("CAST(day AS bigint)"),
-                "snapshot_date": F.expr("date_add(cycle_start_date, day)"),
-                "hours_booked_to_date": to_hours(F.expr("booked[day]")),
-                "is_current_snapshot": F.expr("day = last_day"),
-            }
-        )
-        .withColumn("payment_snapshot_key", surrogate_key("payment_id", "snapshot_date"))
+def _on_days(usage: DataFrame, days: str) -> DataFrame:
+    return usage.selectExpr("*", f"{days} AS day").withColumns(
+        {
+            "day_in_cycle": F.expr("CAST(day AS bigint)"),
+            "snapshot_date": F.expr("date_add(cycle_start_date, day)"),
+            "hours_booked_to_date": to_hours(F.expr("booked[day]")),
+            "is_current_snapshot": F.expr("day = last_day"),
+        }
     )
 
 
 def every_day(usage: DataFrame, as_of: date) -> DataFrame:
     """One row per cycle and day up to ``as_of``, whether or not anything was booked on it."""
-    return _on_days(started_by(usage, as_of), F.expr("explode(sequence(0, last_day))"))
+    # Formatting the parts of the key per payment keeps that work out of the loop over days.
+    with_texts = started_by(usage, as_of).selectExpr(
+        "*",
+        "CAST(payment_id AS string) AS id_text",
+        "CAST(sequence(cycle_start_date, cycle_start_date + last_day) AS array<string>) AS dates",
+    )
+    days = _on_days(with_texts, "explode(sequence(0, last_day))")
+    return days.withColumn("payment_snapshot_key", surrogate_key("id_text", "dates[day]"))
 
 
 def latest_day(usage: DataFrame, as_of: date) -> DataFrame:
     """Each cycle's last row of ``every_day``, without producing the others."""
-    return _on_days(started_by(usage, as_of), F.col("last_day"))
+    return _on_days(started_by(usage, as_of), "last_day")
 
 
 def every_month(usage: DataFrame, as_of: date) -> DataFrame:

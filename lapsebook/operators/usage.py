@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import to_hundredths
-from lapsebook.functions.dates import period_of
+from lapsebook.functions.dates import date_of, midnight_of, period_of
 from lapsebook.operators.assignment import booking_instants, join_cycles
 from lapsebook.operators.cycles import cycle_bounds
 from lapsebook.operators.frames import union_all
 from lapsebook.operators.ordered import OrderedGroups, total
+from lapsebook.operators.skew import large_groups
 from lapsebook.sources.scratch import materialize
 
+# From about this many overlapping cycles on, running totals cost less than pairs.
+CROWDED_ACCOUNT_PAYMENTS = 100
 CROWDED_SETTING = "spark.lapsebook.crowdedAccountPayments"
-CROWDED_ACCOUNT_PAYMENTS = 16
 
 
 def _sums_where(conditions: Sequence[str]) -> Column:
@@ -30,63 +32,73 @@ def _sums_where(conditions: Sequence[str]) -> Column:
     return F.expr(f"array({sums})").alias("booked")
 
 
-def _sum_pairs(cycles: DataFrame, lessons: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Pair bookings with the cycles that hold them and add them up before the next shuffle."""
+def _pairs(payments: DataFrame, bookings: DataFrame, cycle_days: int) -> DataFrame:
+    """Each booking with each cycle that holds it, and the ``day`` of the cycle it falls on."""
+    pairs = join_cycles(bookings, cycle_bounds(payments, cycle_days), cycle_days, "inner")
+    return pairs.withColumn("day", F.datediff(date_of("booked_at"), "cycle_start_date"))
+
+
+def _sum_bookings(payments: DataFrame, lessons: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Pair bookings with their cycles, and add them up before the next shuffle."""
     longest = max(lengths)
     bookings = lessons.select(
         "student_id", "booked_at", to_hundredths("hours_booked").alias("hundredths")
     )
     by_day_end = [f"day <= {day}" for day in range(longest)]
-    by_close = [f"booked_at < cycle_start + make_dt_interval({length})" for length in lengths]
-    return (
-        join_cycles(bookings, cycles, longest, "inner")
-        .withColumn("day", F.expr("datediff(CAST(booked_at AS date), cycle_start_date)"))
-        .groupBy("payment_id")
-        .agg(_sums_where(by_day_end + by_close))
-    )
+    by_close = [
+        "true" if length == longest else f"booked_at < cycle_start + make_dt_interval({length})"
+        for length in lengths
+    ]
+    pairs = _pairs(payments, bookings, longest)
+    return pairs.groupBy("payment_id").agg(_sums_where(by_day_end + by_close))
 
 
-def _subtract_readings(cycles: DataFrame, lessons: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Read the student's running total at each cut-off and subtract the one at the cycle's start.
+def _sum_whole_days(payments: DataFrame, lessons: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The same totals with work that stays linear, however many of the cycles overlap.
 
-    The work is linear in payments and bookings, however many of the cycles overlap.
+    Cycles are paired with daily totals instead of bookings. The first and last day are only
+    partly inside a cycle; they are corrected from a running total within each student's day.
     """
-    moments = [
-        "cycle_start",
-        *(f"CAST(cycle_start_date + {day + 1} AS timestamp_ntz)" for day in range(max(lengths))),
-        *(f"cycle_start + make_dt_interval({length})" for length in lengths),
-    ]
-    readings = cycles.where("cycle_start IS NOT NULL").selectExpr(
-        "student_id", "payment_id", f"posexplode(array({', '.join(moments)})) AS (slot, booked_at)"
+    longest = max(lengths)
+    instants = materialize(booking_instants(lessons).dropna(), "pooled-bookings")
+    daily = instants.groupBy("student_id", midnight_of("booked_at").alias("booked_at")).agg(
+        F.sum("hundredths").alias("hundredths")
     )
-    timeline = materialize(union_all([readings, booking_instants(lessons)]), "timeline")
-    running = OrderedGroups(timeline, "student_id").over_earlier(
-        timeline, ["booked_at", "slot IS NULL", "payment_id"], so_far=total(F.col("hundredths"))
+    from_midnight = payments.withColumn("payment_at", midnight_of("payment_at"))
+    whole_days = _pairs(from_midnight, daily, longest)
+
+    edges = (
+        payments.where("payment_at IS NOT NULL")
+        .withColumn("edge", F.explode(F.lit([0, *lengths])))
+        .withColumn("booked_at", F.expr("payment_at + make_dt_interval(edge)"))
     )
-    since_start = ", ".join(
-        f"max(IF(slot = {slot}, so_far, NULL)) - max(IF(slot = 0, so_far, NULL))"
-        for slot in range(1, len(moments))
+    timeline = union_all([edges, instants]).withColumn("booked_date", date_of("booked_at"))
+    running = OrderedGroups(timeline, "student_id", "booked_date").over_earlier(
+        timeline, ["booked_at", "edge IS NULL", "payment_id"], before=total(F.col("hundredths"))
     )
-    return (
-        running.where("slot IS NOT NULL")
-        .groupBy("payment_id")
-        .agg(F.expr(f"array({since_start})").alias("booked"))
+    corrections = running.where("edge IS NOT NULL").selectExpr(
+        "payment_id",
+        "edge",
+        "IF(edge = 0, 0, NULL) AS day",
+        "IF(edge = 0, -before, before) AS hundredths",
     )
+    by_day_end = [f"day <= {day}" for day in range(longest)]
+    by_close = [f"day < {length} OR edge = {length}" for length in lengths]
+    parts = union_all([whole_days, corrections])
+    return parts.groupBy("payment_id").agg(_sums_where(by_day_end + by_close))
 
 
-def crowded_accounts(cycles: DataFrame, cycle_days: int) -> DataFrame | None:
+def crowded_accounts(payments: DataFrame, cycle_days: int) -> DataFrame | None:
     """The students who start very many cycles within one cycle length; None if there are none.
 
     Pairing such a pooled account's bookings with its cycles would take quadratic work.
     """
-    limit = int(cycles.sparkSession.conf.get(CROWDED_SETTING, str(CROWDED_ACCOUNT_PAYMENTS)))
-    crowded = (
-        cycles.groupBy("student_id", period_of("cycle_start", cycle_days))
-        .agg(F.count("cycle_start").alias("n_cycles"))
-        .where(f"student_id IS NOT NULL AND n_cycles > {limit}")
-        .select("student_id")
+    limit = int(payments.sparkSession.conf.get(CROWDED_SETTING, str(CROWDED_ACCOUNT_PAYMENTS)))
+    starts = payments.where("student_id IS NOT NULL").withColumn(
+        "period", period_of("payment_at", cycle_days)
     )
-    return None if crowded.isEmpty() else materialize(crowded.distinct(), "crowded-accounts")
+    crowded = large_groups(starts, ["student_id", "period"], limit)
+    return None if crowded is None else crowded.drop("period")
 
 
 def booked_hours(payments: DataFrame, lessons: DataFrame, *lengths: int) -> DataFrame:
@@ -95,13 +107,13 @@ def booked_hours(payments: DataFrame, lessons: DataFrame, *lengths: int) -> Data
     With several cycle lengths the array holds the day ends of the longest cycle and then the
     total at the close of each length; ``booked_under`` cuts one length's history out of it.
     """
-    cycles = cycle_bounds(payments.select("payment_id", "student_id", "payment_at"), max(lengths))
-    crowded = crowded_accounts(cycles, max(lengths))
+    payments = payments.select("payment_id", "student_id", "payment_at")
+    crowded = crowded_accounts(payments, max(lengths))
     if crowded is None:
-        return _sum_pairs(cycles, lessons, lengths)
-    ordinary = _sum_pairs(cycles.join(crowded, "student_id", "left_anti"), lessons, lengths)
-    pooled = _subtract_readings(
-        cycles.join(crowded, "student_id", "left_semi"),
+        return _sum_bookings(payments, lessons, lengths)
+    ordinary = _sum_bookings(payments.join(crowded, "student_id", "left_anti"), lessons, lengths)
+    pooled = _sum_whole_days(
+        materialize(payments.join(crowded, "student_id", "left_semi"), "pooled-payments"),
         lessons.join(crowded, "student_id", "left_semi"),
         lengths,
     )
@@ -123,15 +135,30 @@ def attach_booked(cycles: DataFrame, booked: DataFrame, *lengths: int) -> DataFr
 
 
 def usage_from_assignments(cycles: DataFrame, assignments: DataFrame, cycle_days: int) -> DataFrame:
-    """Cycle usage from bookings that are already assigned to their payments."""
-    daily = (
+    """Cycle usage from bookings that are already assigned to their payments.
+
+    A cycle's dates are consecutive, so each has its own slot on a ring of that many days. The
+    bookings can thus be folded into one row per payment before they meet the payment's start
+    date, which then says where on the ring to begin reading.
+    """
+    slots = cycle_days + 1
+    rings = (
         assignments.where("payment_id IS NOT NULL")
-        .groupBy("payment_id", "booked_date")
-        .agg(F.sum(to_hundredths("hours_booked")).alias("hundredths"))
+        .select(
+            "payment_id",
+            F.expr(f"pmod(unix_date(booked_date), {slots}) AS slot"),
+            to_hundredths("hours_booked").alias("hundredths"),
+        )
+        .groupBy("payment_id")
+        .agg(_sums_where([f"slot <= {slot}" for slot in range(slots)]))
+    )
+    up_to = f"IF(slot < {slots}, booked[slot], booked[{cycle_days}] + booked[slot - {slots}])"
+    unrolled = (
+        f"transform(sequence(first_slot, first_slot + {cycle_days}),"
+        f" slot -> {up_to} - coalesce(get(booked, first_slot - 1), 0))"
     )
     return (
-        cycles.join(daily, "payment_id", "left")
-        .withColumn("day", F.datediff("booked_date", "cycle_start_date"))
-        .groupBy(*cycles.columns)
-        .agg(_sums_where([f"day <= {day}" for day in range(cycle_days + 1)]))
+        attach_booked(cycles, rings, cycle_days)
+        .withColumn("first_slot", F.expr(f"pmod(zeroifnull(unix_date(cycle_start_date)), {slots})"))
+        .selectExpr(*cycles.columns, f"{unrolled} AS booked")
     )

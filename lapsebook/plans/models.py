@@ -31,7 +31,8 @@ def positions_on(usage: DataFrame, settings: Settings, as_of: date) -> DataFrame
     """Where every payment stood on a day, under the curves that had been learned by then."""
     settings = settings.on(as_of)
     usage = flag_closed(usage, as_of)
-    return current_positions(attach_segment_values(usage, segment_curves(usage, settings)), settings)
+    curves = segment_curves(usage, settings)
+    return current_positions(attach_segment_values(usage, curves), settings)
 
 
 class Models:

@@ -6,16 +6,15 @@ only its own row, and warns.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import attrgetter
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsebook.functions.revenue import LINEAR, SEGMENT
-from lapsebook.operators.frames import union_all
+from lapsebook.operators.frames import literal_rows
 from lapsebook.plans.layers import (
     BURN_CURVES,
     DAILY_PROGRESS,
@@ -28,6 +27,7 @@ from lapsebook.plans.layers import (
     Tables,
 )
 from lapsebook.quality import rules
+from lapsebook.session import run_concurrently
 from lapsebook.settings import Settings
 from lapsebook.sources.schemas import LESSONS, PAYMENTS, SOURCES
 
@@ -96,8 +96,10 @@ def not_null(model: str, column: str, severity: str = WARN) -> Check:
 
 
 def unique(model: str, column: str) -> Check:
+    find = rules.repeated_daily_keys if model in (DAILY_PROGRESS, MART) else rules.repeated_values
+
     def rule(tables: Tables, _: Settings) -> DataFrame:
-        return rules.repeated_values(tables[model], column)
+        return find(tables[model], column)
 
     return Check(model, "unique", rule, column, ERROR)
 
@@ -161,29 +163,34 @@ def by_model(checks: Iterable[Check]) -> Iterator[tuple[str, list[Check]]]:
         yield model, list(group)
 
 
-def _count_failures(rows: DataFrame, counts: dict[Check, str]) -> DataFrame:
-    results = ", ".join(
-        f"struct('{check.model}' AS model, '{check.name}' AS check_name,"
-        f" nullif('{check.column or ''}', '') AS column_name, '{check.severity}' AS severity,"
-        f" {count} AS failures)"
-        for check, count in counts.items()
+def count_failures(
+    spark: SparkSession, tables: Tables, settings: Settings, checks: Sequence[Check] = CHECKS
+) -> dict[Check, int]:
+    """Count each check's violations. Checks that judge single rows share one scan per table."""
+
+    def count(group: list[Check]) -> Iterable[tuple[Check, int]]:
+        first = group[0]
+        if not first.judges_single_rows:
+            return [(first, first.violations(tables, settings).count())]
+        counts = tables[first.model].selectExpr(*(f"count_if({check.rule})" for check in group))
+        return zip(group, counts.first())
+
+    groups = [[check] for check in checks if not check.judges_single_rows]
+    groups += [group for _, group in by_model(c for c in checks if c.judges_single_rows)]
+    return dict(chain.from_iterable(run_concurrently(spark, count, groups)))
+
+
+def report(spark: SparkSession, failures: Mapping[Check, int]) -> DataFrame:
+    """One row per check with its number of violations and its status."""
+    rows = (
+        {
+            "model": check.model,
+            "check_name": check.name,
+            "column_name": check.column,
+            "severity": check.severity,
+            "failures": count,
+            "status": check.severity if count else PASS,
+        }
+        for check, count in failures.items()
     )
-    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
-
-
-def run_checks(tables: Tables, settings: Settings, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """One row per check with its number of violations and its status.
-
-    All the checks that judge single rows of a table share one scan of it.
-    """
-    row_checks = [check for check in checks if check.judges_single_rows]
-    counts = [
-        _count_failures(tables[model], {check: f"count_if({check.rule})" for check in group})
-        for model, group in by_model(row_checks)
-    ]
-    counts += [
-        _count_failures(check.violations(tables, settings), {check: "count(*)"})
-        for check in checks
-        if not check.judges_single_rows
-    ]
-    return union_all(counts).withColumn("status", F.expr(f"IF(failures = 0, '{PASS}', severity)"))
+    return literal_rows(spark, rows, REPORT_SCHEMA)

@@ -38,7 +38,8 @@ def quality_report(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build every model without publishing it, and report the outcome of every check."""
-    return checks.run_checks(unpublished_tables(read_sources(spark, data), settings), settings)
+    tables = unpublished_tables(read_sources(spark, data), settings)
+    return checks.report(spark, checks.count_failures(spark, tables, settings))
 
 
 def check_unique(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:

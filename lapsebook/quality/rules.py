@@ -12,6 +12,7 @@ from lapsebook.functions.amounts import HOURS
 from lapsebook.functions.dates import date_of
 from lapsebook.operators.cycles import number_cycles
 from lapsebook.operators.ordered import OrderedGroups
+from lapsebook.sources.scratch import materialize
 
 
 def _count_by(rows: DataFrame, column: str) -> DataFrame:
@@ -23,6 +24,27 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return _count_by(rows.where(f"{column} IS NOT NULL"), column).where("n_records > 1")
 
 
+def repeated_daily_keys(rows: DataFrame, column: str) -> DataFrame:
+    """``repeated_values`` for a text key that ends in a day, without shuffling every row.
+
+    Keys that differ only in their last two characters form a block, in which each sets one bit.
+    A block can hold a repeat only if it has more rows than bits, and only such blocks are searched.
+    """
+    # Bytes can be cut anywhere at once, while text has to be walked from its start.
+    key = f"binary({column})"
+    block = F.expr(f"substr({key}, 1, octet_length({column}) - 2)")
+    bit = f"ascii(string(substr({key}, -2, 1))) * 10 + ascii(string(substr({key}, -1, 1)))"
+    suspects = (
+        rows.groupBy(block.alias("suspect"))
+        .agg(F.expr(f"count({column}) > bit_count(bit_or(shiftleft(1L, {bit}))) AS is_overfull"))
+        .where("is_overfull")
+    )
+    if suspects.isEmpty():
+        return repeated_values(rows.limit(0), column)
+    stored = materialize(suspects, "suspect-keys")
+    return repeated_values(rows.join(stored, block == F.col("suspect"), "left_semi"), column)
+
+
 def unexpected_values(rows: DataFrame, column: str, allowed: Sequence[int | str]) -> DataFrame:
     """Non-null values outside the allowed list, with ``n_records``."""
     return _count_by(rows, column).where(~F.col(column).isin(*allowed))

@@ -79,6 +79,7 @@ TOPICS = {
         trials.production_refresh,
         trials.breakage_backfill,
         trials.breakage_cycle_length,
+        trials.publish_views,
         trials.publish_layers,
         trials.resume_stopped_refresh,
         trials.gated_build,

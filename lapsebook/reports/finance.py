@@ -66,7 +66,7 @@ def subscribers_by_day(cycles: DataFrame, settings: Settings) -> DataFrame:
 def daily_open_balance(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """For every day, the prepaid hours still unbooked in the cycles then running, and their value."""
+    """Per day, the prepaid hours still unbooked in the cycles then running, and their value."""
     models = Models.load(spark, data, settings)
     dated = models.with_booked(models.intervals.where("cycle_start IS NOT NULL"))
     balance = F.expr("greatest(plan_hours * 100L - booked[day], 0)")

@@ -90,7 +90,8 @@ def cohort_breakage(
 ) -> DataFrame:
     """Each signup month through its cycles: how many still pay, and what they leave unused."""
     models = Models.load(spark, data, settings)
-    members = models.students.select("student_id", month_of("joined_at").alias("join_month")).dropna()
+    dated = models.students.where("joined_at IS NOT NULL")
+    members = dated.select("student_id", month_of("joined_at").alias("join_month"))
     # One row per calendar month.
     sizes = F.broadcast(members.groupBy("join_month").agg(F.count("*").alias("cohort_size")))
     started = models.payment_cycles.where(F.col("cycle_start_date") <= F.lit(settings.as_of))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 from decimal import Decimal
@@ -58,5 +59,17 @@ class Settings:
         """The settings in the form in which they are recorded with a stored table."""
         return {name: str(value) for name, value in asdict(self).items()}
 
+    @classmethod
+    def from_text(cls, recorded: Mapping[str, str]) -> Settings:
+        """Undo ``as_text``."""
+        lookback = recorded["lookback_months"]
+        return cls(
+            as_of=date.fromisoformat(recorded["as_of"]),
+            cycle_days=int(recorded["cycle_days"]),
+            commission_rate=Decimal(recorded["commission_rate"]),
+            min_closed_cycles=int(recorded["min_closed_cycles"]),
+            lookback_months=None if lookback == str(None) else int(lookback),
+        )
+
 
 DEFAULTS = Settings()

@@ -33,13 +33,6 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str, label: str) -> str:
-        """Make a new, uniquely named folder that is removed again when the application ends."""
-        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._system.deleteOnExit(self._path(folder))
-        return folder
-
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder a name that must still be free."""
         if self.exists(new) or not self._system.rename(self._path(old), self._path(new)):
@@ -61,3 +54,18 @@ class Files:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Files):
+    """A new, uniquely named folder, which goes again on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._own = self._path(self.path)
+        self._system.mkdirs(self._own)
+        self._system.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        self._system.delete(self._own, True)
+        self._system.cancelDeleteOnExit(self._own)

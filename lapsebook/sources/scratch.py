@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsebook.sources.files import Files
+from lapsebook.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session without one gets a temporary one."""
@@ -24,9 +29,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared one, which lasts as long as the application."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent, label)
+    """A new folder inside the shared one. It lasts until its scope, or the application, ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    _SCOPE.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block, so that a stream does not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

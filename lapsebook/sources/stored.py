@@ -9,6 +9,7 @@ uses are written over by later changes.
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Collection
 from typing import Any, NamedTuple
 
@@ -20,6 +21,13 @@ from lapsebook.sources.files import Files
 MONTH_COLUMN = "stored_month"
 UNDATED = "undated"
 
+# Appends add folders. A month is rewritten as one folder again when it has this many.
+MAX_FOLDERS_PER_MONTH = 64
+
+
+def _month_in(folder: str) -> str:
+    return folder.partition("=")[2]
+
 
 def _month_label(day: str) -> str:
     return f"coalesce(CAST(trunc(CAST({day} AS date), 'month') AS string), '{UNDATED}')"
@@ -38,18 +46,28 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files = Files(spark, folder)
         self._folder = folder
-
-    def _entries(self) -> list[str]:
-        return [name for name in self._files.names(self._folder) if name.endswith(".json")]
+        self._seen = 0
+
+    def _entry(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _last_number(self) -> int:
+        """Entries count from 1 without gaps, so the last is found without listing them all."""
+        step = 1
+        while step:
+            if self._files.exists(self._entry(self._seen + step)):
+                self._seen += step
+                step *= 2
+            else:
+                step //= 2
+        return self._seen
 
     def latest(self) -> dict[str, Any]:
-        entries = self._entries()
-        return self._files.read_json(f"{self._folder}/{entries[-1]}") if entries else {}
+        number = self._last_number()
+        return self._files.read_json(self._entry(number)) if number else {}
 
     def record(self, **entry: Any) -> None:
-        entries = self._entries()
-        number = int(entries[-1].removesuffix(".json")) + 1 if entries else 0
-        self._files.write_json(f"{self._folder}/{number:010d}.json", entry)
+        self._files.write_json(self._entry(self._last_number() + 1), entry)
 
 
 class Draft(NamedTuple):
@@ -110,25 +128,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self._path}")
         folders = entry.get("folders", [])
         if months is not None:
-            folders = [folder for folder in folders if folder.rpartition("=")[2] in months]
+            folders = [folder for folder in folders if _month_in(folder) in months]
         return self._scan(folders, schema)
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows to a spare folder without changing the table."""
-        in_use = {folder.partition("/")[0] for folder in self._folders()}
-        spare = next(f"v{n}" for n in itertools.count() if f"v{n}" not in in_use)
-        target = f"{self._path}/{spare}"
-        if self._by_month_of is None:
-            rows.write.mode("overwrite").parquet(target)
-            folders = [spare]
-        else:
-            # Rebalancing merges small months into few files and splits heavy ones over many tasks.
-            labelled = rows.withColumn(MONTH_COLUMN, F.expr(_month_label(self._by_month_of)))
-            writer = labelled.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
-            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(target)
-            names = self._files.names(target)
-            folders = [f"{spare}/{name}" for name in names if name.startswith(MONTH_COLUMN)]
-        return Draft(self._scan(folders, _schema_text(rows)), folders)
+        return self._write(rows, self._by_month_of)
 
     def commit(self, draft: Draft, keep: Collection[str] = (), **notes: Any) -> None:
         """Make the draft, along with the ``keep`` folders, the table's contents."""
@@ -138,16 +143,40 @@ class StoredTable:
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace all contents, and return the new ones as stored."""
         draft = self.write(rows)
+        if not draft.folders:
+            # No rows make no months, but a reader of ``location`` needs a file for the schema.
+            draft = self._write(draft.rows, by_month_of=None)
         self.commit(draft, **notes)
         return draft.rows
 
     def replace_months(self, rows: DataFrame, months: Collection[str], **notes: Any) -> None:
         """Replace the contents of some months and leave the files of the others alone."""
-        keep = [folder for folder in self._folders() if folder.rpartition("=")[2] not in months]
+        keep = [folder for folder in self._folders() if _month_in(folder) not in months]
         self.commit(self.write(rows), keep, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows. A month that has become scattered over many folders is then compacted."""
         self.commit(self.write(rows), self._folders(), **notes)
+        n_folders = Counter(map(_month_in, self._folders()))
+        scattered = {month for month, n in n_folders.items() if n >= MAX_FOLDERS_PER_MONTH}
+        if scattered:
+            self.replace_months(self.read(scattered), scattered, **notes)
+
+    def _write(self, rows: DataFrame, by_month_of: str | None) -> Draft:
+        in_use = {folder.partition("/")[0] for folder in self._folders()}
+        spare = next(f"v{n}" for n in itertools.count() if f"v{n}" not in in_use)
+        target = f"{self._path}/{spare}"
+        if by_month_of is None:
+            rows.write.mode("overwrite").parquet(target)
+            folders = [spare]
+        else:
+            # Rebalancing merges small months into few files and splits heavy ones over many tasks.
+            labelled = rows.withColumn(MONTH_COLUMN, F.expr(_month_label(by_month_of)))
+            writer = labelled.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(target)
+            names = self._files.names(target)
+            folders = [f"{spare}/{name}" for name in names if name.startswith(MONTH_COLUMN)]
+        return Draft(self._scan(folders, _schema_text(rows)), folders)
 
     def _folders(self) -> list[str]:
         return self._journal.latest().get("folders", [])

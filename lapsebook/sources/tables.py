@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsebook.session import run_concurrently
 from lapsebook.sources.schemas import SOURCES, Source
 
 # A folder that holds <table name>.parquet, or the Parquet path or catalog table of each source.
@@ -49,9 +51,10 @@ def read_source(spark: SparkSession, locations: Locations, source: Source) -> Da
 
 def read_sources(spark: SparkSession, locations: Locations) -> Sources:
     """Read the three raw sources."""
-    return Sources(*(read_source(spark, locations, source) for source in SOURCES))
+    return Sources(*run_concurrently(spark, partial(read_source, spark, locations), SOURCES))
 
 
 def read_feeds(spark: SparkSession, locations: Locations) -> Sources:
     """Read the change feeds of the three sources."""
-    return Sources(*(read_table(spark, locations, source.feed) for source in SOURCES))
+    feeds = (source.feed for source in SOURCES)
+    return Sources(*run_concurrently(spark, partial(read_table, spark, locations), feeds))

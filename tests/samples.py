@@ -46,7 +46,8 @@ TICK = timedelta(microseconds=1)
 
 BAD_TIMES = [None, "", "n/a", "2026", "2026-02-30 10:00:00", "2026-01-05 24:00:00", "9/1/2026"]
 BAD_NUMBERS = [None, "", "8h", "1,5", "NaN", "1e12"]
-COUNTRIES = ["ES", "ES", "ES", "US", "US", "es", " ES", "", None, 'a,"b"', "é", "é"]
+COUNTRIES = ["ES", "ES", "ES", "US", "US", "es", " ES", "", None, 'a,"b"']
+COUNTRIES += ["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
 
 # Times that clocks in New York skip or repeat, and one far outside the usual history.
 ODD_STARTS = [datetime(2026, 3, 8, 2, 30), datetime(2025, 10, 5, 1, 30), datetime(1969, 12, 20)]
@@ -86,7 +87,8 @@ class _Faker:
     def starts(self, first: datetime) -> list[datetime]:
         slips = [TICK, -TICK, timedelta(seconds=1), timedelta(hours=-5), -CYCLE, CYCLE]
         slips += [timedelta(days=days) for days in (-9, 1, 7, 8)]
-        gaps = (CYCLE + self.mostly(timedelta(), slips, 0.5) for _ in range(self.random.randint(0, 6)))
+        renewals = range(self.random.randint(0, 6))
+        gaps = (CYCLE + self.mostly(timedelta(), slips, 0.5) for _ in renewals)
         return list(itertools.accumulate(gaps, initial=first))
 
     def bookings(self, start: datetime) -> list[datetime]:
@@ -115,7 +117,7 @@ def export_lines(tables: dict[str, list[tuple]]) -> list[tuple]:
         text = io.StringIO()
         csv.writer(text).writerows(tables[source.name])
         for part, records in enumerate(itertools.batched(text.getvalue().splitlines() + junk, 90)):
-            header = "﻿" * (part % 2) + ",".join(source.raw_columns)
+            header = "\N{BYTE ORDER MARK}" * (part % 2) + ",".join(source.raw_columns)
             for line_no, line in enumerate([header, *records], start=1):
                 lines.append((source.name, f"{source.name}_{part}.csv", line_no, line))
     return [(line_id, *line) for line_id, line in enumerate(lines)]
@@ -126,14 +128,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     fake = _Faker(seed)
     payers = [*range(1, 50), None, None]
     firsts = ODD_STARTS + [fake.moment() for _ in payers]
-    cycles = [(payer, start) for payer, first in zip(payers, firsts) for start in fake.starts(first)]
+    cycles = [(payer, at) for payer, first in zip(payers, firsts) for at in fake.starts(first)]
     cycles += [(POOLED_ACCOUNT, fake.moment()) for _ in range(len(cycles) // 2)]
     fake.random.shuffle(cycles)
 
     students = [fake.student(student_id) for student_id in [*range(1, 46), 60, 61]]
     payments = [fake.payment(payer, start) for payer, start in cycles]
     lessons = [fake.lesson(payer, at) for payer, start in cycles for at in fake.bookings(start)]
-    lessons += [fake.lesson(fake.random.choice([60, 99, *payers]), fake.moment()) for _ in range(60)]
+    anyone = [60, 99, *payers]
+    lessons += [fake.lesson(fake.random.choice(anyone), fake.moment()) for _ in range(60)]
     lessons += fake.random.sample(lessons, 20) + [lessons[0]] * 10
     fake.random.shuffle(lessons)
 
