@@ -12,7 +12,7 @@ from lapsebook.backtests.history import as_reported
 from lapsebook.functions.dates import month_of
 from lapsebook.functions.revenue import LINEAR, SEGMENT
 from lapsebook.operators.curves import SEGMENT_KEYS
-from lapsebook.operators.mart import attach_students, daily_positions
+from lapsebook.operators.mart import daily_positions
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.schemas import STUDENT_LABELS
@@ -115,7 +115,7 @@ def segmentation_backtest(
     """Coarser and finer segments, learned on earlier cycles and scored on later ones."""
     cut = F.lit(trained_until or settings.training_cutoff)
     models = Models.load(spark, data, settings)
-    labelled = attach_students(models.cycles.where("plan_hours > 0"), models.students)
+    labelled = models.labelled_cycles.where("plan_hours > 0")
     settled = materialize(models.settled_of(labelled), "settled")
     schemes = ", ".join(_segment_under(scheme, columns) for scheme, columns in SCHEMES.items())
     segmented = settled.selectExpr("*", f"inline(array({schemes}))")

@@ -1,4 +1,4 @@
-"""What other cycle lengths would do to revenue and to the assignment of bookings."""
+"""What other cycle lengths, or a grace period after the close, would do to revenue."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsebook.functions.amounts import sum_or_zero
+from lapsebook.functions.amounts import BREAKAGE, COMMISSION, HOURS, sum_or_zero, to_hours
 from lapsebook.functions.dates import days_after
+from lapsebook.functions.revenue import commission_revenue
 from lapsebook.operators.assignment import booking_instants, count_covering_cycles
 from lapsebook.operators.curves import (
     attach_segment_values,
@@ -21,10 +22,12 @@ from lapsebook.operators.frames import literal_rows, union_all
 from lapsebook.operators.mart import current_positions
 from lapsebook.operators.usage import attach_booked, booked_hours, booked_under
 from lapsebook.plans.models import Models
+from lapsebook.quality.reconciliation import explain_orphans
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.tables import Locations
 
 CYCLE_LENGTHS = (14, 21, 28, 30, 35)
+GRACE_PERIODS = (1, 3, 7, 14)
 
 LENGTH = "cycle_length_days"
 
@@ -81,3 +84,42 @@ def cycle_length_sweep(
     return parts.groupBy(LENGTH).agg(
         *(sum_or_zero(name, sql_type).alias(name) for name, sql_type in parts.drop(LENGTH).dtypes)
     )
+
+
+def grace_period_sweep(
+    spark: SparkSession,
+    data: Locations,
+    settings: Settings = DEFAULTS,
+    periods: Sequence[int] = GRACE_PERIODS,
+) -> DataFrame:
+    """What it would cost to let expired hours pay for bookings made a few days after the close.
+
+    Only bookings that fell in no cycle count, and only up to the hours that had expired.
+    """
+    models = Models.load(spark, data, settings)
+    late = (
+        explain_orphans(models.lessons, models.intervals)
+        .withColumn("grace_days", F.explode(F.lit(list(periods))))
+        .where("days_after_close <= grace_days")
+        .groupBy(F.col("previous_payment_id").alias("payment_id"), "grace_days")
+        .agg(sum_or_zero("hours_booked", HOURS).alias("late_hours"))
+    )
+    expired = F.col("plan_hours") - to_hours(F.array_max("booked"))
+    rescued = (
+        late.join(models.settled_of(models.intervals), "payment_id")
+        .withColumn("hours", F.least("late_hours", expired))
+        .where("hours > 0")
+    )
+    hours, price = F.col("hours"), F.col("price_per_hour_usd")
+    commission = commission_revenue(hours, price, settings.commission_rate)
+    every_period = literal_rows(spark, [{"grace_days": days} for days in periods], "grace_days int")
+    return (
+        union_all([rescued, every_period])
+        .groupBy("grace_days")
+        .agg(
+            F.count("hours").alias("n_payments"),
+            sum_or_zero(hours, HOURS).alias("rescued_hours"),
+            sum_or_zero(hours * price, BREAKAGE).alias("breakage_lost_usd"),
+            sum_or_zero(commission, COMMISSION).alias("commission_gained_usd"),
+        )
+    )

@@ -13,6 +13,7 @@ from lapsebook.operators.mart import add_revenue, settle
 from lapsebook.operators.progress import every_day
 from lapsebook.plans.models import Models, positions_on
 from lapsebook.settings import DEFAULTS, Settings
+from lapsebook.sources.scratch import materialize
 from lapsebook.sources.tables import Locations
 
 COHORT_KEYS = (*SEGMENT_KEYS, "cycle_start_date")
@@ -54,8 +55,9 @@ def curves_as_known(usage: DataFrame, cycle_days: int) -> DataFrame:
 def as_reported(models: Models) -> DataFrame:
     """Each dated payment and day as that day's own run saw it, beside ``final_breakage_usd``."""
     settings = models.settings
-    dated = models.usage.where("cycle_start IS NOT NULL")
-    usage = settle(dated).join(curves_as_known(dated, settings.cycle_days), [*COHORT_KEYS], "left")
+    dated = materialize(models.usage.where("cycle_start IS NOT NULL"), "usage")
+    known = materialize(curves_as_known(dated, settings.cycle_days), "known-curves")
+    usage = settle(dated).join(known, [*COHORT_KEYS], "left")
     curve_values = ("n_closed_cycles", "pct_booked_today", "pct_booked_final")
     closing_day = F.col("day") == settings.cycle_days
     days = every_day(usage, settings.as_of).withColumns(

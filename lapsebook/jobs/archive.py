@@ -30,7 +30,7 @@ class PositionArchive:
 
     def __init__(self, models: Models, folder: str) -> None:
         self._models = models
-        self._spark = models.sources.payments.sparkSession
+        self._spark = models.spark
         self._files = Files(self._spark, folder)
         self._folder = folder
 

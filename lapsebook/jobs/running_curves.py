@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsebook.functions.dates import date_of
-from lapsebook.operators.curves import curve_totals, curves_by_day, curves_from_totals, merge_totals
-from lapsebook.operators.frames import compute_once
-from lapsebook.operators.usage import attach_booked, booked_hours
+from lapsebook.operators.curves import (
+    curve_totals,
+    curves_by_day,
+    curves_from_totals,
+    history_start,
+    merge_totals,
+)
 from lapsebook.plans.models import Models
 from lapsebook.sources.stored import StoredTable
 
@@ -20,11 +23,6 @@ TOTALS_SCHEMA = (
 )
 
 
-def _dated_within(rows: DataFrame, column: str, after: date | None, until: date) -> DataFrame:
-    rows = compute_once(rows, column).where(date_of(column) <= F.lit(until))
-    return rows if after is None else rows.where(date_of(column) > F.lit(after))
-
-
 class RunningCurves:
     """Each segment's count and summed usage as of every date that it was advanced to.
 
@@ -51,13 +49,8 @@ class RunningCurves:
         if covered is not None and as_of <= covered:
             return
 
-        length = timedelta(days=cycle_days)
-        started_after = covered - length if covered else None
-        payments = _dated_within(models.payments, "payment_at", started_after, as_of - length)
-        cycles = _dated_within(models.cycles, "cycle_start", started_after, as_of - length)
-        lessons = _dated_within(models.lessons, "booked_at", started_after, as_of)
-        usage = attach_booked(cycles, booked_hours(payments, lessons, cycle_days), cycle_days)
-
+        first = F.lit(covered) - cycle_days + 1 if covered else history_start(models.settings)
+        usage = models.usage_started_in(first, F.lit(as_of) - cycle_days)
         so_far = self._table.read().where(F.col("as_of_date") == F.lit(covered)).drop("as_of_date")
         totals = merge_totals(so_far.unionByName(curve_totals(usage, cycle_days)), cycle_days)
         self._table.append(

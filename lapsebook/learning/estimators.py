@@ -12,7 +12,7 @@ from lapsebook.learning.features import FINAL_SHARE, PROFILE_FACTORS, attach_tra
 from lapsebook.learning.scorecard import apply_effects, fit_ridge
 from lapsebook.operators.curves import attach_segment_values, segment_curves
 from lapsebook.operators.cycles import close_date
-from lapsebook.operators.mart import attach_students, daily_positions, settle
+from lapsebook.operators.mart import daily_positions, settle
 from lapsebook.operators.progress import every_day
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
@@ -54,7 +54,7 @@ class LearnedEstimator:
         counts = leftover.count_leftovers(
             leftover.with_situation(days, "score"), self._settings.cycle_days
         )
-        medians = leftover.quantile_steps(counts, 0.5)
+        medians = leftover.quantile_steps(counts.sum(axis=0), 0.5)
         self._medians.replace(leftover.situation_table(self._spark, median=medians))
 
     def predict(self, usage_with_curves: DataFrame) -> DataFrame:
@@ -81,8 +81,7 @@ def learned_breakage_estimate(
 ) -> DataFrame:
     """Train and store the estimator on earlier cycles, and score every day of later ones."""
     models = Models.load(spark, data, settings)
-    labelled = attach_students(models.cycles, models.students)
-    usage = materialize(models.with_booked(labelled), "usage")
+    usage = materialize(models.with_booked(models.labelled_cycles), "usage")
     described = attach_track_record(usage, settings.cycle_days).where(IS_PRICED)
     earlier, later = _split(materialize(described, "features"), settings.training_cutoff)
 

@@ -41,16 +41,23 @@ def with_situation(days: DataFrame, outlook: str) -> DataFrame:
 
 
 def count_leftovers(days: DataFrame, cycle_days: int) -> np.ndarray:
-    """Count closed cycles' days that had hours left, by situation and the part never booked."""
+    """Count closed cycles' days that had hours left, by situation and the part never booked.
+
+    The first axis splits the payments into two random halves, so that each can test the other.
+    """
     planned = "plan_hours * 100L"
     leftover = f"greatest({planned} - array_max(booked), 0) / ({planned} - booked[day])"
     counted = (
         days.where(f"booked[day] < {planned}")
-        .groupBy(*SITUATION, F.expr(f"int(rint({leftover} * {LEFTOVER_STEPS}))").alias("step"))
+        .groupBy(
+            F.expr("int(xxhash64(payment_id) > 0)").alias("half"),
+            *SITUATION,
+            F.expr(f"int(rint({leftover} * {LEFTOVER_STEPS}))").alias("step"),
+        )
         .count()
         .toArrow()
     )
-    counts = np.zeros((cycle_days + 1, SHARE_BINS, SHARE_BINS + 1, LEFTOVER_STEPS + 1))
+    counts = np.zeros((2, cycle_days + 1, SHARE_BINS, SHARE_BINS + 1, LEFTOVER_STEPS + 1))
     *cells, n = (column.to_numpy() for column in counted.columns)
     counts[tuple(cells)] = n
     return counts
@@ -65,19 +72,27 @@ def quantile_steps(counts: np.ndarray, level: float) -> np.ndarray:
     return (shares.cumsum(axis=-1) < level).sum(axis=-1)
 
 
-def calibrated_steps(counts: np.ndarray, coverage: float) -> tuple[np.ndarray, np.ndarray]:
-    """The narrowest central ranges that together hold ``coverage`` of the counted days.
+def calibrated_steps(halves: np.ndarray, coverage: float) -> tuple[np.ndarray, np.ndarray]:
+    """The narrowest central ranges that hold ``coverage`` of days they were not learned from.
 
     Outcomes come in half hours and pile up at none and all, so ranges between the nominal
     quantiles would hold far more than they promise and be needlessly wide.
     """
-    steps = np.arange(counts.shape[-1])
+    steps = np.arange(halves.shape[-1])
+
+    def ranges(counts: np.ndarray, tail: float) -> tuple[np.ndarray, np.ndarray]:
+        return quantile_steps(counts, tail), quantile_steps(counts, 1 - tail)
+
+    def days_held(learned: np.ndarray, tested: np.ndarray, tail: float) -> float:
+        low, high = ranges(learned, tail)
+        return tested[(steps >= low[..., None]) & (steps <= high[..., None])].sum()
+
+    first, second = halves
     for tail in np.linspace(0.4, 0.01, 40):
-        low, high = quantile_steps(counts, tail), quantile_steps(counts, 1 - tail)
-        inside = (steps >= low[..., None]) & (steps <= high[..., None])
-        if counts.any() and counts[inside].sum() >= coverage * counts.sum():
+        held = days_held(first, second, tail) + days_held(second, first, tail)
+        if held > coverage * halves.sum():
             break
-    return low, high
+    return ranges(first + second, tail)
 
 
 def situation_table(spark: SparkSession, **steps: np.ndarray) -> DataFrame:

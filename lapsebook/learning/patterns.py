@@ -32,12 +32,12 @@ def breakage_drivers(
 ) -> DataFrame:
     """What plan, renewal and each label add to the unused share, with the others held fixed."""
     models = Models.load(spark, data, settings)
-    closed = attach_students(models.cycles.where("is_closed AND plan_hours > 0"), models.students)
+    closed = models.labelled_cycles.where("is_closed AND plan_hours > 0")
     return fit_ridge(models.with_booked(closed), PROFILE_FACTORS, f"1 - {FINAL_SHARE}", penalty)
 
 
-def cluster_centres(points: DataFrame, count: int) -> list[list[float]]:
-    """Up to ``count`` k-means centres, by the rising sum of their coordinates.
+def cluster_numbers(points: DataFrame, count: int) -> Column:
+    """Fit k-means; return each point's cluster, numbered by the rising sum of the mean point.
 
     Equal points are folded into weighted ones, and laid out in partitions that depend only on the
     data. That makes the random start, and so the result, the same on any cluster.
@@ -46,13 +46,21 @@ def cluster_centres(points: DataFrame, count: int) -> list[list[float]]:
     weighted = materialize(points.groupBy(*axes).agg(F.count("*").alias("weight")), "points")
     n_points = weighted.count()
     if n_points == 0:
-        return [[0.0] * len(axes)]
+        return F.lit(1)
     laid_out = weighted.repartition(math.ceil(n_points / POINTS_PER_TASK), *axes)
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(
         laid_out.sortWithinPartitions(*axes)
     )
     model = KMeans(k=count, weightCol="weight", seed=0, maxIter=100, tol=5e-4).fit(vectors)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+
+    distances = ", ".join(
+        " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(axes, centre.tolist()))
+        for centre in model.clusterCenters()
+    )
+    nearest = F.expr(f"array_position(array({distances}), array_min(array({distances})))")
+    height = F.expr(f"sum(weight * ({' + '.join(axes)})) / sum(weight)")
+    heights = dict(weighted.groupBy(nearest).agg(height).collect())
+    return F.array_position(F.lit(sorted(heights, key=heights.get)), nearest).cast("int")
 
 
 def burn_shape_clusters(
@@ -66,13 +74,7 @@ def burn_shape_clusters(
         closed.selectExpr("payment_id", *(f"{share_booked(day)} AS share_{day}" for day in days)),
         "shapes",
     )
-    points = shapes.drop("payment_id")
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(points.columns, centre))
-        for centre in cluster_centres(points, n_clusters)
-    )
-    nearest = f"array_position(array({distances}), array_min(array({distances})))"
-    return shapes.withColumn("cluster_id", F.expr(f"int({nearest})"))
+    return shapes.withColumn("cluster_id", cluster_numbers(shapes.drop("payment_id"), n_clusters))
 
 
 def _poisson_draw(*seed_columns: str) -> Column:

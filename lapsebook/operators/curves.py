@@ -7,6 +7,7 @@ curve is one row with an array; ``curves_by_day`` gives the published form with
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +24,16 @@ def sum_by_day(array: str, cycle_days: int) -> Column:
     return F.expr(f"array({sums})").alias(array)
 
 
+def history_start(settings: Settings) -> Column:
+    """The earliest start date of a cycle that curves learn from."""
+    if settings.lookback_months is None:
+        return F.expr(f"DATE '{date.min}'")
+    return F.add_months(F.lit(settings.as_of), -settings.lookback_months)
+
+
 def curve_history(usage: DataFrame, settings: Settings) -> DataFrame:
     """The cycles that curves learn from: closed ones, within the lookback if there is one."""
-    closed = usage.where("is_closed")
-    if settings.lookback_months is None:
-        return closed
-    earliest = F.add_months(F.lit(settings.as_of), -settings.lookback_months)
-    return closed.where(F.col("cycle_start_date") >= earliest)
+    return usage.where("is_closed").where(F.col("cycle_start_date") >= history_start(settings))
 
 
 def curve_totals(usage: DataFrame, cycle_days: int, by: Sequence[str] = ()) -> DataFrame:

@@ -55,14 +55,14 @@ def flag_closed(cycles: DataFrame, as_of: date) -> DataFrame:
     return cycles.withColumn("is_closed", close_date() <= F.lit(as_of))
 
 
-def flag_renewals(cycles: DataFrame) -> DataFrame:
-    """Add ``is_renewal`` without numbering the cycles.
+def flag_renewals(cycles: DataFrame, all_cycles: DataFrame) -> DataFrame:
+    """Add ``is_renewal`` to some or all of the cycles, without numbering them.
 
     Finding each student's first payment is an aggregate, which shrinks a large account before
     the shuffle, and the join back is on the payment, where no key is heavier than another.
     """
     firsts = (
-        cycles.groupBy("student_id")
+        all_cycles.groupBy("student_id")
         .agg(F.min(_in_payment_order()).alias("first"))
         .selectExpr("first.payment_id", "true AS is_first")
     )

@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsebook.functions.dates import date_of
 from lapsebook.operators.assignment import lesson_cycles, student_timelines
 from lapsebook.operators.curves import attach_segment_values, curves_by_day, segment_curves
 from lapsebook.operators.cycles import cycle_bounds, flag_closed, flag_renewals, payment_cycles
+from lapsebook.operators.frames import compute_once
 from lapsebook.operators.mart import (
     MART_COLUMNS,
     attach_students,
@@ -39,6 +42,7 @@ class Models:
     """The published models and the working tables behind them, each planned on first use."""
 
     def __init__(self, sources: Sources, settings: Settings = DEFAULTS) -> None:
+        self.spark = sources.payments.sparkSession
         self.sources = sources
         self.settings = settings
 
@@ -74,7 +78,12 @@ class Models:
     @cached_property
     def cycles(self) -> DataFrame:
         """The intervals with their renewal flag, for the many uses that need no cycle number."""
-        return flag_renewals(self.intervals)
+        return flag_renewals(self.intervals, self.intervals)
+
+    @cached_property
+    def labelled_cycles(self) -> DataFrame:
+        """``cycles`` with the student's columns, joined first so that one shuffle is saved."""
+        return flag_renewals(attach_students(self.intervals, self.students), self.intervals)
 
     @cached_property
     def _booked(self) -> DataFrame:
@@ -89,6 +98,15 @@ class Models:
         """One row per payment with its cycle and its booked hours by day."""
         return self.with_booked(self.cycles)
 
+    def usage_started_in(self, first: Column, last: Column) -> DataFrame:
+        """The usage of cycles that start on or between two dates. Other bookings are not joined."""
+        days = self.settings.cycle_days
+        cycles = self.intervals.where(F.col("cycle_start_date").between(first, last))
+        in_reach = date_of("booked_at").between(first, F.date_add(last, days))
+        lessons = compute_once(self.lessons, "booked_at").where(in_reach)
+        booked = booked_hours(cycles.withColumnRenamed("cycle_start", "payment_at"), lessons, days)
+        return attach_booked(flag_renewals(cycles, self.intervals), booked, days)
+
     def settled_of(self, cycles: DataFrame) -> DataFrame:
         """The usage and actual of those cycles that have one: closed, with a plan and a price."""
         has_actual = "is_closed AND plan_hours IS NOT NULL AND price_per_hour_usd IS NOT NULL"
@@ -139,7 +157,7 @@ class Models:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return self.daily_of(attach_students(self.cycles, self.students)).select(*MART_COLUMNS)
+        return self.daily_of(self.labelled_cycles).select(*MART_COLUMNS)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A source or model by its published name."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsebook.operators.curves import curves_by_day, history_start, segment_curves
 from lapsebook.operators.mart import attach_students
 from lapsebook.operators.staging import stage
 from lapsebook.plans.models import Models
@@ -61,7 +63,11 @@ def burn_curves_lookback(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS, months: int = 3
 ) -> DataFrame:
     """The burn curves of recent cycles only, for when habits have changed."""
-    return int_segment_burn_curves(spark, data, replace(settings, lookback_months=months))
+    settings = replace(settings, lookback_months=months)
+    last_closed = F.date_sub(F.lit(settings.as_of), settings.cycle_days)
+    models = Models.load(spark, data, settings)
+    recent = models.usage_started_in(history_start(settings), last_closed)
+    return curves_by_day(segment_curves(recent, settings))
 
 
 def breakage_estimates(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from lapsebook.operators.frames import union_all
 from lapsebook.plans.layers import unpublished_tables
 from lapsebook.plans.models import Models
 from lapsebook.quality import checks, rules
+from lapsebook.session import run_concurrently
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.tables import Locations, read_sources
 
@@ -22,15 +24,23 @@ def _record_id(rows: DataFrame) -> str:
     return f"try_cast({column} AS bigint) AS record_id"
 
 
+def _violations(models: Models, check_name: str) -> Iterable[tuple[checks.Check, DataFrame]]:
+    named = checks.checks_named(check_name)
+    found = run_concurrently(
+        models.spark, lambda check: check.violations(models, models.settings), named
+    )
+    return zip(named, found)
+
+
 def _offending_values(models: Models, check_name: str, value_column: str) -> DataFrame:
     return union_all(
-        check.violations(models, models.settings).selectExpr(
+        values.selectExpr(
             f"'{check.model}' AS model",
             f"'{check.column}' AS column_name",
             f"CAST({check.column} AS string) AS {value_column}",
             "n_records",
         )
-        for check in checks.checks_named(check_name)
+        for check, values in _violations(models, check_name)
     )
 
 
@@ -75,12 +85,9 @@ def check_relationships(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Payments, bookings and cycles that name a student who is not on record."""
-    models = Models.load(spark, data, settings)
     return union_all(
-        check.violations(models, settings).selectExpr(
-            f"'{check.model}' AS model", _record_id(models[check.model]), "student_id"
-        )
-        for check in checks.checks_named("relationships")
+        rows.selectExpr(f"'{check.model}' AS model", _record_id(rows), "student_id")
+        for check, rows in _violations(Models.load(spark, data, settings), "relationships")
     )
 
 

@@ -12,6 +12,7 @@ from lapsebook.operators.frames import union_all
 from lapsebook.operators.progress import every_month
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
+from lapsebook.sources.scratch import materialize
 from lapsebook.sources.tables import Locations
 
 _REASON = """
@@ -53,7 +54,7 @@ def explain_orphans(lessons: DataFrame, cycles: DataFrame) -> DataFrame:
     """The bookings in no cycle, each with the reason and the cycle that it missed, if any."""
     holds_booking = "g -> g.ended_at <= booked_at AND coalesce(booked_at < g.resumed_at, true)"
     return (
-        lessons.join(coverage_gaps(cycles), "student_id", "left")
+        lessons.join(materialize(coverage_gaps(cycles), "gaps"), "student_id", "left")
         .withColumn("gap", F.expr(f"explode_outer(filter(gaps, {holds_booking}))"))
         .select(
             *lessons.columns,

@@ -51,9 +51,9 @@ def unexpected_values(rows: DataFrame, column: str, allowed: Sequence[int | str]
 
 
 def unknown_references(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """Rows whose non-null ``column`` matches no parent."""
-    known = parents.select(column)
-    return children.where(f"{column} IS NOT NULL").join(known, column, "left_anti")
+    """Rows whose non-null ``column`` matches no parent. Only distinct values are shuffled."""
+    unknown = children.select(column).dropna().distinct().join(parents, column, "left_anti")
+    return children.join(materialize(unknown, "unknown-values"), column, "left_semi")
 
 
 def displaced_renewals(cycles: DataFrame) -> DataFrame:

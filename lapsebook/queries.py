@@ -9,7 +9,7 @@ from lapsebook.jobs import trials
 from lapsebook.learning import estimators, forecast, patterns, renewals
 from lapsebook.plans import queries as models
 from lapsebook.plans import workings
-from lapsebook.quality import profile, quarantine, reconciliation
+from lapsebook.quality import profile, quarantine, reconciliation, warning_signs
 from lapsebook.quality import queries as checks
 from lapsebook.reports import approximate, dashboard, finance, students, subscriptions
 from lapsebook.sources import adhoc, csv_files
@@ -71,6 +71,8 @@ TOPICS = {
         checks.current_rows_per_payment,
         quarantine.quarantine_rejected,
         profile.source_profile,
+        warning_signs.source_freshness,
+        warning_signs.duplicate_payments,
         reconciliation.orphan_lessons,
         reconciliation.hours_reconciliation,
     ),
@@ -111,6 +113,8 @@ TOPICS = {
         dashboard.closing_forecast,
         dashboard.expiring_watchlist,
         finance.monthly_revenue,
+        finance.deferred_revenue_rollforward,
+        finance.breakage_bridge,
         finance.daily_open_balance,
         students.breakage_by_profile,
         students.breakage_concentration,
@@ -134,6 +138,7 @@ TOPICS = {
         curve_shape.burn_curve_drift,
         curve_shape.burn_curve_spread,
         cycle_lengths.cycle_length_sweep,
+        cycle_lengths.grace_period_sweep,
     ),
     "Statistical models": (
         estimators.learned_breakage_estimate,

@@ -46,7 +46,7 @@ def breakage_by_dimension(
     """The current totals split by each dimension in turn, all in one pass."""
     models = Models.load(spark, data, settings)
     values = ", ".join(f"'{name}', CAST({name} AS string)" for name in dimensions)
-    labelled = models.current_of(attach_students(models.cycles, models.students))
+    labelled = models.current_of(models.labelled_cycles)
     split = labelled.selectExpr("*", f"explode(map({values})) AS (dimension, dimension_value)")
     return totals(split, "dimension", "dimension_value")
 

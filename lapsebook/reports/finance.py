@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, PAID, sum_or_zero, to_hours
+from lapsebook.functions.dates import month_of
 from lapsebook.functions.revenue import commission_revenue
+from lapsebook.operators.curves import SEGMENT_KEYS
 from lapsebook.operators.mart import settle
 from lapsebook.operators.progress import every_day, every_month
 from lapsebook.plans.models import Models
@@ -14,23 +16,30 @@ from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.tables import Locations
 
 
+def _cycle_months(spark: SparkSession, data: Locations, settings: Settings) -> DataFrame:
+    models = Models.load(spark, data, settings)
+    months = every_month(settle(models.with_booked(models.intervals)), settings.as_of)
+    return months.withColumnRenamed("month", "revenue_month")
+
+
+def _months_so_far() -> WindowSpec:
+    """For running totals over a finished report, which has one row per month."""
+    return Window.orderBy("revenue_month")
+
+
 def monthly_revenue(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Revenue per month: commission as hours are booked, and breakage when a cycle closes."""
-    models = Models.load(spark, data, settings)
-    months = every_month(settle(models.with_booked(models.intervals)), settings.as_of)
+    months = _cycle_months(spark, data, settings)
     paid = F.expr("IF(from_day = 0, paid_usd, NULL)")
     settled = F.expr(f"IF(to_day = {settings.cycle_days}, actual_breakage_usd, NULL)")
     commission = commission_revenue(
         F.col("hours_in_month"), F.col("price_per_hour_usd"), settings.commission_rate
     )
-    # The running total is over one row per month.
-    so_far = F.sum(F.expr("commission_revenue_usd + actual_breakage_usd")).over(
-        Window.orderBy("revenue_month")
-    )
+    so_far = F.sum(F.expr("commission_revenue_usd + actual_breakage_usd")).over(_months_so_far())
     return (
-        months.groupBy(F.col("month").alias("revenue_month"))
+        months.groupBy("revenue_month")
         .agg(
             sum_or_zero(paid, PAID).alias("paid_usd"),
             sum_or_zero(commission, COMMISSION).alias("commission_revenue_usd"),
@@ -40,6 +49,71 @@ def monthly_revenue(
     )
 
 
+def deferred_revenue_rollforward(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How the prepaid balance moves from each month's start to its end, as the books show it.
+
+    Payments add to it. It leaves as hours are booked, as breakage when a cycle closes, or as
+    ``given_back_usd``: hours that were booked and later cancelled, which count as neither.
+    """
+    months = _cycle_months(spark, data, settings).where("paid_usd IS NOT NULL")
+    closes = F.col("to_day") == settings.cycle_days
+    price = F.col("price_per_hour_usd")
+    given_back = to_hours(F.expr("array_max(booked) - element_at(booked, -1)")) * price
+    movements = {
+        "paid_usd": F.expr("IF(from_day = 0, paid_usd, NULL)"),
+        "booked_usd": F.col("hours_in_month") * price,
+        "breakage_usd": F.when(closes, F.col("actual_breakage_usd")),
+        "given_back_usd": F.when(closes, given_back),
+    }
+    change = F.expr("paid_usd - booked_usd - breakage_usd - given_back_usd")
+    closing = F.sum(change).over(_months_so_far())
+    return (
+        months.groupBy("revenue_month")
+        .agg(*(sum_or_zero(amount, BREAKAGE).alias(name) for name, amount in movements.items()))
+        .select(
+            "revenue_month",
+            (closing - change).alias("opening_usd"),
+            *movements,
+            closing.alias("closing_usd"),
+        )
+    )
+
+
+def breakage_bridge(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why settled breakage changed from one month to the next: volume, mix of segments or usage.
+
+    Volume is the change at last month's overall rate, mix the further change at last month's rate
+    of each segment, and usage what remains. The three add up to the whole change.
+    """
+    settled = Models.load(spark, data, settings).settled.where("paid_usd > 0")
+    monthly = settled.groupBy(month_of("close_date").alias("close_month"), *SEGMENT_KEYS).agg(
+        F.expr("double(sum(paid_usd)) AS paid"),
+        F.expr("double(sum(actual_breakage_usd)) AS breakage"),
+    )
+    earlier = monthly.withColumn("close_month", F.add_months("close_month", 1))
+    overall = earlier.groupBy("close_month").agg(
+        F.expr("sum(breakage) AS previous_breakage_usd"),
+        F.expr("sum(breakage) / sum(paid) AS overall_rate"),
+    )
+    by_segment = earlier.selectExpr("close_month", *SEGMENT_KEYS, "breakage / paid AS own_rate")
+    segment_rate = "coalesce(own_rate, overall_rate)"
+    return (
+        monthly.join(overall, "close_month")
+        .join(by_segment, ["close_month", *SEGMENT_KEYS], "left")
+        .groupBy("close_month", "previous_breakage_usd")
+        .agg(
+            F.expr("sum(paid * overall_rate) - previous_breakage_usd AS volume_effect_usd"),
+            F.expr(f"sum(paid * ({segment_rate} - overall_rate)) AS mix_effect_usd"),
+            F.expr(f"sum(breakage - paid * {segment_rate}) AS usage_effect_usd"),
+            F.expr("sum(breakage) AS breakage_usd"),
+        )
+    )
+
+
 def subscribers_by_day(cycles: DataFrame, settings: Settings) -> DataFrame:
     """The exact number of students with a running cycle at the end of each day.
 

@@ -51,8 +51,9 @@ def scratch_scope() -> Iterator[None]:
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared folder and read it back.
 
-    This cuts the lineage in a way that survives the loss of executors, keeps column pruning, and
-    tells Spark the real size when it decides whether the frame may be broadcast.
+    This cuts the lineage in a way that survives the loss of executors. It also makes an aggregate
+    safe to join to skewed rows: Spark sees its real size and broadcasts it only if it is small,
+    and otherwise gives it a shuffle of its own, without which a skewed join cannot be split.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"

@@ -43,7 +43,10 @@ class StageLessons(StreamJob):
         if is_pending(self.staged, batch_id):
             arrived = batch.where("rejected IS NULL").drop("rejected")
             known = self.staged.read(self.staged.months_of(arrived))
-            fresh = join_matching_nulls(arrived.distinct(), known, known.columns, "left_anti")
+            # Asking which known rows have come again lets a small batch be the broadcast side.
+            distinct = arrived.distinct()
+            repeats = join_matching_nulls(known, distinct, known.columns, "left_semi")
+            fresh = join_matching_nulls(distinct, repeats, known.columns, "left_anti")
             self.staged.append(fresh, batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -75,7 +78,8 @@ class DailyBookings(StreamJob):
             to_hours(F.sum(to_hundredths("hours_booked"))).alias("total_hours_booked"),
         )
         so_far = self._totals.read()
-        added = attach_students(per_student.where("booked_date IS NOT NULL"), self._students)
+        active = self._students.join(batch.select("student_id").distinct(), "student_id", "semi")
+        added = attach_students(per_student.where("booked_date IS NOT NULL"), active)
         totals = (
             so_far.unionByName(added.select(*so_far.columns))
             .groupBy("booked_date", "country_code")
