@@ -32,17 +32,17 @@ SCHEMES = {
 }
 
 
-def _scores(estimate: str, actual: str) -> list[Column]:
-    error = f"{estimate} - CAST({actual} AS double)"
+def _scores(estimate: str) -> list[Column]:
+    error = f"{estimate} - actual"
     return [F.expr(f"avg(abs({error})) AS mae_usd"), F.expr(f"avg({error}) AS bias_usd")]
 
 
 def score_methods(
-    days: DataFrame, estimates: Mapping[str, str], actual: str, by: Sequence[str] = ()
+    days: DataFrame, estimates: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The mean absolute error and the bias per method and day of the cycle, in one pass."""
     scores = (
-        F.struct(F.lit(method).alias("method"), *_scores(estimate, actual))
+        F.struct(F.lit(method).alias("method"), *_scores(estimate))
         for method, estimate in estimates.items()
     )
     return (
@@ -57,13 +57,13 @@ def estimator_backtest(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Both methods scored on closed cycles. It is in-sample: the curves know these cycles."""
-    days = Models.load(spark, data, settings).daily.where("actual_breakage_usd IS NOT NULL")
-    return score_methods(days, ESTIMATES, "actual_breakage_usd")
+    days = Models.load(spark, data, settings).daily
+    return score_methods(days.where("actual IS NOT NULL"), ESTIMATES)
 
 
 def _past_estimates(spark: SparkSession, data: Locations, settings: Settings) -> DataFrame:
     history = as_reported(Models.load(spark, data, settings))
-    return history.where("NOT is_closed AND final_breakage_usd IS NOT NULL")
+    return history.where("NOT is_closed AND actual IS NOT NULL")
 
 
 def walk_forward_backtest(
@@ -74,7 +74,6 @@ def walk_forward_backtest(
     return score_methods(
         days.withColumn("snapshot_month", month_of("snapshot_date")),
         {**ESTIMATES, "chosen": "breakage_usd"},
-        "final_breakage_usd",
         by=["snapshot_month"],
     )
 
@@ -94,7 +93,7 @@ def min_history_sweep(
             F.lit(threshold).alias("min_closed_cycles"),
             F.expr("count(*) AS n_rows"),
             F.expr(f"count_if({trusted}) AS n_segment_rows"),
-            *_scores(estimate, "final_breakage_usd"),
+            *_scores(estimate),
         )
 
     sweep = F.array(*map(under, thresholds)).alias("sweep")
@@ -137,6 +136,6 @@ def segmentation_backtest(
         .agg(
             F.count("*").alias("n_payments"),
             F.count_if(F.col("method_used") == LINEAR).alias("n_linear"),
-            *_scores("estimated_breakage_usd", "actual_breakage_usd"),
+            *_scores("estimated_breakage_usd"),
         )
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, HOURS, sum_or_zero, to_hours
 from lapsebook.functions.dates import days_after
-from lapsebook.functions.revenue import commission_revenue
 from lapsebook.operators.assignment import booking_instants, count_covering_cycles
 from lapsebook.operators.curves import (
     attach_segment_values,
@@ -19,7 +18,7 @@ from lapsebook.operators.curves import (
 )
 from lapsebook.operators.cycles import flag_closed
 from lapsebook.operators.frames import literal_rows, union_all
-from lapsebook.operators.mart import current_positions
+from lapsebook.operators.mart import commission_on, current_positions
 from lapsebook.operators.usage import attach_booked, booked_hours, booked_under
 from lapsebook.plans.models import Models
 from lapsebook.quality.reconciliation import explain_orphans
@@ -111,7 +110,6 @@ def grace_period_sweep(
         .where("hours > 0")
     )
     hours, price = F.col("hours"), F.col("price_per_hour_usd")
-    commission = commission_revenue(hours, price, settings.commission_rate)
     every_period = literal_rows(spark, [{"grace_days": days} for days in periods], "grace_days int")
     return (
         union_all([rescued, every_period])
@@ -120,6 +118,6 @@ def grace_period_sweep(
             F.count("hours").alias("n_payments"),
             sum_or_zero(hours, HOURS).alias("rescued_hours"),
             sum_or_zero(hours * price, BREAKAGE).alias("breakage_lost_usd"),
-            sum_or_zero(commission, COMMISSION).alias("commission_gained_usd"),
+            sum_or_zero(commission_on(hours), COMMISSION).alias("commission_gained_usd"),
         )
     )

@@ -53,19 +53,16 @@ def curves_as_known(usage: DataFrame, cycle_days: int) -> DataFrame:
 
 
 def as_reported(models: Models) -> DataFrame:
-    """Each dated payment and day as that day's own run saw it, beside ``final_breakage_usd``."""
+    """Each dated payment and day as that day's own run saw it, beside the eventual actual."""
     settings = models.settings
     dated = materialize(models.usage.where("cycle_start IS NOT NULL"), "usage")
     known = materialize(curves_as_known(dated, settings.cycle_days), "known-curves")
-    usage = settle(dated).join(known, [*COHORT_KEYS], "left")
+    usage = settle(dated, settings).join(known, [*COHORT_KEYS], "left")
     curve_values = ("n_closed_cycles", "pct_booked_today", "pct_booked_final")
-    closing_day = F.col("day") == settings.cycle_days
     days = every_day(usage, settings.as_of).withColumns(
         {
             **{name: F.expr(f"known[day].{name}") for name in curve_values},
-            "is_closed": closing_day,
-            "final_breakage_usd": F.col("actual_breakage_usd"),
-            "actual_breakage_usd": F.when(closing_day, F.col("actual_breakage_usd")),
+            "is_closed": F.col("day") == settings.cycle_days,
         }
     )
     return add_revenue(days, settings)

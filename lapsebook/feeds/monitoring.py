@@ -73,7 +73,7 @@ def restated_actuals(sources: Sources, feeds: Sources, settings: Settings) -> Da
     def actuals(records: Sources, name: str) -> DataFrame:
         models = Models(records, settings)
         usage = models.with_booked(models.intervals.where("is_closed"))
-        return settle(usage).selectExpr("payment_id", f"actual_breakage_usd AS {name}")
+        return settle(usage, settings).selectExpr("payment_id", f"actual_breakage_usd AS {name}")
 
     adjustment = F.expr("coalesce(actual_after_usd, 0) - coalesce(actual_before_usd, 0)")
     return (

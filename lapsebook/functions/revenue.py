@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ SEGMENT = "segment"
 
 
 def _value_left(plan: Column, projected: Column, price: Column) -> Column:
-    return (plan - F.least(plan, projected)) * price.cast("double")
+    return (plan - F.least(plan, projected)) * price
 
 
 def linear_estimate(
@@ -45,9 +43,9 @@ def chosen_estimate(method: Column, linear: Column, segment: Column) -> Column:
     return F.when(method == SEGMENT, segment).otherwise(linear)
 
 
-def commission_revenue(booked: Column, price: Column, rate: Decimal) -> Column:
+def commission_revenue(booked: Column, commission_per_hour: Column) -> Column:
     """Commission earned on booked hours, exactly."""
-    return (booked * (price * rate)).cast(COMMISSION)
+    return (booked * commission_per_hour).cast(COMMISSION)
 
 
 def actual_breakage(plan: Column, most_booked: Column, price: Column) -> Column:
@@ -55,6 +53,6 @@ def actual_breakage(plan: Column, most_booked: Column, price: Column) -> Column:
     return ((plan - most_booked) * price).cast(BREAKAGE)
 
 
-def resolve_breakage(actual: Column, estimate: Column) -> Column:
-    """The figure to report: the actual once there is one, the estimate until then."""
-    return F.coalesce(actual.cast("double"), estimate)
+def resolve_breakage(is_closed: Column, actual: Column, estimate: Column) -> Column:
+    """The figure to report: the actual once the cycle has closed, the estimate until then."""
+    return F.when(is_closed, actual).otherwise(estimate)

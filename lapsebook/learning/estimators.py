@@ -101,8 +101,9 @@ def breakage_intervals(
 ) -> DataFrame:
     """A range for the final breakage on each running day of later cycles, from earlier cycles."""
     models = Models.load(spark, data, settings)
-    usage = settle(attach_track_record(models.with_booked(models.intervals), settings.cycle_days))
-    days = every_day(materialize(usage.where(IS_PRICED), "features"), settings.as_of)
+    usage = attach_track_record(models.with_booked(models.intervals), settings.cycle_days)
+    features = materialize(usage.where(IS_PRICED), "features")
+    days = every_day(settle(features, settings), settings.as_of)
     running = leftover.with_situation(days.where(F.col("day") < settings.cycle_days), "past_share")
     earlier, later = _split(running, settings.training_cutoff)
 

@@ -23,10 +23,11 @@ from lapsebook.sources.scratch import materialize, scratch_folder
 from lapsebook.sources.stored import StoredTable
 from lapsebook.sources.tables import Locations
 
+# Bands of several widths overlap, so that neighbouring shares learn from one another.
 RENEWAL_FACTORS = {
     **PROFILE_FACTORS,
-    "share_used": f"int({FINAL_SHARE} * 10)",
-    "past_share": "int(past_share * 5)",
+    **{f"share_in_{n}_bands": f"int({FINAL_SHARE} * {n})" for n in (2, 3, 5)},
+    "past_share_in_3_bands": "int(past_share * 3)",
     "tenure": "least(cycle_number, 6)",
 }
 

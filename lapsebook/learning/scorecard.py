@@ -20,7 +20,7 @@ INTERCEPT = "intercept"
 MIN_PAYMENTS_PER_LEVEL = 20
 
 # The weight, in payments, of the belief that a level does not change the odds.
-LOGISTIC_PRIOR_WEIGHT = 10.0
+LOGISTIC_PRIOR_WEIGHT = 40.0
 
 _EFFECTS_SCHEMA = pa.schema(
     {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsebook.functions import revenue
@@ -40,30 +40,37 @@ def attach_students(frame: DataFrame, students: DataFrame) -> DataFrame:
     return frame.join(students, "student_id", "left")
 
 
-def settle(usage: DataFrame) -> DataFrame:
-    """Add ``close_date``, ``paid_usd`` and, for closed cycles, ``actual_breakage_usd``.
+def settle(usage: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``close_date``, ``paid_usd``, ``commission_per_hour`` and, once closed, the actual.
 
     The actual goes by the most hours that stood booked at the end of any day, so hours that are
-    booked and later given back do not turn into breakage.
+    booked and later given back do not turn into breakage. ``price`` and ``actual`` repeat two of
+    the amounts as doubles, which saves converting them again for each day of the cycle.
     """
     plan, price = F.col("plan_hours"), F.col("price_per_hour_usd")
-    actual = revenue.actual_breakage(plan, to_hours(F.array_max("booked")), price)
+    unused = revenue.actual_breakage(plan, to_hours(F.array_max("booked")), price)
+    actual = F.when(F.col("is_closed"), unused)
     return usage.withColumns(
         {
             "close_date": close_date(),
             "paid_usd": (plan * price).cast(PAID),
-            "actual_breakage_usd": F.when(F.col("is_closed"), actual),
+            "commission_per_hour": price * settings.commission_rate,
+            "actual_breakage_usd": actual,
+            "price": price.cast("double"),
+            "actual": actual.cast("double"),
         }
     )
 
 
+def commission_on(hours: Column) -> Column:
+    """The commission on some hours of a row that has been through ``settle``."""
+    return revenue.commission_revenue(hours, F.col("commission_per_hour"))
+
+
 def read_curve(days: DataFrame) -> DataFrame:
     """Look up each row's ``curve`` on the row's own day and on the closing day."""
-    return days.withColumns(
-        {
-            "pct_booked_today": F.expr("curve[day]"),
-            "pct_booked_final": F.expr("curve[size(booked) - 1]"),
-        }
+    return days.selectExpr(
+        "*", "curve[day] AS pct_booked_today", "curve[size(booked) - 1] AS pct_booked_final"
     )
 
 
@@ -72,8 +79,7 @@ def add_revenue(days: DataFrame, settings: Settings) -> DataFrame:
 
     Closed cycles get estimates too, which is what lets a backtest hold them against the actual.
     """
-    plan, price = F.col("plan_hours"), F.col("price_per_hour_usd")
-    booked = F.expr("booked[day] / 100")
+    plan, price, booked = F.col("plan_hours"), F.col("price"), F.expr("booked[day] / 100")
     method = revenue.choose_method(F.col("n_closed_cycles"), settings.min_closed_cycles)
     linear = revenue.linear_estimate(plan, booked, price, F.col("day"), F.expr("size(booked) - 1"))
     segment = revenue.segment_estimate(
@@ -82,23 +88,23 @@ def add_revenue(days: DataFrame, settings: Settings) -> DataFrame:
     chosen = revenue.chosen_estimate(method, linear, segment)
     return days.withColumns(
         {
-            "commission_revenue_usd": revenue.commission_revenue(
-                F.col("hours_booked_to_date"), price, settings.commission_rate
-            ),
+            "commission_revenue_usd": commission_on(F.col("hours_booked_to_date")),
             "method_used": method,
             "estimated_breakage_linear_usd": linear,
             "estimated_breakage_segment_usd": segment,
             "estimated_breakage_usd": chosen,
-            "breakage_usd": revenue.resolve_breakage(F.col("actual_breakage_usd"), chosen),
+            "breakage_usd": revenue.resolve_breakage(F.col("is_closed"), F.col("actual"), chosen),
         }
     )
 
 
 def daily_positions(usage_with_curves: DataFrame, settings: Settings) -> DataFrame:
     """One row per payment and day, with the mart's columns and the workings behind them."""
-    return add_revenue(read_curve(every_day(settle(usage_with_curves), settings.as_of)), settings)
+    days = every_day(settle(usage_with_curves, settings), settings.as_of)
+    return add_revenue(read_curve(days), settings)
 
 
 def current_positions(usage_with_curves: DataFrame, settings: Settings) -> DataFrame:
     """Each payment's latest row of ``daily_positions``: its closing day, or today while open."""
-    return add_revenue(read_curve(latest_day(settle(usage_with_curves), settings.as_of)), settings)
+    days = latest_day(settle(usage_with_curves, settings), settings.as_of)
+    return add_revenue(read_curve(days), settings)

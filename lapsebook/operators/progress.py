@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,20 @@ PROGRESS_COLUMNS = (
     "payment_snapshot_key",
 )
 
+# With a row per day, this many payments make a mart file of some 150 MB.
+PAYMENTS_PER_PORTION = 500_000
+
+
+def in_portions(usage: DataFrame, n_payments: int) -> DataFrame:
+    """Even portions of neighbouring start dates, for a daily table that is about to be written.
+
+    Spark sizes tasks by the bytes that go in, which is far too coarse for rows about to multiply.
+    Each file then also spans few dates, so that a reader's date filter skips most of them.
+    """
+    cores = usage.sparkSession.sparkContext.defaultParallelism
+    n_portions = max(cores, math.ceil(n_payments / PAYMENTS_PER_PORTION))
+    return usage.repartitionByRange(n_portions, "cycle_start_date", "payment_id")
+
 
 def started_by(usage: DataFrame, as_of: date) -> DataFrame:
     """Leave out cycles that start after ``as_of``; add ``last_day``, the latest day to report.

@@ -1,8 +1,7 @@
-"""Finding the groups that are too large for the ordinary route, and evening out task sizes."""
+"""Finding the groups that are too large for the ordinary route."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -24,12 +23,3 @@ def large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame
     sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
     large = sizes.where(f"count > {limit * fraction}")
     return None if large.isEmpty() else materialize(large.drop("count"), "large-groups")
-
-
-def spread_evenly(rows: DataFrame, key: str, n_rows: int, rows_per_task: int) -> DataFrame:
-    """Partition by a unique key so that every core has work and no task has too much.
-
-    Spark sizes tasks by the bytes that go in, which is far too coarse for rows about to multiply.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(n_rows / rows_per_task)), key)

@@ -20,8 +20,7 @@ from lapsebook.operators.curves import (
 )
 from lapsebook.operators.cycles import payment_cycles
 from lapsebook.operators.mart import MART_COLUMNS, attach_students, daily_positions
-from lapsebook.operators.progress import daily_progress
-from lapsebook.operators.skew import spread_evenly
+from lapsebook.operators.progress import daily_progress, in_portions
 from lapsebook.operators.staging import stage
 from lapsebook.operators.usage import usage_from_assignments
 from lapsebook.settings import Settings
@@ -40,9 +39,6 @@ DAILY_PROGRESS = "int_cycle_daily_progress"
 BURN_CURVES = "int_segment_burn_curves"
 MART = "mart_breakage_daily"
 
-# With a row per day, this many payments make a mart file of some 150 MB.
-PAYMENTS_PER_DAILY_FILE = 300_000
-
 
 class Tables(Protocol):
     """Anything that gives a source or model by name, such as a dict or ``Models``."""
@@ -72,12 +68,9 @@ def _cycle_usage(tables: Tables, settings: Settings) -> DataFrame:
     return usage_from_assignments(cycles, assignments, settings.cycle_days)
 
 
-def _in_portions(usage: DataFrame, tables: Tables) -> DataFrame:
-    return spread_evenly(usage, "payment_id", tables[CYCLE_USAGE].count(), PAYMENTS_PER_DAILY_FILE)
-
-
 def _daily_progress(tables: Tables, settings: Settings) -> DataFrame:
-    return daily_progress(_in_portions(tables[CYCLE_USAGE], tables), settings.as_of)
+    usage = tables[CYCLE_USAGE]
+    return daily_progress(in_portions(usage, usage.count()), settings.as_of)
 
 
 def _burn_curves(tables: Tables, settings: Settings) -> DataFrame:
@@ -85,9 +78,10 @@ def _burn_curves(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def _mart(tables: Tables, settings: Settings) -> DataFrame:
-    labelled = _in_portions(attach_students(tables[CYCLE_USAGE], tables[STAGED_STUDENTS]), tables)
-    usage = attach_segment_values(labelled, curves_by_segment(tables[BURN_CURVES]))
-    return daily_positions(usage, settings).select(*MART_COLUMNS)
+    usage = tables[CYCLE_USAGE]
+    labelled = in_portions(attach_students(usage, tables[STAGED_STUDENTS]), usage.count())
+    with_curves = attach_segment_values(labelled, curves_by_segment(tables[BURN_CURVES]))
+    return daily_positions(with_curves, settings).select(*MART_COLUMNS)
 
 
 STORED_MODELS = {

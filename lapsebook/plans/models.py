@@ -110,7 +110,7 @@ class Models:
     def settled_of(self, cycles: DataFrame) -> DataFrame:
         """The usage and actual of those cycles that have one: closed, with a plan and a price."""
         has_actual = "is_closed AND plan_hours IS NOT NULL AND price_per_hour_usd IS NOT NULL"
-        return settle(self.with_booked(cycles.where(has_actual)))
+        return settle(self.with_booked(cycles.where(has_actual)), self.settings)
 
     @cached_property
     def settled(self) -> DataFrame:

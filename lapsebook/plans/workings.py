@@ -21,7 +21,8 @@ ESTIMATE_INPUTS = ("plan_hours", "price_per_hour_usd", "hours_booked_to_date")
 
 
 def _days(models: Models, cycles: DataFrame) -> DataFrame:
-    return every_day(mart.settle(models.with_booked(cycles)), models.settings.as_of)
+    usage = mart.settle(models.with_booked(cycles), models.settings)
+    return every_day(usage, models.settings.as_of)
 
 
 def _cycle_days(spark: SparkSession, data: Locations, settings: Settings, *shown: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, PAID, sum_or_zero, to_hours
 from lapsebook.functions.dates import month_of
-from lapsebook.functions.revenue import commission_revenue
 from lapsebook.operators.curves import SEGMENT_KEYS
-from lapsebook.operators.mart import settle
+from lapsebook.operators.mart import commission_on, settle
 from lapsebook.operators.progress import every_day, every_month
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
@@ -18,7 +17,7 @@ from lapsebook.sources.tables import Locations
 
 def _cycle_months(spark: SparkSession, data: Locations, settings: Settings) -> DataFrame:
     models = Models.load(spark, data, settings)
-    months = every_month(settle(models.with_booked(models.intervals)), settings.as_of)
+    months = every_month(settle(models.with_booked(models.intervals), settings), settings.as_of)
     return months.withColumnRenamed("month", "revenue_month")
 
 
@@ -34,9 +33,7 @@ def monthly_revenue(
     months = _cycle_months(spark, data, settings)
     paid = F.expr("IF(from_day = 0, paid_usd, NULL)")
     settled = F.expr(f"IF(to_day = {settings.cycle_days}, actual_breakage_usd, NULL)")
-    commission = commission_revenue(
-        F.col("hours_in_month"), F.col("price_per_hour_usd"), settings.commission_rate
-    )
+    commission = commission_on(F.col("hours_in_month"))
     so_far = F.sum(F.expr("commission_revenue_usd + actual_breakage_usd")).over(_months_so_far())
     return (
         months.groupBy("revenue_month")

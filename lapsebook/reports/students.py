@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import BREAKAGE, PAID, ratio, sum_or_zero, to_hours
 from lapsebook.functions.dates import month_of
-from lapsebook.functions.revenue import commission_revenue
-from lapsebook.operators.mart import attach_students, settle
+from lapsebook.operators.mart import attach_students, commission_on, settle
 from lapsebook.operators.ordered import fold_in_ranges, row_count, total
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
@@ -57,9 +56,7 @@ def breakage_concentration(
 ) -> DataFrame:
     """All students ranked by settled breakage, with the share of it that each rank has reached."""
     models = Models.load(spark, data, settings)
-    commission = commission_revenue(
-        to_hours(F.element_at("booked", -1)), F.col("price_per_hour_usd"), settings.commission_rate
-    )
+    commission = commission_on(to_hours(F.element_at("booked", -1)))
     students = materialize(
         models.settled_of(models.intervals.where("student_id IS NOT NULL"))
         .withColumn("commission_revenue_usd", commission)
@@ -97,7 +94,7 @@ def cohort_breakage(
     started = models.payment_cycles.where(F.col("cycle_start_date") <= F.lit(settings.as_of))
     settled_paid = F.expr("IF(actual_breakage_usd IS NULL, NULL, paid_usd)")
     return (
-        settle(models.with_booked(started.join(members, "student_id")))
+        settle(models.with_booked(started.join(members, "student_id")), settings)
         .groupBy("join_month", "cycle_number")
         .agg(
             F.count("*").alias("n_payments"),

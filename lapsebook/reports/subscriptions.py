@@ -46,7 +46,7 @@ def renewal_outcomes(models: Models) -> DataFrame:
     decided_by = models.settings.as_of - timedelta(days=RENEWAL_GRACE_DAYS)
     decided = cycles.where((F.col("plan_hours") > 0) & (close_date() <= F.lit(decided_by)))
     in_time = F.expr(f"coalesce(next_start_date <= close_date + {RENEWAL_GRACE_DAYS}, false)")
-    return settle(models.with_booked(decided)).withColumn("is_renewed", in_time)
+    return settle(models.with_booked(decided), models.settings).withColumn("is_renewed", in_time)
 
 
 def renewal_by_usage(

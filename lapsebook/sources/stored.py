@@ -24,6 +24,9 @@ UNDATED = "undated"
 # Appends add folders. A month is rewritten as one folder again when it has this many.
 MAX_FOLDERS_PER_MONTH = 64
 
+# The second Parquet format has encodings for decimals and keys that make the mart a third smaller.
+WRITE_OPTIONS = {"parquet.writer.version": "v2", "partitionOverwriteMode": "static"}
+
 
 def _month_in(folder: str) -> str:
     return folder.partition("=")[2]
@@ -111,10 +114,14 @@ class StoredTable:
 
     @property
     def location(self) -> str:
-        """The folder that holds the current rows, or a glob if there are several."""
-        folders = self._journal.latest()["folders"]
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        return f"{self._path}/{pattern}"
+        """The folder that holds the current rows of a table that is only ever replaced whole."""
+        (folder,) = self._folders()
+        return f"{self._path}/{folder}"
+
+    @property
+    def is_cleared(self) -> bool:
+        """Whether the table has no files at all."""
+        return not self._folders()
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The months in which these rows are, or would be, stored."""
@@ -133,7 +140,20 @@ class StoredTable:
 
     def write(self, rows: DataFrame) -> Draft:
         """Write rows to a spare folder without changing the table."""
-        return self._write(rows, self._by_month_of)
+        in_use = {folder.partition("/")[0] for folder in self._folders()}
+        spare = next(f"v{n}" for n in itertools.count() if f"v{n}" not in in_use)
+        target = f"{self._path}/{spare}"
+        if self._by_month_of is None:
+            rows.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(target)
+            folders = [spare]
+        else:
+            # Rebalancing merges small months into few files and splits heavy ones over many tasks.
+            labelled = rows.withColumn(MONTH_COLUMN, F.expr(_month_label(self._by_month_of)))
+            writer = labelled.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+            writer.options(**WRITE_OPTIONS).mode("overwrite").parquet(target)
+            names = self._files.names(target)
+            folders = [f"{spare}/{name}" for name in names if name.startswith(MONTH_COLUMN)]
+        return Draft(self._scan(folders, _schema_text(rows)), folders)
 
     def commit(self, draft: Draft, keep: Collection[str] = (), **notes: Any) -> None:
         """Make the draft, along with the ``keep`` folders, the table's contents."""
@@ -143,9 +163,6 @@ class StoredTable:
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace all contents, and return the new ones as stored."""
         draft = self.write(rows)
-        if not draft.folders:
-            # No rows make no months, but a reader of ``location`` needs a file for the schema.
-            draft = self._write(draft.rows, by_month_of=None)
         self.commit(draft, **notes)
         return draft.rows
 
@@ -162,21 +179,8 @@ class StoredTable:
         if scattered:
             self.replace_months(self.read(scattered), scattered, **notes)
 
-    def _write(self, rows: DataFrame, by_month_of: str | None) -> Draft:
-        in_use = {folder.partition("/")[0] for folder in self._folders()}
-        spare = next(f"v{n}" for n in itertools.count() if f"v{n}" not in in_use)
-        target = f"{self._path}/{spare}"
-        if by_month_of is None:
-            rows.write.mode("overwrite").parquet(target)
-            folders = [spare]
-        else:
-            # Rebalancing merges small months into few files and splits heavy ones over many tasks.
-            labelled = rows.withColumn(MONTH_COLUMN, F.expr(_month_label(by_month_of)))
-            writer = labelled.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
-            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(target)
-            names = self._files.names(target)
-            folders = [f"{spare}/{name}" for name in names if name.startswith(MONTH_COLUMN)]
-        return Draft(self._scan(folders, _schema_text(rows)), folders)
+    def clear(self) -> None:
+        self._journal.record(folders=[])
 
     def _folders(self) -> list[str]:
         return self._journal.latest().get("folders", [])

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, HOURS, to_hours
 from lapsebook.functions.dates import date_of
-from lapsebook.functions.revenue import commission_revenue
 from lapsebook.operators.assignment import cycles_holding, join_cycles, lesson_cycles
 from lapsebook.operators.cycles import close_date, cycle_bounds, flag_closed
 from lapsebook.operators.frames import cached, union_all
-from lapsebook.operators.mart import settle
+from lapsebook.operators.mart import commission_on, settle
 from lapsebook.operators.staging import stage
 from lapsebook.operators.usage import attach_booked, booked_hours
 from lapsebook.session import run_concurrently
@@ -150,18 +149,17 @@ class SettleCycles(TwoStreamJob):
         as_of: date,
         batch_id: int,
     ) -> None:
-        days, rate = self.settings.cycle_days, self.settings.commission_rate
+        days = self.settings.cycle_days
         hours = to_hours(F.element_at("booked", -1))
-        commission = commission_revenue(hours, F.col("price_per_hour_usd"), rate)
         with cached(flag_closed(cycles, as_of).where("is_closed")) as closed:
             payments = closed.withColumnRenamed("cycle_start", "payment_at")
             usage = attach_booked(closed, booked_hours(payments, lessons, days), days)
-            entries = settle(usage).select(
+            entries = settle(usage, self.settings).select(
                 "payment_id",
                 "student_id",
                 "close_date",
                 hours.alias("hours_booked_to_date"),
-                commission.alias("commission_revenue_usd"),
+                commission_on(hours).alias("commission_revenue_usd"),
                 "actual_breakage_usd",
             )
             unaffected = self._ledger.read(months).join(closed, "payment_id", "left_anti")

@@ -189,7 +189,9 @@ def test_a_stopped_incremental_run_ends_like_a_full_rebuild(spark, awkward, monk
         IncrementalBuild(warehouse).advance(feeds, DEFAULTS)
 
 
-def test_deliveries_may_come_backwards_and_twice(spark, awkward, tmp_path):
+@pytest.mark.parametrize("fold_at", [0, 1], ids=["always folded", "never folded"])
+def test_deliveries_may_come_backwards_and_twice(spark, awkward, tmp_path, monkeypatch, fold_at):
+    monkeypatch.setattr("lapsebook.feeds.merge.MAX_RECENT_SHARE", fold_at)
     merged = MergedSource(spark, str(tmp_path), LESSONS)
     merged.seed(read_sources(spark, awkward).lessons)
     feed = read_feeds(spark, awkward).lessons

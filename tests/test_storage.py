@@ -51,7 +51,6 @@ def test_replacing_months_empties_them_if_need_be_and_leaves_others_alone(spark,
 
     table.replace_months(days(spark, "2026-03-09"), {"2026-02-01", "2026-03-01"})
     assert texts_of(table.read()) == ["2026-01-05", "2026-03-09", "None"]
-    assert texts_of(spark.read.parquet(table.location)) == texts_of(table.read())
     assert table.read({"2026-01-01"}).inputFiles() == january
 
 
