@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, HOURS, sum_or_zero, to_hours
-from lapsebook.functions.dates import days_after
 from lapsebook.operators.assignment import booking_instants, count_covering_cycles
 from lapsebook.operators.curves import (
     attach_segment_values,
@@ -19,7 +18,7 @@ from lapsebook.operators.curves import (
 from lapsebook.operators.cycles import flag_closed
 from lapsebook.operators.frames import literal_rows, union_all
 from lapsebook.operators.mart import commission_on, current_positions
-from lapsebook.operators.usage import attach_booked, booked_hours, booked_under
+from lapsebook.operators.usage import attach_booked, booked_hours, split_by_length
 from lapsebook.plans.models import Models
 from lapsebook.quality.reconciliation import explain_orphans
 from lapsebook.settings import DEFAULTS, Settings
@@ -34,18 +33,7 @@ LENGTH = "cycle_length_days"
 def _positions(models: Models, lengths: Sequence[int]) -> DataFrame:
     """Each payment's current position under each length, from a single join to the bookings."""
     booked = booked_hours(models.payments, models.lessons, *lengths)
-    variants = (
-        F.struct(
-            F.lit(length).alias(LENGTH),
-            days_after("cycle_start", length).alias("cycle_end_exclusive"),
-            booked_under(length, lengths).alias("booked"),
-        )
-        for length in lengths
-    )
-    unaffected = models.cycles.drop("cycle_end_exclusive", "is_closed")
-    expanded = attach_booked(unaffected, booked, *lengths).select(
-        *unaffected.columns, F.inline(F.array(*variants))
-    )
+    expanded = split_by_length(attach_booked(models.cycles, booked, *lengths), lengths)
     usage = flag_closed(expanded, models.settings.as_of)
     totals = curve_totals(curve_history(usage, models.settings), max(lengths), by=[LENGTH])
     with_curves = attach_segment_values(usage, curves_from_totals(totals), by=[LENGTH])

@@ -26,8 +26,8 @@ def period_of(column: str, days: int) -> Column:
     return F.expr(f"CAST(floor(unix_date(CAST({column} AS date)) / {days}) AS int)")
 
 
-def days_after(column: str, days: int) -> Column:
-    """The same time of day, ``days`` days later."""
+def days_after(column: str, days: int | str) -> Column:
+    """The same time of day some days later, given as a number or as a column."""
     return F.expr(f"{column} + make_dt_interval({days})")
 
 

@@ -20,7 +20,7 @@ from lapsebook.jobs.incremental import IncrementalBuild
 from lapsebook.jobs.refresh import build_models, refresh
 from lapsebook.jobs.running_curves import RunningCurves
 from lapsebook.jobs.warehouse import BUILD_STATUS, Warehouse
-from lapsebook.operators.frames import literal_rows, union_all
+from lapsebook.operators.frames import no_rows, union_all
 from lapsebook.operators.mart import MART_SCHEMA
 from lapsebook.plans.layers import BURN_CURVES, DAILY_PROGRESS, LESSON_CYCLES, MART, PAYMENT_CYCLES
 from lapsebook.plans.models import Models
@@ -29,7 +29,7 @@ from lapsebook.sources.catalog import Layer
 from lapsebook.sources.csv_files import unpack_export
 from lapsebook.sources.schemas import SOURCES
 from lapsebook.sources.scratch import scratch_folder
-from lapsebook.sources.tables import Locations, locate, read_feeds, read_sources
+from lapsebook.sources.tables import Locations, read_feeds, read_sources
 
 # The column of each stored model whose sum serves as its control total.
 CONTROL_COLUMNS = {
@@ -46,7 +46,7 @@ def _built_for(warehouse: Warehouse, model: str) -> date:
 
 
 def _mart_if(passed: bool, warehouse: Warehouse) -> DataFrame:
-    return warehouse[MART] if passed else literal_rows(warehouse.spark, [], MART_SCHEMA)
+    return warehouse[MART] if passed else no_rows(warehouse.spark, MART_SCHEMA)
 
 
 def _published_mart(spark: SparkSession, data: Locations, settings: Settings) -> DataFrame:
@@ -103,8 +103,7 @@ def breakage_cycle_length(
 def publish_views(spark: SparkSession, data: Locations) -> DataFrame:
     """Publish only the staging views, and return what SQL users read through them."""
     warehouse = Warehouse.temporary(spark)
-    for source in SOURCES:
-        warehouse.publish_staging(source, locate(data, source.name))
+    warehouse.publish_views(data)
     return union_all(
         spark.table(warehouse.catalog.name(Layer.STAGING, source.staging_model)).select(
             F.lit(source.staging_model).alias("model"), "*"

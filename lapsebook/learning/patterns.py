@@ -20,6 +20,7 @@ from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.scratch import materialize
 from lapsebook.sources.tables import Locations
 
+MIN_POINT_TASKS = 4
 POINTS_PER_TASK = 500_000
 
 BOOTSTRAP_REPLICATES = 400
@@ -47,7 +48,7 @@ def cluster_numbers(points: DataFrame, count: int) -> Column:
     n_points = weighted.count()
     if n_points == 0:
         return F.lit(1)
-    laid_out = weighted.repartition(math.ceil(n_points / POINTS_PER_TASK), *axes)
+    laid_out = weighted.repartition(MIN_POINT_TASKS + n_points // POINTS_PER_TASK, *axes)
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(
         laid_out.sortWithinPartitions(*axes)
     )

@@ -19,6 +19,9 @@ INTERCEPT = "intercept"
 # A value that fewer payments hold gets no effect of its own.
 MIN_PAYMENTS_PER_LEVEL = 20
 
+# The most features for which MLlib solves least squares in one pass.
+MAX_DIRECT_LEVELS = 4_096
+
 # The weight, in payments, of the belief that a level does not change the odds.
 LOGISTIC_PRIOR_WEIGHT = 40.0
 
@@ -34,8 +37,8 @@ _EFFECTS_SCHEMA = pa.schema(
 # The SQL expression of each factor, by name.
 Factors = Mapping[str, str]
 
-# Takes cells with features, label and weight, and the total weight; gives intercept and effects.
-Solver = Callable[[DataFrame, int], tuple[float, Sequence[float]]]
+# Takes the encoded cells and the numbers of payments and levels; gives intercept and effects.
+Solver = Callable[[DataFrame, int, int], tuple[float, Sequence[float]]]
 
 
 def _with_levels(rows: DataFrame, factors: Factors, target: str) -> DataFrame:
@@ -59,9 +62,9 @@ def _fit(cells: DataFrame, solve: Solver) -> DataFrame:
     levels = sorted(counts)
     intercept, effects = 0.0, []
     if n_payments:
-        # No cell has the last level; it only keeps the vocabulary from being empty.
-        encoder = CountVectorizerModel.from_vocabulary([*levels, INTERCEPT], "levels", "features")
-        intercept, effects = solve(encoder.transform(cells), n_payments)
+        # The vocabulary may not be empty, so without levels it gets one that no cell has.
+        encoder = CountVectorizerModel.from_vocabulary(levels or [INTERCEPT], "levels", "features")
+        intercept, effects = solve(encoder.transform(cells), n_payments, len(levels))
     rows = [(INTERCEPT, None, n_payments, intercept)] + [
         (*level.split("=", 1), counts[level], effect) for level, effect in zip(levels, effects)
     ]
@@ -71,13 +74,23 @@ def _fit(cells: DataFrame, solve: Solver) -> DataFrame:
 def fit_ridge(rows: DataFrame, factors: Factors, target: str, penalty: float) -> DataFrame:
     """The effects that minimize the mean squared error plus ``penalty`` times their squares."""
 
-    def solve(cells: DataFrame, n_payments: int) -> tuple[float, Sequence[float]]:
-        moments = cells.selectExpr("sum(weight * label)", "sum(weight * label * label)")
-        total, squares = moments.first()
-        # MLlib divides the penalty by the label's standard deviation.
-        deviation = max(squares / n_payments - (total / n_payments) ** 2, 0.0) ** 0.5
+    def solve(cells: DataFrame, n_payments: int, n_levels: int) -> tuple[float, Sequence[float]]:
+        total, squares, concentration = cells.selectExpr(
+            "sum(weight * label)", "sum(weight * label * label)", "sum(pow(weight, 2))"
+        ).first()
+        # MLlib divides the penalty by the label's standard deviation: the population's when it
+        # solves directly, and the sample's when there are so many levels that it iterates.
+        variance = max(squares / n_payments - (total / n_payments) ** 2, 0.0)
+        is_direct = n_levels < MAX_DIRECT_LEVELS
+        if not is_direct:
+            variance /= 1 - concentration / n_payments**2
         model = LinearRegression(
-            weightCol="weight", regParam=penalty * deviation, standardization=False, tol=1e-10
+            weightCol="weight",
+            regParam=penalty * variance**0.5,
+            standardization=False,
+            solver="normal" if is_direct else "l-bfgs",
+            tol=1e-12,
+            maxIter=1_000,
         ).fit(cells)
         return model.intercept, model.coefficients.toArray()
 
@@ -88,7 +101,7 @@ def fit_ridge(rows: DataFrame, factors: Factors, target: str, penalty: float) ->
 def fit_logistic(rows: DataFrame, factors: Factors, outcome: str) -> DataFrame:
     """Effects on the log odds of a boolean outcome."""
 
-    def solve(cells: DataFrame, n_payments: int) -> tuple[float, Sequence[float]]:
+    def solve(cells: DataFrame, n_payments: int, n_levels: int) -> tuple[float, Sequence[float]]:
         model = LogisticRegression(
             weightCol="weight", regParam=LOGISTIC_PRIOR_WEIGHT / n_payments, standardization=False
         ).fit(cells)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import to_hundredths
-from lapsebook.functions.dates import date_of, midnight_of, period_of
+from lapsebook.functions.dates import date_of, days_after, midnight_of, period_of
 from lapsebook.operators.assignment import booking_instants, join_cycles
 from lapsebook.operators.cycles import cycle_bounds
 from lapsebook.operators.frames import union_all
@@ -70,7 +70,7 @@ def _sum_whole_days(payments: DataFrame, lessons: DataFrame, lengths: Sequence[i
     edges = (
         payments.where("payment_at IS NOT NULL")
         .withColumn("edge", F.explode(F.lit([0, *lengths])))
-        .withColumn("booked_at", F.expr("payment_at + make_dt_interval(edge)"))
+        .withColumn("booked_at", days_after("payment_at", "edge"))
     )
     timeline = union_all([edges, instants]).withColumn("booked_date", date_of("booked_at"))
     running = OrderedGroups(timeline, "student_id", "booked_date").over_earlier(
@@ -105,7 +105,7 @@ def booked_hours(payments: DataFrame, lessons: DataFrame, *lengths: int) -> Data
     """``payment_id`` and ``booked`` from staged rows. Payments without a booking may be absent.
 
     With several cycle lengths the array holds the day ends of the longest cycle and then the
-    total at the close of each length; ``booked_under`` cuts one length's history out of it.
+    total at the close of each length; ``split_by_length`` takes it apart again.
     """
     payments = payments.select("payment_id", "student_id", "payment_at")
     crowded = crowded_accounts(payments, max(lengths))
@@ -120,12 +120,6 @@ def booked_hours(payments: DataFrame, lessons: DataFrame, *lengths: int) -> Data
     return ordinary.unionByName(materialize(pooled, "pooled-usage"))
 
 
-def booked_under(length: int, lengths: Sequence[int]) -> Column:
-    """The ``booked`` array for one of the lengths that ``booked_hours`` was given."""
-    at_close = max(lengths) + list(lengths).index(length)
-    return F.expr(f"concat(slice(booked, 1, {length}), array(booked[{at_close}]))")
-
-
 def attach_booked(cycles: DataFrame, booked: DataFrame, *lengths: int) -> DataFrame:
     """Give every cycle its ``booked`` array, all zeros where nothing was booked."""
     nothing = f"array_repeat(0L, {max(lengths) + len(lengths)})"
@@ -134,6 +128,19 @@ def attach_booked(cycles: DataFrame, booked: DataFrame, *lengths: int) -> DataFr
     )
 
 
+def split_by_length(usage: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Turn usage under several lengths into a row per payment and ``cycle_length_days``."""
+    at_close = f"booked[{max(lengths)} + place]"
+    return usage.select(
+        "*", F.posexplode(F.lit(list(lengths))).alias("place", "cycle_length_days")
+    ).withColumns(
+        {
+            "cycle_end_exclusive": days_after("cycle_start", "cycle_length_days"),
+            "booked": F.expr(f"concat(slice(booked, 1, cycle_length_days), array({at_close}))"),
+        }
+    )
+
+
 def usage_from_assignments(cycles: DataFrame, assignments: DataFrame, cycle_days: int) -> DataFrame:
     """Cycle usage from bookings that are already assigned to their payments.
 

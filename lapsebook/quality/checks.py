@@ -113,7 +113,7 @@ def accepted_values(model: str, column: str, allowed: Sequence[int | str]) -> Ch
 
 def known_student(model: str) -> Check:
     def rule(tables: Tables, _: Settings) -> DataFrame:
-        return rules.unknown_references(tables[model], tables[STAGED_STUDENTS], "student_id")
+        return rules.without_parent(tables[model], tables[STAGED_STUDENTS], "student_id")
 
     return Check(model, "relationships", rule, "student_id", also_reads=(STAGED_STUDENTS,))
 

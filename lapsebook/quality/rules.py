@@ -50,7 +50,7 @@ def unexpected_values(rows: DataFrame, column: str, allowed: Sequence[int | str]
     return _count_by(rows, column).where(~F.col(column).isin(*allowed))
 
 
-def unknown_references(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+def without_parent(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """Rows whose non-null ``column`` matches no parent. Only distinct values are shuffled."""
     unknown = children.select(column).dropna().distinct().join(parents, column, "left_anti")
     return children.join(materialize(unknown, "unknown-values"), column, "left_semi")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -43,6 +44,7 @@ class Catalog:
         self._spark = spark
         self._folder = Files(spark, folder).absolute(folder)
         self._namespaces = namespaces
+        self._creating = Lock()
 
     def namespace(self, layer: Layer) -> str:
         """The layer's configured name, trimmed; the session's own namespace if it has none."""
@@ -55,7 +57,8 @@ class Catalog:
     def _create_namespace(self, layer: Layer) -> None:
         location = _text(f"{self._folder}/{layer}")
         namespace = _identifier(self.namespace(layer))
-        self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
+        with self._creating:
+            self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
 
     def publish_view(self, layer: Layer, view: str, select: Sequence[str], relation: str) -> str:
         """Create or redefine a view, and return its full name."""

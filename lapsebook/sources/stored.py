@@ -16,6 +16,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.operators.frames import no_rows
 from lapsebook.sources.files import Files
 
 MONTH_COLUMN = "stored_month"
@@ -186,6 +187,8 @@ class StoredTable:
         return self._journal.latest().get("folders", [])
 
     def _scan(self, folders: Collection[str], schema: str) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, schema)
         paths = (f"{self._path}/{folder}" for folder in folders)
         return self._spark.read.schema(schema).parquet(*paths)
 

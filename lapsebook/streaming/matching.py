@@ -75,7 +75,7 @@ class AssignLessons(TwoStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self._assigned = self.table("assigned", ASSIGNMENT_SCHEMA)
+        self._assigned = self.table("assigned", ASSIGNMENT_SCHEMA, by_month_of="booked_date")
         self._waiting = self.table("waiting", LESSONS.staged_schema, by_month_of="booked_at")
 
     def update(
@@ -87,7 +87,7 @@ class AssignLessons(TwoStreamJob):
         if is_pending(self._assigned, batch_id):
             adopted = lesson_cycles(self.lessons.earlier(months), new_cycles, days, "inner")
             arrived = lesson_cycles(lessons, all_cycles, days, "inner")
-            self._assigned.append(adopted.unionByName(arrived).hint("rebalance"), batch_id=batch_id)
+            self._assigned.append(adopted.unionByName(arrived), batch_id=batch_id)
         if is_pending(self._waiting, batch_id):
             still = join_cycles(self._waiting.read(months), new_cycles, days, "left_anti")
             newly = join_cycles(lessons, all_cycles, days, "left_anti")

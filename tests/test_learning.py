@@ -115,8 +115,9 @@ def test_lifetime_values_solve_their_equations(spark, awkward, discount, max_loc
     )
 
 
-@pytest.mark.parametrize("dataset", ["awkward", "medium"])
-def test_effects_equal_a_ridge_regression_in_numpy(spark, request, dataset):
+@pytest.mark.parametrize(("dataset", "limit"), [("awkward", 0), ("awkward", 999), ("medium", 999)])
+def test_effects_equal_a_ridge_regression_in_numpy(spark, request, monkeypatch, dataset, limit):
+    monkeypatch.setattr("lapsebook.learning.scorecard.MAX_DIRECT_LEVELS", limit)
     data = request.getfixturevalue(dataset)
     found = frame_of(patterns.breakage_drivers(spark, data))
 
