@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import literal_rows, union_all
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, HOURS, sum_or_zero, to_hours
 from lapsebook.operators.assignment import booking_instants, count_covering_cycles
 from lapsebook.operators.curves import (
@@ -16,7 +17,6 @@ from lapsebook.operators.curves import (
     curves_from_totals,
 )
 from lapsebook.operators.cycles import flag_closed
-from lapsebook.operators.frames import literal_rows, union_all
 from lapsebook.operators.mart import commission_on, current_positions
 from lapsebook.operators.usage import attach_booked, booked_hours, split_by_length
 from lapsebook.plans.models import Models

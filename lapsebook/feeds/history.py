@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsebook.operators.frames import union_all
+from lapsebook.frames import union_all
 from lapsebook.operators.ordered import OrderedGroups, highest, lowest, row_count
 from lapsebook.sources.schemas import STUDENT_LABELS, STUDENTS
 from lapsebook.sources.scratch import scratch_folder

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsebook.feeds.merge import apply_changes, records_of, touched_records
+from lapsebook.frames import union_all
 from lapsebook.functions.amounts import BREAKAGE
 from lapsebook.functions.dates import date_of
-from lapsebook.operators.frames import union_all
 from lapsebook.operators.mart import settle
 from lapsebook.operators.ordered import fold_in_ranges, lowest
 from lapsebook.operators.staging import staged_values

@@ -20,7 +20,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so drops from joins and unions."""
-    return literal_rows(spark, [], schema).limit(0)
+    return literal_rows(spark, [], schema).where("false")
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import no_rows, union_all
 from lapsebook.functions.amounts import HOURS, sum_or_zero
 from lapsebook.jobs.archive import PositionArchive
 from lapsebook.jobs.gated import GatedBuild, build_from_csv, build_with_quarantine
@@ -20,7 +21,6 @@ from lapsebook.jobs.incremental import IncrementalBuild
 from lapsebook.jobs.refresh import build_models, refresh
 from lapsebook.jobs.running_curves import RunningCurves
 from lapsebook.jobs.warehouse import BUILD_STATUS, Warehouse
-from lapsebook.operators.frames import no_rows, union_all
 from lapsebook.operators.mart import MART_SCHEMA
 from lapsebook.plans.layers import BURN_CURVES, DAILY_PROGRESS, LESSON_CYCLES, MART, PAYMENT_CYCLES
 from lapsebook.plans.models import Models

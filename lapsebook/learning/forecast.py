@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import join_matching_nulls, union_all
 from lapsebook.functions.dates import month_of
 from lapsebook.learning.features import share_booked
 from lapsebook.operators.cycles import attach_next_cycle, number_cycles
-from lapsebook.operators.frames import join_matching_nulls, union_all
 from lapsebook.operators.mart import attach_students
 from lapsebook.operators.ordered import OrderedGroups
 from lapsebook.plans.models import Models

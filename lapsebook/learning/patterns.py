@@ -10,10 +10,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import union_all
 from lapsebook.functions.amounts import ratio
 from lapsebook.learning.features import FINAL_SHARE, PROFILE_FACTORS, share_booked
 from lapsebook.learning.scorecard import fit_ridge
-from lapsebook.operators.frames import union_all
 from lapsebook.operators.mart import attach_students
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings

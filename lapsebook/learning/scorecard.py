@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsebook.operators.frames import literal_rows
+from lapsebook.frames import literal_rows
 from lapsebook.sources.scratch import materialize
 
 INTERCEPT = "intercept"

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsebook.frames import compute_once, union_all
 from lapsebook.functions.amounts import to_hundredths
 from lapsebook.functions.dates import date_of, days_after, period_of
-from lapsebook.operators.frames import compute_once, union_all
 from lapsebook.operators.ordered import OrderedGroups, total
 
 LESSON_CYCLE_COLUMNS = (

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsebook.frames import compute_once
 from lapsebook.functions.dates import date_of, days_after
-from lapsebook.operators.frames import compute_once
 from lapsebook.operators.ordered import OrderedGroups, highest, lowest, row_count
 from lapsebook.settings import Settings
 

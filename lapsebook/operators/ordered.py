@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapsebook.operators.frames import join_matching_nulls
+from lapsebook.frames import join_matching_nulls
 from lapsebook.operators.skew import large_groups
 from lapsebook.sources.scratch import materialize
 

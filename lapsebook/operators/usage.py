@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsebook.frames import union_all
 from lapsebook.functions.amounts import to_hundredths
 from lapsebook.functions.dates import date_of, days_after, midnight_of, period_of
 from lapsebook.operators.assignment import booking_instants, join_cycles
 from lapsebook.operators.cycles import cycle_bounds
-from lapsebook.operators.frames import union_all
 from lapsebook.operators.ordered import OrderedGroups, total
 from lapsebook.operators.skew import large_groups
 from lapsebook.sources.scratch import materialize
@@ -59,14 +59,15 @@ def _sum_whole_days(payments: DataFrame, lessons: DataFrame, lengths: Sequence[i
     Cycles are paired with daily totals instead of bookings. The first and last day are only
     partly inside a cycle; they are corrected from a running total within each student's day.
     """
-    longest = max(lengths)
+    longest, measures = max(lengths), ("n_lessons", "hundredths")
     instants = materialize(booking_instants(lessons).dropna(), "pooled-bookings")
     daily = instants.groupBy("student_id", midnight_of("booked_at").alias("booked_at")).agg(
-        F.sum("hundredths").alias("hundredths")
+        *(F.sum(name).alias(name) for name in measures)
     )
     from_midnight = payments.withColumn("payment_at", midnight_of("payment_at"))
     whole_days = _pairs(from_midnight, daily, longest)
 
+    # An edge is a number of days after the payment: 0 for the start, a length for its close.
     edges = (
         payments.where("payment_at IS NOT NULL")
         .withColumn("edge", F.explode(F.lit([0, *lengths])))
@@ -74,18 +75,25 @@ def _sum_whole_days(payments: DataFrame, lessons: DataFrame, lengths: Sequence[i
     )
     timeline = union_all([edges, instants]).withColumn("booked_date", date_of("booked_at"))
     running = OrderedGroups(timeline, "student_id", "booked_date").over_earlier(
-        timeline, ["booked_at", "edge IS NULL", "payment_id"], before=total(F.col("hundredths"))
+        timeline,
+        ["booked_at", "edge IS NULL", "payment_id"],
+        **{f"{name}_before": total(F.col(name)) for name in measures},
     )
     corrections = running.where("edge IS NOT NULL").selectExpr(
         "payment_id",
         "edge",
         "IF(edge = 0, 0, NULL) AS day",
-        "IF(edge = 0, -before, before) AS hundredths",
+        *(f"IF(edge = 0, -1, 1) * {name}_before AS {name}" for name in measures),
     )
     by_day_end = [f"day <= {day}" for day in range(longest)]
     by_close = [f"day < {length} OR edge = {length}" for length in lengths]
-    parts = union_all([whole_days, corrections])
-    return parts.groupBy("payment_id").agg(_sums_where(by_day_end + by_close))
+    return (
+        union_all([whole_days, corrections])
+        .groupBy("payment_id")
+        .agg(_sums_where(by_day_end + by_close), F.sum("n_lessons").alias("n_lessons"))
+        .where("n_lessons > 0")
+        .drop("n_lessons")
+    )
 
 
 def crowded_accounts(payments: DataFrame, cycle_days: int) -> DataFrame | None:
@@ -102,7 +110,7 @@ def crowded_accounts(payments: DataFrame, cycle_days: int) -> DataFrame | None:
 
 
 def booked_hours(payments: DataFrame, lessons: DataFrame, *lengths: int) -> DataFrame:
-    """``payment_id`` and ``booked`` from staged rows. Payments without a booking may be absent.
+    """``payment_id`` and ``booked`` from staged rows. Payments without a booking are absent.
 
     With several cycle lengths the array holds the day ends of the longest cycle and then the
     total at the close of each length; ``split_by_length`` takes it apart again.

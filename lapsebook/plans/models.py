@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import compute_once
 from lapsebook.functions.dates import date_of
 from lapsebook.operators.assignment import lesson_cycles, student_timelines
 from lapsebook.operators.curves import attach_segment_values, curves_by_day, segment_curves
 from lapsebook.operators.cycles import cycle_bounds, flag_closed, flag_renewals, payment_cycles
-from lapsebook.operators.frames import compute_once
 from lapsebook.operators.mart import (
     MART_COLUMNS,
     attach_students,

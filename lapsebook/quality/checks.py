@@ -13,8 +13,8 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsebook.frames import literal_rows
 from lapsebook.functions.revenue import LINEAR, SEGMENT
-from lapsebook.operators.frames import literal_rows
 from lapsebook.plans.layers import (
     BURN_CURVES,
     DAILY_PROGRESS,
@@ -123,7 +123,8 @@ def _displaced_renewals(tables: Tables, _: Settings) -> DataFrame:
 
 
 def _overbooked_payments(tables: Tables, _: Settings) -> DataFrame:
-    return rules.overbooked_payments(tables[LESSON_CYCLES], tables[PAYMENT_CYCLES])
+    totals = rules.assigned_hours(tables[LESSON_CYCLES])
+    return rules.overbooked_payments(totals, tables[PAYMENT_CYCLES])
 
 
 def _miscounted_snapshots(tables: Tables, settings: Settings) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsebook.operators.frames import union_all
+from lapsebook.frames import union_all
 from lapsebook.operators.staging import staged_values
 from lapsebook.sources.schemas import ID, Field, Source
 from lapsebook.sources.tables import Locations, read_sources

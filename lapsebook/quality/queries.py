@@ -6,8 +6,11 @@ from collections.abc import Iterable
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsebook.operators.frames import union_all
+from lapsebook.frames import union_all
+from lapsebook.functions.amounts import to_hours
+from lapsebook.operators.usage import booked_hours
 from lapsebook.plans.layers import unpublished_tables
 from lapsebook.plans.models import Models
 from lapsebook.quality import checks, rules
@@ -111,9 +114,15 @@ def check_cycles_contiguous(
 def check_no_overbooking(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Payments with more hours booked than were bought."""
+    """Payments with more hours booked than were bought.
+
+    It goes by cycle usage, which unlike the list of assignments stays small when cycles overlap.
+    """
     models = Models.load(spark, data, settings)
-    return rules.overbooked_payments(models.lesson_cycles, models.payments)
+    lessons = models.lessons.where("hours_booked IS NOT NULL")
+    total = to_hours(F.col("booked")[settings.cycle_days]).alias("total_hours_booked")
+    totals = booked_hours(models.payments, lessons, settings.cycle_days).select("payment_id", total)
+    return rules.overbooked_payments(totals, models.payments)
 
 
 def check_breakage_not_negative(
@@ -128,7 +137,7 @@ def hours_per_payment(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The total that the overbooking check holds against each payment's plan."""
-    return rules.hours_per_payment(Models.load(spark, data, settings).lesson_cycles)
+    return rules.assigned_hours(Models.load(spark, data, settings).lesson_cycles)
 
 
 def current_rows_per_payment(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsebook.frames import union_all
 from lapsebook.functions.amounts import HOURS, sum_or_zero, to_hours
 from lapsebook.functions.dates import date_of, month_of
 from lapsebook.operators.assignment import booking_instants, count_covering_cycles
-from lapsebook.operators.frames import union_all
 from lapsebook.operators.progress import every_month
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings

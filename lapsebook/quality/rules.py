@@ -40,7 +40,7 @@ def repeated_daily_keys(rows: DataFrame, column: str) -> DataFrame:
         .where("is_overfull")
     )
     if suspects.isEmpty():
-        return repeated_values(rows.limit(0), column)
+        return repeated_values(rows.where("false"), column)
     stored = materialize(suspects, "suspect-keys")
     return repeated_values(rows.join(stored, block == F.col("suspect"), "left_semi"), column)
 
@@ -68,7 +68,7 @@ def displaced_renewals(cycles: DataFrame) -> DataFrame:
     )
 
 
-def hours_per_payment(assignments: DataFrame) -> DataFrame:
+def assigned_hours(assignments: DataFrame) -> DataFrame:
     """The hours assigned to each payment, future bookings included; null if all are null."""
     return (
         assignments.where("payment_id IS NOT NULL")
@@ -77,14 +77,10 @@ def hours_per_payment(assignments: DataFrame) -> DataFrame:
     )
 
 
-def overbooked_payments(assignments: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Payments with more hours booked than their plan holds."""
+def overbooked_payments(totals: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Payments whose ``total_hours_booked`` is more than their plan holds."""
     plans = cycles.select("payment_id", "plan_hours")
-    return (
-        hours_per_payment(assignments)
-        .join(plans, "payment_id")
-        .where("total_hours_booked > plan_hours")
-    )
+    return totals.join(plans, "payment_id").where("total_hours_booked > plan_hours")
 
 
 def current_rows_per_payment(mart: DataFrame) -> DataFrame:

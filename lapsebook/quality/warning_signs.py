@@ -7,9 +7,9 @@ from itertools import starmap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import union_all
 from lapsebook.functions.amounts import PAID
 from lapsebook.functions.dates import date_of, micros_between
-from lapsebook.operators.frames import union_all
 from lapsebook.operators.ordered import OrderedGroups, highest
 from lapsebook.operators.staging import stage
 from lapsebook.plans.models import Models

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsebook.frames import compute_once
 from lapsebook.functions.dates import date_of, month_of
 from lapsebook.operators.curves import (
     SEGMENT_KEYS,
@@ -16,7 +17,6 @@ from lapsebook.operators.curves import (
     curves_by_day,
     curves_from_totals,
 )
-from lapsebook.operators.frames import compute_once
 from lapsebook.operators.usage import attach_booked, booked_hours
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings

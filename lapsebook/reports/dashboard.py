@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapsebook.frames import union_all
 from lapsebook.functions.amounts import HOURS, ratio, sum_or_zero
 from lapsebook.functions.revenue import LINEAR
-from lapsebook.operators.frames import union_all
 from lapsebook.operators.mart import attach_students
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings

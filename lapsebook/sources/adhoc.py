@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsebook.operators.frames import union_all
+from lapsebook.frames import union_all
 from lapsebook.sources.csv_files import CSV_DIALECT, csv_path
 from lapsebook.sources.schemas import SOURCES
 from lapsebook.sources.tables import Locations, Sources, read_sources

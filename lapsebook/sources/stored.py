@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsebook.operators.frames import no_rows
+from lapsebook.frames import no_rows
 from lapsebook.sources.files import Files
 
 MONTH_COLUMN = "stored_month"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsebook.feeds.merge import MergedSource
+from lapsebook.frames import join_matching_nulls
 from lapsebook.functions.amounts import HOURS, to_hours, to_hundredths
 from lapsebook.functions.dates import date_of
-from lapsebook.operators.frames import join_matching_nulls
 from lapsebook.operators.mart import attach_students
 from lapsebook.operators.staging import stage, staging_select_list
 from lapsebook.quality.quarantine import is_unreadable

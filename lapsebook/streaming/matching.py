@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import cached, union_all
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, HOURS, to_hours
 from lapsebook.functions.dates import date_of
 from lapsebook.operators.assignment import cycles_holding, join_cycles, lesson_cycles
 from lapsebook.operators.cycles import close_date, cycle_bounds, flag_closed
-from lapsebook.operators.frames import cached, union_all
 from lapsebook.operators.mart import commission_on, settle
 from lapsebook.operators.staging import stage
 from lapsebook.operators.usage import attach_booked, booked_hours
@@ -42,6 +42,7 @@ class TwoStreamJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder)
+        self.require_unchanged(cycle_days=settings.cycle_days, rate=settings.commission_rate)
         self.settings = settings
         self.payments = Received(self, PAYMENTS)
         self.lessons = Received(self, LESSONS)

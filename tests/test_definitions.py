@@ -30,6 +30,7 @@ def test_query_on_delivered_tables(spark, small, name):
     "name",
     [
         "int_cycle_daily_progress",
+        "check_no_overbooking",
         "previous_cycle_end",
         "renewal_by_usage",
         "reanchored_cycles",

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lapsebook.operators.frames import literal_rows
+from lapsebook.frames import literal_rows
 from lapsebook.operators.ordered import (
     OrderedGroups,
     fold_in_ranges,

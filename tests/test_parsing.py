@@ -9,8 +9,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from lapsebook.frames import literal_rows
 from lapsebook.functions.parsing import read_as
-from lapsebook.operators.frames import literal_rows
 from lapsebook.operators.staging import stage
 from lapsebook.sources.schemas import PAYMENTS
 from tests.support import session_conf

@@ -91,3 +91,9 @@ def test_a_later_date_settles_cycles_that_had_no_new_rows(spark, worked, tmp_pat
     later = SettleCycles(spark, folder)
     later.catch_up(inbox)
     assert_matches_definition(later.result(), worked, "stream_cycle_close")
+
+
+def test_a_job_refuses_to_resume_under_another_cycle_length(spark, tmp_path):
+    AssignLessons(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="was started with"):
+        AssignLessons(spark, str(tmp_path), Settings(cycle_days=30))
