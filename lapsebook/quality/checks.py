@@ -176,8 +176,8 @@ def count_failures(
         counts = tables[first.model].selectExpr(*(f"count_if({check.rule})" for check in group))
         return zip(group, counts.first())
 
-    groups = [[check] for check in checks if not check.judges_single_rows]
-    groups += [group for _, group in by_model(c for c in checks if c.judges_single_rows)]
+    groups = [group for _, group in by_model(c for c in checks if c.judges_single_rows)]
+    groups += [[check] for check in checks if not check.judges_single_rows]
     return dict(chain.from_iterable(run_concurrently(spark, count, groups)))
 
 

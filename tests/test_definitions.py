@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -14,9 +15,24 @@ from tests.support import assert_matches_definition
 DEFINED = [name for name in QUERIES if name in definition_names()]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_on_awkward_rows(spark, awkward, name):
-    assert_matches_definition(QUERIES[name](spark, awkward), awkward, name)
+class TestOnAwkwardRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(spark, awkward, request):
+        """The selected comparisons, started several at a time since each mostly waits on Spark."""
+
+        def compare(name: str) -> None:
+            assert_matches_definition(QUERIES[name](spark, awkward), awkward, name)
+
+        selected = (item for item in request.session.items if item.cls is request.cls)
+        names = [item.callspec.params["name"] for item in selected]
+        with ThreadPoolExecutor(5) as pool:
+            yield {name: pool.submit(compare, name) for name in names}
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["mart_breakage_daily", "load_seed_csv", "csv_to_mart"])
