@@ -52,7 +52,8 @@ def cluster_numbers(points: DataFrame, count: int) -> Column:
     vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(
         laid_out.sortWithinPartitions(*axes)
     )
-    model = KMeans(k=count, weightCol="weight", seed=0, maxIter=100, tol=5e-4).fit(vectors)
+    # One point can stand for many payments, so even a tiny last move may matter: run to a stop.
+    model = KMeans(k=count, weightCol="weight", seed=0, maxIter=150, tol=1e-9).fit(vectors)
 
     distances = ", ".join(
         " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(axes, centre.tolist()))

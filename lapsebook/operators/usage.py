@@ -64,8 +64,10 @@ def _sum_whole_days(payments: DataFrame, lessons: DataFrame, lengths: Sequence[i
     daily = instants.groupBy("student_id", midnight_of("booked_at").alias("booked_at")).agg(
         *(F.sum(name).alias(name) for name in measures)
     )
-    from_midnight = payments.withColumn("payment_at", midnight_of("payment_at"))
-    whole_days = _pairs(from_midnight, daily, longest)
+    cores = payments.sparkSession.sparkContext.defaultParallelism
+    spread = payments.repartition(cores, "payment_id")
+    from_midnight = spread.withColumn("payment_at", midnight_of("payment_at"))
+    whole_days = _pairs(from_midnight, materialize(daily, "pooled-days"), longest)
 
     # An edge is a number of days after the payment: 0 for the start, a length for its close.
     edges = (
