@@ -178,10 +178,12 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 def list_queries() -> None:
     """List the ready-made queries."""
+    lines = []
     for topic, queries in TOPICS.items():
-        print(topic)
+        lines.append(f"{topic}\n")
         for query in queries:
-            print(f"  {query.__name__}: {inspect.getdoc(query).splitlines()[0]}")
+            lines.append(f"  {query.__name__}: {inspect.getdoc(query).splitlines()[0]}\n")
+    print("".join(lines), end="")
 
 
 def _shared_options() -> tuple[ArgumentParser, ...]:
