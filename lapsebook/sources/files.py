@@ -38,16 +38,19 @@ class Files:
         if self.exists(new) or not self._system.rename(self._path(old), self._path(new)):
             raise OSError(f"could not rename {old} to {new}")
 
-    def write_json(self, path: str, value: Any) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file that appears complete or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(bytearray(json.dumps(value), "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.rename(draft, path)
 
+    def write_json(self, path: str, value: Any) -> None:
+        self.write_bytes(path, json.dumps(value).encode())
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:
