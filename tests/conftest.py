@@ -37,14 +37,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def delivered_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return delivered_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return delivered_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

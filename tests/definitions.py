@@ -14,6 +14,7 @@ from functools import cache
 from pathlib import Path
 from string import Template
 
+import lapsebook
 from lapsebook.settings import DEFAULTS
 from lapsebook.sources.schemas import SOURCES
 
@@ -31,7 +32,8 @@ _COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    files = Path(lapsebook.__file__).parent.glob("*/sql/*.sql")
+    return {path.stem: path.read_text() for path in files}
 
 
 def definition_names() -> list[str]:
@@ -39,20 +41,25 @@ def definition_names() -> list[str]:
 
 
 def definition(name: str, **parameters: str) -> str:
-    """One self-contained statement over the raw tables."""
+    """A definition as one self-contained statement over the raw tables."""
+    return expanded(f"SELECT * FROM {name}", **parameters)
+
+
+def expanded(statement: str, **parameters: str) -> str:
+    """A statement together with all the definitions that it reads."""
     parameters = {**DEFAULT_PARAMETERS, **parameters}
     steps: dict[str, str] = {}
 
-    def add(step: str) -> None:
-        text = Template(_texts()[step]).safe_substitute(parameters)
+    def resolve(template: str) -> str:
+        text = Template(template).safe_substitute(parameters)
         for needed in _READS.findall(text):
             if needed in _texts() and needed not in steps:
-                add(needed)
+                steps[needed] = resolve(_texts()[needed])
         for alias, other, changes in _VARIANT.findall(text):
             changed = dict(pair.split("=") for pair in changes.split())
             steps[alias] = definition(other, **{**parameters, **changed})
-        steps[step] = _COMMENT.sub("", text).strip()
+        return _COMMENT.sub("", text).strip()
 
-    add(name)
+    final = resolve(statement)
     listed = ",\n".join(f"{step} AS (\n{text}\n)" for step, text in steps.items())
-    return f"WITH {listed}\nSELECT * FROM {name}"
+    return f"WITH {listed}\n{final}"

@@ -84,6 +84,12 @@ class _Faker:
         lesson_id = self.mostly(next(self.ids), [None, 1, 2], 0.03)
         return (lesson_id, student_id, self.time_text(moment), hours)
 
+    def refund(self, payment_id) -> tuple:
+        kinds = ["refund", "chargeback", " ChargeBack ", "chargebac\N{KELVIN SIGN}", "", None]
+        amount = self.mostly(self.random.choice(["5", "19.995", "160", "-20"]), BAD_NUMBERS, 0.1)
+        moment = self.time_text(self.moment(days=260))
+        return (next(self.ids), payment_id, moment, self.random.choice(kinds), amount)
+
     def starts(self, first: datetime) -> list[datetime]:
         slips = [TICK, -TICK, timedelta(seconds=1), timedelta(hours=-5), -CYCLE, CYCLE]
         slips += [timedelta(days=days) for days in (-9, 1, 7, 8)]
@@ -112,6 +118,7 @@ class _Faker:
 def export_lines(tables: dict[str, list[tuple]]) -> list[tuple]:
     """The sources as CSV lines over several files, mixed with lines that cannot be loaded."""
     junk = [None, "", "   ", "export finished", "1,2", '5,"cut, off', "1,2,3,4,5,6,7", "# note"]
+    junk += ["\t", "7,8,x,1\r9,9,y,2", "ends in a return\r"]
     lines = [("audit_log", "audit.csv", 2, "a,b,c,d")]
     for source in SOURCES:
         text = io.StringIO()
@@ -144,10 +151,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return fake.random.choice(payers[::3])
 
     sources = {"raw_students": students, "raw_payments": payments, "raw_lessons": lessons}
-    return {
+    tables = {
         **sources,
         "student_feed": fake.feed(students, lambda: fake.student(next(fake.ids))),
         "payment_feed": fake.feed(payments, lambda: fake.payment(payer(), fake.moment())),
         "lesson_feed": fake.feed(lessons, lambda: fake.lesson(payer(), fake.moment())),
         "export_lines": export_lines(sources),
     }
+    refunded = fake.random.choices([None, 5, *(row[0] for row in payments[:60])], k=150)
+    refunds = [fake.refund(payment_id) for payment_id in refunded]
+    return tables | {"raw_refunds": refunds + refunds[:20]}

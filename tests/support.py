@@ -13,12 +13,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsebook.definitions import definition
 from lapsebook.sources.schemas import SOURCES
+from tests.definitions import definition
 
 SCHEMAS = {
     **{source.name: source.raw_schema for source in SOURCES},
     **{source.feed: source.feed_schema for source in SOURCES},
+    "raw_refunds": (
+        "refund_id bigint, payment_id bigint, refund_ts string, refund_type string,"
+        " amount_usd string"
+    ),
     "export_lines": (
         "line_id bigint, source_name string, file_name string, line_no bigint, line_text string"
     ),

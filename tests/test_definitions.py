@@ -8,8 +8,8 @@ from datetime import date
 import pytest
 
 from lapsebook import Settings
-from lapsebook.definitions import definition_names
 from lapsebook.queries import QUERIES
+from tests.definitions import definition_names
 from tests.support import assert_matches_definition
 
 DEFINED = [name for name in QUERIES if name in definition_names()]
@@ -47,6 +47,7 @@ def test_query_on_delivered_tables(spark, small, name):
     [
         "int_cycle_daily_progress",
         "check_no_overbooking",
+        "hours_per_payment",
         "previous_cycle_end",
         "renewal_by_usage",
         "reanchored_cycles",
