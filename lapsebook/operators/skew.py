@@ -1,10 +1,11 @@
-"""Finding the groups that are too large for the ordinary route."""
+"""Finding the groups that are too large for the ordinary route, and joining to them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsebook.sources.scratch import materialize
 
@@ -23,3 +24,18 @@ def large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame
     sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
     large = sizes.where(f"count > {limit * fraction}")
     return None if large.isEmpty() else materialize(large.drop("count"), "large-groups")
+
+
+def salt(spark: SparkSession, member: Column | str) -> Column:
+    """Deal the members of a group to as many shares as there are shuffle partitions."""
+    return F.pmod(F.xxhash64(member), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, member: str) -> DataFrame:
+    """Left-join a table with one row per value of ``on``, however many rows share a value.
+
+    The table's rows are repeated only for the shares that occur, so it never outgrows ``rows``.
+    """
+    salted = rows.withColumn("salt", salt(rows.sparkSession, member))
+    repeated = salted.select(on, "salt").distinct().join(table, on)
+    return salted.join(repeated, [on, "salt"], "left").drop("salt")

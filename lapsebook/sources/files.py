@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,16 +60,31 @@ class Files:
             stream.close()
 
 
-class TemporaryFolder(Files):
-    """A new, uniquely named folder, which goes again on request or when the application ends."""
+class NewFolder(Files):
+    """A new, uniquely named folder. Only the object that made it can remove it."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, parent)
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
         self._own = self._path(self.path)
         self._system.mkdirs(self._own)
-        self._system.deleteOnExit(self._own)
 
     def remove(self) -> None:
         self._system.delete(self._own, True)
+
+    def remove_all_but(self, names: Collection[str]) -> None:
+        for entry in self._system.listStatus(self._own):
+            if entry.getPath().getName() not in names:
+                self._system.delete(entry.getPath(), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes again on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, parent, label)
+        self._system.deleteOnExit(self._own)
+
+    def remove(self) -> None:
+        super().remove()
         self._system.cancelDeleteOnExit(self._own)

@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,13 @@ from lapsebook.sources.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+_MAKING_LOCAL_FOLDER = Lock()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder on this machine that goes again when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="lapsebook-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lapsebook-"))
-    return context.getCheckpointDir()
+    with _MAKING_LOCAL_FOLDER:
+        return f"file:{_local_folder().name}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,23 +1,25 @@
 """Parquet tables that a job can change safely while it, or anyone else, reads them.
 
 Overwriting a folder in place deletes the old rows before the new ones exist. Here new rows go to
-a spare folder, and a small journal entry then says which folders make up the table. A job that
-stops anywhere before that entry leaves the table as it was. Folders that the table no longer
-uses are written over by later changes.
+a new folder, and a small journal entry then says which folders make up the table. A job that
+stops anywhere before that entry leaves the table as it was.
+
+The latest KEPT_VERSIONS versions stay readable. A run removes what it wrote itself for versions
+before those. It never removes what another run wrote; ``unused_folders`` lists that.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections import Counter
-from collections.abc import Collection
+import re
+from collections import Counter, defaultdict
+from collections.abc import Collection, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsebook.frames import no_rows
-from lapsebook.sources.files import Files
+from lapsebook.sources.files import Files, NewFolder
 
 MONTH_COLUMN = "stored_month"
 UNDATED = "undated"
@@ -26,7 +28,15 @@ UNDATED = "undated"
 MAX_FOLDERS_PER_MONTH = 64
 
 # The second Parquet format has encodings for decimals and keys that make the mart a third smaller.
-WRITE_OPTIONS = {"parquet.writer.version": "v2", "partitionOverwriteMode": "static"}
+WRITE_OPTIONS = {"parquet.writer.version": "v2"}
+
+# A reader can go on reading the version it opened until this many later ones are committed.
+KEPT_VERSIONS = 4
+
+_VERSION_NAME = re.compile(r"v\d+-[0-9a-f]{32}")
+
+# The folders that this run has written and not removed yet, by table and name.
+_WRITTEN: dict[str, dict[str, NewFolder]] = defaultdict(dict)
 
 
 def _month_in(folder: str) -> str:
@@ -37,13 +47,6 @@ def _month_label(day: str) -> str:
     return f"coalesce(CAST(trunc(CAST({day} AS date), 'month') AS string), '{UNDATED}')"
 
 
-def months_near(frame: DataFrame, day: str, within_days: int = 0) -> set[str]:
-    """The months within ``within_days`` of the frame's dates: a list bounded by the calendar."""
-    dates = frame.selectExpr(f"CAST({day} AS date) AS day").distinct()
-    nearby = dates.selectExpr("day", f"explode(sequence(-{within_days}, {within_days})) AS shift")
-    return {row[0] for row in nearby.selectExpr(_month_label("day + shift")).distinct().collect()}
-
-
 class Journal:
     """Numbered JSON entries in a folder, of which the latest is in force."""
 
@@ -55,7 +58,7 @@ class Journal:
     def _entry(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 
-    def _last_number(self) -> int:
+    def last_number(self) -> int:
         """Entries count from 1 without gaps, so the last is found without listing them all."""
         step = 1
         while step:
@@ -67,11 +70,16 @@ class Journal:
         return self._seen
 
     def latest(self) -> dict[str, Any]:
-        number = self._last_number()
-        return self._files.read_json(self._entry(number)) if number else {}
+        return next(iter(self.recent(1)), {})
+
+    def recent(self, count: int) -> list[dict[str, Any]]:
+        """Up to ``count`` entries, the latest first."""
+        return [
+            self._files.read_json(self._entry(n)) for n in range(self.last_number(), 0, -1)[:count]
+        ]
 
     def record(self, **entry: Any) -> None:
-        self._files.write_json(self._entry(self._last_number() + 1), entry)
+        self._files.write_json(self._entry(self.last_number() + 1), entry)
 
 
 class Draft(NamedTuple):
@@ -88,6 +96,7 @@ class StoredTable:
         schema: Lets the table be read, as empty, before anything is written.
         by_month_of: SQL for a date or timestamp. Rows are then kept in a folder per month, so
             that a change reads and rewrites only the months that it touches.
+        sorted_by: Columns that order the rows in a month's files, so that filters can skip most.
     """
 
     def __init__(
@@ -96,6 +105,7 @@ class StoredTable:
         path: str,
         schema: str | None = None,
         by_month_of: str | None = None,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._files = Files(spark, path)
@@ -103,6 +113,16 @@ class StoredTable:
         self._journal = Journal(spark, f"{self._path}/journal")
         self._schema = schema
         self._by_month_of = by_month_of
+        self._sorted_by = sorted_by
+
+    @property
+    def version(self) -> int:
+        """The number of changes made so far."""
+        return self._journal.last_number()
+
+    @property
+    def folders(self) -> list[str]:
+        return self._journal.latest().get("folders", [])
 
     @property
     def exists(self) -> bool:
@@ -116,17 +136,22 @@ class StoredTable:
     @property
     def location(self) -> str:
         """The folder that holds the current rows of a table that is only ever replaced whole."""
-        (folder,) = self._folders()
+        (folder,) = self.folders
         return f"{self._path}/{folder}"
 
     @property
     def is_cleared(self) -> bool:
         """Whether the table has no files at all."""
-        return not self._folders()
+        return not self.folders
 
     def months_of(self, rows: DataFrame) -> set[str]:
-        """The months in which these rows are, or would be, stored."""
-        return months_near(rows, self._by_month_of)
+        """The months in which these rows are, or would be, stored: bounded by the calendar."""
+        months = rows.selectExpr(_month_label(self._by_month_of)).distinct()
+        return {row[0] for row in months.collect()}
+
+    def as_sql(self) -> str:
+        """How SQL names the current rows of a table that is only ever replaced whole."""
+        return f"parquet.`{self.location.replace('`', '``')}`"
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all months or of some."""
@@ -140,26 +165,27 @@ class StoredTable:
         return self._scan(folders, schema)
 
     def write(self, rows: DataFrame) -> Draft:
-        """Write rows to a spare folder without changing the table."""
-        in_use = {folder.partition("/")[0] for folder in self._folders()}
-        spare = next(f"v{n}" for n in itertools.count() if f"v{n}" not in in_use)
-        target = f"{self._path}/{spare}"
+        """Write rows to a new folder without changing the table."""
+        target = NewFolder(self._spark, self._path, f"v{self.version + 1}")
+        name = target.path.rpartition("/")[2]
+        _WRITTEN[self._path][name] = target
         if self._by_month_of is None:
-            rows.write.options(**WRITE_OPTIONS).mode("overwrite").parquet(target)
-            folders = [spare]
+            rows.write.options(**WRITE_OPTIONS).mode("append").parquet(target.path)
+            folders = [name]
         else:
             # Rebalancing merges small months into few files and splits heavy ones over many tasks.
             labelled = rows.withColumn(MONTH_COLUMN, F.expr(_month_label(self._by_month_of)))
-            writer = labelled.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
-            writer.options(**WRITE_OPTIONS).mode("overwrite").parquet(target)
-            names = self._files.names(target)
-            folders = [f"{spare}/{name}" for name in names if name.startswith(MONTH_COLUMN)]
+            balanced = labelled.hint("rebalance", MONTH_COLUMN)
+            writer = balanced.sortWithinPartitions(MONTH_COLUMN, *self._sorted_by).write
+            writer.options(**WRITE_OPTIONS).parquet(target.path, "append", MONTH_COLUMN)
+            folders = self._folders_in(name)
         return Draft(self._scan(folders, _schema_text(rows)), folders)
 
     def commit(self, draft: Draft, keep: Collection[str] = (), **notes: Any) -> None:
         """Make the draft, along with the ``keep`` folders, the table's contents."""
         folders = [*keep, *draft.folders]
         self._journal.record(schema=_schema_text(draft.rows), folders=folders, notes=notes)
+        self._remove_own_leftovers()
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace all contents, and return the new ones as stored."""
@@ -168,23 +194,49 @@ class StoredTable:
         return draft.rows
 
     def replace_months(self, rows: DataFrame, months: Collection[str], **notes: Any) -> None:
-        """Replace the contents of some months and leave the files of the others alone."""
-        keep = [folder for folder in self._folders() if _month_in(folder) not in months]
+        """Empty some months and add rows. A month scattered over many folders is then compacted."""
+        keep = [folder for folder in self.folders if _month_in(folder) not in months]
         self.commit(self.write(rows), keep, **notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows. A month that has become scattered over many folders is then compacted."""
-        self.commit(self.write(rows), self._folders(), **notes)
-        n_folders = Counter(map(_month_in, self._folders()))
+        n_folders = Counter(map(_month_in, self.folders))
         scattered = {month for month, n in n_folders.items() if n >= MAX_FOLDERS_PER_MONTH}
         if scattered:
             self.replace_months(self.read(scattered), scattered, **notes)
 
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        self.replace_months(rows, (), **notes)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that no kept version needs. They may go while no job writes the table."""
+        needed, unused = self._needed_folders(), []
+        for name in filter(_VERSION_NAME.fullmatch, self._files.names(self._path)):
+            if name not in needed:
+                unused.append(name)
+            else:
+                unused += [f for f in self._folders_in(name) if f.split("/")[1] not in needed[name]]
+        return [f"{self._path}/{folder}" for folder in unused]
+
     def clear(self) -> None:
         self._journal.record(folders=[])
 
-    def _folders(self) -> list[str]:
-        return self._journal.latest().get("folders", [])
+    def _folders_in(self, name: str) -> list[str]:
+        inside = self._files.names(f"{self._path}/{name}")
+        return [f"{name}/{month}" for month in inside if month.startswith(MONTH_COLUMN)]
+
+    def _needed_folders(self) -> dict[str, set[str]]:
+        """The written folders that kept versions use, each with the months used of it, if any."""
+        needed = defaultdict(set)
+        for entry in self._journal.recent(KEPT_VERSIONS):
+            for name, *month in (folder.split("/") for folder in entry["folders"]):
+                needed[name].update(month)
+        return needed
+
+    def _remove_own_leftovers(self) -> None:
+        needed, written = self._needed_folders(), _WRITTEN[self._path]
+        for name in list(written):
+            if name not in needed:
+                written.pop(name).remove()
+            elif needed[name]:
+                written[name].remove_all_but(needed[name])
 
     def _scan(self, folders: Collection[str], schema: str) -> DataFrame:
         if not folders:

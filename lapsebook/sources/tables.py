@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsebook.session import run_concurrently
+from lapsebook.sources.files import Files
 from lapsebook.sources.schemas import SOURCES, Source
 
 # A folder that holds <table name>.parquet, or the Parquet path or catalog table of each source.
@@ -38,6 +39,15 @@ def is_path(location: str) -> bool:
     return "/" in location
 
 
+def has_table(spark: SparkSession, locations: Locations, name: str) -> bool:
+    """Whether an optional table is there."""
+    if isinstance(locations, Mapping) and name not in locations:
+        return False
+    location = locate(locations, name)
+    exists = Files(spark, location).exists if is_path(location) else spark.catalog.tableExists
+    return exists(location)
+
+
 def read_table(spark: SparkSession, locations: Locations, name: str) -> DataFrame:
     """Read a named table with all its columns."""
     location = locate(locations, name)
