@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsebook.frames import union_all
+from lapsebook.frames import compute_once, union_all
 from lapsebook.session import run_concurrently
 from lapsebook.sources.files import Files
 from lapsebook.sources.schemas import SOURCES, Source
-from lapsebook.sources.scratch import scratch_folder
+from lapsebook.sources.scratch import materialize, scratch_folder
 from lapsebook.sources.stored import StoredTable
 from lapsebook.sources.tables import Locations, read_table
 
@@ -18,8 +18,8 @@ EXPORT_LINES = "export_lines"
 # Every file starts with a header, and a quote inside a quoted field is written twice.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
-# The parser fails the whole job on a line with more fields than this.
-MAX_FIELDS_PER_LINE = 1_000_000
+# A comma and the field after it. A quoted field runs to its closing quote, or to the line's end.
+_FIELD = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
 
 
 def csv_path(spark: SparkSession, folder: str, source: Source) -> str:
@@ -28,19 +28,39 @@ def csv_path(spark: SparkSession, folder: str, source: Source) -> str:
     return single if Files(spark, folder).exists(single) else f"{folder}/{source.name}"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line`` for all lines but each file's first and those of only spaces.
+
+    A line ends at a line feed, with or without a carriage return before it. Spark's CSV reader is
+    not used: it drops lines of tabs, ends lines at a lone carriage return and fails on wide ones.
+    """
+    numbered = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.expr("IF(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line"),
+        F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+    )
+    lines = materialize(numbered, "lines")
+    headers = lines.groupBy("file_name").agg(F.min("place").alias("place"))
+    opening = lines.where("place IS NOT NULL").join(headers, "place", "left_anti")
+    return lines.where("place IS NULL").unionByName(opening).where("trim(line) <> ''").drop("place")
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
 def read_csv(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """Read a source's fields as text. A line with too few or too many has ``rejected_line`` set."""
-    return (
-        spark.read.schema(f"{source.text_schema}, rejected_line string")
-        .options(
-            **CSV_DIALECT,
-            mode="PERMISSIVE",
-            columnNameOfCorruptRecord="rejected_line",
-            maxColumns=MAX_FIELDS_PER_LINE,
-            # With pruning the parser would not count a line's fields.
-            columnPruning=False,
-        )
-        .csv(csv_path(spark, folder, source))
+    line, fields = F.col("line"), F.col("fields")
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), _unquoted)
+    split = read_lines(spark, csv_path(spark, folder, source)).withColumn(
+        "fields", F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    )
+    return compute_once(split, "fields").select(
+        "file_name",
+        *(F.nullif(F.get(fields, i), F.lit("")).alias(c) for i, c in enumerate(source.raw_columns)),
+        F.when(F.size(fields) != len(source.fields), line).alias("rejected_line"),
     )
 
 
@@ -60,13 +80,13 @@ class RawTables:
         """Replace all four tables with the contents of the files."""
         parsed = {source: read_csv(self._spark, csv_folder, source) for source in SOURCES}
         writes = [
-            (self.tables[source], lines.where("rejected_line IS NULL").drop("rejected_line"))
+            (self.tables[source], lines.where("rejected_line IS NULL").select(*source.raw_columns))
             for source, lines in parsed.items()
         ]
         rejected = union_all(
             lines.where("rejected_line IS NOT NULL").select(
                 F.lit(source.name).alias("source_name"),
-                F.input_file_name().alias("file_name"),
+                "file_name",
                 F.array(*source.raw_columns).alias("fields_read"),
                 "rejected_line",
             )
@@ -102,10 +122,10 @@ def write_csv_files(export_lines: DataFrame, folder: str) -> None:
     records = export_lines.where("line_no <> 1 AND trim(line_text) <> ''")
 
     def write(source: Source) -> None:
-        header = F.lit(",".join(source.raw_columns) + "\n")
+        header = F.lit(",".join(source.raw_columns) + "\r\n")
         text = F.when(row_in_task == 0, F.concat(header, line)).otherwise(line)
         lines = records.where(F.col("source_name") == source.name).select(text.alias("text"))
-        lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{source.name}")
+        lines.write.option("maxRecordsPerFile", 0).text(f"{folder}/{source.name}", lineSep="\r\n")
 
     run_concurrently(export_lines.sparkSession, write, SOURCES)
 

@@ -53,11 +53,6 @@ class Source:
             f"{field.raw} {ID if field.sql_type == ID else 'string'}" for field in self.fields
         )
 
-    @property
-    def text_schema(self) -> str:
-        """The schema of a CSV export, in which ids are text too."""
-        return ", ".join(f"{column} string" for column in self.raw_columns)
-
     @property
     def staged_schema(self) -> str:
         return ", ".join(f"{field.staged} {field.sql_type}" for field in self.fields)

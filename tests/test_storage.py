@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +12,11 @@ from lapsebook.sources import stored
 from lapsebook.sources.adhoc import answer, infer_csv_sources
 from lapsebook.sources.csv_files import RawTables
 from lapsebook.sources.files import Files
+from lapsebook.sources.patched import PatchedTable
 from lapsebook.sources.schemas import LESSONS, SOURCES
 from lapsebook.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from lapsebook.sources.stored import Journal, StoredTable
-from tests.support import bag
+from tests.support import bag, session_conf
 
 
 def days(spark, *texts):
@@ -34,13 +36,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert (table.read().count(), table.notes) == (3, {"run": "first"})
 
 
-def test_a_table_can_be_rebuilt_from_itself_without_growing(spark, tmp_path):
+def test_readers_outlive_some_commits_and_older_versions_are_removed(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
-    table.replace(spark.range(1))
-    for _ in range(4):
-        table.replace(table.read().selectExpr("id + 1 AS id"))
-    assert table.read().first().id == 4
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["journal", "v0", "v1"]
+    versions = [table.replace(spark.range(1))]
+    for _ in range(stored.KEPT_VERSIONS + 1):
+        versions.append(table.replace(table.read().selectExpr("id + 1 AS id")))
+    assert [opened.first().id for opened in versions[2:]] == list(range(2, len(versions)))
+    assert len(list(tmp_path.glob("v*"))) == stored.KEPT_VERSIONS
+
+
+def test_replaced_months_are_removed_unless_another_run_wrote_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "KEPT_VERSIONS", 1)
+    table = StoredTable(spark, str(tmp_path), by_month_of="day")
+    table.replace(days(spark, "2026-01-05", "2026-02-05", "2026-03-05"))
+    table.replace_months(days(spark, "2026-01-09"), {"2026-01-01"})
+    assert len(list(tmp_path.glob("v1-*/*=2026*"))) == 2 and not table.unused_folders()
+
+    monkeypatch.setattr(stored, "_WRITTEN", defaultdict(dict))
+    table.replace_months(days(spark, "2026-02-09"), {"2026-01-01", "2026-02-01"})
+    left = [*tmp_path.glob("v1-*/*=2026-02-01"), *tmp_path.glob("v2-*")]
+    assert table.unused_folders() == [f"file:{path}" for path in left] and len(left) == 2
 
 
 def test_replacing_months_empties_them_if_need_be_and_leaves_others_alone(spark, tmp_path):
@@ -105,6 +120,32 @@ def test_loading_csv_files_replaces_the_raw_tables_and_the_rejects(spark, tmp_pa
     assert rejected == {"3,4", "5,6,7,8,", "," * 30_000}
 
 
+def test_every_line_of_a_split_file_gives_exactly_one_row(spark, tmp_path):
+    header = ",".join(LESSONS.raw_columns)
+    malformed = ["\t", "7,8,x,1\r9,9,y,2", "," * 1_100_000, '"' + 'a""' * 50_000]
+    lines = [*(f"{n},7,t,1" for n in range(5000)), *malformed, header, "1,a\rb,\t,4"]
+    raw = RawTables(spark, str(tmp_path / "raw"))
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "40k"}):
+        raw.load(write_export(tmp_path / "csv", lines))
+    loaded = Counter(tuple(line.split(",")) for line in lines if line not in malformed)
+    assert bag(raw.tables[LESSONS].read()) == loaded
+    assert sorted(row.rejected_line for row in raw.rejects.read().collect()) == sorted(malformed)
+
+
+def test_a_patch_replaces_keys_until_it_is_folded_into_the_bulk(spark, tmp_path):
+    bulk, table = StoredTable(spark, f"{tmp_path}/t"), PatchedTable(spark, f"{tmp_path}/t", "id")
+    bulk.replace(spark.range(100).selectExpr("nullif(id, 0) AS id", "'old' AS value"))
+    keys = spark.sql("SELECT explode(array(NULL, 1L, 2L)) AS id")
+    for _ in range(2):
+        table.replace_keys(keys, spark.sql("SELECT 2L AS id, 'new' AS value"), run="patch")
+    expected = Counter([(2, "new"), *((n, "old") for n in range(3, 100))])
+    assert bag(table.read()) == bag(spark.sql(f"SELECT * FROM {table.as_sql()}")) == expected
+    assert (bulk.version, table.notes["run"]) == (1, "patch")
+
+    table.replace_keys(spark.range(10, 100), table.read().limit(0), run="fold")
+    assert (bulk.read().count(), table.is_patched, table.notes) == (8, False, {"run": "fold"})
+
+
 def test_sql_can_read_csv_files_with_inferred_types(spark, tmp_path):
     export = write_export(tmp_path / "csv", ["1,7,2026-01-09 10:00:00,1.5", "2,7,2026-02-09,2"])
     question = "SELECT sum(hours_booked), max(month(booking_ts)) FROM raw_lessons"
