@@ -59,7 +59,7 @@ def as_reported(models: Models) -> DataFrame:
     known = materialize(curves_as_known(dated, settings.cycle_days), "known-curves")
     usage = settle(dated, settings).join(known, [*COHORT_KEYS], "left")
     curve_values = ("n_closed_cycles", "pct_booked_today", "pct_booked_final")
-    days = every_day(usage, settings.as_of).withColumns(
+    days = every_day(usage, settings).withColumns(
         {
             **{name: F.expr(f"known[day].{name}") for name in curve_values},
             "is_closed": F.col("day") == settings.cycle_days,

@@ -50,7 +50,7 @@ class LearnedEstimator:
     def train(self, closed: DataFrame) -> None:
         """Learn from the usage of closed cycles, with their labels and track records."""
         self._effects.replace(fit_ridge(closed, OUTLOOK_FACTORS, FINAL_SHARE, OUTLOOK_PENALTY))
-        days = every_day(self._with_outlook(closed), self._settings.as_of)
+        days = every_day(self._with_outlook(closed), self._settings)
         counts = leftover.count_leftovers(
             leftover.with_situation(days, "score"), self._settings.cycle_days
         )
@@ -103,7 +103,7 @@ def breakage_intervals(
     models = Models.load(spark, data, settings)
     usage = attach_track_record(models.with_booked(models.intervals), settings.cycle_days)
     features = materialize(usage.where(IS_PRICED), "features")
-    days = every_day(settle(features, settings), settings.as_of)
+    days = every_day(settle(features, settings), settings)
     running = leftover.with_situation(days.where(F.col("day") < settings.cycle_days), "past_share")
     earlier, later = _split(running, settings.training_cutoff)
 

@@ -100,7 +100,7 @@ def add_revenue(days: DataFrame, settings: Settings) -> DataFrame:
 
 def daily_positions(usage_with_curves: DataFrame, settings: Settings) -> DataFrame:
     """One row per payment and day, with the mart's columns and the workings behind them."""
-    days = every_day(settle(usage_with_curves, settings), settings.as_of)
+    days = every_day(settle(usage_with_curves, settings), settings)
     return add_revenue(read_curve(days), settings)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsebook.functions.amounts import to_hours
 from lapsebook.functions.keys import surrogate_key
+from lapsebook.settings import Settings
 
 PROGRESS_COLUMNS = (
     "payment_id",
@@ -38,32 +39,36 @@ def in_portions(usage: DataFrame, n_payments: int) -> DataFrame:
     return usage.repartitionByRange(n_portions, "cycle_start_date", "payment_id")
 
 
-def started_by(usage: DataFrame, as_of: date) -> DataFrame:
+def started_by(
+    cycles: DataFrame, as_of: date, cycle_days: int | str = "size(booked) - 1"
+) -> DataFrame:
     """Leave out cycles that start after ``as_of``; add ``last_day``, the latest day to report.
 
     A cycle of N days touches N + 1 dates, so a closed one runs from day 0 to day N. So does an
     undated one: it stays visible, with null dates, and trips the key checks.
     """
-    elapsed = F.datediff(F.lit(as_of), "cycle_start_date")
-    last_day = F.least(F.expr("size(booked) - 1"), elapsed)
-    return usage.withColumn("last_day", last_day).where("last_day >= 0")
+    last_day = F.least(F.expr(str(cycle_days)), F.datediff(F.lit(as_of), "cycle_start_date"))
+    return cycles.withColumn("last_day", last_day).where("last_day >= 0")
 
 
-def _on_days(usage: DataFrame, days: str) -> DataFrame:
-    return usage.selectExpr("*", f"{days} AS day").withColumns(
+def _on_days(cycles: DataFrame, days: str) -> DataFrame:
+    return cycles.selectExpr("*", f"{days} AS day").withColumns(
         {
             "day_in_cycle": F.expr("CAST(day AS bigint)"),
             "snapshot_date": F.expr("date_add(cycle_start_date, day)"),
-            "hours_booked_to_date": to_hours(F.expr("booked[day]")),
             "is_current_snapshot": F.expr("day = last_day"),
         }
     )
 
 
-def every_day(usage: DataFrame, as_of: date) -> DataFrame:
-    """One row per cycle and day up to ``as_of``, whether or not anything was booked on it."""
+def _with_hours(days: DataFrame) -> DataFrame:
+    return days.withColumn("hours_booked_to_date", to_hours(F.expr("booked[day]")))
+
+
+def calendar_days(cycles: DataFrame, settings: Settings) -> DataFrame:
+    """One row per cycle and day up to the reporting date. This needs no bookings."""
     # Formatting the parts of the key per payment keeps that work out of the loop over days.
-    with_texts = started_by(usage, as_of).selectExpr(
+    with_texts = started_by(cycles, settings.as_of, settings.cycle_days).selectExpr(
         "*",
         "CAST(payment_id AS string) AS id_text",
         "CAST(sequence(cycle_start_date, cycle_start_date + last_day) AS array<string>) AS dates",
@@ -72,9 +77,14 @@ def every_day(usage: DataFrame, as_of: date) -> DataFrame:
     return days.withColumn("payment_snapshot_key", surrogate_key("id_text", "dates[day]"))
 
 
+def every_day(usage: DataFrame, settings: Settings) -> DataFrame:
+    """The calendar days with the hours booked so far, whether or not any were booked on them."""
+    return _with_hours(calendar_days(usage, settings))
+
+
 def latest_day(usage: DataFrame, as_of: date) -> DataFrame:
     """Each cycle's last row of ``every_day``, without producing the others."""
-    return _on_days(started_by(usage, as_of), "last_day")
+    return _with_hours(_on_days(started_by(usage, as_of), "last_day"))
 
 
 def every_month(usage: DataFrame, as_of: date) -> DataFrame:
@@ -106,6 +116,6 @@ def every_month(usage: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def daily_progress(usage: DataFrame, as_of: date) -> DataFrame:
+def daily_progress(usage: DataFrame, settings: Settings) -> DataFrame:
     """Each payment's cumulative booked hours on every day of its cycle."""
-    return every_day(usage, as_of).select(*PROGRESS_COLUMNS)
+    return every_day(usage, settings).select(*PROGRESS_COLUMNS)

@@ -70,20 +70,24 @@ def _cycle_usage(tables: Tables, settings: Settings) -> DataFrame:
 
 def _daily_progress(tables: Tables, settings: Settings) -> DataFrame:
     usage = tables[CYCLE_USAGE]
-    return daily_progress(in_portions(usage, usage.count()), settings.as_of)
+    return daily_progress(in_portions(usage, usage.count()), settings)
 
 
 def _burn_curves(tables: Tables, settings: Settings) -> DataFrame:
     return curves_by_day(segment_curves(tables[CYCLE_USAGE], settings))
 
 
-def _mart(tables: Tables, settings: Settings) -> DataFrame:
-    usage = tables[CYCLE_USAGE]
-    labelled = in_portions(attach_students(usage, tables[STAGED_STUDENTS]), usage.count())
+def _mart_of(labelled: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     with_curves = attach_segment_values(labelled, curves_by_segment(tables[BURN_CURVES]))
     return daily_positions(with_curves, settings).select(*MART_COLUMNS)
 
 
+def _mart(tables: Tables, settings: Settings) -> DataFrame:
+    usage = tables[CYCLE_USAGE]
+    labelled = attach_students(usage, tables[STAGED_STUDENTS])
+    return _mart_of(in_portions(labelled, usage.count()), tables, settings)
+
+
 STORED_MODELS = {
     model.name: model
     for model in (
@@ -107,10 +111,17 @@ def source_tables(sources: Sources) -> dict[str, DataFrame]:
     }
 
 
+def derived_from_usage(tables: dict[str, DataFrame], settings: Settings) -> dict[str, DataFrame]:
+    """The chain completed from stored usage. Daily tables are cheaper to derive than to keep."""
+    usage = tables[CYCLE_USAGE]
+    tables = tables | {BURN_CURVES: materialize(_burn_curves(tables, settings), BURN_CURVES)}
+    mart = _mart_of(attach_students(usage, tables[STAGED_STUDENTS]), tables, settings)
+    return tables | {DAILY_PROGRESS: daily_progress(usage, settings), MART: mart}
+
+
 def unpublished_tables(sources: Sources, settings: Settings) -> dict[str, DataFrame]:
-    """The whole chain in scratch space. The two daily tables are cheaper to derive than to keep."""
+    """The whole chain in scratch space."""
     tables = source_tables(sources)
-    for name, model in STORED_MODELS.items():
-        frame = model.build(tables, settings)
-        tables[name] = frame if name in (DAILY_PROGRESS, MART) else materialize(frame, name)
-    return tables
+    for name in (PAYMENT_CYCLES, LESSON_CYCLES, CYCLE_USAGE):
+        tables[name] = materialize(STORED_MODELS[name].build(tables, settings), name)
+    return derived_from_usage(tables, settings)

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsebook.frames import compute_once
-from lapsebook.functions.dates import date_of
 from lapsebook.operators.assignment import lesson_cycles, student_timelines
 from lapsebook.operators.curves import attach_segment_values, curves_by_day, segment_curves
 from lapsebook.operators.cycles import cycle_bounds, flag_closed, flag_renewals, payment_cycles
@@ -26,7 +25,7 @@ from lapsebook.operators.staging import stage
 from lapsebook.operators.usage import attach_booked, booked_hours
 from lapsebook.plans import layers
 from lapsebook.settings import DEFAULTS, Settings
-from lapsebook.sources.schemas import LESSONS, PAYMENTS, STUDENTS
+from lapsebook.sources.schemas import LESSONS, PAYMENTS, STUDENTS, TIME
 from lapsebook.sources.tables import Locations, Sources, read_sources
 
 
@@ -102,8 +101,11 @@ class Models:
         """The usage of cycles that start on or between two dates. Other bookings are not joined."""
         days = self.settings.cycle_days
         cycles = self.intervals.where(F.col("cycle_start_date").between(first, last))
-        in_reach = date_of("booked_at").between(first, F.date_add(last, days))
-        lessons = compute_once(self.lessons, "booked_at").where(in_reach)
+        since, until = (day.cast(TIME) for day in (first, F.date_add(last, days + 1)))
+        # Times that are stored as such need no reading, and their filter reaches the files.
+        is_typed = dict(self.sources.lessons.dtypes)[LESSONS.time_field.raw] == TIME
+        lessons = self.lessons if is_typed else compute_once(self.lessons, "booked_at")
+        lessons = lessons.where((F.col("booked_at") >= since) & (F.col("booked_at") < until))
         booked = booked_hours(cycles.withColumnRenamed("cycle_start", "payment_at"), lessons, days)
         return attach_booked(flag_renewals(cycles, self.intervals), booked, days)
 
@@ -149,7 +151,7 @@ class Models:
 
     @cached_property
     def daily_progress(self) -> DataFrame:
-        return daily_progress(self.usage, self.settings.as_of)
+        return daily_progress(self.usage, self.settings)
 
     @cached_property
     def burn_curves(self) -> DataFrame:

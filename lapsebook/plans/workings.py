@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsebook.operators import mart
 from lapsebook.operators.curves import SEGMENT_KEYS, mean_share
 from lapsebook.operators.cycles import numbered_cycles
-from lapsebook.operators.progress import every_day
+from lapsebook.operators.progress import calendar_days, every_day
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.tables import Locations
@@ -22,7 +22,7 @@ ESTIMATE_INPUTS = ("plan_hours", "price_per_hour_usd", "hours_booked_to_date")
 
 def _days(models: Models, cycles: DataFrame) -> DataFrame:
     usage = mart.settle(models.with_booked(cycles), models.settings)
-    return every_day(usage, models.settings.as_of)
+    return every_day(usage, models.settings)
 
 
 def _cycle_days(spark: SparkSession, data: Locations, settings: Settings, *shown: str) -> DataFrame:
@@ -30,6 +30,11 @@ def _cycle_days(spark: SparkSession, data: Locations, settings: Settings, *shown
     return _days(models, models.intervals).select(*PAYMENT_DAY, *shown)
 
 
+def _calendar(spark: SparkSession, data: Locations, settings: Settings, *shown: str) -> DataFrame:
+    cycles = Models.load(spark, data, settings).intervals
+    return calendar_days(cycles, settings).select(*PAYMENT_DAY, *shown)
+
+
 def _estimates(spark: SparkSession, data: Locations, settings: Settings, *shown: str) -> DataFrame:
     return Models.load(spark, data, settings).daily.select(*PAYMENT_DAY, *shown)
 
@@ -69,19 +74,19 @@ def cycle_day_spine(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The calendar days on which each payment is reported."""
-    return _cycle_days(spark, data, settings, "cycle_start_date", "snapshot_date")
+    return _calendar(spark, data, settings, "cycle_start_date", "snapshot_date")
 
 
 def surrogate_key(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The single-column key of each payment and day."""
-    return _cycle_days(spark, data, settings, "snapshot_date", "payment_snapshot_key")
+    return _calendar(spark, data, settings, "snapshot_date", "payment_snapshot_key")
 
 
 def current_snapshot_flag(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Which of a payment's days counts towards today's totals."""
-    return _cycle_days(spark, data, settings, "snapshot_date", "is_current_snapshot")
+    return _calendar(spark, data, settings, "snapshot_date", "is_current_snapshot")
 
 
 def hours_to_date(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -91,7 +96,7 @@ def hours_to_date(spark: SparkSession, data: Locations, settings: Settings = DEF
 
 def attach_price(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """The payer and the hourly price that apply to each payment and day."""
-    return _cycle_days(spark, data, settings, "student_id", "price_per_hour_usd")
+    return _calendar(spark, data, settings, "student_id", "price_per_hour_usd")
 
 
 def commission_revenue(
@@ -114,7 +119,7 @@ def attach_students(
 ) -> DataFrame:
     """The country and channel under which each payment and day is reported."""
     models = Models.load(spark, data, settings)
-    return _days(models, mart.attach_students(models.intervals, models.students)).select(
+    return calendar_days(mart.attach_students(models.intervals, models.students), settings).select(
         *PAYMENT_DAY, "student_id", "country_code", "acquisition_channel"
     )
 

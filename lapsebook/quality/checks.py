@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
-from operator import attrgetter
+from functools import partial
+from itertools import groupby
+from operator import attrgetter, call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,11 @@ from lapsebook.plans.layers import (
     Tables,
 )
 from lapsebook.quality import rules
+from lapsebook.quality.tallies import Evidence, Tally, count_tallies
 from lapsebook.session import run_concurrently
 from lapsebook.settings import Settings
-from lapsebook.sources.schemas import LESSONS, PAYMENTS, SOURCES
+from lapsebook.sources.schemas import ID, LESSONS, PAYMENTS, SOURCES
+from lapsebook.sources.scratch import scratch_scope
 
 ERROR = "error"
 WARN = "warn"
@@ -70,8 +73,9 @@ class Check:
     """A rule applied to a model.
 
     ``rule`` is the SQL condition of a bad row where a row can be judged alone, and otherwise a
-    function that finds the violations. ``also_reads`` names tables that are not upstream of the
-    model and so may be missing from a gated build.
+    function that finds the violations. ``tally`` counts them in a pass shared with other checks,
+    or with ``only_screens`` tells whether there can be any. ``also_reads`` names tables that are
+    not upstream of the model and so may be missing from a gated build.
     """
 
     model: str
@@ -80,42 +84,64 @@ class Check:
     column: str | None = None
     severity: str = WARN
     also_reads: tuple[str, ...] = ()
-
-    @property
-    def judges_single_rows(self) -> bool:
-        return isinstance(self.rule, str)
+    tally: Callable[[Tables, Settings], Tally] | None = None
+    only_screens: bool = False
 
     def violations(self, tables: Tables, settings: Settings) -> DataFrame:
-        if self.judges_single_rows:
+        if isinstance(self.rule, str):
             return tables[self.model].where(self.rule)
         return self.rule(tables, settings)
 
+    def as_tally(self, tables: Tables, settings: Settings) -> Tally | None:
+        if isinstance(self.rule, str):
+            return Tally((Evidence(self.model, self.rule),), "n")
+        return self.tally(tables, settings) if self.tally else None
+
 
 def not_null(model: str, column: str, severity: str = WARN) -> Check:
     return Check(model, "not_null", f"{column} IS NULL", column, severity)
 
 
 def unique(model: str, column: str) -> Check:
-    find = rules.repeated_daily_keys if model in (DAILY_PROGRESS, MART) else rules.repeated_values
+    is_daily, known = model in (DAILY_PROGRESS, MART), f"{column} IS NOT NULL"
+    find = rules.repeated_daily_keys if is_daily else rules.repeated_values
 
     def rule(tables: Tables, _: Settings) -> DataFrame:
         return find(tables[model], column)
 
-    return Check(model, "unique", rule, column, ERROR)
+    def tally(tables: Tables, _: Settings) -> Tally:
+        if is_daily:
+            block, bit = rules.daily_key_parts(column)
+            return Tally(
+                (Evidence(model, known, text=block, bits=bit),), "int(n > bit_count(bits))"
+            )
+        if dict(tables[model].dtypes)[column] != ID:
+            return Tally((Evidence(model, known, text=f"string({column})"),), "int(n > 1)")
+        # Staging passes a typed id on unchanged, so a source shares the tally of its staging model.
+        staged = next((source.staging_model for source in SOURCES if source.name == model), model)
+        return Tally((Evidence(staged, known, id=column),), "int(n > 1)")
+
+    return Check(model, "unique", rule, column, ERROR, tally=tally, only_screens=is_daily)
 
 
 def accepted_values(model: str, column: str, allowed: Sequence[int | str]) -> Check:
     def rule(tables: Tables, _: Settings) -> DataFrame:
         return rules.unexpected_values(tables[model], column, allowed)
 
-    return Check(model, "accepted_values", rule, column)
+    unexpected = f"{column} NOT IN ({', '.join(map(repr, allowed))})"
+    tally = Tally((Evidence(model, unexpected, text=f"string({column})"),), "1")
+    return Check(model, "accepted_values", rule, column, tally=lambda *_: tally)
 
 
 def known_student(model: str) -> Check:
     def rule(tables: Tables, _: Settings) -> DataFrame:
         return rules.without_parent(tables[model], tables[STAGED_STUDENTS], "student_id")
 
-    return Check(model, "relationships", rule, "student_id", also_reads=(STAGED_STUDENTS,))
+    children = Evidence(model, "student_id IS NOT NULL", id="student_id")
+    parents = Evidence(STAGED_STUDENTS, id="student_id", n="0", other="1")
+    tally = Tally((children, parents), "IF(other = 0, n, 0)")
+    reads = (STAGED_STUDENTS,)
+    return Check(model, "relationships", rule, "student_id", WARN, reads, tally=lambda *_: tally)
 
 
 def _displaced_renewals(tables: Tables, _: Settings) -> DataFrame:
@@ -131,6 +157,12 @@ def _miscounted_snapshots(tables: Tables, settings: Settings) -> DataFrame:
     return rules.miscounted_snapshots(tables[MART], tables[PAYMENT_CYCLES], settings.as_of)
 
 
+def _snapshot_tally(_: Tables, settings: Settings) -> Tally:
+    started = Evidence(PAYMENT_CYCLES, f"cycle_start_date <= DATE '{settings.as_of}'", "payment_id")
+    current = Evidence(MART, "is_current_snapshot", "payment_id", n="0", other="1")
+    return Tally((started, current), "IF(other = 1 AND id IS NOT NULL, 0, n)")
+
+
 HOURS_BOOKED_POSITIVE = Check(STAGED_LESSONS, "hours_booked_positive", "hours_booked <= 0")
 PLAN_HOURS_POSITIVE = Check(STAGED_PAYMENTS, "plan_hours_positive", "plan_hours <= 0")
 BREAKAGE_NOT_NEGATIVE = Check(
@@ -149,7 +181,7 @@ CHECKS = (
     BREAKAGE_NOT_NEGATIVE,
     Check(PAYMENT_CYCLES, "cycles_contiguous", _displaced_renewals),
     Check(LESSON_CYCLES, "no_overbooking", _overbooked_payments),
-    Check(MART, "one_current_snapshot", _miscounted_snapshots),
+    Check(MART, "one_current_snapshot", _miscounted_snapshots, tally=_snapshot_tally),
 )
 
 
@@ -167,18 +199,22 @@ def by_model(checks: Iterable[Check]) -> Iterator[tuple[str, list[Check]]]:
 def count_failures(
     spark: SparkSession, tables: Tables, settings: Settings, checks: Sequence[Check] = CHECKS
 ) -> dict[Check, int]:
-    """Count each check's violations. Checks that judge single rows share one scan per table."""
-
-    def count(group: list[Check]) -> Iterable[tuple[Check, int]]:
-        first = group[0]
-        if not first.judges_single_rows:
-            return [(first, first.violations(tables, settings).count())]
-        counts = tables[first.model].selectExpr(*(f"count_if({check.rule})" for check in group))
-        return zip(group, counts.first())
-
-    groups = [group for _, group in by_model(c for c in checks if c.judges_single_rows)]
-    groups += [[check] for check in checks if not check.judges_single_rows]
-    return dict(chain.from_iterable(run_concurrently(spark, count, groups)))
+    """Count each check's violations: all tallies in one pass, and the other checks beside it."""
+    tallies = {check: check.as_tally(tables, settings) for check in checks}
+
+    def count_alone(check: Check) -> int:
+        return check.violations(tables, settings).count()
+
+    alone = [check for check in checks if tallies[check] is None]
+    passes = [partial(count_tallies, tables, filter(None, tallies.values()))]
+    passes += [partial(count_alone, check) for check in alone]
+    with scratch_scope():
+        tallied, *counts = run_concurrently(spark, call, passes)
+        failures = {
+            check: tallied.get(tallies[check]) for check in checks
+        } | dict(zip(alone, counts))
+        suspect = [check for check in checks if check.only_screens and failures[check]]
+        return failures | dict(zip(suspect, run_concurrently(spark, count_alone, suspect)))
 
 
 def report(spark: SparkSession, failures: Mapping[Check, int]) -> DataFrame:

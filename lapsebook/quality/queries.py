@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from lapsebook.frames import union_all
 from lapsebook.functions.amounts import to_hours
+from lapsebook.operators.assignment import count_covering_cycles
+from lapsebook.operators.running import cycle_totals
 from lapsebook.operators.usage import booked_hours
-from lapsebook.plans.layers import unpublished_tables
+from lapsebook.plans import layers
 from lapsebook.plans.models import Models
 from lapsebook.quality import checks, rules
+from lapsebook.quality.quarantine import repeat_rows
 from lapsebook.session import run_concurrently
 from lapsebook.settings import DEFAULTS, Settings
+from lapsebook.sources.scratch import materialize, scratch_scope
 from lapsebook.sources.tables import Locations, read_sources
 
 # A row is identified by the first of these that its table has.
@@ -27,15 +31,14 @@ def _record_id(rows: DataFrame) -> str:
     return f"try_cast({column} AS bigint) AS record_id"
 
 
-def _violations(models: Models, check_name: str) -> Iterable[tuple[checks.Check, DataFrame]]:
-    named = checks.checks_named(check_name)
-    found = run_concurrently(
-        models.spark, lambda check: check.violations(models, models.settings), named
-    )
-    return zip(named, found)
+def _violations(
+    spark: SparkSession, tables: layers.Tables, settings: Settings, named: Sequence[checks.Check]
+) -> dict[checks.Check, DataFrame]:
+    found = run_concurrently(spark, lambda check: check.violations(tables, settings), named)
+    return dict(zip(named, found))
 
 
-def _offending_values(models: Models, check_name: str, value_column: str) -> DataFrame:
+def _offending_values(found: Mapping[checks.Check, DataFrame], value_column: str) -> DataFrame:
     return union_all(
         values.selectExpr(
             f"'{check.model}' AS model",
@@ -43,28 +46,53 @@ def _offending_values(models: Models, check_name: str, value_column: str) -> Dat
             f"CAST({check.column} AS string) AS {value_column}",
             "n_records",
         )
-        for check, values in _violations(models, check_name)
+        for check, values in found.items()
     )
 
 
+def _tables_without_assignments(models: Models) -> dict[str, DataFrame]:
+    """Every table but the list of assignments, with cycle usage computed and stored once."""
+    usage = materialize(models.with_booked(models.payment_cycles), "usage")
+    tables = {layers.PAYMENT_CYCLES: usage.drop("booked"), layers.CYCLE_USAGE: usage}
+    return layers.derived_from_usage(layers.source_tables(models.sources) | tables, models.settings)
+
+
+def _assignment_counts(models: Models) -> DataFrame:
+    """Bookings with the ``n_rows`` they have among the assignments, found without making those."""
+    bookings = models.lessons.groupBy("student_id", "booked_at", "lesson_id").count()
+    lengths, accounts = [models.settings.cycle_days], models.timelines
+    covered = count_covering_cycles(bookings, models.payments, lengths, accounts, ["lesson_id"])
+    return covered.selectExpr(
+        "lesson_id", "n_cycles[0] = 0 AS is_orphan", "count * greatest(n_cycles[0], 1) AS n_rows"
+    )
+
+
+@scratch_scope()
 def quality_report(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build every model without publishing it, and report the outcome of every check."""
-    tables = unpublished_tables(read_sources(spark, data), settings)
+    tables = layers.unpublished_tables(read_sources(spark, data), settings)
     return checks.report(spark, checks.count_failures(spark, tables, settings))
 
 
 def check_unique(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
     """Key values that occur more than once, in any source or model."""
-    return _offending_values(Models.load(spark, data, settings), "unique", "key_value")
+    models = Models.load(spark, data, settings)
+    by_model = {check.model: check for check in checks.checks_named("unique")}
+    on_assignments = by_model.pop(layers.LESSON_CYCLES)
+    found = _violations(spark, _tables_without_assignments(models), settings, [*by_model.values()])
+    counts = _assignment_counts(models).groupBy("lesson_id").agg(F.sum("n_rows").alias("n_records"))
+    found[on_assignments] = counts.where("lesson_id IS NOT NULL AND n_records > 1")
+    return _offending_values(found, "key_value")
 
 
 def check_accepted_values(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Plan sizes that are not on sale, and estimation methods that do not exist."""
-    return _offending_values(Models.load(spark, data, settings), "accepted_values", "found_value")
+    models, named = Models.load(spark, data, settings), checks.checks_named("accepted_values")
+    return _offending_values(_violations(spark, models, settings, named), "found_value")
 
 
 def check_not_null(
@@ -72,9 +100,16 @@ def check_not_null(
 ) -> DataFrame:
     """One row per missing value in a required column, from a single scan of each table."""
     models = Models.load(spark, data, settings)
+    tables = _tables_without_assignments(models)
+    # Only the assignments that lack a value are made, and which payment they have does not matter.
+    incomplete = _assignment_counts(models).where("lesson_id IS NULL OR is_orphan")
+    alike = incomplete.groupBy("lesson_id", "is_orphan").agg(F.sum("n_rows").alias("n_rows"))
+    tables[layers.LESSON_CYCLES] = repeat_rows(alike, "n_rows").selectExpr(
+        "lesson_id", "IF(is_orphan, NULL, 0) AS payment_id"
+    )
 
     def missing_values(model: str, group: list[checks.Check]) -> DataFrame:
-        rows = models[model].where(" OR ".join(check.rule for check in group))
+        rows = tables[model].where(" OR ".join(check.rule for check in group))
         missing = ", ".join(f"IF({check.rule}, '{check.column}', NULL)" for check in group)
         return rows.selectExpr(
             f"'{model}' AS model", f"explode(array({missing})) AS column_name", _record_id(rows)
@@ -88,9 +123,10 @@ def check_relationships(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Payments, bookings and cycles that name a student who is not on record."""
+    models, named = Models.load(spark, data, settings), checks.checks_named("relationships")
     return union_all(
         rows.selectExpr(f"'{check.model}' AS model", _record_id(rows), "student_id")
-        for check, rows in _violations(Models.load(spark, data, settings), "relationships")
+        for check, rows in _violations(spark, models, settings, named).items()
     )
 
 
@@ -137,7 +173,8 @@ def hours_per_payment(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The total that the overbooking check holds against each payment's plan."""
-    return rules.assigned_hours(Models.load(spark, data, settings).lesson_cycles)
+    models = Models.load(spark, data, settings)
+    return cycle_totals(models.intervals, models.lessons)
 
 
 def current_rows_per_payment(

@@ -24,25 +24,30 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return _count_by(rows.where(f"{column} IS NOT NULL"), column).where("n_records > 1")
 
 
-def repeated_daily_keys(rows: DataFrame, column: str) -> DataFrame:
-    """``repeated_values`` for a text key that ends in a day, without shuffling every row.
+def daily_key_parts(column: str) -> tuple[str, str]:
+    """SQL for the block of a text key that ends in a day, and for the bit it sets in that block.
 
-    Keys that differ only in their last two characters form a block, in which each sets one bit.
-    A block can hold a repeat only if it has more rows than bits, and only such blocks are searched.
+    Keys that differ only in their last two characters form a block. A block can hold a repeat only
+    if it has more rows than bits, which shows without shuffling every row.
     """
     # Bytes can be cut anywhere at once, while text has to be walked from its start.
     key = f"binary({column})"
-    block = F.expr(f"substr({key}, 1, octet_length({column}) - 2)")
     bit = f"ascii(string(substr({key}, -2, 1))) * 10 + ascii(string(substr({key}, -1, 1)))"
+    return f"substr({key}, 1, octet_length({column}) - 2)", f"shiftleft(1L, {bit})"
+
+
+def repeated_daily_keys(rows: DataFrame, column: str) -> DataFrame:
+    """``repeated_values`` for a text key that ends in a day. Only overfull blocks are searched."""
+    block, bit = daily_key_parts(column)
     suspects = (
-        rows.groupBy(block.alias("suspect"))
-        .agg(F.expr(f"count({column}) > bit_count(bit_or(shiftleft(1L, {bit}))) AS is_overfull"))
+        rows.groupBy(F.expr(block).alias("suspect"))
+        .agg(F.expr(f"count({column}) > bit_count(bit_or({bit})) AS is_overfull"))
         .where("is_overfull")
     )
-    if suspects.isEmpty():
-        return repeated_values(rows.where("false"), column)
     stored = materialize(suspects, "suspect-keys")
-    return repeated_values(rows.join(stored, block == F.col("suspect"), "left_semi"), column)
+    if stored.isEmpty():
+        return repeated_values(rows.where("false"), column)
+    return repeated_values(rows.join(stored, F.expr(f"{block} = suspect"), "left_semi"), column)
 
 
 def unexpected_values(rows: DataFrame, column: str, allowed: Sequence[int | str]) -> DataFrame:

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from lapsebook import Models
+from lapsebook.queries import QUERIES
 from lapsebook.reports.dashboard import expiring_watchlist
+from lapsebook.sources.schemas import LESSONS, SOURCES
 from tests.support import session_conf
 
 
@@ -54,3 +56,42 @@ def test_the_watchlist_is_cut_down_before_it_is_shuffled_by_country(spark, small
     plan = final_plan(expiring_watchlist(spark, small), capsys)
     assert re.search("WindowGroupLimit.*Partial", plan)
     assert "explode(sequence" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cycle_day_spine",
+        "surrogate_key",
+        "current_snapshot_flag",
+        "attach_price",
+        "attach_students",
+    ],
+)
+def test_steps_that_show_no_hours_read_no_bookings(spark, small, name):
+    assert not any(LESSONS.name in path for path in QUERIES[name](spark, small).inputFiles())
+
+
+@pytest.mark.parametrize("name", ["check_unique", "check_not_null", "hours_per_payment"])
+def test_checks_do_not_pair_bookings_with_cycles_again(spark, worked, capsys, name):
+    assert "_booked_period" not in final_plan(QUERIES[name](spark, worked), capsys)
+
+
+@pytest.mark.parametrize("name", ["quality_report", "daily_refresh"])
+def test_a_build_with_all_checks_takes_few_jobs(spark, small, name):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        QUERIES[name](spark, small)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 20 < len(context.statusTracker().getJobIdsForGroup(name)) <= 65
+
+
+def test_a_lookback_reaches_the_files_of_typed_bookings(spark, small, tmp_path, capsys):
+    data = {source.name: f"{small}/{source.name}.parquet" for source in SOURCES}
+    data[LESSONS.name] = f"{tmp_path}/typed"
+    Models.load(spark, small).lessons.toDF(*LESSONS.raw_columns).write.parquet(data[LESSONS.name])
+    with session_conf(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = final_plan(QUERIES["burn_curves_lookback"](spark, data), capsys)
+    assert "GreaterThanOrEqual(booking_ts,2026-01-17" in plan
