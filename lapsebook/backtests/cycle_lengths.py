@@ -16,7 +16,7 @@ from lapsebook.operators.curves import (
     curve_totals,
     curves_from_totals,
 )
-from lapsebook.operators.cycles import flag_closed
+from lapsebook.operators.cycles import close_date, flag_closed
 from lapsebook.operators.mart import commission_on, current_positions
 from lapsebook.operators.usage import attach_booked, booked_hours, split_by_length
 from lapsebook.plans.models import Models
@@ -81,9 +81,12 @@ def grace_period_sweep(
 ) -> DataFrame:
     """What it would cost to let expired hours pay for bookings made a few days after the close.
 
-    Only bookings that fell in no cycle count, and only up to the hours that had expired.
+    Only bookings that fell in no cycle count, and only up to the hours that had expired. All
+    periods are compared on the same cycles: those whose longest one is over by the reporting date.
+    No booking after that date can therefore count.
     """
     models = Models.load(spark, data, settings)
+    observed = models.intervals.where(close_date() <= F.lit(settings.as_of) - max(periods))
     late = (
         explain_orphans(models.lessons, models.intervals)
         .withColumn("grace_days", F.explode(F.lit(list(periods))))
@@ -93,7 +96,7 @@ def grace_period_sweep(
     )
     expired = F.col("plan_hours") - to_hours(F.array_max("booked"))
     rescued = (
-        late.join(models.settled_of(models.intervals), "payment_id")
+        late.join(models.settled_of(observed), "payment_id")
         .withColumn("hours", F.least("late_hours", expired))
         .where("hours > 0")
     )

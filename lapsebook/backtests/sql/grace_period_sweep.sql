@@ -11,7 +11,7 @@ FROM (
             SELECT payment_id, price_per_hour_usd AS price,
                 min(plan_hours - hours_booked_to_date) AS expired
             FROM daily_positions
-            WHERE actual_breakage_usd IS NOT NULL
+            WHERE actual_breakage_usd IS NOT NULL AND close_date + 14 <= DATE '$as_of'
             GROUP BY ALL
         ) ON payment_id = previous_payment_id
     ) ON days_after_close <= grace_days

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapsebook.functions.amounts import BREAKAGE, COMMISSION, PAID, sum_or_zero, to_hours
+from lapsebook.functions.amounts import BREAKAGE, COMMISSION, PAID, ratio, sum_or_zero, to_hours
 from lapsebook.functions.dates import month_of
 from lapsebook.operators.curves import SEGMENT_KEYS
 from lapsebook.operators.mart import commission_on, settle
@@ -84,30 +84,46 @@ def breakage_bridge(
     """Why settled breakage changed from one month to the next: volume, mix of segments or usage.
 
     Volume is the change at last month's overall rate, mix the further change at last month's rate
-    of each segment, and usage what remains. The three add up to the whole change.
+    of each segment, and usage what remains. The three add up to the whole change. After a month
+    in which nothing paid for closed there is no rate, and the whole change is volume.
+
+    Every month from the first close to the reporting date has a row, with the breakage that
+    ``monthly_revenue`` shows. ``is_partial`` marks a last month that is not over yet.
     """
-    settled = Models.load(spark, data, settings).settled.where("paid_usd > 0")
-    monthly = settled.groupBy(month_of("close_date").alias("close_month"), *SEGMENT_KEYS).agg(
-        F.expr("double(sum(paid_usd)) AS paid"),
-        F.expr("double(sum(actual_breakage_usd)) AS breakage"),
+    settled = Models.load(spark, data, settings).settled
+    monthly = settled.groupBy(month_of("close_date").alias("month"), *SEGMENT_KEYS).agg(
+        F.sum("paid_usd").alias("paid"), F.sum("actual_breakage_usd").alias("breakage")
     )
-    earlier = monthly.withColumn("close_month", F.add_months("close_month", 1))
-    overall = earlier.groupBy("close_month").agg(
-        F.expr("sum(breakage) AS previous_breakage_usd"),
-        F.expr("sum(breakage) / sum(paid) AS overall_rate"),
+    # Listing each total under every later month as well leaves no month without a row.
+    calendar = f"explode(sequence(month, DATE '{settings.as_of}', INTERVAL 1 MONTH))"
+    ages = {"": "month = close_month", "previous_": "add_months(month, 1) = close_month"}
+    segments = (
+        monthly.withColumn("close_month", F.expr(calendar))
+        .groupBy("close_month", *SEGMENT_KEYS)
+        .agg(
+            *(
+                F.expr(f"sum(IF({is_due}, {amount}, 0)) AS {prefix}{amount}")
+                for prefix, is_due in ages.items()
+                for amount in ("paid", "breakage")
+            )
+        )
     )
-    by_segment = earlier.selectExpr("close_month", *SEGMENT_KEYS, "breakage / paid AS own_rate")
-    segment_rate = "coalesce(own_rate, overall_rate)"
+    paid, previous = F.col("paid"), (F.col("previous_breakage"), F.col("previous_paid"))
+    overall_rate = ratio(*(F.sum(c).over(Window.partitionBy("close_month")) for c in previous))
+    at_overall_rate = F.coalesce(paid * overall_rate, F.col("breakage").cast("double"))
+    at_own_rate = F.when(overall_rate.isNotNull(), paid * ratio(*previous))
     return (
-        monthly.join(overall, "close_month")
-        .join(by_segment, ["close_month", *SEGMENT_KEYS], "left")
-        .groupBy("close_month", "previous_breakage_usd")
+        segments.withColumn("at_overall_rate", at_overall_rate)
+        .withColumn("at_own_rate", F.coalesce(at_own_rate, "at_overall_rate"))
+        .groupBy("close_month")
         .agg(
-            F.expr("sum(paid * overall_rate) - previous_breakage_usd AS volume_effect_usd"),
-            F.expr(f"sum(paid * ({segment_rate} - overall_rate)) AS mix_effect_usd"),
-            F.expr(f"sum(breakage - paid * {segment_rate}) AS usage_effect_usd"),
-            F.expr("sum(breakage) AS breakage_usd"),
+            F.expr("double(sum(previous_breakage)) AS previous_breakage_usd"),
+            F.expr("sum(at_overall_rate - previous_breakage) AS volume_effect_usd"),
+            F.expr("sum(at_own_rate - at_overall_rate) AS mix_effect_usd"),
+            F.expr("sum(breakage - at_own_rate) AS usage_effect_usd"),
+            F.expr("double(sum(breakage)) AS breakage_usd"),
         )
+        .withColumn("is_partial", F.last_day("close_month") > F.lit(settings.as_of))
     )
 
 
@@ -143,7 +159,7 @@ def daily_open_balance(
     balance = F.expr("greatest(plan_hours * 100L - booked[day], 0)")
     value = to_hours(balance) * F.col("price_per_hour_usd")
     return (
-        every_day(dated, settings.as_of)
+        every_day(dated, settings)
         .where(F.col("day") < settings.cycle_days)
         .groupBy("snapshot_date")
         .agg(
