@@ -1,18 +1,22 @@
 """Commission and breakage to come, from cycles that are running and from ones not yet paid for.
 
 Each market is described by its recent past: how much new business arrives per day, how often a
-cycle is renewed, and how much of a payment goes unused. Those rates are rolled forward as expected
-values, so the work after the first aggregation depends on markets and days, not on payments.
+cycle is renewed, and how much of a payment is used apart from the season. Those rates are rolled
+forward as expected values, so the work after the first aggregation depends on markets and days,
+not on payments.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsebook.frames import join_matching_nulls, union_all
 from lapsebook.functions.dates import month_of
-from lapsebook.learning.features import share_booked
+from lapsebook.learning.features import FINAL_SHARE
 from lapsebook.operators.cycles import attach_next_cycle, number_cycles
 from lapsebook.operators.mart import attach_students
 from lapsebook.operators.ordered import OrderedGroups
@@ -20,104 +24,159 @@ from lapsebook.plans.models import Models
 from lapsebook.reports.subscriptions import RENEWAL_GRACE_DAYS
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.scratch import materialize
-from lapsebook.sources.tables import Locations
+from lapsebook.sources.tables import Locations, has_table, read_table
+
+# Payments and bookings of an earlier year. They are optional, and teach nothing but the seasons.
+ARCHIVE_TABLES = ("archive_payments", "archive_lessons")
 
-MARKET = "country_code"
+# Pooled accounts buy plans of this size or more. They renew and book unlike single students, so
+# they have rates of their own.
+POOLED_PLAN_HOURS = 100
+MARKET = ("country_code", "is_pooled")
 
-# New business and renewals are measured over this many cycle lengths.
+# New business, renewals and the level of usage are measured over this many cycle lengths.
 RECENT_CYCLES = 3
 
-# The weight, in payments, that a market gives to the rates of all markets together.
+# The weight, in payments, that a market gives to the rates of all markets together, and that the
+# seasons give to the belief that there are none.
 OVERALL_WEIGHT = 50
 
+_TURN_PER_DAY = 2 * math.pi / 365.25
 
-def _cohorts(models: Models) -> DataFrame:
-    """The started cycles per market and ``start``, the day counted from ``as_of``."""
-    as_of = F.lit(models.settings.as_of)
-    accounts = OrderedGroups(models.payments, "student_id")
-    started = models.intervals.where(F.col("cycle_start_date") <= as_of)
-    cycles = attach_students(
-        attach_next_cycle(number_cycles(started, accounts), accounts), models.students
+
+def _usage_by_start(usage: DataFrame, settings: Settings) -> DataFrame:
+    closed = usage.where(f"is_closed AND plan_hours BETWEEN 1 AND {POOLED_PLAN_HOURS - 1}")
+    start = F.datediff("cycle_start_date", F.lit(settings.as_of)).alias("start")
+    return closed.groupBy(start).agg(
+        F.count("*").alias("n"), F.expr(f"avg({FINAL_SHARE}) AS share")
     )
+
+
+def _season(histories: list[DataFrame]) -> Column:
+    """Usage of a cycle by its ``start``, against the year's mean: a wave fitted to daily shares."""
+    days = np.array(union_all(histories).collect(), float).reshape(-1, 3)
+    angle, weight, share = days[:, 0] * _TURN_PER_DAY, days[:, 1], days[:, 2]
+    terms = np.array([np.ones_like(angle), np.sin(angle), np.cos(angle)])
+    penalised = terms * weight @ terms.T + np.diag([0, OVERALL_WEIGHT, OVERALL_WEIGHT])
+    mean, sine, cosine = np.linalg.lstsq(penalised, terms * weight @ share)[0].tolist()
+    if mean <= 0:
+        return F.lit(1.0)
+    angle = F.col("start") * _TURN_PER_DAY
+    return F.greatest(1 + (sine * F.sin(angle) + cosine * F.cos(angle)) / mean, F.lit(0.0))
+
+
+def _positions(models: Models) -> DataFrame:
+    """Today's position of every started cycle, with the student's cycles before and after it."""
+    accounts = OrderedGroups(models.payments, "student_id")
+    started = models.intervals.where(F.col("cycle_start_date") <= F.lit(models.settings.as_of))
+    cycles = attach_next_cycle(number_cycles(started, accounts), accounts)
+    return models.current_of(attach_students(cycles, models.students))
+
+
+def _cohorts(positions: DataFrame, settings: Settings) -> DataFrame:
+    """The cycles with an amount, per market and ``start``, the day counted from ``as_of``."""
     grace = RENEWAL_GRACE_DAYS
-    renewed = f"student_id IS NOT NULL AND next_start_date <= close_date + {grace}"
-    renewing = f"student_id IS NOT NULL AND cycle_start_date <= date(previous_cycle_end) + {grace}"
-    unbooked = f"paid_usd * (1 - {share_booked('day')})"
+    subsets = {
+        "": "true",
+        "new_": f"student_id IS NULL OR NOT is_renewal OR start_gap > {grace}",
+        "unrenewed_": "student_id IS NOT NULL AND next_start_date IS NULL",
+    }
+    done = f"coalesce(try_divide(pct_booked_today, pct_booked_final), day / {settings.cycle_days})"
     return (
-        models.current_of(cycles.where("plan_hours > 0 AND price_per_hour_usd > 0"))
-        .groupBy(MARKET, F.datediff("cycle_start_date", as_of).alias("start"))
+        positions.where("paid_usd IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"plan_hours >= {POOLED_PLAN_HOURS} AS is_pooled",
+            f"datediff(cycle_start_date, DATE '{settings.as_of}') AS start",
+            "datediff(cycle_start_date, date(previous_cycle_end)) AS start_gap",
+            "IF(student_id IS NULL, NULL, datediff(next_start_date, close_date)) AS renewal_gap",
+        )
+        .groupBy(*MARKET, "start")
         .agg(
-            F.expr("double(count(*)) AS payments"),
-            F.expr("double(sum(paid_usd)) AS paid"),
-            F.expr(f"count_if({renewed}) AS renewed"),
-            F.expr(f"sum(IF({renewing}, 0D, 1D)) AS new_payments"),
-            F.expr(f"sum(IF({renewing}, 0D, paid_usd)) AS new_paid"),
-            F.expr(f"sum({unbooked}) AS unbooked"),
-            F.expr(f"sum(least(breakage_usd, {unbooked})) AS estimated"),
+            *(F.expr(f"sum(IF({c}, 1D, 0D)) AS {name}payments") for name, c in subsets.items()),
+            *(F.expr(f"sum(IF({c}, paid_usd, 0D)) AS {name}paid") for name, c in subsets.items()),
+            F.expr(f"count_if(renewal_gap <= {grace}) AS renewed"),
+            F.expr(f"count_if(renewal_gap BETWEEN 1 AND {grace}) AS renewed_late"),
+            F.expr("double(sum(paid_usd - actual_breakage_usd)) AS used"),
+            F.expr("sum(paid_usd - hours_booked_to_date * price) AS unbooked"),
+            F.expr(f"sum(paid_usd * least(greatest(1 - {done}, 0), 1)) AS ahead"),
         )
     )
 
 
-def _market_rates(cohorts: DataFrame, cycle_days: int) -> DataFrame:
-    """Per market: new business per day, the renewal rate and the unused part of what is paid.
-
-    Usage moves with the seasons, so its rate comes from the cycles that closed most recently.
-    """
+def _market_rates(cohorts: DataFrame, season: Column, cycle_days: int) -> DataFrame:
+    """Per market: new business per day, the renewal rates and the used part of what is paid."""
     window = RECENT_CYCLES * cycle_days
 
-    def sum_of(amount: str, last_start: int, days: int) -> Column:
-        return F.expr(f"sum(IF({last_start} - start BETWEEN 0 AND {days - 1}, {amount}, 0))")
+    def sum_of(amount: str, last_start: int) -> Column:
+        return F.expr(f"sum(IF({last_start} - start BETWEEN 0 AND {window - 1}, {amount}, 0))")
 
     last_decided = -cycle_days - RENEWAL_GRACE_DAYS
-    totals = cohorts.groupBy(MARKET).agg(
-        (sum_of("new_payments", 0, window) / window).alias("daily_new_payments"),
-        (sum_of("new_paid", 0, window) / window).alias("daily_new_paid"),
-        sum_of("payments", last_decided, window).alias("decided"),
-        sum_of("renewed", last_decided, window).alias("renewed"),
-        sum_of("payments", -cycle_days, cycle_days).alias("closed"),
-        sum_of("paid", -cycle_days, cycle_days).alias("paid"),
-        sum_of("unbooked", -cycle_days, cycle_days).alias("unbooked"),
+    by_market = cohorts.withColumn("season", season).groupBy(*MARKET)
+    totals = by_market.agg(
+        (sum_of("new_payments", 0) / window).alias("daily_new_payments"),
+        (sum_of("new_paid", 0) / window).alias("daily_new_paid"),
+        sum_of("payments", last_decided).alias("decided"),
+        sum_of("renewed", last_decided).alias("renewed"),
+        sum_of("payments - renewed + renewed_late", last_decided).alias("lapsed"),
+        sum_of("renewed_late", last_decided).alias("renewed_late"),
+        sum_of("payments", -cycle_days).alias("closed"),
+        sum_of("paid * season", -cycle_days).alias("usable"),
+        sum_of("used", -cycle_days).alias("used"),
     )
-
-    def steadied(part: str, whole: str, n_payments: str) -> Column:
-        overall = totals.selectExpr(f"coalesce(try_divide(sum({part}), sum({whole})), 0)").scalar()
-        own = F.expr(f"{n_payments} * coalesce(try_divide({part}, {whole}), 0)")
-        return (own + OVERALL_WEIGHT * overall) / (F.col(n_payments) + OVERALL_WEIGHT)
-
-    return totals.select(
-        MARKET,
-        "daily_new_payments",
-        "daily_new_paid",
-        steadied("renewed", "decided", "decided").alias("renewal_rate"),
-        steadied("unbooked", "paid", "closed").alias("unused_rate"),
+    rates = {
+        "renewal_rate": ("renewed", "decided", "decided"),
+        "late_renewal_rate": ("renewed_late", "lapsed", "lapsed"),
+        "used_rate": ("used", "usable", "closed"),
+    }
+    overall = totals.groupBy("is_pooled").agg(
+        *(
+            F.expr(f"zeroifnull(try_divide(sum({a}), sum({b}))) AS {r}")
+            for r, (a, b, _) in rates.items()
+        )
+    )
+    steadied = (
+        f"({n} * coalesce(try_divide({part}, {whole}), {rate}) + {OVERALL_WEIGHT} * {rate})"
+        f" / ({n} + {OVERALL_WEIGHT}) AS {rate}"
+        for rate, (part, whole, n) in rates.items()
     )
+    with_overall = totals.join(F.broadcast(overall), "is_pooled")
+    return with_overall.selectExpr(*MARKET, "daily_new_payments", "daily_new_paid", *steadied)
 
 
-def _future_cycles(running: DataFrame, rates: DataFrame, cycle_days: int, days: int) -> DataFrame:
-    """The cycles expected to start: renewals of running ones, and new ones with their renewals."""
-    renewals = join_matching_nulls(running, rates, [MARKET]).withColumns(
-        {"origin": F.lit("renewal"), "first_turn": F.lit(1)}
+def _future_cycles(cohorts: DataFrame, rates: DataFrame, cycle_days: int, days: int) -> DataFrame:
+    """The cycles expected to start: the renewals still due, new ones, and the renewals of both.
+
+    Only a cycle without a next payment can be renewed. One that has closed already may still be,
+    for what is left of its grace period.
+    """
+    grace_left = f"(start + {cycle_days + RENEWAL_GRACE_DAYS}) / {RENEWAL_GRACE_DAYS}"
+    chance = f"IF(start > -{cycle_days}, renewal_rate, late_renewal_rate * {grace_left})"
+    renewals = cohorts.where(f"{grace_left} > 0").selectExpr(
+        *rates.columns,
+        "'renewal' AS origin",
+        f"unrenewed_payments * {chance} AS payments",
+        f"unrenewed_paid * {chance} AS paid",
+        f"greatest(start + {cycle_days}, 1) AS start",
     )
     signups = rates.selectExpr(
         "*",
         "'signup' AS origin",
-        "0 AS first_turn",
         "daily_new_payments AS payments",
         "daily_new_paid AS paid",
         f"explode(sequence(1, {days})) AS start",
     )
     return (
         union_all([renewals, signups])
-        .withColumn("turn", F.expr(f"explode(sequence(first_turn, {days // cycle_days + 1}))"))
+        .withColumn("turn", F.expr(f"explode(sequence(0, {days // cycle_days}))"))
         .withColumn("staying", F.pow("renewal_rate", "turn"))
         .selectExpr(
-            MARKET,
+            *MARKET,
             "origin",
+            "used_rate",
             f"start + turn * {cycle_days} AS start",
             "staying * payments AS payments",
-            "staying * paid AS paid",
-            "staying * paid AS unbooked",
-            "staying * paid * unused_rate AS estimated",
+            *(f"staying * paid AS {name}" for name in ("paid", "unbooked", "ahead")),
         )
     )
 
@@ -130,25 +189,38 @@ def future_revenue_forecast(
     The origin is ``running`` for cycles that are open now, ``renewal`` for those expected to
     follow them, and ``signup`` for new and returning students together with their renewals. Hours
     are taken to be booked evenly over a cycle's remaining days, and breakage falls on its close.
+    As in the mart, overbooking makes breakage negative. Only payments without a date, a plan or a
+    price are left out, since they have no day or amount to roll forward.
     """
     cycle_days = settings.cycle_days
-    cohorts = materialize(_cohorts(Models.load(spark, data, settings)), "cohorts")
-    running = cohorts.where(F.col("start") > -cycle_days)
-    future = _future_cycles(running, _market_rates(cohorts, cycle_days), cycle_days, days)
+    models = Models.load(spark, data, settings)
+    positions = materialize(_positions(models).drop("curve"), "positions")
+    histories = [positions]
+    if all(has_table(spark, data, name) for name in ARCHIVE_TABLES):
+        payments, lessons = (read_table(spark, data, name) for name in ARCHIVE_TABLES)
+        earlier = Models(models.sources._replace(payments=payments, lessons=lessons), settings)
+        histories.append(earlier.with_booked(earlier.intervals))
+    season = _season([_usage_by_start(usage, settings) for usage in histories])
+
+    cohorts = materialize(_cohorts(positions, settings), "cohorts")
+    rates = _market_rates(cohorts, season, cycle_days)
+    cohorts = join_matching_nulls(cohorts, rates, MARKET)
+    running = cohorts.where(F.col("start") > -cycle_days).withColumn("origin", F.lit("running"))
 
     month = month_of(f"DATE '{settings.as_of}' + day")
     close = f"start + {cycle_days}"
-    booked_per_day = f"(unbooked - estimated) / ({close} - greatest(start, 1) + 1)"
+    booked_per_day = f"to_book / ({close} - greatest(start, 1) + 1)"
     return (
-        union_all([running.withColumn("origin", F.lit("running")), future])
+        union_all([running, _future_cycles(cohorts, rates, cycle_days, days)])
         .where("payments > 0")
+        .withColumn("to_book", F.expr("ahead * used_rate") * season)
         .withColumn("day", F.expr(f"explode(sequence(greatest(start, 1), {close}))"))
         .where(F.col("day") <= days)
-        .groupBy(MARKET, month.alias("revenue_month"), "origin")
+        .groupBy("country_code", month.alias("revenue_month"), "origin")
         .agg(
             F.expr("sum(IF(day = start, payments, 0)) AS expected_payments"),
             F.expr("sum(IF(day = start, paid, 0)) AS paid_usd"),
             F.expr(f"sum({booked_per_day}) * {settings.commission_rate} AS commission_revenue_usd"),
-            F.expr(f"sum(IF(day = {close}, estimated, 0)) AS breakage_usd"),
+            F.expr(f"sum(IF(day = {close}, unbooked - to_book, 0)) AS breakage_usd"),
         )
     )

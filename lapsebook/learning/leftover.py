@@ -7,6 +7,8 @@ these bins alone, and medians and ranges are read off that.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from lapsebook.functions.amounts import BREAKAGE
 from lapsebook.learning.features import share_booked
 
+LOG = logging.getLogger(__name__)
+
 SHARE_BINS = 10
 LEFTOVER_STEPS = 50
 
@@ -76,7 +80,8 @@ def calibrated_steps(halves: np.ndarray, coverage: float) -> tuple[np.ndarray, n
     """The narrowest central ranges that hold ``coverage`` of days they were not learned from.
 
     Outcomes come in half hours and pile up at none and all, so ranges between the nominal
-    quantiles would hold far more than they promise and be needlessly wide.
+    quantiles would hold far more than they promise and be needlessly wide. If no range holds
+    enough, as without any history, the whole range is returned and that is logged.
     """
     steps = np.arange(halves.shape[-1])
 
@@ -91,8 +96,9 @@ def calibrated_steps(halves: np.ndarray, coverage: float) -> tuple[np.ndarray, n
     for tail in np.linspace(0.4, 0.01, 40):
         held = days_held(first, second, tail) + days_held(second, first, tail)
         if held > coverage * halves.sum():
-            break
-    return ranges(first + second, tail)
+            return ranges(first + second, tail)
+    LOG.warning("no learned range holds %s of unseen days, so all outcomes are allowed", coverage)
+    return np.full(first.shape[:-1], steps[0]), np.full(first.shape[:-1], steps[-1])
 
 
 def situation_table(spark: SparkSession, **steps: np.ndarray) -> DataFrame:

@@ -22,6 +22,7 @@ from lapsebook.sources.tables import Locations
 
 MIN_POINT_TASKS = 4
 POINTS_PER_TASK = 500_000
+MAX_CLUSTER_ITERATIONS = 2_000
 
 BOOTSTRAP_REPLICATES = 400
 BOOTSTRAP_GROUPS = 2_048
@@ -53,7 +54,10 @@ def cluster_numbers(points: DataFrame, count: int) -> Column:
         laid_out.sortWithinPartitions(*axes)
     )
     # One point can stand for many payments, so even a tiny last move may matter: run to a stop.
-    model = KMeans(k=count, weightCol="weight", seed=0, maxIter=150, tol=1e-9).fit(vectors)
+    fitting = KMeans(k=count, weightCol="weight", seed=0, maxIter=MAX_CLUSTER_ITERATIONS, tol=1e-9)
+    model = fitting.fit(vectors)
+    if model.summary.numIter >= MAX_CLUSTER_ITERATIONS:
+        raise ArithmeticError(f"the clusters still move after {MAX_CLUSTER_ITERATIONS} iterations")
 
     distances = ", ".join(
         " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(axes, centre.tolist()))

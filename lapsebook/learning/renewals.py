@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.frames import literal_rows
 from lapsebook.functions.amounts import clamp, ratio
 from lapsebook.learning.features import FINAL_SHARE, PROFILE_FACTORS, attach_track_record
 from lapsebook.learning.scorecard import apply_effects, fit_logistic
@@ -34,11 +34,10 @@ RENEWAL_FACTORS = {
 # No student is taken to be certain to renew or to leave.
 LEAST_PROBABILITY = 0.001
 
-# Lifetime values are iterated until they are this close to their limit, relative to the largest.
+# Lifetime values must satisfy their equations this closely, relative to the mean breakage.
 PRECISION = 1e-12
-
-# A table of moves between segments is solved in memory up to this size, and by Spark beyond it.
-MAX_LOCAL_MOVES = 200_000
+PRODUCTS_PER_RESTART = 100
+MAX_RESTARTS = 50
 
 
 def score_renewals(cycles: DataFrame, effects: DataFrame) -> DataFrame:
@@ -67,43 +66,54 @@ def renewal_propensity(
     )
 
 
-def _most_steps(discount: float) -> int:
-    return math.ceil(math.log(PRECISION) / math.log(discount))
-
-
-def _values_in_memory(segments: DataFrame, moves: DataFrame, discount: float) -> DataFrame:
+def solve_linear(product: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The x with ``product(x) = target``, by GMRES. It returns only once the residual is small.
+
+    Every product is one pass over a table. A cycle of products finds the best x that they can
+    reach, which takes a handful where plain iteration at a discount of 0.99 would take thousands.
+    """
+    solution, residual = np.zeros_like(target), target
+    allowed = PRECISION * np.linalg.norm(target)
+    for _ in range(MAX_RESTARTS):
+        if np.linalg.norm(residual) <= allowed:
+            return solution
+        directions, images = (residual / np.linalg.norm(residual))[:, None], []
+        while True:
+            images.append(product(directions[:, -1]))
+            reached = np.column_stack(images)
+            weights = np.linalg.lstsq(reached, residual)[0]
+            is_close = np.linalg.norm(residual - reached @ weights) <= allowed / 2
+            if is_close or len(images) == min(PRODUCTS_PER_RESTART, len(target)):
+                break
+            following = np.linalg.qr(np.column_stack([directions, images[-1]])).Q[:, -1]
+            directions = np.column_stack([directions, following])
+        solution = solution + directions @ weights
+        residual = target - product(solution)
+    raise ArithmeticError(f"the equations are not solved after {MAX_RESTARTS} restarts")
+
+
+def _values(segments: DataFrame, moves: DataFrame, discount: float) -> DataFrame:
+    """Each segment's value. Plans are 16-bit, so the values are few; the moves stay in Spark."""
+    spark = segments.sparkSession
     own = segments.select("segment", "mean_breakage_usd").toArrow()
-    edges = moves.toArrow()
     index = pd.Index(own["segment"].to_numpy())
-    origin = index.get_indexer(edges["segment"].to_numpy())
-    target = index.get_indexer(edges["next_segment"].to_numpy())
-    weights = discount * edges["share"].to_numpy()
-    means = values = own["mean_breakage_usd"].to_numpy()
-    for _ in range(_most_steps(discount)):
-        values = means + np.bincount(origin, weights * values[target], minlength=len(means))
-    return segments.sparkSession.createDataFrame(pa.table({"segment": index, "value": values}))
-
-
-def _values_on_spark(segments: DataFrame, moves: DataFrame, discount: float) -> DataFrame:
-    values = segments.selectExpr("segment", "mean_breakage_usd AS value", "value AS step")
-    for _ in range(_most_steps(discount)):
-        ahead = F.broadcast(values.selectExpr("segment AS next_segment", "step"))
-        gains = moves.join(ahead, "next_segment").groupBy("segment")
-        values = materialize(
-            values.join(gains.agg(F.expr("sum(share * step) AS gain")), "segment", "left")
-            .withColumn("step", discount * F.expr("coalesce(gain, 0)"))
-            .selectExpr("segment", "value + step AS value", "step"),
-            "lifetime-values",
+
+    def as_table(values: np.ndarray) -> DataFrame:
+        rows = ({"segment": s, "value": v} for s, v in zip(index.tolist(), values.tolist()))
+        return literal_rows(spark, rows, "segment int, value double")
+
+    def own_part(values: np.ndarray) -> np.ndarray:
+        ahead = F.broadcast(as_table(values).toDF("next_segment", "value"))
+        gains = moves.join(ahead, "next_segment").groupBy("segment").agg(
+            F.expr("sum(share * value)")
         )
-        step, largest = values.selectExpr("max(abs(step))", "max(abs(value))").first()
-        if step <= PRECISION * (1 - discount) * largest:
-            break
-    return values.drop("step")
+        gain = pd.Series(dict(gains.collect()), dtype=float).reindex(index, fill_value=0)
+        return values - discount * gain.to_numpy()
 
+    return as_table(solve_linear(own_part, own["mean_breakage_usd"].to_numpy()))
 
-def lifetime_values(
-    outcomes: DataFrame, discount: float, max_local_moves: int = MAX_LOCAL_MOVES
-) -> DataFrame:
+
+def lifetime_values(outcomes: DataFrame, discount: float) -> DataFrame:
     """Each segment's mean breakage plus the discounted value of where its renewals lead."""
     if not 0 < discount < 1:
         raise ValueError(f"discount must lie between 0 and 1, not {discount}")
@@ -131,8 +141,8 @@ def lifetime_values(
         .join(segments.select("segment", "n_payments"), "segment")
         .selectExpr("segment", "next_segment", "n / n_payments AS share")
     )
-    solve = _values_in_memory if flows.count() <= max_local_moves else _values_on_spark
-    return segments.join(solve(segments, moves, discount), "segment").selectExpr(
+    values = _values(segments, materialize(moves, "segment-moves"), discount)
+    return segments.join(values, "segment").selectExpr(
         *SEGMENT_KEYS,
         "n_payments",
         "mean_breakage_usd",

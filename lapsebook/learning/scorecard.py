@@ -1,17 +1,24 @@
-"""Additive models over categorical factors, fitted with MLlib and kept as a readable table."""
+"""Additive models over categorical factors, fitted with MLlib and kept as a readable table.
+
+A level is one value of one factor. Levels can be long free text and as many as the data brings, so
+they stay in tables; the solver sees only their numbers.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsebook.frames import literal_rows
+from lapsebook.operators.ordered import fold_in_ranges, row_count
+from lapsebook.operators.skew import salted_lookup
 from lapsebook.sources.scratch import materialize
 
 INTERCEPT = "intercept"
@@ -19,110 +26,126 @@ INTERCEPT = "intercept"
 # A value that fewer payments hold gets no effect of its own.
 MIN_PAYMENTS_PER_LEVEL = 20
 
-# The most features for which MLlib solves least squares in one pass.
-MAX_DIRECT_LEVELS = 4_096
+# The solver holds and broadcasts a few numbers per level, so a model with more is refused.
+MAX_LEVELS = 2_000_000
+
+# The solver runs until the objective stops changing. Using up these steps first is an error.
+MAX_ITERATIONS = 2_000
+TOLERANCE = 1e-14
 
 # The weight, in payments, of the belief that a level does not change the odds.
 LOGISTIC_PRIOR_WEIGHT = 40.0
 
-_EFFECTS_SCHEMA = pa.schema(
-    {
-        "factor": pa.string(),
-        "factor_value": pa.string(),
-        "n_payments": pa.int64(),
-        "effect": pa.float64(),
-    }
-)
+_EFFECTS_SCHEMA = "factor string, factor_value string, n_payments bigint, effect double"
 
 # The SQL expression of each factor, by name.
 Factors = Mapping[str, str]
 
-# Takes the encoded cells and the numbers of payments and levels; gives intercept and effects.
-Solver = Callable[[DataFrame, int, int], tuple[float, Sequence[float]]]
+# Takes the encoded cells, the number of payments and the options that all solvers share.
+Solver = Callable[..., LinearRegressionModel | LogisticRegressionModel]
 
 
-def _with_levels(rows: DataFrame, factors: Factors, target: str) -> DataFrame:
+def _levels(factors: Factors) -> str:
     levels = ", ".join(f"'{name}=' || CAST({value} AS string)" for name, value in factors.items())
-    return rows.selectExpr(
-        f"array_compact(array({levels})) AS levels", f"double({target}) AS label"
+    return f"array_compact(array({levels}))"
+
+
+def _encoded(cells: DataFrame, numbered: DataFrame, n_levels: int) -> DataFrame:
+    """The cells with a sparse vector of ``features`` in place of their levels."""
+    members = cells.selectExpr("cell", "label", "weight", "explode_outer(levels) AS level")
+    by_number = (
+        salted_lookup(members, numbered.select("level", "number"), "level", "cell")
+        .groupBy("cell", "label", "weight")
+        .agg(F.expr("collect_list(string(number)) AS numbers"))
     )
+    # The vocabulary may not be empty, so without levels it gets a number that no cell has.
+    numbers = [str(number) for number in range(max(n_levels, 1))]
+    encoder = CountVectorizerModel.from_vocabulary(numbers, "numbers", "features")
+    return encoder.transform(materialize(by_number, "encoded-cells"))
 
 
 def _fit(cells: DataFrame, solve: Solver) -> DataFrame:
     """Fit on cells, which each stand for ``weight`` payments that share all their levels."""
-    cells = materialize(cells, "cells")
-    counts = dict(
-        cells.selectExpr(f"explode(array_append(levels, '{INTERCEPT}')) AS level", "weight")
+    spark = cells.sparkSession
+    cells = materialize(cells.withColumn("cell", F.monotonically_increasing_id()), "cells")
+    n_payments = cells.agg(F.sum("weight")).first()[0] or 0
+    intercept = {"factor": INTERCEPT, "n_payments": n_payments, "effect": 0.0}
+    if not n_payments:
+        return literal_rows(spark, [intercept], _EFFECTS_SCHEMA)
+
+    common = (
+        cells.selectExpr("explode(levels) AS level", "weight")
         .groupBy("level")
-        .agg(F.sum("weight").alias("n"))
-        .where(f"n >= {MIN_PAYMENTS_PER_LEVEL} OR level = '{INTERCEPT}'")
-        .collect()
+        .agg(F.sum("weight").alias("n_payments"))
+        .where(F.col("n_payments") >= MIN_PAYMENTS_PER_LEVEL)
+    )
+    numbered = fold_in_ranges(common, [], [F.col("level")], {"number": row_count()})
+    numbered = materialize(numbered, "levels")
+    n_levels = numbered.count()
+    if n_levels > MAX_LEVELS:
+        raise ValueError(f"the factors have {n_levels} levels; at most {MAX_LEVELS} can be fitted")
+
+    model = solve(
+        _encoded(cells, numbered, n_levels),
+        n_payments,
+        weightCol="weight",
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=MAX_ITERATIONS,
+    )
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the fit has not converged after {MAX_ITERATIONS} iterations")
+    fitted = model.coefficients.toArray()
+    effects = spark.createDataFrame(pa.table({"number": np.arange(len(fitted)), "effect": fitted}))
+    return (
+        numbered.join(effects, "number")
+        .withColumn("parts", F.split("level", "=", 2))
+        .selectExpr("parts[0] AS factor", "parts[1] AS factor_value", "n_payments", "effect")
+        .union(literal_rows(spark, [intercept | {"effect": model.intercept}], _EFFECTS_SCHEMA))
     )
-    n_payments = counts.pop(INTERCEPT, 0)
-    levels = sorted(counts)
-    intercept, effects = 0.0, []
-    if n_payments:
-        # The vocabulary may not be empty, so without levels it gets one that no cell has.
-        encoder = CountVectorizerModel.from_vocabulary(levels or [INTERCEPT], "levels", "features")
-        intercept, effects = solve(encoder.transform(cells), n_payments, len(levels))
-    rows = [(INTERCEPT, None, n_payments, intercept)] + [
-        (*level.split("=", 1), counts[level], effect) for level, effect in zip(levels, effects)
-    ]
-    return cells.sparkSession.createDataFrame(pa.table(list(zip(*rows)), schema=_EFFECTS_SCHEMA))
 
 
 def fit_ridge(rows: DataFrame, factors: Factors, target: str, penalty: float) -> DataFrame:
     """The effects that minimize the mean squared error plus ``penalty`` times their squares."""
 
-    def solve(cells: DataFrame, n_payments: int, n_levels: int) -> tuple[float, Sequence[float]]:
+    def solve(cells: DataFrame, n_payments: int, **options) -> LinearRegressionModel:
         total, squares, concentration = cells.selectExpr(
             "sum(weight * label)", "sum(weight * label * label)", "sum(pow(weight, 2))"
         ).first()
-        # MLlib divides the penalty by the label's standard deviation: the population's when it
-        # solves directly, and the sample's when there are so many levels that it iterates.
+        # MLlib divides the penalty by the label's weighted sample standard deviation.
         variance = max(squares / n_payments - (total / n_payments) ** 2, 0.0)
-        is_direct = n_levels < MAX_DIRECT_LEVELS
-        if not is_direct:
-            variance /= 1 - concentration / n_payments**2
-        model = LinearRegression(
-            weightCol="weight",
-            regParam=penalty * variance**0.5,
-            standardization=False,
-            solver="normal" if is_direct else "l-bfgs",
-            tol=1e-12,
-            maxIter=1_000,
-        ).fit(cells)
-        return model.intercept, model.coefficients.toArray()
-
-    cells = _with_levels(rows, factors, target).groupBy("levels")
-    return _fit(cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight")), solve)
+        deviation = (variance / (1 - concentration / n_payments**2 or 1)) ** 0.5
+        return LinearRegression(regParam=penalty * deviation, solver="l-bfgs", **options).fit(cells)
+
+    cells = rows.groupBy(F.expr(_levels(factors)).alias("levels"))
+    mean = F.expr(f"avg(double({target})) AS label")
+    return _fit(cells.agg(mean, F.count("*").alias("weight")), solve)
 
 
 def fit_logistic(rows: DataFrame, factors: Factors, outcome: str) -> DataFrame:
     """Effects on the log odds of a boolean outcome."""
 
-    def solve(cells: DataFrame, n_payments: int, n_levels: int) -> tuple[float, Sequence[float]]:
-        model = LogisticRegression(
-            weightCol="weight", regParam=LOGISTIC_PRIOR_WEIGHT / n_payments, standardization=False
-        ).fit(cells)
-        return model.intercept, model.coefficients.toArray()
+    def solve(cells: DataFrame, n_payments: int, **options) -> LogisticRegressionModel:
+        return LogisticRegression(regParam=LOGISTIC_PRIOR_WEIGHT / n_payments, **options).fit(cells)
 
-    cells = _with_levels(rows, factors, outcome).groupBy("levels", "label")
+    labelled = rows.selectExpr(f"{_levels(factors)} AS levels", f"double({outcome}) AS label")
+    cells = labelled.groupBy("levels", "label").agg(F.count("*").alias("weight"))
     # One imagined payment of each outcome keeps the odds finite when only one has occurred.
     imagined = literal_rows(
         rows.sparkSession,
         [{"levels": [], "label": label, "weight": 1} for label in (0.0, 1.0)],
         "levels array<string>, label double, weight bigint",
     )
-    return _fit(cells.agg(F.count("*").alias("weight")).unionByName(imagined), solve)
+    return _fit(cells.unionByName(imagined), solve)
 
 
 def apply_effects(rows: DataFrame, factors: Factors, effects: DataFrame) -> DataFrame:
-    """Add ``score``: the intercept plus the row's effects. An unseen or null level has none."""
-    intercept = effects.where(F.col("factor") == INTERCEPT).first()["effect"]
-    scored = rows.withColumn("score", F.lit(intercept))
-    for name, value in factors.items():
-        own = effects.where(F.col("factor") == name).select("factor_value", "effect")
-        scored = scored.join(own, F.expr(f"CAST({value} AS string) = factor_value"), "left")
-        scored = scored.selectExpr(*rows.columns, "score + coalesce(effect, 0) AS score")
-    return scored
+    """Add ``score``: the intercept plus the payment's effects. An unseen or null level has none.
+
+    A level may be shared by half of all payments, so levels are looked up in salted shares.
+    ``rows`` has one row per payment, and is read several times.
+    """
+    own = f"explode(array_append({_levels(factors)}, '{INTERCEPT}')) AS level"
+    by_level = effects.selectExpr("concat_ws('=', factor, factor_value) AS level", "effect")
+    found = salted_lookup(rows.selectExpr("payment_id", own), by_level, "level", "payment_id")
+    return rows.join(found.groupBy("payment_id").agg(F.sum("effect").alias("score")), "payment_id")

@@ -8,12 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from lapsebook import Models, Settings
-from lapsebook.learning import estimators, forecast, patterns, renewals
+from lapsebook import Settings
+from lapsebook.learning import estimators, forecast, leftover, patterns, renewals, scorecard
 from lapsebook.learning.features import PROFILE_FACTORS
-from lapsebook.reports.subscriptions import renewal_outcomes
 from lapsebook.sources.stored import StoredTable
-from tests.samples import awkward_tables
+from tests.samples import POOLED_ACCOUNT, awkward_tables
 from tests.support import defined, frame_of, write_tables
 
 DAY_KEY = ["payment_id", "day_in_cycle"]
@@ -96,10 +95,38 @@ def test_renewal_model_without_history_is_undecided(spark, worked):
     assert list(found.renewal_probability) == pytest.approx([0.5, 0.5])
 
 
-@pytest.mark.parametrize(("discount", "max_local_moves"), [(0.99, 1000), (0.05, 0)])
-def test_lifetime_values_solve_their_equations(spark, awkward, discount, max_local_moves):
-    outcomes = renewal_outcomes(Models.load(spark, awkward))
-    found = frame_of(renewals.lifetime_values(outcomes, discount, max_local_moves))
+def test_a_renewal_is_predicted_without_any_later_payment(spark, awkward, tmp_path):
+    with_all = frame_of(renewals.renewal_propensity(spark, awkward)).query("is_renewed")
+    chosen = with_all[
+        with_all.close_date > date(2026, 2, 10)
+    ].query(f"student_id != {POOLED_ACCOUNT}")
+    chosen = chosen.sort_values("close_date").drop_duplicates("student_id")
+    closes = dict(zip(chosen.student_id, chosen.close_date.astype(str)))
+    tables = awkward_tables()
+    tables["raw_payments"] = [
+        row for row in tables["raw_payments"] if (row[2] or "").strip() < closes.get(row[1], "~")
+    ]
+    without_later = frame_of(renewals.renewal_propensity(spark, write_tables(tmp_path, tables)))
+    both = chosen.merge(without_later, on="payment_id")
+    assert len(both) == len(chosen) and (~both.is_renewed_y).sum() > 3
+    np.testing.assert_allclose(both.renewal_probability_y, both.renewal_probability_x, atol=1e-6)
+
+
+def test_the_linear_solver_restarts_and_never_returns_an_unsolved_system(monkeypatch):
+    draw = np.random.default_rng(0)
+    monkeypatch.setattr(renewals, "PRODUCTS_PER_RESTART", 10)
+    system = np.eye(30) - 0.9 * np.roll(np.eye(30), 1, axis=1)
+    target = draw.normal(size=30)
+    solution = renewals.solve_linear(system.dot, target)
+    np.testing.assert_allclose(solution, np.linalg.solve(system, target), atol=1e-8)
+    monkeypatch.setattr(renewals, "MAX_RESTARTS", 1)
+    with pytest.raises(ArithmeticError):
+        renewals.solve_linear(system.dot, target)
+
+
+def test_lifetime_values_solve_their_equations(spark, awkward):
+    discount = 0.99
+    found = frame_of(renewals.expected_lifetime_breakage(spark, awkward))
     found = found.set_index(["plan_hours", "is_renewal"]).sort_index()
 
     payments = defined(awkward, "renewal_outcomes").dropna(subset="actual_breakage_usd")
@@ -115,9 +142,37 @@ def test_lifetime_values_solve_their_equations(spark, awkward, discount, max_loc
     )
 
 
-@pytest.mark.parametrize(("dataset", "limit"), [("awkward", 0), ("awkward", 999), ("medium", 999)])
-def test_effects_equal_a_ridge_regression_in_numpy(spark, request, monkeypatch, dataset, limit):
-    monkeypatch.setattr("lapsebook.learning.scorecard.MAX_DIRECT_LEVELS", limit)
+def test_thousands_of_levels_are_fitted_to_the_minimum_or_not_at_all(spark, monkeypatch):
+    rows = spark.range(130_000).selectExpr(
+        "id % 4500 AS label", "id % 7 < 2 AS flag", "sin(id % 4500) + (id % 7) / 10 AS target"
+    )
+    factors = {"label": "label", "flag": "flag"}
+    effects = frame_of(scorecard.fit_ridge(rows, factors, "target", 0.001))
+    assert len(effects) == 4503
+    table = frame_of(rows.selectExpr("string(label)", "string(flag)", "target"))
+    own = {name: part.set_index("factor_value").effect for name, part in effects.groupby("factor")}
+    errors = sum(
+        table[name].map(own[name]) for name in factors
+    ) + own["intercept"].sum() - table.target
+    for name in factors:
+        slopes = errors.groupby(table[name]).sum() / len(table) + 0.001 * own[name]
+        assert slopes.abs().max() < 1e-7
+
+    monkeypatch.setattr(scorecard, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        scorecard.fit_ridge(rows.where("label < 50"), factors, "target", 0.001)
+
+
+def test_limits_of_clustering_and_calibration_are_not_reached_silently(spark, monkeypatch, caplog):
+    low, high = leftover.calibrated_steps(np.zeros((2, 1, 1, 1, 51)), 0.8)
+    assert (low.item(), high.item()) == (0, 50) and "no learned range" in caplog.text
+    monkeypatch.setattr(patterns, "MAX_CLUSTER_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="still move"):
+        patterns.cluster_numbers(spark.range(200).selectExpr("sqrt(id) AS x"), 3)
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "medium"])
+def test_effects_equal_a_ridge_regression_in_numpy(spark, request, dataset):
     data = request.getfixturevalue(dataset)
     found = frame_of(patterns.breakage_drivers(spark, data))
 
@@ -179,22 +234,31 @@ def test_standard_errors_agree_with_a_plain_bootstrap(spark, medium):
             assert row.standard_error == pytest.approx(rates.std(), rel=0.18)
 
 
-def test_forecast_from_an_earlier_day_comes_close_to_what_followed(spark, medium):
-    made_on = Settings().as_of - timedelta(days=91)
+@pytest.mark.parametrize("made_on", [date(2025, 10, 17), date(2026, 1, 16)])
+def test_forecast_from_an_earlier_day_comes_close_to_what_followed(spark, medium, made_on):
     found = frame_of(forecast.future_revenue_forecast(spark, medium, Settings(as_of=made_on)))
     assert set(found.origin) == {"running", "renewal", "signup"}
-    assert found.revenue_month.min() == date(2026, 1, 1)
+    assert found.revenue_month.min() == made_on.replace(day=1)
 
-    def earned(**parameters: str) -> pd.DataFrame:
-        positions = defined(medium, "current_breakage", **parameters).query("plan_hours <= 20")
+    def earned(day: date) -> pd.DataFrame:
+        positions = defined(medium, "current_breakage", as_of=str(day))
         amounts = ["paid_usd", "commission_revenue_usd", "actual_breakage_usd"]
         return positions.groupby("country_code", dropna=False)[amounts].sum()
 
-    happened = earned().sub(earned(as_of=str(made_on)), fill_value=0)
-    assert found.paid_usd.sum() == pytest.approx(happened.paid_usd.sum(), rel=0.1)
-    assert (found.commission_revenue_usd + found.breakage_usd).sum() == pytest.approx(
-        (happened.commission_revenue_usd + happened.actual_breakage_usd).sum(), rel=0.15
-    )
+    happened = earned(made_on + timedelta(days=91)).sub(earned(made_on), fill_value=0)
+    paid, commission, breakage = happened.sum()
+    assert found.paid_usd.sum() == pytest.approx(paid, rel=0.1)
+    assert found.commission_revenue_usd.sum() == pytest.approx(commission, rel=0.1)
+    assert found.breakage_usd.sum() == pytest.approx(breakage, rel=0.15)
     largest = happened.paid_usd.nlargest(3)
     by_market = found.groupby("country_code").paid_usd.sum()
     np.testing.assert_allclose(by_market[largest.index], largest, rtol=0.25)
+
+
+@pytest.mark.parametrize(("days_ago", "expected"), [([25], 400), ([25, 0], 300)])
+def test_a_cycle_renewed_early_is_not_renewed_again(spark, tmp_path, days_ago, expected):
+    days = [Settings().as_of - timedelta(days=n) for n in (109, 81, 53, *days_ago)]
+    charges = [(student, str(day), "8", "10") for student in range(100) for day in days]
+    data = write_tables(tmp_path, {"raw_payments": [(i, *row) for i, row in enumerate(charges)]})
+    found = frame_of(forecast.future_revenue_forecast(spark, data))
+    assert found.query("origin == 'renewal'").expected_payments.sum() == pytest.approx(expected)
