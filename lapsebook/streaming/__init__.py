@@ -1,6 +1,6 @@
 """Streaming jobs that keep stored tables current as files of new rows arrive.
 
 Rows may come months late and must still count, so no watermark could ever release Spark's own
-streaming state. The state is kept in stored tables instead, split by month, and each batch reads
-only the months that it touches.
+streaming state. The state is kept in stored tables instead, laid out by time and student, and
+each batch reads only the days and students that it touches.
 """

@@ -16,19 +16,20 @@ from lapsebook.operators.staging import stage, staging_select_list
 from lapsebook.quality.quarantine import is_unreadable
 from lapsebook.sources.schemas import LESSONS, STUDENTS
 from lapsebook.streaming.job import StreamJob, is_pending
+from lapsebook.streaming.received import Reach, Received
 
 
 class StageLessons(StreamJob):
     """Stages bookings as they arrive, once each, and sets those with unreadable values aside.
 
-    A copy of a row has the same booking time, so it is only looked for in that month.
+    A copy of a row has the same student and booking time, so it is only looked for there.
     """
 
     inputs = {LESSONS.name: LESSONS.raw_schema}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.staged = self.table("staged", LESSONS.staged_schema, by_month_of="booked_at")
+        self.staged = Received(self, LESSONS)
         self.rejects = self.table("rejected", LESSONS.raw_schema)
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,14 +41,14 @@ class StageLessons(StreamJob):
         if is_pending(self.rejects, batch_id):
             rejected = batch.where("rejected IS NOT NULL").select("rejected.*")
             self.rejects.append(rejected.hint("rebalance"), batch_id=batch_id)
-        if is_pending(self.staged, batch_id):
+        if is_pending(self.staged.table, batch_id):
             arrived = batch.where("rejected IS NULL").drop("rejected")
-            known = self.staged.read(self.staged.months_of(arrived))
+            known = self.staged.within(Reach.of(arrived, "booked_at"))
             # Asking which known rows have come again lets a small batch be the broadcast side.
             distinct = arrived.distinct()
             repeats = join_matching_nulls(known, distinct, known.columns, "left_semi")
             fresh = join_matching_nulls(distinct, repeats, known.columns, "left_anti")
-            self.staged.append(fresh, batch_id=batch_id)
+            self.staged.record(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.staged.read()

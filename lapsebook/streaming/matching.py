@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Collection, Mapping
-from datetime import date
+from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +13,17 @@ from lapsebook.frames import cached, union_all
 from lapsebook.functions.amounts import BREAKAGE, COMMISSION, HOURS, to_hours
 from lapsebook.functions.dates import date_of
 from lapsebook.operators.assignment import cycles_holding, join_cycles, lesson_cycles
-from lapsebook.operators.cycles import close_date, cycle_bounds, flag_closed
+from lapsebook.operators.cycles import cycle_bounds, flag_closed
 from lapsebook.operators.mart import commission_on, settle
 from lapsebook.operators.staging import stage
 from lapsebook.operators.usage import attach_booked, booked_hours
 from lapsebook.session import run_concurrently
 from lapsebook.settings import DEFAULTS, Settings
+from lapsebook.sources.patched import PatchedTable
 from lapsebook.sources.schemas import LESSONS, PAYMENTS
-from lapsebook.sources.stored import months_near
+from lapsebook.sources.scratch import scratch_scope
 from lapsebook.streaming.job import StreamJob, is_pending
-from lapsebook.streaming.received import Received
+from lapsebook.streaming.received import Reach, Received
 
 ASSIGNMENT_SCHEMA = (
     "lesson_id bigint, student_id bigint, booked_at timestamp_ntz, booked_date date,"
@@ -48,10 +49,8 @@ class TwoStreamJob(StreamJob):
         self.lessons = Received(self, LESSONS)
 
     @abstractmethod
-    def update(
-        self, payments: DataFrame, lessons: DataFrame, months: Collection[str], batch_id: int
-    ) -> None:
-        """Apply the new rows. Earlier rows that they can affect all lie in ``months``."""
+    def update(self, payments: DataFrame, lessons: DataFrame, reach: Reach, batch_id: int) -> None:
+        """Apply the new rows. Earlier rows that they can affect all lie within ``reach``."""
 
     def prepare(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         return union_all(
@@ -62,8 +61,8 @@ class TwoStreamJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         payments = batch.where("is_payment").select(*PAYMENTS.staged_columns)
         lessons = batch.where("NOT is_payment").select(*LESSONS.staged_columns)
-        months = months_near(batch, "coalesce(payment_at, booked_at)", self.settings.cycle_days)
-        self.update(payments, lessons, months, batch_id)
+        reach = Reach.of(batch, "coalesce(payment_at, booked_at)")
+        self.update(payments, lessons, reach.widened(self.settings.cycle_days), batch_id)
         arrivals = {self.payments: payments, self.lessons: lessons}
         run_concurrently(self.spark, lambda log: log.record(arrivals[log], batch_id), arrivals)
 
@@ -77,22 +76,23 @@ class AssignLessons(TwoStreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
         self._assigned = self.table("assigned", ASSIGNMENT_SCHEMA, by_month_of="booked_date")
-        self._waiting = self.table("waiting", LESSONS.staged_schema, by_month_of="booked_at")
+        self._waiting = Received(self, LESSONS, "waiting")
 
-    def update(
-        self, payments: DataFrame, lessons: DataFrame, months: Collection[str], batch_id: int
-    ) -> None:
+    def update(self, payments: DataFrame, lessons: DataFrame, reach: Reach, batch_id: int) -> None:
         days = self.settings.cycle_days
         new_cycles = cycle_bounds(payments, days)
-        all_cycles = cycle_bounds(self.payments.earlier(months).unionByName(payments), days)
+        all_cycles = cycle_bounds(self.payments.within(reach).unionByName(payments), days)
         if is_pending(self._assigned, batch_id):
-            adopted = lesson_cycles(self.lessons.earlier(months), new_cycles, days, "inner")
+            adopted = lesson_cycles(self.lessons.within(reach), new_cycles, days, "inner")
             arrived = lesson_cycles(lessons, all_cycles, days, "inner")
             self._assigned.append(adopted.unionByName(arrived), batch_id=batch_id)
-        if is_pending(self._waiting, batch_id):
-            still = join_cycles(self._waiting.read(months), new_cycles, days, "left_anti")
+        if is_pending(self._waiting.table, batch_id):
+            # Only a month in which a waiting booking has found its payment is written again.
+            found = join_cycles(self._waiting.within(reach), new_cycles, days, "left_semi")
+            months = Reach.of(found, "booked_at").months
+            still = join_cycles(self._waiting.table.read(months), new_cycles, days, "left_anti")
             newly = join_cycles(lessons, all_cycles, days, "left_anti")
-            self._waiting.replace_months(still.unionByName(newly), months, batch_id=batch_id)
+            self._waiting.record(union_all([still, newly]), batch_id, replacing=months)
 
     def result(self) -> DataFrame:
         orphans = self._waiting.read().withColumn("booked_date", date_of("booked_at"))
@@ -107,23 +107,22 @@ class SettleCycles(TwoStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, folder, settings)
-        self._ledger = self.table("ledger", LEDGER_SCHEMA, by_month_of="close_date")
+        self._ledger = PatchedTable(spark, f"{folder}/ledger", "payment_id", LEDGER_SCHEMA)
 
     @property
     def _settled_until(self) -> date:
         return date.fromisoformat(self._ledger.notes.get("as_of", str(self.settings.as_of)))
 
-    def update(
-        self, payments: DataFrame, lessons: DataFrame, months: Collection[str], batch_id: int
-    ) -> None:
+    def update(self, payments: DataFrame, lessons: DataFrame, reach: Reach, batch_id: int) -> None:
         if not is_pending(self._ledger, batch_id):
             return
         days = self.settings.cycle_days
-        restated = cycles_holding(cycle_bounds(self.payments.earlier(months), days), lessons, days)
+        restated = cycles_holding(cycle_bounds(self.payments.within(reach), days), lessons, days)
         cycles = restated.unionByName(cycle_bounds(payments, days))
-        all_lessons = self.lessons.earlier(months).unionByName(lessons)
-        self._settle(cycles, all_lessons, months, self._settled_until, batch_id)
+        all_lessons = self.lessons.within(reach).unionByName(lessons)
+        self._settle(cycles, all_lessons, self._settled_until, batch_id)
 
+    @scratch_scope()
     def advance(self) -> None:
         """Settle the cycles that closed between the ledger's date and ``as_of``.
 
@@ -132,41 +131,24 @@ class SettleCycles(TwoStreamJob):
         since, as_of, days = self._settled_until, self.settings.as_of, self.settings.cycle_days
         if as_of <= since:
             return
-        closes_meanwhile = (close_date() > F.lit(since)) & (close_date() <= F.lit(as_of))
-        due = cycle_bounds(self.payments.earlier(), days).where(closes_meanwhile)
-        months = months_near(due, "cycle_start", days)
-        last_batch = self._ledger.notes["batch_id"]
-        self._settle(due, self.lessons.earlier(months), months, as_of, last_batch)
+        reach = Reach.between(since - timedelta(days=days - 1), as_of)
+        due = cycle_bounds(self.payments.within(reach), days)
+        self._settle(due, self.lessons.within(reach), as_of, self._ledger.notes["batch_id"])
 
     def catch_up(self, inbox: str, max_files: int | None = None) -> None:
         super().catch_up(inbox, max_files)
         self.advance()
 
-    def _settle(
-        self,
-        cycles: DataFrame,
-        lessons: DataFrame,
-        months: Collection[str],
-        as_of: date,
-        batch_id: int,
-    ) -> None:
+    def _settle(self, cycles: DataFrame, lessons: DataFrame, as_of: date, batch_id: int) -> None:
         days = self.settings.cycle_days
         hours = to_hours(F.element_at("booked", -1))
         with cached(flag_closed(cycles, as_of).where("is_closed")) as closed:
             payments = closed.withColumnRenamed("cycle_start", "payment_at")
             usage = attach_booked(closed, booked_hours(payments, lessons, days), days)
-            entries = settle(usage, self.settings).select(
-                "payment_id",
-                "student_id",
-                "close_date",
-                hours.alias("hours_booked_to_date"),
-                commission_on(hours).alias("commission_revenue_usd"),
-                "actual_breakage_usd",
-            )
-            unaffected = self._ledger.read(months).join(closed, "payment_id", "left_anti")
-            self._ledger.replace_months(
-                unaffected.unionByName(entries), months, batch_id=batch_id, as_of=str(as_of)
+            entries = settle(usage, self.settings).withColumns(
+                {"hours_booked_to_date": hours, "commission_revenue_usd": commission_on(hours)}
             )
+            self._ledger.replace_keys(closed, entries, batch_id=batch_id, as_of=str(as_of))
 
     def result(self) -> DataFrame:
         return self._ledger.read()

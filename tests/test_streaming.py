@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from lapsebook import Models, Settings
 from lapsebook.sources.stored import StoredTable
-from lapsebook.streaming.ingest import DailyBookings, StageLessons
+from lapsebook.streaming.ingest import DailyBookings, StageLessons, UpsertStudents
 from lapsebook.streaming.matching import AssignLessons, SettleCycles
 from lapsebook.streaming.monitors import OpenBreakage, OverbookingAlerts
+from lapsebook.streaming.received import Reach
 from tests.samples import WORKED_EXAMPLE, awkward_tables
 from tests.support import assert_matches_definition, bag, write_rows
 
@@ -21,6 +22,7 @@ from tests.support import assert_matches_definition, bag, write_rows
 JOBS = {
     "stream_stage_lessons": (lambda spark, folder, _: StageLessons(spark, folder), 1),
     "stream_daily_bookings": (lambda spark, folder, m: DailyBookings(spark, folder, m.students), 1),
+    "stream_upsert_students": (lambda spark, to, m: UpsertStudents(spark, to, m.sources[0]), 2),
     "stream_open_breakage": (OpenBreakage, 1),
     "stream_overbooking_alerts": (OverbookingAlerts, 2),
     "stream_lesson_cycles": (lambda spark, folder, _: AssignLessons(spark, folder), 1),
@@ -56,7 +58,8 @@ def test_a_batch_that_stops_midway_counts_once(spark, awkward, tmp_path, monkeyp
         return make(spark, str(tmp_path / "job"), Models.load(spark, awkward))
 
     inbox = deliver(tmp_path / "in", raw_payments=payments[:50], raw_lessons=lessons[:600])
-    job().catch_up(inbox)
+    job().catch_up(deliver(tmp_path / "in", student_feed=tables["student_feed"][:30]))
+    deliver(tmp_path / "in", student_feed=tables["student_feed"][30:])
     deliver(tmp_path / "in", raw_payments=payments[50:], raw_lessons=lessons[600:])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the test"):
         stop_after_commits(patch, commits)
@@ -93,6 +96,22 @@ def test_a_later_date_settles_cycles_that_had_no_new_rows(spark, worked, tmp_pat
     assert_matches_definition(later.result(), worked, "stream_cycle_close")
 
 
+def test_one_students_batch_reads_a_small_part_of_what_is_stored(spark, tmp_path):
+    lessons = spark.range(600_000).selectExpr(
+        "id AS lesson_id",
+        "id % 5000 AS student_id",
+        "timestamp_ntz '2026-01-01' + make_dt_interval(int(id / 5000)) AS booked_at",
+        "CAST(1 AS decimal(10,2)) AS hours_booked",
+    )
+    received = AssignLessons(spark, str(tmp_path)).lessons
+    received.record(lessons, batch_id=0)
+    batch = lessons.where("student_id = 7 AND booked_at = '2026-01-02'")
+    near = received.within(Reach.of(batch, "booked_at").widened(28))
+    assert sum(row.student_id == 7 for row in near.collect()) == 30
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_job_refuses_to_resume_under_another_cycle_length(spark, tmp_path):
     AssignLessons(spark, str(tmp_path))
     with pytest.raises(ValueError, match="was started with"):
