@@ -12,6 +12,7 @@ from lapsebook.plans.models import Models, positions_on
 from lapsebook.session import run_concurrently
 from lapsebook.sources.files import Files
 from lapsebook.sources.scratch import materialize
+from lapsebook.sources.stored import StoredTable
 
 POSITION_TYPES = {
     "payment_id": "bigint",
@@ -26,7 +27,7 @@ _DATE_PREFIX = "as_of_date="
 
 
 class PositionArchive:
-    """A folder per date, which counts as finished once its settings are recorded in it."""
+    """A stored table per date, so that a rerun which fails leaves the date as it was."""
 
     def __init__(self, models: Models, folder: str) -> None:
         self._models = models
@@ -39,16 +40,12 @@ class PositionArchive:
         """Usage does not depend on the date, so the bookings are read once for all dates."""
         return materialize(self._models.usage, "usage")
 
-    def _folder_of(self, day: date) -> str:
-        return f"{self._folder}/{_DATE_PREFIX}{day}"
-
-    def _receipt_of(self, day: date) -> str:
-        return f"{self._folder_of(day)}/_settings.json"
+    def _table_of(self, day: date) -> StoredTable:
+        return StoredTable(self._spark, f"{self._folder}/{_DATE_PREFIX}{day}")
 
     def is_finished(self, day: date) -> bool:
         """Whether the date is completely written, under the present settings."""
-        receipt, expected = self._receipt_of(day), self._models.settings.on(day).as_text()
-        return self._files.exists(receipt) and self._files.read_json(receipt) == expected
+        return self._table_of(day).notes == self._models.settings.on(day).as_text()
 
     def backfill(self, dates: Iterable[date], rerun: bool = False) -> list[date]:
         """Write the dates that are not finished, or with ``rerun`` all; return those written."""
@@ -58,9 +55,10 @@ class PositionArchive:
         usage, settings = self._usage, self._models.settings
 
         def write(day: date) -> None:
-            positions = positions_on(usage, settings, day).select(*POSITION_TYPES)
-            positions.write.mode("overwrite").parquet(self._folder_of(day))
-            self._files.write_json(self._receipt_of(day), settings.on(day).as_text())
+            positions = positions_on(usage, settings, day).selectExpr(
+                f"DATE '{day}' AS as_of_date", *POSITION_TYPES
+            )
+            self._table_of(day).replace(positions, **settings.on(day).as_text())
 
         run_concurrently(self._spark, write, due)
         return due
@@ -71,6 +69,5 @@ class PositionArchive:
         dates = [date.fromisoformat(name.removeprefix(_DATE_PREFIX)) for name in names]
         columns = {"as_of_date": "date", **POSITION_TYPES}
         schema = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
-        reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        finished = [self._folder_of(day) for day in dates if self.is_finished(day)]
-        return reader.parquet(*finished).select(*columns)
+        finished = [self._table_of(day).location for day in dates if self.is_finished(day)]
+        return self._spark.read.schema(schema).parquet(*finished)

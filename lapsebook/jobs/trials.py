@@ -24,6 +24,7 @@ from lapsebook.jobs.warehouse import BUILD_STATUS, Warehouse
 from lapsebook.operators.mart import MART_SCHEMA
 from lapsebook.plans.layers import BURN_CURVES, DAILY_PROGRESS, LESSON_CYCLES, MART, PAYMENT_CYCLES
 from lapsebook.plans.models import Models
+from lapsebook.quality.dictionary import describe_columns
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.catalog import Layer
 from lapsebook.sources.csv_files import unpack_export
@@ -121,6 +122,15 @@ def publish_layers(
     return warehouse.describe()
 
 
+def data_dictionary(
+    spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish twice, and list every column's comment, checks and nulls as the catalog has them."""
+    warehouse = _built_yesterday(spark, data, settings)
+    build_models(warehouse, data, settings)
+    return describe_columns(warehouse)
+
+
 def resume_stopped_refresh(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:

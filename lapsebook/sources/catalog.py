@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +30,13 @@ Namespaces = Mapping[Layer, str | None]
 DEFAULT_NAMESPACES: Namespaces = {layer: layer.value for layer in Layer}
 
 
+class Comments(NamedTuple):
+    """What the catalog tells its users about a table, and about each of its columns in order."""
+
+    table: str
+    columns: Mapping[str, str]
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -38,7 +46,7 @@ def _text(value: str) -> str:
 
 
 class Catalog:
-    """Publishes views and external tables. It never drops an object or deletes a file."""
+    """Publishes views and external tables. Neither owns files, so it never deletes one."""
 
     def __init__(self, spark: SparkSession, folder: str, namespaces: Namespaces) -> None:
         self._spark = spark
@@ -60,29 +68,64 @@ class Catalog:
         with self._creating:
             self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
 
-    def publish_view(self, layer: Layer, view: str, select: Sequence[str], relation: str) -> str:
-        """Create or redefine a view, and return its full name."""
+    def _make_way_for(self, kind: str, layer: Layer, table: str) -> str:
+        """The full name for a VIEW or EXTERNAL table. An entry of the other kind is taken out."""
         self._create_namespace(layer)
-        name = self.name(layer, view)
+        name, catalog = self.name(layer, table), self._spark.catalog
+        found = catalog.getTable(name).tableType if catalog.tableExists(name) else kind
+        if found not in ("VIEW", "EXTERNAL"):
+            raise ValueError(f"{name} is a table that owns its files, and will not be replaced")
+        if found != kind:
+            self._spark.sql(f"DROP {'VIEW' if found == 'VIEW' else 'TABLE'} {name}")
+        return name
+
+    def publish_view(
+        self,
+        layer: Layer,
+        view: str,
+        select: Sequence[str],
+        relation: str,
+        comments: Comments | None = None,
+    ) -> str:
+        """Create or redefine a view, and return its full name."""
+        name, described = self._make_way_for("VIEW", layer, view), ""
+        if comments:
+            columns = (
+                f"{column} COMMENT {_text(text)}" for column, text in comments.columns.items()
+            )
+            described = f"({', '.join(columns)}) COMMENT {_text(comments.table)}"
         self._spark.sql(
-            f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(select)} FROM {relation}"
+            f"CREATE OR REPLACE VIEW {name} {described}"
+            f" AS SELECT {', '.join(select)} FROM {relation}"
         )
         return name
 
-    def publish_table(self, layer: Layer, table: str, location: str, schema: StructType) -> None:
+    def publish_table(
+        self, layer: Layer, table: str, location: str, schema: StructType, comments: Comments
+    ) -> None:
         """Point a table at a folder. Readers see the old folder until this moment, then the new."""
-        self._create_namespace(layer)
-        name = self.name(layer, table)
+        name = self._make_way_for("EXTERNAL", layer, table)
+        notes = {column: f"COMMENT {_text(text)}" for column, text in comments.columns.items()}
         if self._spark.catalog.tableExists(name):
-            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
+            present = {f.name: f.metadata.get("comment") for f in self._spark.table(name).schema}
+            reworded = (c for c, text in comments.columns.items() if present.get(c) != text)
+            for change in (
+                f"SET LOCATION {_text(location)}",
+                f"SET TBLPROPERTIES (comment = {_text(comments.table)})",
+                *(f"ALTER COLUMN {column} {notes[column]}" for column in reworded),
+            ):
+                self._spark.sql(f"ALTER TABLE {name} {change}")
             self._spark.catalog.refreshTable(name)
         else:
-            self._spark.catalog.createTable(name, location, "parquet", schema)
+            columns = (f"{f.name} {f.dataType.simpleString()} {notes[f.name]}" for f in schema)
+            self._spark.sql(
+                f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet"
+                f" COMMENT {_text(comments.table)} LOCATION {_text(location)}"
+            )
 
-    def register_source(self, source: Source, location: str, where: str = "true") -> str:
+    def register_source(self, source: Source, location: str) -> str:
         """Give a source a name in the catalog, unless it has one, and return that name."""
         if not is_path(location):
             return location
         files = _identifier(Files(self._spark, location).absolute(location))
-        relation = f"parquet.{files} WHERE {where}"
-        return self.publish_view(Layer.SOURCES, source.name, source.raw_columns, relation)
+        return self.publish_view(Layer.SOURCES, source.name, source.raw_columns, f"parquet.{files}")

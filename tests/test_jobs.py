@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,14 +15,20 @@ from lapsebook.jobs.gated import GatedBuild
 from lapsebook.jobs.incremental import IncrementalBuild
 from lapsebook.jobs.refresh import build_models
 from lapsebook.jobs.running_curves import RunningCurves
-from lapsebook.jobs.warehouse import BUILD_STATUS, CHECK_RESULTS, Warehouse
+from lapsebook.jobs.warehouse import (
+    BUILD_STATUS,
+    CHECK_RESULTS,
+    PATCH_KEYS,
+    PUBLISHED_LAYERS,
+    Warehouse,
+)
 from lapsebook.plans import layers
 from lapsebook.quality import quarantine
 from lapsebook.settings import DEFAULTS
 from lapsebook.sources.catalog import Layer
-from lapsebook.sources.schemas import LESSONS
+from lapsebook.sources.schemas import LESSONS, SOURCES
 from lapsebook.sources.tables import read_feeds, read_sources
-from tests.samples import WORKED_EXAMPLE
+from tests.samples import WORKED_EXAMPLE, awkward_tables
 from tests.support import assert_matches_definition, bag, defined, write_rows, write_tables
 
 PUBLISHED = [name for name, model in layers.STORED_MODELS.items() if model.layer]
@@ -109,6 +115,44 @@ def test_a_restart_keeps_only_models_finished_with_the_same_inputs(
     assert_matches_definition(in_catalog(warehouse, Layer.MARTS, layers.MART), grown, layers.MART)
 
 
+def test_a_source_rewritten_under_its_name_is_not_resumed_onto(spark, tmp_path):
+    warehouse = Warehouse.temporary(spark)
+    build_models(warehouse, worked_plus(tmp_path), DEFAULTS, stop_after=layers.LESSON_CYCLES)
+    grown = worked_plus(tmp_path, raw_payments=[(501, 5, "2026-01-05", "4", "10")])
+    assert_matches_definition(
+        build_models(warehouse, grown, DEFAULTS)[layers.MART], grown, layers.MART
+    )
+
+
+def test_a_refresh_restores_comments_that_were_changed(spark, worked):
+    warehouse, model = Warehouse.temporary(spark), layers.PAYMENT_CYCLES
+    name = warehouse.catalog.name(Layer.INTERMEDIATE, model)
+    build_models(warehouse, worked, DEFAULTS, stop_after=model)
+    spark.sql(f"ALTER TABLE {name} ALTER COLUMN is_closed COMMENT ''")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (comment = '')")
+    build_models(warehouse, worked, DEFAULTS, stop_after=model)
+    assert spark.catalog.getTable(name).description.startswith("One row per payment")
+    assert all(column.description for column in spark.catalog.listColumns(name))
+
+
+def test_every_published_column_is_documented(spark, awkward):
+    found = trials.data_dictionary(spark, awkward).collect()
+    described = {(row.model, row.column_name): row for row in found}
+    assert len(found) == len(described) == 64
+    checks = defined(awkward, "quality_report").groupby(["model", "column_name"]).check_name
+    checks = checks.agg(sorted).to_dict()
+    for model in PUBLISHED_LAYERS:
+        rows = defined(awkward, model)
+        for position, column in enumerate(rows.columns, start=1):
+            row = described[model, column]
+            nulls, names = rows[column].isna().sum(), checks.get((model, column), [])
+            assert row[2:6] == (position, len(rows), nulls, names)
+            assert row.model_comment.startswith("One row per") and row.column_comment
+    commission = described[layers.MART, "commission_revenue_usd"]
+    assert "Cumulative" in commission.column_comment
+    assert "is_current_snapshot" in commission.model_comment
+
+
 def test_a_failed_gate_leaves_the_earlier_models_published(spark, worked, tmp_path):
     warehouse = Warehouse.temporary(spark)
     assert GatedBuild(warehouse, worked, DEFAULTS).run()
@@ -164,7 +208,39 @@ def test_every_quarantined_booking_gets_the_first_reason_that_applies(spark, tmp
     assert sorted(row.lesson_id for row in kept.collect()) == [1, 2, 4, 5, 6, 7, 8, 9, 10]
 
 
+def test_a_rerun_replaces_the_earlier_rejects(spark, tmp_path):
+    for lesson_id in (20, 21):
+        # A made-up booking with a corrupted time.
+        data = worked_plus(tmp_path / str(lesson_id), raw_lessons=[(lesson_id, 1, "n/a", "1")])
+        rejects = quarantine.store_unreadable(spark, data, str(tmp_path / "rejects"))[LESSONS]
+        assert [row.lesson_id for row in rejects.collect()] == [lesson_id]
+
+
+def test_one_changed_booking_leaves_the_bulk_of_the_tables_untouched(spark, tmp_path):
+    change = (1, datetime(2026, 4, 18), False, 99_999, 12, "2026-01-20", "1.5")
+    feeds = {"student_feed": [], "payment_feed": [], "lesson_feed": [change]}
+    data = write_tables(tmp_path, awkward_tables() | feeds)
+    warehouse = Warehouse.temporary(spark)
+    IncrementalBuild(warehouse).start(data, DEFAULTS)
+    IncrementalBuild(warehouse).advance(read_feeds(spark, data), DEFAULTS.on(date(2026, 4, 17)))
+
+    for name in (*PATCH_KEYS, *(f"merged/{source.name}" for source in SOURCES)):
+        assert warehouse.table(name).version == 1
+    for name, layer in PUBLISHED_LAYERS.items():
+        published = in_catalog(warehouse, layer, name)
+        assert_matches_definition(published, data, name, raw_lessons="upsert_lessons")
+        assert all(field.metadata["comment"] for field in published.schema)
+    results = warehouse[CHECK_RESULTS].drop("as_of_date")
+    assert results.count() == 47 and warehouse.table(CHECK_RESULTS).version == 2
+
+    build_models(warehouse, data, DEFAULTS, stop_after=layers.LESSON_CYCLES)
+    rebuilt = in_catalog(warehouse, Layer.INTERMEDIATE, layers.LESSON_CYCLES)
+    assert_matches_definition(rebuilt, data, layers.LESSON_CYCLES)
+
+
 def test_a_stopped_incremental_run_ends_like_a_full_rebuild(spark, awkward, monkeypatch):
+    monkeypatch.setattr("lapsebook.sources.patched.MAX_PATCH_SHARE", 9)
+    monkeypatch.setattr("lapsebook.feeds.merge.MAX_RECENT_SHARE", 9)
     warehouse, feeds = Warehouse.temporary(spark), read_feeds(spark, awkward)
     later = DEFAULTS.on(date(2026, 4, 30))
     with pytest.raises(ValueError, match="start"):
@@ -216,6 +292,17 @@ def test_the_archive_redoes_only_unfinished_or_requested_dates(spark, worked, tm
     assert bag(archive.read().select("as_of_date")) == {(february,): 1, (march,): 4, (april,): 5}
 
 
+def test_a_failed_rerun_keeps_the_archived_date(spark, worked, tmp_path, monkeypatch):
+    archive = PositionArchive(Models.load(spark, worked), str(tmp_path))
+    archive.backfill([DEFAULTS.as_of])
+    before = bag(archive.read())
+    failing = archive.read().where("raise_error('made to fail') IS NULL")
+    monkeypatch.setattr("lapsebook.jobs.archive.positions_on", lambda *_: failing)
+    with pytest.raises(Exception, match="made to fail"):
+        archive.backfill([DEFAULTS.as_of], rerun=True)
+    assert bag(archive.read()) == before != {}
+
+
 def test_repeating_an_advance_of_the_curves_changes_nothing(spark, worked, tmp_path):
     curves = RunningCurves(spark, str(tmp_path))
     curves.advance(Models.load(spark, worked))
