@@ -7,16 +7,20 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsebook.accounting.journal import RevenueJournal
+from lapsebook.accounting.refunds import REFUNDS, RefundAdjustment
 from lapsebook.jobs.archive import PositionArchive
 from lapsebook.jobs.gated import GatedBuild, build_from_csv, build_with_quarantine
 from lapsebook.jobs.incremental import IncrementalBuild
 from lapsebook.jobs.refresh import build_models, check_published, refresh
 from lapsebook.jobs.running_curves import RunningCurves
 from lapsebook.jobs.warehouse import BUILD_STATUS, Warehouse
+from lapsebook.learning.forecast import ARCHIVE_TABLES
 from lapsebook.plans.layers import STORED_MODELS
 from lapsebook.plans.models import Models
 from lapsebook.quality.checks import ERROR, PASS
@@ -27,11 +31,14 @@ from lapsebook.sources.adhoc import answer, infer_csv_sources
 from lapsebook.sources.catalog import DEFAULT_NAMESPACES, Layer
 from lapsebook.sources.csv_files import EXPORT_LINES, RawTables
 from lapsebook.sources.schemas import SOURCES
+from lapsebook.sources.stored import StoredTable
 from lapsebook.sources.tables import Locations, locate, read_feeds, read_sources
 from lapsebook.streaming import ingest, matching, monitors
-from lapsebook.streaming.job import StreamJob
+from lapsebook.streaming.job import StreamJob, started_with
 
-TABLE_NAMES = (*(s.name for s in SOURCES), *(s.feed for s in SOURCES), EXPORT_LINES)
+TABLE_NAMES = (
+    *(s.name for s in SOURCES), *(s.feed for s in SOURCES), *ARCHIVE_TABLES, EXPORT_LINES, REFUNDS
+)
 STREAMS = ("stage", "bookings", "students", "estimates", "alerts", "assign", "settle")
 
 
@@ -114,13 +121,29 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}={location}")
 
 
-def run_incremental(spark: SparkSession, args: Namespace) -> None:
+def run_incremental(spark: SparkSession, args: Namespace) -> int:
     """Advance the stored models from the change feeds, or with --start build them in full."""
     build, settings = IncrementalBuild(_warehouse(spark, args)), _settings(spark, args)
     if args.start:
-        build.start(_data(args), settings)
-    else:
-        build.advance(read_feeds(spark, _data(args)), settings)
+        return _show_findings(build.start(_data(args), settings))
+    return _show_findings(build.advance(read_feeds(spark, _data(args)), settings))
+
+
+def run_refunds(spark: SparkSession, args: Namespace) -> None:
+    """Publish breakage net of refunds, and the refunds that could not be applied."""
+    RefundAdjustment(spark, args.folder).publish(_data(args), _settings(spark, args))
+
+
+def run_journal(spark: SparkSession, args: Namespace) -> None:
+    """Post to the revenue journal whatever it does not hold yet."""
+    RevenueJournal(spark, args.folder).post(_models(spark, args))
+
+
+def run_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of stored tables that no kept version needs any more."""
+    for table in args.tables:
+        for folder in StoredTable(spark, table).unused_folders():
+            print(folder)
 
 
 def run_archive(spark: SparkSession, args: Namespace) -> None:
@@ -143,6 +166,10 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         case "students":
             return ingest.UpsertStudents(spark, args.folder, _models(spark, args).sources.students)
         case "estimates":
+            # Its cycles and curves are those of its first day, so that stays its date.
+            first_day = started_with(spark, args.folder).latest().get("as_of")
+            if first_day and not args.as_of:
+                args.as_of = date.fromisoformat(first_day)
             return monitors.OpenBreakage(spark, args.folder, _models(spark, args))
         case "alerts":
             return monitors.OverbookingAlerts(spark, args.folder, _models(spark, args))
@@ -154,12 +181,15 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files in an inbox, until they run out or for good."""
+    if args.every:
+        pause = spark.sql(f"SELECT INTERVAL '{args.every}'").first()[0]
+        # The job is set up anew each time, so that its date moves on at midnight.
+        while True:
+            _stream_job(spark, args).catch_up(args.inbox, args.max_files)
+            sleep(pause.total_seconds())
     job = _stream_job(spark, args)
     job.catch_up(args.inbox, args.max_files)
-    if args.every:
-        job.start(args.inbox, args.max_files, processingTime=args.every).awaitTermination()
-    else:
-        _deliver(job.result(), args)
+    _deliver(job.result(), args)
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
@@ -235,7 +265,10 @@ def build_parser() -> ArgumentParser:
     archive.add_argument("--folder", required=True)
     archive.add_argument("--rerun", action="store_true", help="replace finished dates too")
 
-    command("curves", run_curves, data, settings).add_argument("--folder", required=True)
+    for name, run in {"curves": run_curves, "refunds": run_refunds, "journal": run_journal}.items():
+        command(name, run, data, settings).add_argument("--folder", required=True)
+
+    command("unused", run_unused).add_argument("tables", nargs="+", help="folders of stored tables")
 
     stream = command("stream", run_stream, data, settings, output)
     stream.add_argument("job", choices=STREAMS)

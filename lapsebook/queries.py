@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lapsebook.accounting import journal, refunds
 from lapsebook.backtests import accuracy, curve_shape, cycle_lengths, history
 from lapsebook.feeds import history as label_history
 from lapsebook.feeds import merge, monitoring
@@ -83,6 +84,7 @@ TOPICS = {
         trials.breakage_cycle_length,
         trials.publish_views,
         trials.publish_layers,
+        trials.data_dictionary,
         trials.resume_stopped_refresh,
         trials.gated_build,
         trials.csv_to_mart,
@@ -91,6 +93,10 @@ TOPICS = {
         trials.incremental_burn_curves,
         trials.backfill_date_range,
     ),
+    "Accounting": (
+        refunds.refund_adjusted_breakage,
+        journal.revenue_journal,
+    ),
     "Change feeds": (
         merge.upsert_payments,
         merge.upsert_lessons,

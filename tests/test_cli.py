@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
+from lapsebook import Settings
 from lapsebook.cli import main
 from lapsebook.queries import QUERIES
+from lapsebook.sources.stored import StoredTable
+from lapsebook.streaming.matching import SettleCycles
 from tests.samples import WORKED_EXAMPLE
 from tests.support import assert_matches_definition, write_rows
+from tests.test_storage import write_export
+from tests.test_streaming import deliver
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -43,3 +50,73 @@ def test_sql_prints_its_answer(spark, worked, capsys):
 def test_a_command_needs_to_know_where_the_tables_are(spark):
     with pytest.raises(SystemExit, match="--data"):
         main(["sql", "SELECT 1"])
+
+
+def test_a_gated_build_can_be_checked_and_continued_incrementally(spark, worked, tmp_path):
+    where = ["--data", worked, "--warehouse", str(tmp_path)]
+    assert main(["build", *where, "--as-of", "2026-04-01"]) == 0
+    assert main(["check", *where]) == 0
+    assert main(["incremental", *where, "--as-of", "2026-04-01", "--start"]) == 0
+    assert main(["incremental", *where, "--as-of", "2026-04-17"]) == 0
+    mart = "mart_breakage_daily"
+    assert_matches_definition(spark.table(f"marts.{mart}"), worked, mart)
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "n_rows"),
+    [
+        (["archive", "2026-03-31"], "as_of_date=2026-03-31", 4),
+        (["curves"], "", 3),
+        (["refunds"], "refund_adjusted_breakage", 5),
+        (["journal"], "", 16),
+    ],
+)
+def test_a_job_fills_its_folder(spark, worked, tmp_path, capsys, command, table, n_rows):
+    options = ["--data", worked, "--as-of", "2026-04-17", "--folder", str(tmp_path)]
+    assert main([*command, *options]) == 0
+    assert StoredTable(spark, str(tmp_path / table)).read().count() == n_rows
+    capsys.readouterr()
+    assert main(["unused", str(tmp_path / table)]) == 0 and not capsys.readouterr().out
+
+
+def test_load_prints_where_the_raw_tables_are(spark, tmp_path, capsys):
+    export = write_export(tmp_path / "csv", ["1,7,2026-01-09,1"])
+    assert main(["load", "--csv", export, "--folder", f"{tmp_path}/raw"]) == 0
+    locations = dict(line.split("=") for line in capsys.readouterr().out.splitlines())
+    assert spark.read.parquet(locations["raw_lessons"]).count() == 1
+
+
+@pytest.fixture
+def calendar(monkeypatch) -> list[date]:
+    """The days that commands without --as-of take for today, the first until it is removed."""
+    days = [date(2026, 4, 16), date(2026, 4, 17)]
+    monkeypatch.setattr(Settings, "on_today", lambda settings, _: settings.on(days[0]))
+    return days
+
+
+def test_the_estimates_stream_restarts_on_the_next_day(spark, worked, tmp_path, calendar):
+    job = ["stream", "estimates", "--data", worked, "--folder", f"{tmp_path}/job"]
+    for lessons in (WORKED_EXAMPLE["raw_lessons"][:6], WORKED_EXAMPLE["raw_lessons"][6:]):
+        output = f"{tmp_path}/{calendar[0]}"
+        assert main(
+            [*job, "--inbox", deliver(tmp_path / "in", raw_lessons=lessons), "--output", output]
+        ) == 0
+        calendar.pop(0)
+    assert_matches_definition(
+        spark.read.parquet(output), worked, "stream_open_breakage", as_of="2026-04-16"
+    )
+
+
+def test_continuous_settling_moves_on_at_midnight(spark, worked, tmp_path, calendar, monkeypatch):
+    def sleep(seconds: float) -> None:
+        assert seconds == 600
+        calendar.pop(0)
+        if not calendar:
+            raise InterruptedError
+
+    monkeypatch.setattr("lapsebook.cli.sleep", sleep)
+    where = ["--inbox", deliver(tmp_path / "in", **WORKED_EXAMPLE), "--folder", f"{tmp_path}/job"]
+    with pytest.raises(InterruptedError):
+        main(["stream", "settle", *where, "--every", "10 minutes"])
+    ledger = SettleCycles(spark, f"{tmp_path}/job").result()
+    assert_matches_definition(ledger, worked, "stream_cycle_close")
