@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from lapsebook.llm.exact_dedup import drop_exact_duplicates
 from lapsebook.llm.packing import pack_pieces
-from lapsebook.llm.quality import drop_low_quality, train_line_model
-from lapsebook.llm.queries import tokenised_pieces
+from lapsebook.llm.quality import drop_low_quality
+from lapsebook.llm.queries import stored_line_model, tokenised_pieces
 from lapsebook.llm.simhash import drop_near_duplicates
 from lapsebook.llm.substring_dedup import drop_repeated_passages
 from lapsebook.sources.scratch import materialize
@@ -22,10 +22,7 @@ from lapsebook.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and mostly boilerplate documents, null and empty texts among them."""
-    model = train_line_model(
-        read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
-    )
-    return drop_low_quality(docs, model)
+    return drop_low_quality(docs, stored_line_model(spark, sf_dir))
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsebook.operators.skew import salt
+
 
 def key_of(row_id: Column, variant: Column) -> Column:
     """A key that is never null and sorts by id, with null ids last."""
@@ -31,11 +33,6 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return distinct.join(dropped.select("key"), "key", "left_anti").select("row.*")
 
 
-def salt(spark: SparkSession, member: Column | str) -> Column:
-    """Deal the members of a group to as many shares as there are shuffle partitions."""
-    return F.pmod(F.xxhash64(member), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
 def with_leader(rows: DataFrame, group: str, order: str, weight: str | None = None) -> DataFrame:
     """Add each group's least ``order`` as ``leader`` and its rows or weight as ``group_size``.
 
@@ -51,13 +48,3 @@ def with_leader(rows: DataFrame, group: str, order: str, weight: str | None = No
         {"leader": F.min("leader").over(whole), "group_size": F.sum("group_size").over(whole)}
     )
     return salted.join(totals, [group, "salt"]).drop("salt")
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, member: str) -> DataFrame:
-    """Left-join a table with one row per value of ``on``, however many rows share a value.
-
-    The table's rows are repeated only for the shares that occur, so it never outgrows ``rows``.
-    """
-    salted = rows.withColumn("salt", salt(rows.sparkSession, member))
-    repeated = salted.select(on, "salt").distinct().join(table, on)
-    return salted.join(repeated, [on, "salt"], "left").drop("salt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -40,6 +41,9 @@ _IMPLIED_ENDS = {
 # Elements nested deeper than this become siblings. No text is lost, and the work stays linear.
 MAX_DEPTH = 120
 
+# Such a number names no character, and Python refuses to read one of thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(slots=True)
 class Element:
@@ -59,7 +63,8 @@ class Page(HTMLParser):
         self.titles: list[Element] = []
         self.styles: list[Element] = []
         self._open = [self.root]
-        self.feed(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n"))
+        html = _HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))
+        self.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
         # What remains is either text, or a tag or comment that was cut off and is not shown.
         if not self.rawdata.startswith("<") or self.rawdata == "<":
             self.close()

@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsebook.llm.bpe import BytePairCodec, encode_documents
+from lapsebook.llm.chains import ChainCrf
 from lapsebook.llm.exact_dedup import mark_exact_duplicates, normalised
 from lapsebook.llm.html_text import extract_text
 from lapsebook.llm.language import identify_languages, train_language_model
 from lapsebook.llm.packing import DocumentTokenizer, cut_into_pieces, pack_pieces
-from lapsebook.llm.quality import assess_quality, train_line_model
+from lapsebook.llm.quality import UNTRAINED, assess_quality, train_line_model
 from lapsebook.llm.sharding import assign_shards, links_within_groups
 from lapsebook.llm.simhash import near_duplicates
 from lapsebook.llm.substring_dedup import repeated_passages
 from lapsebook.llm.vocabulary import vocabulary_file
 from lapsebook.llm.warc import index_records, read_archives, write_archives
 from lapsebook.sources.scratch import materialize, scratch_folder
-from lapsebook.sources.tables import Locations, read_table
+from lapsebook.sources.tables import Locations, has_table, read_table
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
@@ -137,7 +138,13 @@ def archive_round_trip(spark: SparkSession, data: Locations) -> DataFrame:
     )
 
 
+def stored_line_model(spark: SparkSession, data: Locations) -> ChainCrf:
+    """The line model fitted to the stored documents; untrained if they have no table of labels."""
+    if not has_table(spark, data, "labels"):
+        return UNTRAINED
+    return train_line_model(_documents(spark, data), read_table(spark, data, "labels"))
+
+
 def document_quality(spark: SparkSession, data: Locations) -> DataFrame:
-    """The base counts and verdict of every document, by a line model fitted to the labels."""
-    docs = _documents(spark, data)
-    return assess_quality(docs, train_line_model(docs, read_table(spark, data, "labels")))
+    """The base counts and verdict of every document."""
+    return assess_quality(_documents(spark, data), stored_line_model(spark, data))

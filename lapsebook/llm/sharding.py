@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lapsebook.frames import literal_rows
 from lapsebook.llm.components import both_directions
-from lapsebook.llm.groups import salt, with_leader
+from lapsebook.llm.groups import with_leader
 from lapsebook.operators.ordered import fold_in_ranges, row_count
+from lapsebook.operators.skew import salt
 from lapsebook.sources.scratch import materialize
 
 LOG = logging.getLogger(__name__)
@@ -35,12 +36,9 @@ def links_within_groups(members: DataFrame, group: str) -> DataFrame:
     That is one link per member, not one per pair. Null ids and null groups get no links.
     ``members`` is read twice, so it should be stored.
     """
-    led = with_leader(
-        members.select("doc_id", F.col(group).alias("group")).dropna(), "group", "doc_id"
-    )
-    return led.where("doc_id <> leader").select(
-        F.col("doc_id").alias("a"), F.col("leader").alias("b")
-    )
+    known = members.select("doc_id", F.col(group).alias("group")).dropna()
+    followers = with_leader(known, "group", "doc_id").where("doc_id <> leader")
+    return followers.selectExpr("doc_id AS a", "leader AS b")
 
 
 def _ranked(rows: DataFrame, group: list[str], *order: Column) -> DataFrame:
@@ -83,11 +81,8 @@ def _requests(edges: DataFrame, nodes: DataFrame, room: np.ndarray, seed: int) -
         )
         .withColumn("gain", F.col("best.votes") - F.col("at_home"))
     )
-    urgency = F.struct(
-        "best.has_room", F.col("gain") / F.col("degree"), -F.col("degree"), F.xxhash64(
-            F.lit(seed), "node"
-        )
-    )
+    degree, lot = F.col("degree"), F.xxhash64(F.lit(seed), "node")
+    urgency = F.struct("best.has_room", F.col("gain") / degree, -degree, lot)
     wishes = tallied.where("gain > 0").select(
         "node", "salts", "shard", "best.target", "gain", "best.crowd", urgency.alias("urgency")
     )

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from lapsebook.frames import union_all
 from lapsebook.llm.batches import SLICE_BYTES, ship_library
-from lapsebook.llm.groups import salted_lookup, with_leader
+from lapsebook.llm.groups import with_leader
 from lapsebook.llm.warc_format import (
     EMPTY_SKIPPABLE_FRAME,
     MAX_RECORD_BYTES,
@@ -27,6 +27,7 @@ from lapsebook.llm.warc_format import (
     format_record,
     read_records,
 )
+from lapsebook.operators.skew import salted_lookup
 from lapsebook.session import run_concurrently
 from lapsebook.sources.files import Files
 from lapsebook.sources.scratch import materialize

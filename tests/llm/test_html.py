@@ -59,6 +59,7 @@ RENDERINGS = {
     ),
     "wide characters": ("<table><td>日本<td>a<tr><td>b<td>c</table>", "日本  a\nb     c"),
     "text astray in a table": ("<table>a<tr><td>b</td></tr></table><td>c", "a\nb\n\nc"),
+    "impossible reference": (f"a&#{'9' * 5000};b", "a\ufffdb"),
     "cut off in a tag": ("a < b <a href='x", "a < b"),
     "cut off in a comment": ("a<![if x]>b<![?]>c<!-- x", "abc"),
     "cut off in a reference": ("a &amp b &co", "a & b &co"),

@@ -37,9 +37,8 @@ def plain_pieces(rows, capacity):
         ids = [*ids, 2]
         ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
-            yield doc_id, piece, start, end - start, struct.pack(
-                f"<{end - start}I", *ids[start:end]
-            )
+            content = struct.pack(f"<{end - start}I", *ids[start:end])
+            yield doc_id, piece, start, end - start, content
 
 
 def filled_sequences(rows, capacity) -> int:

@@ -71,10 +71,8 @@ def test_the_grid_loses_no_pair(spark, distance, segment_bits):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [*pairwise(range(200)), *((1000, leaf) for leaf in range(500, 600)), (-1, -1)]
-    members = {}
-    for node, label in connected_components(
-        frame(spark, links, a=pa.int64(), b=pa.int64())
-    ).collect():
+    members, given = {}, frame(spark, links, a=pa.int64(), b=pa.int64())
+    for node, label in connected_components(given).collect():
         members.setdefault(label, []).append(node)
     assert sorted(map(sorted, members.values())) == [[-1], [*range(200)], [*range(500, 600), 1000]]
 
