@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -55,16 +55,28 @@ class DocumentTokenizer:
     @cached_property
     def _words(self) -> WordCache | None:
         """A cache of words, if the tokenizer splits texts in the way that the cache relies on."""
-        splitter = self._model.pre_tokenizer
+        model, splitter = self._model, self._model.pre_tokenizer
         by_words = isinstance(splitter, ByteLevel) and splitter.use_regex
-        if by_words and not splitter.add_prefix_space and self._model.normalizer is None:
+        adds_tokens = not all(token.special for token in model.get_added_tokens_decoder().values())
+        if by_words and not (splitter.add_prefix_space or model.normalizer or adds_tokens):
             return WordCache(self._encode_words)
         return None
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = self._model.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        return byte_runs(np.array(encoded.ids, ID_TYPE), bounds).to_pylist()
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. A byte-level token has a character per byte."""
+        tokens = map(self._model.id_to_token, range(self._model.get_vocab_size()))
+        return np.array([len(token or "") for token in tokens])
+
+    def _encode_words(self, words: list[str]) -> Sequence[bytes]:
+        """Tracking offsets would double the time, so words are told apart by their lengths."""
+        [encoded] = self._model.encode_batch_fast([words], True, add_special_tokens=False)
+        ids = np.array(encoded.ids, ID_TYPE)
+        token_bounds = bounds_of(self._token_bytes[ids])
+        word_bounds = bounds_of([len(word.encode()) for word in words])
+        if token_bounds[-1] != word_bounds[-1]:
+            raise ValueError("the tokenizer splits by bytes but does not have a token for each")
+        return byte_runs(ids, np.searchsorted(token_bounds, word_bounds)).to_numpy(False)
 
 
 class OpenBins:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from lapsebook.llm.batches import byte_runs, flat_bytes
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 680_000
 MAX_CACHED_WORD_BYTES = 64
 
 # First bytes of characters that cannot be white space. All Unicode spaces beyond ASCII start with
@@ -61,7 +62,8 @@ class WordCache:
         found = list(map(self._known.get, words))
         missing = [index for index, ids in enumerate(found) if ids is None]
         if len(self._known) + len(missing) > MAX_CACHED_WORDS:
-            self._known.clear()
+            # Common words turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS // 2))
         for index, ids in zip(missing, self._encode_words([words[i].decode() for i in missing])):
             found[index] = ids
             if len(words[index]) <= MAX_CACHED_WORD_BYTES:
