@@ -9,8 +9,10 @@ A place that has led nowhere is never tried again, which keeps the time linear i
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Mapping
-from functools import cached_property, lru_cache
+import math
+import struct
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,14 +24,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsebook.llm.batches import bounds_of, byte_runs, flat_bytes, map_texts, ship_library
-from lapsebook.llm.vocabulary import ID_TYPE, WordCache
+from lapsebook.llm.vocabulary import WordCache
 
 # How byte-level vocabularies split a text. No token spans two matches.
 SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
-MAX_REMEMBERED_PAIRS = 1 << 18
+MAX_REMEMBERED_PAIRS = 600_000
+
+
+def merge_by_rank(piece: str, ranks: Mapping[str, int]) -> list[str]:
+    """BPE as it is defined: keep joining the adjacent parts of lowest rank, leftmost first."""
+    parts = list(piece)
+    joined = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
+    while (lowest := min(joined, default=math.inf)) < math.inf:
+        at = joined.index(lowest)
+        parts[at] += parts.pop(at + 1)
+        del joined[at]
+        for pair in range(max(at - 1, 0), min(at + 1, len(joined))):
+            joined[pair] = ranks.get(parts[pair] + parts[pair + 1], math.inf)
+    return parts
+
+
+class _Compatibility(dict[int, bool]):
+    """Whether one token may follow another, by ``left << 32 | right``, worked out on first use."""
+
+    def __init__(self, tokens: Sequence[str], ranks: Mapping[str, int]) -> None:
+        self._tokens, self._ranks = tokens, ranks
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= MAX_REMEMBERED_PAIRS:
+            self.clear()
+        both = list(filter(None, (self._tokens[pair >> 32], self._tokens[pair & 0xFFFFFFFF])))
+        return self.setdefault(pair, merge_by_rank("".join(both), self._ranks) == both)
+
+
+class Backtracker:
+    """Encodes single matches of the split pattern. One id past the last stands for no token."""
+
+    def __init__(self, ranks: Mapping[str, int]) -> None:
+        self._ranks, self._none = ranks, max(ranks.values()) + 1
+        tokens = [""] * (self._none + 1)
+        self._automaton = ahocorasick.Automaton()
+        for token, rank in ranks.items():
+            tokens[rank] = token
+            self._automaton.add_word(token, rank)
+        self._automaton.make_automaton()
+        self._lengths = list(map(len, tokens))
+        self._shorter = list(map(self._longest_prefix, tokens))
+        self.compatible = _Compatibility(tokens, ranks)
+
+    def _longest_prefix(self, token: str) -> int:
+        prefixes = (token[:-cut] for cut in range(1, len(token)))
+        return next((self._ranks[p] for p in prefixes if p in self._ranks), self._none)
+
+    def encode(self, piece: str) -> list[int]:
+        """The ids of a piece in Latin-1. A piece that is a token stays whole."""
+        if piece in self._ranks:
+            return [self._ranks[piece]]
+        lengths, shorter, compatible = self._lengths, self._shorter, self.compatible
+        none, size = self._none, len(piece)
+        longest, dead_end = [none] * (size + 1), bytearray(size + 1)
+        for last, token in self._automaton.iter(piece):
+            longest[last + 1 - lengths[token]] = token
+
+        ids, place, token = [none], 0, longest[0]
+        while place < size:
+            end = place + lengths[token]
+            if token == none:
+                dead_end[place] = True
+                place -= lengths[ids[-1]]
+                token = shorter[ids.pop()]
+            elif dead_end[end] or not compatible[ids[-1] << 32 | token]:
+                token = shorter[token]
+            else:
+                ids.append(token)
+                place, token = end, longest[end]
+        return ids[1:]
 
 
 class BytePairCodec:
@@ -69,73 +141,20 @@ class BytePairCodec:
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         return byte_runs(data, token_bounds[bounds_of(lengths)]).cast(pa.binary())
 
-    def encode_piece(self, content: bytes) -> list[int]:
-        """The ids of one match of the split pattern. A match that is a token stays whole."""
-        piece = content.decode("latin-1")
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        longest = [""] * (len(piece) + 1)
-        for last, token in self._automaton.iter(piece):
-            longest[last + 1 - len(token)] = token
-
-        compatible, shorter = self._compatible, self._shorter
-        dead_end = bytearray(len(piece) + 1)
-        tokens, place, token = [""], 0, longest[0]
-        while place < len(piece):
-            if not token:
-                dead_end[place] = True
-                place -= len(tokens[-1])
-                token = shorter[tokens.pop()]
-            elif dead_end[place + len(token)] or not compatible(tokens[-1], token):
-                token = shorter[token]
-            else:
-                tokens.append(token)
-                place += len(token)
-                token = longest[place]
-        return [self._ranks[token] for token in tokens[1:]]
-
-    def _merge_into_themselves(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in them. ``left`` may be empty."""
-        parts = list(left + right)
-        while mergeable := [
-            (self._ranks[a + b], index)
-            for index, (a, b) in enumerate(pairwise(parts))
-            if a + b in self._ranks
-        ]:
-            _, index = min(mergeable)
-            parts[index : index + 2] = [parts[index] + parts[index + 1]]
-        return parts == ([left, right] if left else [right])
-
     def _encode_word(self, word: str) -> bytes:
-        ids = [
-            i for piece in SPLIT_PATTERN.findall(word) for i in self.encode_piece(piece.encode())
-        ]
-        return np.array(ids, ID_TYPE).tobytes()
+        ids = []
+        for piece in SPLIT_PATTERN.findall(word):
+            ids += self.pieces.encode(piece.encode().decode("latin-1"))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     @cached_property
-    def _compatible(self):
-        return lru_cache(MAX_REMEMBERED_PAIRS)(self._merge_into_themselves)
+    def pieces(self) -> Backtracker:
+        return Backtracker(self._ranks)
 
     @cached_property
     def _words(self) -> WordCache:
         return WordCache(lambda words: [self._encode_word(word) for word in words])
 
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in filter(None, self._ranks):
-            automaton.add_word(token, token)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _shorter(self) -> dict[str, str]:
-        """For each token the longest other token that it starts with; empty for a single byte."""
-        return {
-            token: next((token[:-n] for n in range(1, len(token)) if token[:-n] in self._ranks), "")
-            for token in self._ranks
-        }
-
     @cached_property
     def _tokens(self) -> pa.Array:
         """The bytes of every id; null for unused ids and for one more at the end."""

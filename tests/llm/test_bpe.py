@@ -60,14 +60,22 @@ def test_vocabularies_with_unreachable_tokens_and_ranks_in_any_order(seed):
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "=", "語"])
-def test_one_huge_piece_takes_linear_work(codec, merged, unit):
+def test_one_huge_piece_takes_linear_work(codec, merged, monkeypatch, unit):
+    piece, compatible, asked = unit.encode().decode("latin-1"), codec.pieces.compatible, []
+
+    class Counting:
+        def __getitem__(self, pair: int) -> bool:
+            asked.append(pair)
+            return compatible[pair]
+
     def comparisons(repeats: int) -> int:
-        before = sum(codec._compatible.cache_info()[:2])
-        codec.encode_piece(unit.encode() * repeats)
-        return sum(codec._compatible.cache_info()[:2]) - before
+        asked.clear()
+        codec.pieces.encode(piece * repeats)
+        return len(asked)
 
+    monkeypatch.setattr(codec.pieces, "compatible", Counting())
     assert comparisons(50_001) < 11 * comparisons(5_001)
-    assert codec.encode_piece(unit.encode() * 3001) == merged(unit * 3001)
+    assert codec.pieces.encode(piece * 3001) == merged(unit * 3001)
 
 
 def test_a_full_word_cache_changes_nothing(codec, merged, monkeypatch):
