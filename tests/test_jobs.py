@@ -27,6 +27,7 @@ from lapsebook.quality import quarantine
 from lapsebook.settings import DEFAULTS
 from lapsebook.sources.catalog import Layer
 from lapsebook.sources.schemas import LESSONS, SOURCES
+from lapsebook.sources.stored import StoredTable
 from lapsebook.sources.tables import read_feeds, read_sources
 from tests.samples import WORKED_EXAMPLE, awkward_tables
 from tests.support import assert_matches_definition, bag, defined, write_rows, write_tables
@@ -45,14 +46,14 @@ def worked_plus(folder: Path, **extra_rows: list[tuple]) -> str:
 
 def stop_before_publishing(patch: pytest.MonkeyPatch, doomed: str) -> None:
     """Let a model's files be written, and stop before they become the table."""
-    publish = Warehouse.publish_draft
+    commit = StoredTable.commit
 
-    def publish_or_stop(warehouse, model, draft, **notes):
-        if model == doomed:
+    def commit_or_stop(table, *args, **notes):
+        if Path(table._path).name in (doomed, f"{doomed}_patch"):
             raise Stopped
-        return publish(warehouse, model, draft, **notes)
+        commit(table, *args, **notes)
 
-    patch.setattr(Warehouse, "publish_draft", publish_or_stop)
+    patch.setattr(StoredTable, "commit", commit_or_stop)
 
 
 def in_catalog(warehouse: Warehouse, layer: Layer, model: str):
