@@ -127,7 +127,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        ids, bounds = self._words.encode(texts)
+        ids, bounds = self._words.encode(texts, self._encode_words)
         return pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -141,6 +141,9 @@ class BytePairCodec:
         lengths = ids.value_lengths().fill_null(0).to_numpy()
         return byte_runs(data, token_bounds[bounds_of(lengths)]).cast(pa.binary())
 
+    def _encode_words(self, words: pa.Array) -> list[bytes]:
+        return list(map(self._encode_word, words.to_numpy(zero_copy_only=False)))
+
     def _encode_word(self, word: str) -> bytes:
         ids = []
         for piece in SPLIT_PATTERN.findall(word):
@@ -153,7 +156,7 @@ class BytePairCodec:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(lambda words: [self._encode_word(word) for word in words])
+        return WordCache()
 
     @cached_property
     def _tokens(self) -> pa.Array:

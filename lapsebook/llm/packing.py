@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lapsebook.llm.batches import bounds_of, byte_runs, map_texts, owners, ship_library
+from lapsebook.llm.batches import bounds_of, byte_runs, flat_bytes, map_texts, owners, ship_library
 from lapsebook.llm.vocabulary import ID_TYPE, WordCache
 from lapsebook.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ class DocumentTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
         if self._words:
-            return self._words.encode(texts)
+            return self._words.encode(texts, self._encode_words)
         each = [self._model.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
         return np.concatenate(each).astype(ID_TYPE), bounds_of([len(ids) for ids in each])
 
@@ -59,7 +59,7 @@ class DocumentTokenizer:
         by_words = isinstance(splitter, ByteLevel) and splitter.use_regex
         adds_tokens = not all(token.special for token in model.get_added_tokens_decoder().values())
         if by_words and not (splitter.add_prefix_space or model.normalizer or adds_tokens):
-            return WordCache(self._encode_words)
+            return WordCache()
         return None
 
     @cached_property
@@ -68,15 +68,16 @@ class DocumentTokenizer:
         tokens = map(self._model.id_to_token, range(self._model.get_vocab_size()))
         return np.array([len(token or "") for token in tokens])
 
-    def _encode_words(self, words: list[str]) -> Sequence[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Tracking offsets would double the time, so words are told apart by their lengths."""
-        [encoded] = self._model.encode_batch_fast([words], True, add_special_tokens=False)
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        [encoded] = self._model.encode_batch_fast([listed], True, add_special_tokens=False)
         ids = np.array(encoded.ids, ID_TYPE)
         token_bounds = bounds_of(self._token_bytes[ids])
-        word_bounds = bounds_of([len(word.encode()) for word in words])
+        word_bounds = flat_bytes(words)[1]
         if token_bounds[-1] != word_bounds[-1]:
             raise ValueError("the tokenizer splits by bytes but does not have a token for each")
-        return byte_runs(ids, np.searchsorted(token_bounds, word_bounds)).to_numpy(False)
+        return byte_runs(ids, np.searchsorted(token_bounds, word_bounds))
 
 
 class OpenBins:

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lapsebook.llm.batches import byte_runs, flat_bytes
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-MAX_CACHED_WORDS = 680_000
+# Takes an array of words and gives the ids of each as bytes.
+WordEncoder = Callable[[pa.Array], pa.Array | Sequence[bytes]]
+
+MAX_CACHE_BYTES = 32 << 20
 MAX_CACHED_WORD_BYTES = 64
 
 # First bytes of characters that cannot be white space. All Unicode spaces beyond ASCII start with
@@ -36,14 +39,13 @@ class WordCache:
 
     The split pattern of byte-level BPE always starts a new match at a blank that is followed by a
     visible character. A text cut at such blanks therefore has the same ids as the whole text.
-    ``encode_words`` returns the ids of each given word as bytes of ID_TYPE.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[bytes]]) -> None:
-        self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self) -> None:
+        nothing = pa.array([], pa.large_binary())
+        self._known = pa.record_batch({"word": nothing, "ids": nothing})
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, encode_words: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
         data, text_bounds = flat_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)
@@ -53,19 +55,25 @@ class WordCache:
         word_bounds = np.flatnonzero(is_bound)
 
         words = byte_runs(data, word_bounds).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_numpy(False)), pa.large_binary())
+        encoded = self._ids_of(words.dictionary, encode_words)
         ids, id_bounds = flat_bytes(encoded.take(words.indices))
         first_words = np.searchsorted(word_bounds, text_bounds)
         return ids.view(ID_TYPE), id_bounds[first_words] // ID_TYPE.itemsize
 
-    def _ids_of(self, words: Sequence[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > MAX_CACHED_WORDS:
-            # Common words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS // 2))
-        for index, ids in zip(missing, self._encode_words([words[i].decode() for i in missing])):
-            found[index] = ids
-            if len(words[index]) <= MAX_CACHED_WORD_BYTES:
-                self._known[words[index]] = ids
-        return found
+    def _ids_of(self, words: pa.Array, encode_words: WordEncoder) -> pa.Array:
+        """The ids of different words, from memory where possible."""
+        place = pc.index_in(self._known["word"], words)
+        is_new = np.ones(len(words), bool)
+        is_new[place.drop_null()] = False
+        new_words = words.filter(is_new)
+        new_ids = pa.array(encode_words(new_words.cast(pa.large_string())), pa.large_binary())
+        ids = pa.concat_arrays([self._known["ids"].filter(place.is_valid()), new_ids])
+
+        new = pa.record_batch([new_words, new_ids], self._known.schema)
+        short = new.filter(pc.less_equal(pc.binary_length(new_words), MAX_CACHED_WORD_BYTES))
+        known = pa.concat_batches([self._known, short])
+        # Common words turn up early, so the oldest are the ones worth keeping.
+        while len(known) and known.nbytes > MAX_CACHE_BYTES:
+            known = known[: len(known) * 3 // 4]
+        self._known = known
+        return ids.take(np.argsort(np.append(place.drop_null(), np.flatnonzero(is_new))))

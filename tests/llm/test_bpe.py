@@ -79,7 +79,7 @@ def test_one_huge_piece_takes_linear_work(codec, merged, monkeypatch, unit):
 
 
 def test_a_full_word_cache_changes_nothing(codec, merged, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_CACHED_WORDS", 5)
+    monkeypatch.setattr(vocabulary, "MAX_CACHE_BYTES", 500)
     for text in (prose(1, 200), prose(2, 200), prose(1, 200)):
         assert codec.encode(pa.array([text])).to_pylist() == [merged(text)]
 
