@@ -24,7 +24,7 @@ END_ID = 2
 OPEN_BINS = 1024
 
 # Pieces are dealt to independent lanes of about this many, each of which is packed by one task.
-LANE_PIECES = 100_000
+LANE_PIECES = 16_384
 LANE_BITS = 32
 
 
@@ -198,12 +198,13 @@ def pack_pieces(
             yield pa.record_batch([batch["row"], *places], names=["row", "sequence_id", "offset"])
 
     lanes = max(1, math.ceil(n_short / lane_pieces))
-    arrival = F.xxhash64("row.doc_id", "row.piece", "length")
+    tasks = min(lanes, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    arrival = F.xxhash64(F.coalesce("row.doc_id", "number"), "row.piece", "length")
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     shared_sequences = (
         stored.where(is_short)
         .withColumn("lane", F.pmod(arrival, F.lit(lanes)))
-        .repartitionById(lanes, F.col("lane").cast("int"))
+        .repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
         .sortWithinPartitions("lane", arrival, "number")
         .mapInArrow(pack, schema)
     )
