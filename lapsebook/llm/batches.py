@@ -21,12 +21,15 @@ from lapsebook.sources.files import TemporaryFolder
 from lapsebook.sources.scratch import shared_folder
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the Python workers, once, so that executors need not have it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the Python workers, and keep their batches small unless that is set."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * SLICE_BYTES)
     if spark.sparkContext in _SUPPLIED:
         return
     package = Path(__file__).parents[1]
@@ -51,7 +54,9 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     portion = bounds_of(sizes)[:-1] // limit
     starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    yield from map(slice, starts, [*starts[1:], len(texts)])
+    # Workers are reused, and Arrow would otherwise hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -66,7 +71,7 @@ def map_texts(
 
     ``compute`` takes a slice of texts without nulls and returns one array or list per column.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     given = rows.select(*carry, plain_text(column))
     added = StructType.fromDDL(schema).fields
     result = StructType([*given.schema.fields[:-1], *added])

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsebook.llm.batches import bounds_of, byte_runs, flat_bytes, map_texts, ship_library
+from lapsebook.llm.batches import bounds_of, byte_runs, flat_bytes, map_texts, prepare_workers
 from lapsebook.llm.vocabulary import WordCache
 
 # How byte-level vocabularies split a text. No token spans two matches.
@@ -187,7 +187,7 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     They are bytes since a part of a text's ids may end inside a character. A null list gives no
     bytes; an id that is not in the vocabulary fails the job.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(codec)
 
     @F.arrow_udf("binary")

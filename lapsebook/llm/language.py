@@ -27,7 +27,7 @@ from lapsebook.llm.batches import (
     map_texts,
     owners,
     plain_text,
-    ship_library,
+    prepare_workers,
     slices,
     with_line_ends,
 )
@@ -224,7 +224,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     labelled = docs.where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     counted = (
         labelled.select(F.col("lang").cast("string"), plain_text().alias("text"))
         .mapInArrow(_count_features, "lang string, feature long, count long")

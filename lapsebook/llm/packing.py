@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lapsebook.llm.batches import bounds_of, byte_runs, flat_bytes, map_texts, owners, ship_library
+from lapsebook.llm.batches import (
+    bounds_of,
+    byte_runs,
+    flat_bytes,
+    map_texts,
+    owners,
+    prepare_workers,
+)
 from lapsebook.llm.vocabulary import ID_TYPE, WordCache
 from lapsebook.sources.scratch import materialize
 
@@ -172,7 +179,7 @@ def pack_pieces(
     """
     if min(capacity, open_bins, lane_pieces) < 1:
         raise ValueError("capacity, open_bins and lane_pieces must be at least 1")
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     row = F.struct("*").alias("row")
     numbered = pieces.drop("sequence_id", "offset").select(
         row, "length", F.monotonically_increasing_id().alias("number")

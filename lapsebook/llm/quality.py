@@ -27,7 +27,7 @@ from lapsebook.llm.batches import (
     map_texts,
     owners,
     plain_text,
-    ship_library,
+    prepare_workers,
     slices,
     sums,
 )
@@ -243,7 +243,7 @@ def drop_low_quality(
     docs: DataFrame, model: ChainCrf = UNTRAINED, min_content_share: float = MIN_CONTENT_SHARE
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged and without a shuffle."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("boolean")
     def is_kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

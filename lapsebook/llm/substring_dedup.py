@@ -26,7 +26,7 @@ from lapsebook.llm.batches import (
     byte_runs,
     hash_ranges,
     plain_text,
-    ship_library,
+    prepare_workers,
     slices,
     sums,
 )
@@ -191,7 +191,7 @@ def _cut_out(texts: pa.Array, repeated: pa.ListArray, chunking: Chunking) -> pa.
 
 def _edited(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """Each ``row`` with its new text, beside the ``edit`` that was made."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf(
         "text string, removed_words long, removed_ranges array<struct<start long, end long>>"

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsebook.frames import union_all
-from lapsebook.llm.batches import SLICE_BYTES, ship_library
+from lapsebook.llm.batches import SLICE_BYTES, prepare_workers
 from lapsebook.llm.groups import with_leader
 from lapsebook.llm.warc_format import (
     EMPTY_SKIPPABLE_FRAME,
@@ -133,7 +133,7 @@ def write_archives(
     leaves nothing twice. It ends each file with a separator, for which an empty frame is given.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +168,7 @@ def read_archives(
 
     Files are read side by side. A task holds one compressed archive and a few decoded records.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     schema = StructType.fromDDL(
         "archive string, offset long, length long, fields map<string, string>,"
         " payload binary, error string"
