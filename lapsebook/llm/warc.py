@@ -7,6 +7,8 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import TypeVar
 from urllib.parse import quote
 
@@ -21,6 +23,7 @@ from lapsebook.llm.batches import SLICE_BYTES, prepare_workers
 from lapsebook.llm.groups import with_leader
 from lapsebook.llm.warc_format import (
     EMPTY_SKIPPABLE_FRAME,
+    FRAME_START,
     MAX_RECORD_BYTES,
     Record,
     compress_records,
@@ -39,6 +42,21 @@ EXTENSION = ".warc.zst"
 # An archive is closed once its records, before compression, reach this size.
 ARCHIVE_BYTES = 16 << 20
 
+# Archives are read as "lines" that end at these bytes. They begin every frame, and turn up by
+# chance about every 64 KB inside one, so no line of a sound archive is long.
+_SEPARATOR = FRAME_START[:2]
+
+# Spark's own decoder knows no dictionaries. This codec hands a file over as it is, unsplit and in
+# order. Its setting has a longer name in the shaded Hadoop client that Spark ships with.
+_STREAMED_AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": EXTENSION,
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": EXTENSION,
+    "pathGlobFilter": f"*{EXTENSION}",
+    "encoding": "ISO-8859-1",
+    "lineSep": _SEPARATOR.decode("ISO-8859-1"),
+}
+
 # The standard's name for a revisit of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Page-ID"
@@ -156,6 +174,14 @@ def _decoded_size(record: Record) -> int:
     return record.length + len(record.payload or b"")
 
 
+def _rejoined(lines: Iterable[bytes], file_bytes: int) -> Iterator[bytes]:
+    """A file's bytes from its lines. Only its size tells whether the last one had a separator."""
+    for line in lines:
+        chunk = (line + _SEPARATOR)[:file_bytes]
+        file_bytes -= len(chunk)
+        yield chunk
+
+
 def read_archives(
     spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
@@ -166,7 +192,8 @@ def read_archives(
     Checksums, required fields, lengths and digests are verified. A record that fails, or a damaged
     stretch of a file, is a row with its place and an ``error``; later records are still read.
 
-    Files are read side by side. A task holds one compressed archive and a few decoded records.
+    Files are read side by side, each as a stream. A task holds a few records at a time, however
+    large the archive is. An empty file has no records.
     """
     prepare_workers(spark)
     schema = StructType.fromDDL(
@@ -176,15 +203,18 @@ def read_archives(
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                found = read_records(content.as_buffer(), max_record_bytes)
-                for rows in _portions(found, _decoded_size, SLICE_BYTES):
-                    yield pa.record_batch([[name] * len(rows), *zip(*rows)], schema=arrow_schema)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(path)
+        arrivals = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (name, file_bytes), of_file in groupby(arrivals, itemgetter(0, 1)):
+            chunks = _rejoined((line for _, _, line in of_file), file_bytes)
+            found = read_records(chunks, max_record_bytes)
+            for rows in _portions(found, _decoded_size, SLICE_BYTES):
+                yield pa.record_batch([[name] * len(rows), *zip(*rows)], schema=arrow_schema)
+
+    lines = spark.read.load(path, "text", **_STREAMED_AS_STORED).select(
+        "_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary")
+    )
     fields = F.col("fields")
-    records = files.select("path", "content").mapInArrow(read, schema)
+    records = lines.mapInArrow(read, schema)
     return records.withColumns(
         {
             "record_id": fields["warc-record-id"],

@@ -10,7 +10,7 @@ import base64
 import hashlib
 import re
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import zstandard
@@ -21,7 +21,7 @@ FRAME_MAGIC = 0xFD2FB528
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE_HEADER = struct.Struct("<II")
-_FRAME_START = FRAME_MAGIC.to_bytes(4, "little")
+FRAME_START = FRAME_MAGIC.to_bytes(4, "little")
 EMPTY_SKIPPABLE_FRAME = _SKIPPABLE_HEADER.pack(SKIPPABLE_MAGICS[0], 0)
 
 # The versions of the standard, and the fields that it requires of every record.
@@ -33,7 +33,7 @@ DICTIONARY_BYTES = 32 << 10
 DICTIONARY_SAMPLES = 256
 DICTIONARY_SAMPLE_BYTES = 4096
 
-# The most that one frame may expand to. A larger one is reported as an error, not decoded.
+# The most that one frame may take up or expand to. A larger one is reported, not decoded.
 MAX_RECORD_BYTES = 1 << 30
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -117,50 +117,95 @@ def parse_record(content: bytes) -> tuple[dict[str, str], bytes]:
     return fields, payload
 
 
-def _frame_length(data: memoryview) -> int:
-    """The length of the frame that ``data`` starts with, from its headers alone."""
-    if int.from_bytes(data[:4], "little") in SKIPPABLE_MAGICS:
-        length = _SKIPPABLE_HEADER.size + int.from_bytes(data[4:8], "little")
-    elif data[:4] != _FRAME_START:
-        raise ValueError("no Zstandard frame starts here")
-    else:
-        length, is_last = zstandard.frame_header_size(data), False
-        while not is_last and length <= len(data):
-            header = int.from_bytes(data[length : length + 3], "little")
+class _Unread:
+    """The rest of an archive from ``offset`` on. Chunks are fetched only when they are needed."""
+
+    def __init__(self, chunks: Iterable[bytes]) -> None:
+        self._chunks, self._ahead = iter(chunks), bytearray()
+        self.offset = 0
+
+    def has(self, length: int) -> bool:
+        while len(self._ahead) < length and (chunk := next(self._chunks, None)) is not None:
+            self._ahead += chunk
+        return len(self._ahead) >= length
+
+    def peek(self, start: int, length: int) -> bytearray:
+        if not self.has(start + length):
+            raise ValueError("the frame is cut off")
+        return self._ahead[start : start + length]
+
+    def number(self, start: int, length: int) -> int:
+        return int.from_bytes(self.peek(start, length), "little")
+
+    def skip(self, length: int) -> None:
+        del self._ahead[:length]
+        self.offset += length
+
+    def skip_to_next_frame(self) -> None:
+        """Pass over damaged bytes, up to the next magic number or the end of the archive."""
+        self.skip(1)
+        while (found := self._ahead.find(FRAME_START)) < 0:
+            self.skip(max(0, len(self._ahead) - len(FRAME_START) + 1))
+            if not self.has(len(FRAME_START)):
+                found = len(self._ahead)
+                break
+        self.skip(found)
+
+
+def _next_frame(unread: _Unread, limit: int) -> bytearray:
+    """The frame that the unread bytes start with. Its length follows from its headers alone."""
+    magic = unread.number(0, 4)
+    if magic in SKIPPABLE_MAGICS:
+        length = _SKIPPABLE_HEADER.size + unread.number(4, 4)
+    elif magic == FRAME_MAGIC:
+        length, is_last = zstandard.frame_header_size(unread.peek(0, 5)), False
+        has_checksum = zstandard.get_frame_parameters(unread.peek(0, length)).has_checksum
+        while not is_last and length <= limit:
+            header = unread.number(length, 3)
             is_last, is_run = header & 1, header >> 1 & 3 == 1
             length += 3 + (1 if is_run else header >> 3)
-        length += 4 * zstandard.get_frame_parameters(data).has_checksum
-    if length > len(data):
-        raise ValueError("the frame is cut off")
-    return length
+        length += 4 * has_checksum
+    else:
+        raise ValueError("no Zstandard frame starts here")
+    if length > limit:
+        raise ValueError(f"the frame takes up more than {limit} bytes")
+    return unread.peek(0, length)
 
 
-def _decompress(decoder: zstandard.ZstdDecompressor, frame: memoryview, limit: int) -> bytes:
+def _decompress(decoder: zstandard.ZstdDecompressor, frame: bytearray, limit: int) -> bytes:
     if zstandard.frame_content_size(frame) > limit:
         raise ValueError(f"the frame expands to more than {limit} bytes")
     return decoder.decompress(frame, max_output_size=limit)
 
 
+def _decoder_from(dictionary_frame: bytearray, limit: int) -> zstandard.ZstdDecompressor:
+    """A decoder with the frame's dictionary, which may itself be compressed."""
+    stored = dictionary_frame[_SKIPPABLE_HEADER.size :]
+    if stored.startswith(FRAME_START):
+        stored = _decompress(zstandard.ZstdDecompressor(), stored, limit)
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(stored)))
+
+
 def read_records(
-    archive: bytes | memoryview, max_record_bytes: int = MAX_RECORD_BYTES
+    chunks: Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES
 ) -> Iterator[Record]:
-    """Every record of an archive. Damage gives a record with an error, and reading goes on."""
-    data, decoder, offset = memoryview(archive).cast("B"), zstandard.ZstdDecompressor(), 0
-    while offset < len(data):
-        magic, content = int.from_bytes(data[offset : offset + 4], "little"), None
+    """Every record of an archive that arrives in chunks of any size, one frame at a time.
+
+    Damage gives a record with an error, and reading goes on.
+    """
+    unread, decoder = _Unread(chunks), zstandard.ZstdDecompressor()
+    while unread.has(1):
+        offset, content = unread.offset, None
         try:
-            end = offset + _frame_length(data[offset:])
-            if magic == DICTIONARY_MAGIC:
-                stored = data[offset + _SKIPPABLE_HEADER.size : end]
-                if stored[:4] == _FRAME_START:
-                    stored = _decompress(zstandard.ZstdDecompressor(), stored, max_record_bytes)
-                decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(stored)))
-            elif magic == FRAME_MAGIC:
-                content = _decompress(decoder, data[offset:end], max_record_bytes)
-                yield Record(offset, end - offset, *parse_record(content), None)
+            frame = _next_frame(unread, max_record_bytes)
+            if frame.startswith(FRAME_START):
+                content = _decompress(decoder, frame, max_record_bytes)
+            elif unread.number(0, 4) == DICTIONARY_MAGIC:
+                decoder = _decoder_from(frame, max_record_bytes)
+            unread.skip(len(frame))
+            if content is not None:
+                yield Record(offset, len(frame), *parse_record(content), None)
         except (ValueError, zstandard.ZstdError) as error:
             if content is None:
-                following = re.compile(re.escape(_FRAME_START)).search(data, offset + 1)
-                end = following.start() if following else len(data)
-            yield Record(offset, end - offset, {}, None, str(error))
-        offset = end
+                unread.skip_to_next_frame()
+            yield Record(offset, unread.offset - offset, {}, None, str(error))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
+import random
 import struct
 from collections import Counter
 
@@ -15,13 +17,15 @@ from lapsebook.llm.warc import index_records, read_archives, write_archives
 from lapsebook.llm.warc_format import (
     DICTIONARY_MAGIC,
     EMPTY_SKIPPABLE_FRAME,
+    FRAME_START,
+    MAX_RECORD_BYTES,
     compress_records,
     digest_field,
     format_record,
     read_records,
 )
 from tests.llm.corpus import ODD_TEXTS, pages, prose, stored, with_clashes
-from tests.support import bag
+from tests.support import bag, session_conf
 
 PAYLOADS = [prose(seed, 150).encode() for seed in range(60)]
 
@@ -36,6 +40,10 @@ def record(payload: bytes) -> bytes:
     return format_record(fields, payload)
 
 
+def records_in(archive: bytes, limit: int = MAX_RECORD_BYTES, chunk: int = 61):
+    return read_records((archive[i : i + chunk] for i in range(0, len(archive), chunk)), limit)
+
+
 def split_off_dictionary(archive: bytes) -> tuple[bytes, bytes]:
     magic, length = struct.unpack_from("<II", archive)
     assert magic == DICTIONARY_MAGIC
@@ -50,13 +58,12 @@ def archive() -> bytes:
 def test_each_record_is_a_frame_that_needs_the_dictionary(archive):
     dictionary, frames = split_off_dictionary(archive)
     decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    for found, payload in zip(read_records(archive), PAYLOADS, strict=True):
+    for found, payload in zip(records_in(archive), PAYLOADS, strict=True):
         assert decoder.decompress(archive[found.offset :][: found.length]) == record(payload)
-    assert all(found.error for found in read_records(frames))
+    assert all(found.error for found in records_in(frames))
     uncompressed = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
-    assert [
-        r.payload for r in read_records(uncompressed + EMPTY_SKIPPABLE_FRAME + frames)
-    ] == PAYLOADS
+    found = records_in(uncompressed + EMPTY_SKIPPABLE_FRAME + frames)
+    assert [r.payload for r in found] == PAYLOADS
 
 
 def test_frames_without_a_dictionary_a_size_or_a_checksum():
@@ -64,8 +71,8 @@ def test_frames_without_a_dictionary_a_size_or_a_checksum():
     compress = zstandard.ZstdCompressor(write_content_size=False).compress
     folded = (record(p).replace(b"WARC-Type: ", b"warc-type:\r\n\t", 1) for p in payloads)
     frames = b"".join(map(compress, folded))
-    assert [found.payload for found in read_records(frames)] == payloads
-    assert [bool(found.error) for found in read_records(frames, 1000)] == [False, True, False]
+    assert [found.payload for found in records_in(frames)] == payloads
+    assert [bool(found.error) for found in records_in(frames, 1000)] == [False, True, False]
 
 
 @pytest.mark.parametrize(
@@ -85,23 +92,64 @@ def test_frames_without_a_dictionary_a_size_or_a_checksum():
 )
 def test_an_invalid_record_is_reported_and_the_next_is_read(sound, damaged, complaint):
     good = record(b"body")
-    first, second = read_records(compress_records([good.replace(sound, damaged), good]))
+    first, second = records_in(compress_records([good.replace(sound, damaged), good]))
     assert complaint in first.error and first.payload is None
     assert (second.error, second.payload) == (None, b"body")
 
 
 def test_damaged_bytes_cost_only_the_record_they_are_in(archive):
-    victim = list(read_records(archive))[30]
+    victim = list(records_in(archive))[30]
     for place in range(victim.offset, victim.offset + victim.length, 3):
         damaged = bytearray(archive)
         damaged[place] ^= 0x55
-        sound = [found.payload for found in read_records(damaged) if not found.error]
+        sound = [found.payload for found in records_in(damaged) if not found.error]
         assert sound == PAYLOADS[:30] + PAYLOADS[31:]
     for kept in range(1, victim.length, 7):
-        *before, last = read_records(archive[: victim.offset + kept])
+        *before, last = records_in(archive[: victim.offset + kept])
         assert [found.payload for found in before] == PAYLOADS[:30] and last.error
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 3, 5, 4096])
+def test_the_size_of_the_chunks_changes_nothing(archive, chunk):
+    damaged = archive[:-3000] + b"junk" + FRAME_START[:3] + archive[-3000:] + FRAME_START
+    assert list(records_in(damaged, chunk=chunk)) == list(read_records([damaged]))
+
+
+def test_an_archive_is_not_read_beyond_the_record_asked_for():
+    frames = iter([zstandard.compress(record(payload)) for payload in PAYLOADS])
+    assert [r.payload for r in itertools.islice(read_records(frames), 3)] == PAYLOADS[:3]
+    assert len(list(frames)) == len(PAYLOADS) - 3
+
+
+def test_files_arrive_byte_for_byte_across_batches_and_split_sizes(spark, tmp_path, archive):
+    noise = random.Random(0)
+    holds_magic = b"".join(noise.randbytes(4093) + FRAME_START for _ in range(100))
+    files = {
+        "sound": archive,
+        "two-dictionaries": archive + compress_records([record(p[::-1]) for p in PAYLOADS]),
+        "no-dictionary": zstandard.compress(record(b"body")),
+        "magic-in-payload": compress_records([record(holds_magic), record(archive)]),
+        "empty": b"",
+        **{f"ends-in-magic-{n}": archive + FRAME_START[:n] for n in range(1, 5)},
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(content)
+    tiny = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.sources.binaryFile.maxLength": "1000",
+    }
+    expected = Counter(
+        (f"{name}.warc.zst", r.offset, r.length, r.payload, r.error)
+        for name, content in files.items()
+        for r in read_records([content])
+    )
+    columns = "substring_index(archive, '/', -1)", "offset", "length", "payload", "error"
+    for settings in (tiny, {"spark.sql.files.minPartitionNum": "1"}):
+        with session_conf(spark, settings):
+            assert bag(read_archives(spark, str(tmp_path)).selectExpr(*columns)) == expected
+
+
 def test_odd_pages_come_back_with_their_revisits_resolved(spark, tmp_path):
     distinct = [(i, f"http://example.com/{i}", text) for i, text in enumerate(ODD_TEXTS[1:], 100)]
     copies = [(i, "http://example.com/a b\r\nX: y", "one") for i in range(40)]
