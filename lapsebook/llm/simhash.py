@@ -8,6 +8,9 @@ every such pair. The bits themselves then decide.
 
 A cell is one long, with each count written in unary in the bits of its segment. In that form a
 step flips one bit and the Manhattan distance is the bit count of an exclusive or.
+
+Very many different fingerprints can have the same counts. Those are matched with each other in the
+finest grid instead, whose segments are single bits, and where no two of them share a point.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from lapsebook.llm.batches import Words, bounds_of, hash_ranges, map_texts
 from lapsebook.llm.components import connected_components
 from lapsebook.llm.groups import document_key, with_leader, without
-from lapsebook.operators.skew import salted_lookup
+from lapsebook.operators.skew import large_groups, salted_lookup
 from lapsebook.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -34,6 +37,9 @@ HASH_SEED = 42
 # once in 2^21 with four and once in 2^12 with eight, which would make the join quadratic.
 SEGMENT_BITS = 2
 
+# A cell is crowded if it is the home of more than about this many different fingerprints.
+CROWDED_CELL = 200
+
 # A to Z become lower case, and all ASCII white space a blank.
 _FOLDED = np.frombuffer(bytes.maketrans(b"\t\n\v\f\r", b"     ").lower(), np.uint8)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -93,29 +99,58 @@ def _distance(left: str, right: str) -> Column:
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right)))
 
 
+def _visits(points: DataFrame, steps: int, segment_bits: int) -> DataFrame:
+    """Each point in every cell that is at most ``steps`` from its home."""
+    visits = points.select("fingerprint", "home", F.col("home").alias("cell"))
+    for taken in range(steps):
+        visits = _step(visits, segment_bits)
+        if taken:
+            visits = visits.distinct()
+    return visits
+
+
+def _range_join(
+    left: DataFrame, right: DataFrame, max_distance: int, segment_bits: int
+) -> DataFrame:
+    """Each ``a`` on the left with each ``b`` on the right that is close enough, once or more."""
+    from_left = _visits(left, (max_distance + 1) // 2, segment_bits).toDF("a", "home_a", "cell")
+    from_right = _visits(right, max_distance // 2, segment_bits).toDF("b", "home_b", "cell")
+    way = _distance("home_a", "cell") + _distance("cell", "home_b")
+    # Only a cell on a shortest way between two points counts, so that they do not meet in dozens.
+    candidates = from_left.join(from_right, "cell").where(way == _distance("home_a", "home_b"))
+    return candidates.where(_distance("a", "b") <= max_distance).select("a", "b")
+
+
 def fingerprint_links(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segment_bits: int = SEGMENT_BITS
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    segment_bits: int = SEGMENT_BITS,
+    crowded_cell: int = CROWDED_CELL,
 ) -> DataFrame:
     """All pairs ``a`` < ``b`` of values of ``fingerprint`` within ``max_distance`` bits.
 
     Equal fingerprints are merged first, so a group of copies is a single point. A point visits
-    about 50 cells up to distance 2, and about 1,200 at distance 3 or 4.
+    about 50 cells up to distance 2, and about 1,200 at distance 3 or 4. ``crowded_cell`` bounds the
+    candidates per point; it picks the grid in which a pair is found and never changes the result.
     """
     if not 0 <= max_distance <= 4 or segment_bits not in (2, 4, 8, 16):
         raise ValueError("max_distance must be 0 to 4, and segment_bits 2, 4, 8 or 16")
+    if crowded_cell < 1:
+        raise ValueError("crowded_cell must be at least 1")
     distinct = fingerprints.select("fingerprint").dropna().distinct()
     homes = distinct.withColumn("home", home_cell(F.col("fingerprint"), segment_bits))
-    within = [materialize(homes, "points").withColumn("cell", F.col("home"))]
-    for steps_taken in range((max_distance + 1) // 2):
-        visited = _step(within[-1], segment_bits)
-        within.append(visited.distinct() if steps_taken else visited)
-
-    left = within[-1].toDF("a", "home_a", "cell")
-    right = within[max_distance // 2].toDF("b", "home_b", "cell")
-    way = _distance("home_a", "cell") + _distance("cell", "home_b")
-    # Only a cell on a shortest way between two points counts, so that they do not meet in dozens.
-    candidates = left.join(right, "cell").where("a < b").where(way == _distance("home_a", "home_b"))
-    return candidates.where(_distance("a", "b") <= max_distance).select("a", "b").distinct()
+    points = materialize(homes, "points")
+    crowded_homes = large_groups(points, ["home"], crowded_cell)
+    if crowded_homes is None:
+        return _range_join(points, points, max_distance, segment_bits).where("a < b").distinct()
+
+    sparse = points.join(crowded_homes, "home", "left_anti")
+    crowded = points.join(crowded_homes, "home", "left_semi")
+    refined = crowded.withColumn("home", F.col("fingerprint"))
+    with_sparse = _range_join(points, sparse, max_distance, segment_bits)
+    among_crowded = _range_join(refined, refined, max_distance, segment_bits=1).where("a < b")
+    pairs = with_sparse.where("a <> b").union(among_crowded)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

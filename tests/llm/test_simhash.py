@@ -49,9 +49,8 @@ def test_odd_texts_and_a_crowd_of_near_copies(spark):
     edited = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(0, 600, 6)]
     rows = list(enumerate([*ODD_TEXTS, *edited, *edited[:1] * 50]))
     found = near_duplicates(documents(spark, rows)).collect()
-    assert {
-        r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in found
-    } == plain_components(rows)
+    by_id = {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in found}
+    assert by_id == plain_components(rows)
     assert len({r.fingerprint for r in found}) > len({r.component_id for r in found}) + 10
 
 
@@ -67,6 +66,16 @@ def test_the_grid_loses_no_pair(spark, distance, segment_bits):
     expected = Counter((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
     given = frame(spark, [(value,) for value in [*values, *values, None]], fingerprint=pa.int64())
     assert bag(fingerprint_links(given, distance, segment_bits)) == expected
+    assert bag(fingerprint_links(given, distance, segment_bits, crowded_cell=1)) == expected
+
+
+def test_a_crowded_cell_is_not_compared_pair_by_pair(spark):
+    # Each of 17 segments holds 01 or 10: one cell with 131,072 points, or 8.6 billion pairs.
+    segments = 17
+    chosen = " | ".join(f"shiftleft(1L + getbit(id, {s}), {2 * s})" for s in range(segments))
+    crowd = spark.range(1 << segments).selectExpr(f"{chosen} AS fingerprint")
+    links = fingerprint_links(crowd).selectExpr("count(*)", "max(bit_count(a ^ b))")
+    assert tuple(links.first()) == (segments << segments - 1, 2)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
