@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lapsebook.llm.batches import map_texts
+from lapsebook.llm.html_style import StyleSheet, Traits, traits_of
 from lapsebook.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -42,12 +43,11 @@ MAX_ALIGNED_WIDTH = 400
 MAX_COLUMN_SPAN = 100
 
 _SPACES = re.compile(r"[\t\n\f\r ](?:[\t\n\f\r ]+|(?<! ))")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _INTEGER = re.compile(r"\s*([+-]?[0-9]{1,9})")
 
 
 class _Inherited(NamedTuple):
+    path: tuple[Traits, ...]
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -116,27 +116,13 @@ class _Box:
         self._space = False
 
 
-def _declared(css: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(css.lower()))
-
-
 def _text_of(elements: Iterable[Element]) -> str:
     return " ".join(part for e in elements for part in e.children if isinstance(part, str))
 
 
-def _style_rules(css: str) -> dict[str, dict[str, str]]:
-    """Declarations by selector. Rules inside a block such as @media are conditional and skipped."""
-    rules: dict[str, dict[str, str]] = {}
-    depth, selectors = 0, ""
-    parts = re.split("([{}])", _CSS_COMMENT.sub("", css))
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2]
-        elif brace == "}" and depth == 1 and (declared := _declared(text)):
-            for selector in selectors.split(","):
-                rules.setdefault(selector.strip(), {}).update(declared)
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-    return rules
+def _is_for_screens(style: Element) -> bool:
+    media = (style.attributes.get("media") or "all").lower().split(",")
+    return any(medium.strip() in ("all", "screen") for medium in media)
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
@@ -180,7 +166,7 @@ def _aligned(rows: list[list[_Cell]]) -> list[str]:
 
 class _Renderer:
     def __init__(self, page: Page) -> None:
-        self._rules = _style_rules(_text_of(page.styles))
+        self._sheet = StyleSheet(_text_of(filter(_is_for_screens, page.styles)))
 
     def lines(
         self, nodes: list[Element | str], state: _Inherited, number: int | None = None
@@ -189,29 +175,25 @@ class _Renderer:
         self._flow(nodes, state, box)
         return box.finish()
 
-    def _style(self, element: Element) -> dict[str, str]:
-        """An element's style: defaults, then rules for its tag, classes and id, then its own."""
+    def _enter(self, element: Element, state: _Inherited) -> tuple[dict[str, str], _Inherited]:
+        """An element's style, by default or as declared, and what its children inherit."""
         tag, attributes = element.tag, element.attributes
         if tag in HIDDEN:
-            return {"display": "none"}
+            return {"display": "none"}, state
         style = {"display": "block" if tag in _OWN_LINE else "inline"}
         if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             style["display"] = "none"
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
-        if self._rules:
-            classes = (f".{name}" for name in (attributes.get("class") or "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id') or ''}"):
-                style |= self._rules.get(selector, {}) | self._rules.get(tag + selector, {})
-        return style | _declared(attributes["style"]) if attributes.get("style") else style
-
-    @staticmethod
-    def _inherit(state: _Inherited, style: dict[str, str]) -> _Inherited:
+        if self._sheet or "style" in attributes:
+            state = state._replace(path=(*state.path, traits_of(element)))
+            style |= self._sheet.style(state.path, attributes.get("style"))
+
         if style.get("visibility") in ("visible", "hidden", "collapse"):
             state = state._replace(visible=style["visibility"] == "visible")
         if "white-space" in style:
             state = state._replace(preformatted=style["white-space"].startswith("pre"))
-        return state
+        return style, state
 
     def _flow(self, nodes: list[Element | str], state: _Inherited, box: _Box) -> None:
         for node in nodes:
@@ -219,10 +201,9 @@ class _Renderer:
                 if state.visible:
                     (box.write_verbatim if state.preformatted else box.write)(node)
                 continue
-            style = self._style(node)
+            style, inner = self._enter(node, state)
             if style["display"] == "none":
                 continue
-            inner = self._inherit(state, style)
             if node.tag == "br":
                 box.break_line()
             elif style["display"].startswith(("inline", "contents")) and node.tag != "table":
@@ -258,8 +239,10 @@ class _Renderer:
         for child in parent.children:
             if isinstance(child, str) or child.tag not in tags:
                 self._flow([child], state._replace(preformatted=False), box)
-            elif (style := self._style(child))["display"] != "none":
-                parts.append((child, style, self._inherit(state, style)))
+                continue
+            style, inner = self._enter(child, state)
+            if style["display"] != "none":
+                parts.append((child, style, inner))
         return parts
 
     def _table(self, table: Element, state: _Inherited, box: _Box) -> None:
@@ -287,7 +270,8 @@ def render(html: str) -> tuple[str | None, str]:
     """A page's title, or None if it has none, and its visible text."""
     page = Page(html.replace("\0", ""))
     title = _SPACES.sub(" ", _text_of(page.titles[:1])).strip(" ")
-    return title or None, "\n".join(_Renderer(page).lines(page.root.children, _Inherited()))
+    state = _Inherited(path=(traits_of(page.html), traits_of(page.root)))
+    return title or None, "\n".join(_Renderer(page).lines(page.root.children, state))
 
 
 def _render_all(pages: pa.Array) -> list[tuple]:
@@ -298,8 +282,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """For every row: page_id, url, ``title`` and the ``text`` that a reader would see.
 
     Paragraphs and headings are set off by a blank line, list items are marked and indented, and
-    table cells line up. Scripts, styles, comments and whatever an attribute, an inline style or a
-    simple style rule hides are left out. Menus and footers are visible, so they stay.
+    table cells line up. Scripts, styles, comments and whatever an attribute, an inline style or the
+    page's style sheets hide are left out. Menus and footers are visible, so they stay.
 
     Any markup is accepted. Null or empty html gives a null title and an empty text. Rows are
     independent of each other, so null and repeated ids and urls pass through. Nothing is shuffled.

@@ -53,13 +53,16 @@ class Element:
 
 
 class Page(HTMLParser):
-    """A parsed page: its ``root``, and its ``titles`` and ``styles`` in document order."""
+    """A parsed page: its ``root``, and the ``titles`` and ``styles`` that count, in their order.
+
+    The root is the body. ``html`` has no children and only holds that element's attributes.
+    """
 
     CDATA_CONTENT_ELEMENTS = ("iframe", "noembed", "noframes", "script", "style", "xmp")
 
     def __init__(self, html: str) -> None:
         super().__init__()
-        self.root = Element("body")
+        self.html, self.root = Element("html"), Element("body")
         self.titles: list[Element] = []
         self.styles: list[Element] = []
         self._open = [self.root]
@@ -84,6 +87,9 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Everything that belongs in the head hides itself, so these three need no node.
         if tag in ("html", "head", "body"):
+            if tag != "head":
+                outer = self.html if tag == "html" else self.root
+                outer.attributes = dict(reversed(attrs)) | outer.attributes
             return
         if tag in TABLE_PARTS and not self._prepare_table_for(tag):
             return
@@ -117,8 +123,10 @@ class Page(HTMLParser):
         self._open[-1].children.append(element)
         if element.tag not in VOID:
             self._open.append(element)
-        if element.tag in ("title", "style"):
-            (self.titles if element.tag == "title" else self.styles).append(element)
+        if element.tag == "title" and not self._depth_of(("svg", "template"), ()):
+            self.titles.append(element)
+        if element.tag == "style" and not self._depth_of(("noscript", "template"), ()):
+            self.styles.append(element)
 
     def _depth_of(self, tags: Collection[str], limits: Collection[str]) -> int:
         """How deep the innermost open element with one of these tags is; 0 if a limit is nearer."""
