@@ -11,9 +11,9 @@ from lapsebook.operators.skew import salt
 def key_of(row_id: Column, variant: Column) -> Column:
     """A key that is never null and sorts by id, with null ids last."""
     return F.struct(
-        row_id.isNull().alias(
-            "anonymous"
-        ), row_id.cast("long").alias("id"), variant.alias("variant")
+        row_id.isNull().alias("anonymous"),
+        row_id.cast("long").alias("id"),
+        variant.alias("variant"),
     )
 
 

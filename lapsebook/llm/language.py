@@ -206,9 +206,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in slices(texts):
-                totals[language] = totals.get(
-                    language, 0
-                ) + _ScriptWords(texts[part]).feature_counts()
+                counts = _ScriptWords(texts[part]).feature_counts()
+                totals[language] = totals.get(language, 0) + counts
     for language, counts in totals.items():
         seen = np.flatnonzero(counts)
         columns = [pa.repeat(language, len(seen)), seen, counts[seen]]
