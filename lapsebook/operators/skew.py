@@ -14,7 +14,7 @@ SAMPLED_ROWS_AT_LIMIT = 20
 
 
 def large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame | None:
-    """The groups with more than about ``limit`` rows; None if there are none. This runs a job.
+    """The groups with more than about ``limit`` rows, or None. This scans ``rows`` once, now.
 
     The answer only decides which route a group takes. Every route processes all its rows and
     gives the same result, so an estimate is enough. The groups are stored, which lets Spark see
@@ -22,8 +22,8 @@ def large_groups(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame
     """
     fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    large = sizes.where(f"count > {limit * fraction}")
-    return None if large.isEmpty() else materialize(large.drop("count"), "large-groups")
+    large = materialize(sizes.where(f"count > {limit * fraction}").drop("count"), "large-groups")
+    return None if large.isEmpty() else large
 
 
 def salt(spark: SparkSession, member: Column | str) -> Column:

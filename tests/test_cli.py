@@ -98,9 +98,8 @@ def test_the_estimates_stream_restarts_on_the_next_day(spark, worked, tmp_path,
     job = ["stream", "estimates", "--data", worked, "--folder", f"{tmp_path}/job"]
     for lessons in (WORKED_EXAMPLE["raw_lessons"][:6], WORKED_EXAMPLE["raw_lessons"][6:]):
         output = f"{tmp_path}/{calendar[0]}"
-        assert main(
-            [*job, "--inbox", deliver(tmp_path / "in", raw_lessons=lessons), "--output", output]
-        ) == 0
+        inbox = deliver(tmp_path / "in", raw_lessons=lessons)
+        assert main([*job, "--inbox", inbox, "--output", output]) == 0
         calendar.pop(0)
     assert_matches_definition(
         spark.read.parquet(output), worked, "stream_open_breakage", as_of="2026-04-16"

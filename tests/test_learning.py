@@ -151,9 +151,8 @@ def test_thousands_of_levels_are_fitted_to_the_minimum_or_not_at_all(spark, monk
     assert len(effects) == 4503
     table = frame_of(rows.selectExpr("string(label)", "string(flag)", "target"))
     own = {name: part.set_index("factor_value").effect for name, part in effects.groupby("factor")}
-    errors = sum(
-        table[name].map(own[name]) for name in factors
-    ) + own["intercept"].sum() - table.target
+    fitted = sum(table[name].map(own[name]) for name in factors) + own["intercept"].sum()
+    errors = fitted - table.target
     for name in factors:
         slopes = errors.groupby(table[name]).sum() / len(table) + 0.001 * own[name]
         assert slopes.abs().max() < 1e-7

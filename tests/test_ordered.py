@@ -72,3 +72,16 @@ def test_a_fold_can_span_the_whole_frame(frame, low_limits):
 def test_large_groups_include_the_null_group(frame):
     assert {row.g for row in large_groups(frame, ["g"], 15).collect()} == {None, 1}
     assert large_groups(frame, ["g"], 1000) is None
+
+
+def test_finding_a_large_group_reads_each_row_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).selectExpr("id % 2 AS g").mapInArrow(counted, "g long")
+    assert large_groups(rows, ["g"], 10).count() == 2
+    assert seen.value == 100
