@@ -117,6 +117,5 @@ def test_the_query_keeps_every_visible_letter(spark, small):
     unseen = re.compile(r"<(script|style|title)>.*?</\1>|<!--.*?-->|<[^>]*>", re.DOTALL)
     given_pages = stored(small, "pages", "page_id", "html")
     expected = Counter((i, letters(html.unescape(unseen.sub("", page)))) for i, page in given_pages)
-    assert Counter(
-        (r.page_id, letters(r.text)) for r in page_texts(spark, small).collect()
-    ) == expected
+    found = page_texts(spark, small).collect()
+    assert Counter((r.page_id, letters(r.text)) for r in found) == expected

@@ -81,7 +81,6 @@ def test_odd_rows_and_links_are_placed_and_written_in_order(spark, tmp_path):
     write_shards(assign_shards(docs, linked(spark, links), shards=2), f"{tmp_path}/shards")
     found = spark.read.parquet(f"{tmp_path}/shards").collect()
     assert_even_and_gapless(found, 2)
-    assert Counter(
-        (r.doc_id, r.text, r.node) for r in found
-    ) == Counter((*r, "node") for r in ODD_ROWS)
+    written = Counter((r.doc_id, r.text, r.node) for r in found)
+    assert written == Counter((*r, "node") for r in ODD_ROWS)
     assert pq.read_table(f"{tmp_path}/shards/shard=0")["slot"].to_pylist() == [0, 1, 2, 3, 4]
