@@ -246,4 +246,4 @@ class StoredTable:
 
 
 def _schema_text(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
+    return ", ".join(f"`{name.replace('`', '``')}` {sql_type}" for name, sql_type in rows.dtypes)

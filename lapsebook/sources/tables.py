@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsebook.frames import union_all
 from lapsebook.session import run_concurrently
 from lapsebook.sources.files import Files
 from lapsebook.sources.schemas import SOURCES, Source
@@ -68,3 +72,22 @@ def read_feeds(spark: SparkSession, locations: Locations) -> Sources:
     """Read the change feeds of the three sources."""
     feeds = (source.feed for source in SOURCES)
     return Sources(*run_concurrently(spark, partial(read_table, spark, locations), feeds))
+
+
+def files_fingerprint(
+    spark: SparkSession, locations: Locations, tables: Mapping[str, DataFrame]
+) -> str:
+    """Changes when a named table moves, or any of its files is added, removed or written again.
+
+    A table that has no files, such as one in a database, can change unseen and never matches.
+    """
+    listings = []
+    for name, rows in tables.items():
+        location = locate(locations, name)
+        paths = [location] if is_path(location) else [unquote(uri) for uri in rows.inputFiles()]
+        if not paths:
+            return uuid.uuid4().hex
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        mark = F.xxhash64(F.lit(name), "path", "length", "modificationTime")
+        listings.append(files.select(mark.cast("decimal(20,0)").alias("mark")))
+    return str(union_all(listings).agg(F.sum("mark")).first()[0])
