@@ -7,6 +7,9 @@ empty and repeated values is stated by the operator that it calls.
 
 from __future__ import annotations
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from lapsebook.llm.packing import pack_pieces
 from lapsebook.llm.quality import drop_low_quality
 from lapsebook.llm.queries import stored_line_model, tokenised_pieces
 from lapsebook.llm.simhash import drop_near_duplicates
+from lapsebook.llm.stages import publish_stages
 from lapsebook.llm.substring_dedup import drop_repeated_passages
+from lapsebook.session import build_session
 from lapsebook.sources.scratch import materialize
 from lapsebook.sources.tables import read_table
 
@@ -64,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Store every stage's result, going on after a stop, and print a line of JSON for each."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and, if any, labels")
+    parser.add_argument("--folder", required=True, help="shared folder for the stages' results")
+    args = parser.parse_args()
+    for row in publish_stages(build_session(), STAGES, args.data, args.folder).collect():
+        print(json.dumps(row.asDict()))
+
+
+if __name__ == "__main__":
+    main()
