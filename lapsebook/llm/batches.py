@@ -148,6 +148,14 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def single_spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the words with one blank after each, and the bounds of each such pair."""
+        word_or_gap = self.in_word.copy()
+        word_or_gap[self.ends] = True
+        spaced, places = self.data[word_or_gap], bounds_of(self.ends - self.starts + 1)
+        spaced[places[1:] - 1] = 0x20
+        return spaced, places
+
     def line_bounds(self) -> np.ndarray:
         """The bounds of all lines in ``data``, each with its line feed."""
         return np.concatenate([[0], np.flatnonzero(self.data == 0x0A) + 1])

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsebook.llm.batches import Words, bounds_of, hash_ranges, map_texts
+from lapsebook.llm.batches import Words, hash_ranges, map_texts
 from lapsebook.llm.components import connected_components
 from lapsebook.llm.groups import document_key, with_leader, without
 from lapsebook.operators.skew import large_groups, salted_lookup
@@ -40,24 +40,19 @@ SEGMENT_BITS = 2
 # A cell is crowded if it is the home of more than about this many different fingerprints.
 CROWDED_CELL = 200
 
-# A to Z become lower case, and all ASCII white space a blank.
-_FOLDED = np.frombuffer(bytes.maketrans(b"\t\n\v\f\r", b"     ").lower(), np.uint8)
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
 def fingerprint_texts(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The fingerprint of each text: the bits that are set in over half of its shingles' hashes."""
     words = Words(texts)
-    word_or_blank = words.in_word.copy()
-    word_or_blank[words.ends] = True
-    spaced = _FOLDED[words.data[word_or_blank]]
-    places = bounds_of(words.ends - words.starts + 1)
-
+    spaced, places = words.single_spaced()
     first = np.arange(len(words))
     stop = np.minimum(first + shingle_words, words.bounds[1:][words.text])
     counted = (stop - first == shingle_words) | (first == words.bounds[words.text])
     starts, ends, text = places[:-1][counted], places[stop[counted]] - 1, words.text[counted]
-    hashes = hash_ranges(spaced, starts, ends, xxhash.xxh64_intdigest, HASH_SEED)
+    hashes = hash_ranges(_LOWER_CASE[spaced], starts, ends, xxhash.xxh64_intdigest, HASH_SEED)
 
     tally = partial(np.bincount, minlength=256 * len(texts))
     hash_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T

@@ -1,10 +1,11 @@
 """Removing passages that repeat across documents, by content-defined chunking.
 
-A gear hash rolls over the text. A chunk ends at every line end, and after each word whose hash is
-the lowest among some ``window_words`` consecutive words. Only nearby bytes decide a cut, so an
-insertion moves the cuts around it and no others; and unlike a bit mask, this rule bounds a chunk's
-length. Chunks of a few words are equal by chance too often, so each is digested together with as
-many of the next ones as make a span of telling length. Spans are deduplicated by that digest.
+A gear hash rolls over the text, with every run of white space as one blank. A chunk ends after each
+word whose hash is the lowest among some ``window_words`` consecutive words. Only nearby bytes
+decide a cut, so an insertion moves the cuts around it and no others; and unlike a bit mask, this
+rule bounds a chunk's length. Chunks of a few words are equal by chance too often, so each is
+digested together with as many of the next ones as make a span of telling length. Spans are
+deduplicated by that digest, which finds a passage again however it is wrapped or indented.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ _GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) for value in range(256)
 
 
 class Spans(NamedTuple):
-    """Runs of whole chunks: the first word of each, the word after its last, and its digest."""
+    """Runs of chunks: the first word of each, the word after its last, and its digest."""
 
     first: np.ndarray
     stop: np.ndarray
@@ -62,36 +63,39 @@ class Chunking:
         """The least of a passage that lies between cuts which its surroundings cannot move."""
         return self.passage_words - 2 * (self.window_words - 1) - GEAR_BYTES // 2
 
-    def cuts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The bounds of all chunks among the words, and those of them that are line ends."""
-        lowest = gear_hashes(words.data)[words.ends - 1].astype(np.uint64) << 32
-        lowest |= np.arange(len(words), dtype=np.uint64)
+    def cuts(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """The bounds of all chunks among the words, given the hash at the end of each word."""
+        lowest = hashes.astype(np.uint64) << 32 | np.arange(len(words), dtype=np.uint64)
         covered = 1
         while covered < self.window_words:
             more = min(covered, self.window_words - covered)
             lowest, covered = np.minimum(lowest[:-more], lowest[more:]), covered + more
         in_one_text = words.text[: len(lowest)] == words.text[covered - 1 :]
 
-        line_ends = np.unique(np.searchsorted(words.starts, words.line_bounds()))
         is_cut = np.zeros(len(words) + 1, bool)
-        is_cut[line_ends] = True
+        is_cut[words.bounds] = True
         is_cut[lowest[in_one_text].astype(np.uint32) + 1] = True
-        return np.flatnonzero(is_cut), line_ends
+        return np.flatnonzero(is_cut)
 
     def spans(self, words: Words) -> Spans:
-        """The shortest span from each cut onwards, and the shortest back from each line end."""
-        cuts, line_ends = self.cuts(words)
-        onward = cuts.take(np.searchsorted(cuts, cuts + self.span_words), mode="clip")
+        """The shortest span from each cut to a later one, and between line ends and cuts.
+
+        Those at line ends let a passage of whole lines go with its first and last few words.
+        """
+        spaced, places = words.single_spaced()
+        text_starts = places[words.bounds[words.text]]
+        cuts = self.cuts(words, _gear_hashes_between(spaced, text_starts, places[1:] - 1))
+        line_ends = np.unique(np.searchsorted(words.starts, words.line_bounds()))
+        origins = np.append(cuts, np.setdiff1d(line_ends, cuts, assume_unique=True))
+        onward = cuts.take(np.searchsorted(cuts, origins + self.span_words), mode="clip")
         back = cuts.take(
             np.searchsorted(cuts, line_ends - self.span_words, "right") - 1, mode="clip"
         )
-        is_new = onward[np.searchsorted(cuts, back)] != line_ends
-        first, stop = np.append(cuts, back[is_new]), np.append(onward, line_ends[is_new])
+        first, stop = np.append(origins, back), np.append(onward, line_ends)
         valid = np.flatnonzero(stop - first >= self.span_words)
         valid = valid[words.text[first[valid]] == words.text[stop[valid] - 1]]
         first, stop = first[valid], stop[valid]
-        starts, ends = words.starts[first], words.ends[stop - 1]
-        digests = hash_ranges(words.data, starts, ends, xxhash.xxh3_64_intdigest)
+        digests = hash_ranges(spaced, places[first], places[stop], xxhash.xxh3_64_intdigest)
         return Spans(first, stop, digests.view(np.int64))
 
 
@@ -104,6 +108,13 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _gear_hashes_between(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each range of bytes by itself, without what lingers of the bytes before it."""
+    rolled = np.append(np.uint32(0), gear_hashes(data))
+    shifts = GEAR_SHIFT * np.minimum(ends - starts, GEAR_BYTES).astype(np.uint32)
+    return rolled[ends] - (rolled[starts] << shifts)
+
+
 def _digest_rows(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
     """A row per document and digest; ``beaten`` if an earlier document of this slice has it."""
     words = Words(batch["text"])
@@ -216,10 +227,11 @@ def _edited(docs: DataFrame, chunking: Chunking) -> DataFrame:
 def repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """For every row: doc_id, the ``text`` that is left, removed_words and removed_ranges.
 
-    A span stays in the document with the smallest id that has it, however often it occurs there,
-    and goes from all others. A passage of whole lines goes whole. Of one inside a line, the few
-    words before its first cut and after its last may stay. Words are never split. The ranges are
-    UTF-8 offsets in the original text, from 0 and without the end.
+    Passages are equal if their words are. A span stays in the document with the smallest id that
+    has it, however often it occurs there, and goes from all others. A passage of whole lines goes
+    whole. Of one inside a line, the few words before its first cut and after its last may stay.
+    Words are never split. The ranges are UTF-8 offsets in the original text, from 0 and without
+    the end. The order and partitioning of the rows make no difference.
 
     Null, empty and short texts stay as they are; a text that was all repeats becomes empty. A null
     id comes after all others; of different texts under one id, a hash decides. Rows that repeat

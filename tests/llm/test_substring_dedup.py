@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,22 @@ def test_an_insertion_changes_only_the_spans_around_it():
     assert digests("another text first", text)[1] == before
 
 
+def test_spans_do_not_depend_on_the_text_before():
+    texts = [f"A b {seed % 10} {prose(seed, 60)}" for seed in range(100)]
+    assert digests(*texts) == [digests(text)[0] for text in texts]
+
+
+def test_a_passage_is_found_however_it_is_spaced():
+    draw = random.Random(0)
+    for seed in range(100):
+        passage = prose(seed, CHUNKING.passage_words).split()
+        spellings = (
+            "".join(word + draw.choice([" ", "  ", "\t", "\n", "\r\n"]) for word in passage)
+            for _ in range(2)
+        )
+        assert set.intersection(*digests(*spellings))
+
+
 def test_a_passage_of_the_stated_length_is_found_in_any_surroundings():
     draw = random.Random(0)
     for seed in range(300):
@@ -95,6 +112,7 @@ def test_shared_lines_go_whole_and_stay_in_their_first_document(spark):
         (f" {passage}\n", ""),
         (f"e\n{passage}\nf\n{passage}\ng", "e\nf\ng"),
         (f"h\n{short}\ni", f"h\n{short}\ni"),
+        (f"j\n{textwrap.fill(passage, 30, subsequent_indent='  ')}\nk", "j\nk"),
         *((f"copy{n}\n{passage}", f"copy{n}") for n in range(200)),
     ]
     docs = documents(spark, reversed([(i, text) for i, (text, _) in enumerate(edits)]))
