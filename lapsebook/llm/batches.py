@@ -21,6 +21,10 @@ from lapsebook.sources.files import TemporaryFolder
 from lapsebook.sources.scratch import shared_folder
 
 SLICE_BYTES = 2 << 20
+
+# For code that passes over every byte many times, with working arrays of twenty times the text.
+SMALL_SLICE_BYTES = 512 << 10
+
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()

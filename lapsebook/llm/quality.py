@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsebook.llm.batches import (
+    SMALL_SLICE_BYTES,
     Words,
     bounds_of,
     byte_runs,
@@ -203,8 +204,9 @@ def train_line_model(
         .agg(F.min("quality").alias("quality"))
     )
     carried = ["quality", F.xxhash64("text").alias("lot")]
+    schema = "features array<double>, digests array<long>"
     rows = (
-        map_texts(sample, _training_rows, "features array<double>, digests array<long>", carried)
+        map_texts(sample, _training_rows, schema, carried, slice_bytes=SMALL_SLICE_BYTES)
         .where(F.size("digests").between(1, max_lines))
         .orderBy("lot")
         .limit(max_documents)
@@ -235,7 +237,10 @@ def assess_quality(
     fails. Rows are independent of each other, so null and repeated ids pass through.
     """
     return map_texts(
-        docs, lambda texts: assess_texts(texts, model, min_content_share).values(), _REPORT_SCHEMA
+        docs,
+        lambda texts: assess_texts(texts, model, min_content_share).values(),
+        _REPORT_SCHEMA,
+        slice_bytes=SMALL_SLICE_BYTES,
     )
 
 
@@ -248,7 +253,7 @@ def drop_low_quality(
     @F.arrow_udf("boolean")
     def is_kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(texts):
+            for part in slices(texts, SMALL_SLICE_BYTES):
                 yield pa.array(assess_texts(texts[part], model, min_content_share)["kept"])
 
     return docs.where(is_kept(plain_text()))

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsebook.llm.batches import Words, hash_ranges, map_texts
+from lapsebook.llm.batches import SMALL_SLICE_BYTES, Words, hash_ranges, map_texts
 from lapsebook.llm.components import connected_components
 from lapsebook.llm.groups import document_key, with_leader, without
 from lapsebook.operators.skew import large_groups, salted_lookup
@@ -152,7 +152,8 @@ def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
     compute = partial(fingerprint_texts, shingle_words=shingle_words)
-    rows = map_texts(docs, compute, "fingerprint long", [document_key().alias("key")])
+    key = document_key().alias("key")
+    rows = map_texts(docs, compute, "fingerprint long", [key], slice_bytes=SMALL_SLICE_BYTES)
     rows = materialize(rows, "fingerprints")
     labels = connected_components(fingerprint_links(rows, max_distance))
     labelled = salted_lookup(rows, labels.toDF("fingerprint", "label"), "fingerprint", "key")
