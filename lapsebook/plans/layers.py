@@ -117,11 +117,3 @@ def derived_from_usage(tables: dict[str, DataFrame], settings: Settings) -> dict
     tables = tables | {BURN_CURVES: materialize(_burn_curves(tables, settings), BURN_CURVES)}
     mart = _mart_of(attach_students(usage, tables[STAGED_STUDENTS]), tables, settings)
     return tables | {DAILY_PROGRESS: daily_progress(usage, settings), MART: mart}
-
-
-def unpublished_tables(sources: Sources, settings: Settings) -> dict[str, DataFrame]:
-    """The whole chain in scratch space."""
-    tables = source_tables(sources)
-    for name in (PAYMENT_CYCLES, LESSON_CYCLES, CYCLE_USAGE):
-        tables[name] = materialize(STORED_MODELS[name].build(tables, settings), name)
-    return derived_from_usage(tables, settings)

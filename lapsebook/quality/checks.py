@@ -93,9 +93,11 @@ class Check:
         return self.rule(tables, settings)
 
     def as_tally(self, tables: Tables, settings: Settings) -> Tally | None:
+        if self.tally:
+            return self.tally(tables, settings)
         if isinstance(self.rule, str):
             return Tally((Evidence(self.model, self.rule),), "n")
-        return self.tally(tables, settings) if self.tally else None
+        return None
 
 
 def not_null(model: str, column: str, severity: str = WARN) -> Check:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 from itertools import starmap
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,19 +15,38 @@ from lapsebook.frames import union_all
 from lapsebook.functions.amounts import to_hours
 from lapsebook.operators.assignment import count_covering_cycles
 from lapsebook.operators.running import cycle_totals
-from lapsebook.operators.usage import booked_hours
+from lapsebook.operators.usage import attach_booked, booked_hours
 from lapsebook.plans import layers
 from lapsebook.plans.models import Models
 from lapsebook.quality import checks, rules
 from lapsebook.quality.quarantine import repeat_rows
+from lapsebook.quality.tallies import Evidence, Tally
 from lapsebook.session import run_concurrently
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.scratch import materialize, scratch_scope
-from lapsebook.sources.tables import Locations, read_sources
+from lapsebook.sources.tables import Locations
 
 # A row is identified by the first of these that its table has.
 RECORD_IDS = ("lesson_id", "payment_id", "student_id")
 
+ASSIGNMENT_COUNTS = "assignment_counts"
+
+# The checks of the assignments, by name and column, restated over tables that have at most a row
+# per booking or payment. The assignments themselves multiply where cycles overlap.
+_ASSIGNMENT_TALLIES = {
+    ("unique", "lesson_id"): Tally(
+        (Evidence(ASSIGNMENT_COUNTS, "lesson_id IS NOT NULL", id="lesson_id", n="n_rows"),),
+        "int(n > 1)",
+    ),
+    ("not_null", "lesson_id"): Tally(
+        (Evidence(ASSIGNMENT_COUNTS, "lesson_id IS NULL", n="n_rows"),), "n"
+    ),
+    ("not_null", "payment_id"): Tally((Evidence(ASSIGNMENT_COUNTS, "is_orphan", n="n_rows"),), "n"),
+    ("no_overbooking", None): Tally(
+        (Evidence(layers.CYCLE_USAGE, "total_hours_booked > plan_hours"),), "n"
+    ),
+}
+
 
 def _record_id(rows: DataFrame) -> str:
     column = next((name for name in RECORD_IDS if name in rows.columns), "NULL")
@@ -50,10 +72,18 @@ def _offending_values(found: Mapping[checks.Check, DataFrame], value_column: str
     )
 
 
+def _booked_with_total(models: Models) -> DataFrame:
+    """``booked`` and ``total_hours_booked`` of the payments with a booking that states hours."""
+    days = models.settings.cycle_days
+    booked = booked_hours(models.payments, models.lessons.where("hours_booked IS NOT NULL"), days)
+    return booked.withColumn("total_hours_booked", to_hours(F.col("booked")[days]))
+
+
 def _tables_without_assignments(models: Models) -> dict[str, DataFrame]:
     """Every table but the list of assignments, with cycle usage computed and stored once."""
-    usage = materialize(models.with_booked(models.payment_cycles), "usage")
-    tables = {layers.PAYMENT_CYCLES: usage.drop("booked"), layers.CYCLE_USAGE: usage}
+    cycles, days = models.payment_cycles, models.settings.cycle_days
+    usage = materialize(attach_booked(cycles, _booked_with_total(models), days), "usage")
+    tables = {layers.PAYMENT_CYCLES: usage.select(*cycles.columns), layers.CYCLE_USAGE: usage}
     return layers.derived_from_usage(layers.source_tables(models.sources) | tables, models.settings)
 
 
@@ -67,13 +97,30 @@ def _assignment_counts(models: Models) -> DataFrame:
     )
 
 
+def _without_pairs(check: checks.Check) -> checks.Check:
+    if check.model != layers.LESSON_CYCLES:
+        return check
+    return replace(check, tally=lambda *_: _ASSIGNMENT_TALLIES[check.name, check.column])
+
+
 @scratch_scope()
 def quality_report(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build every model without publishing it, and report the outcome of every check."""
-    tables = layers.unpublished_tables(read_sources(spark, data), settings)
-    return checks.report(spark, checks.count_failures(spark, tables, settings))
+    """Report the outcome of every check on the sources and models, without publishing any.
+
+    The assignments of bookings to cycles are counted, not listed, so that the work stays in
+    proportion however many of an account's cycles overlap.
+    """
+    models = Models.load(spark, data, settings)
+    steps = [
+        partial(_tables_without_assignments, models),
+        lambda: materialize(_assignment_counts(models), ASSIGNMENT_COUNTS),
+    ]
+    tables, counts = run_concurrently(spark, call, steps)
+    tables[ASSIGNMENT_COUNTS] = counts
+    restated = [_without_pairs(check) for check in checks.CHECKS]
+    return checks.report(spark, checks.count_failures(spark, tables, settings, restated))
 
 
 def check_unique(spark: SparkSession, data: Locations, settings: Settings = DEFAULTS) -> DataFrame:
@@ -155,10 +202,7 @@ def check_no_overbooking(
     It goes by cycle usage, which unlike the list of assignments stays small when cycles overlap.
     """
     models = Models.load(spark, data, settings)
-    lessons = models.lessons.where("hours_booked IS NOT NULL")
-    total = to_hours(F.col("booked")[settings.cycle_days]).alias("total_hours_booked")
-    totals = booked_hours(models.payments, lessons, settings.cycle_days).select("payment_id", total)
-    return rules.overbooked_payments(totals, models.payments)
+    return rules.overbooked_payments(_booked_with_total(models).drop("booked"), models.payments)
 
 
 def check_breakage_not_negative(

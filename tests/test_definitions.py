@@ -47,6 +47,7 @@ def test_query_on_delivered_tables(spark, small, name):
     [
         "int_cycle_daily_progress",
         "check_no_overbooking",
+        "quality_report",
         "hours_per_payment",
         "previous_cycle_end",
         "renewal_by_usage",

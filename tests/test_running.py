@@ -10,6 +10,7 @@ import numpy as np
 
 from lapsebook import Models
 from lapsebook.operators import running
+from lapsebook.quality.queries import quality_report
 from tests.support import bag, write_tables
 
 MINUTES_PER_CYCLE = 28 * 24 * 60
@@ -44,3 +45,18 @@ def test_thousands_of_overlapping_cycles_of_one_account(spark, tmp_path, monkeyp
     assert 1000 < len(alerts) < len(totals) < 3000
     assert bag(running.cycle_totals(models.intervals, models.lessons)) == totals
     assert bag(running.first_overbooking(models.intervals, models.lessons)) == alerts
+
+
+def test_the_report_counts_a_billion_assignments_without_listing_them(spark, tmp_path):
+    start = datetime(2026, 1, 1)
+    payments = [(i, 7, str(start + timedelta(seconds=i)), "4", "1") for i in range(20_000)]
+    times = [str(start + timedelta(days=1, seconds=i)) for i in range(50_000)]
+    lessons = [(None, 7, at, "1") for at in times] + [(1, 7, times[0], "1"), (2, 8, times[0], "1")]
+    data = write_tables(tmp_path, {"raw_payments": payments, "raw_lessons": lessons})
+    report = quality_report(spark, data).where("model = 'int_lesson_cycles'")
+    assert set(bag(report.select("check_name", "column_name", "failures"))) == {
+        ("unique", "lesson_id", 1),
+        ("not_null", "lesson_id", 10**9),
+        ("not_null", "payment_id", 1),
+        ("no_overbooking", None, 20_000),
+    }
