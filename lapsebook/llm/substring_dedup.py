@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsebook.frames import compute_once
 from lapsebook.llm.batches import (
     Words,
     bounds_of,
@@ -220,6 +221,7 @@ def _edited(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return (
         rows.join(_repeated_digests(docs, chunking), "key", "left")
         .withColumn("edit", edit)
+        .transform(compute_once, "edit")
         .select(F.col("row").withField("text", text).alias("row"), "edit")
     )
 

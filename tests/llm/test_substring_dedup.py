@@ -125,3 +125,8 @@ def test_odd_texts_stay_and_emptied_documents_go(spark):
     docs = with_clashes(documents(spark, [*texts, *ODD_ROWS]), "digest", "removed_words")
     kept = with_clashes(documents(spark, [*texts, *ODD_ROWS[1:-1]]), "digest", "removed_words")
     assert bag(drop_repeated_passages(docs)) == bag(kept)
+
+
+def test_dropping_emptied_documents_does_not_cut_the_texts_twice(spark, capsys):
+    drop_repeated_passages(documents(spark, ODD_ROWS)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
