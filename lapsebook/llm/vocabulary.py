@@ -21,6 +21,9 @@ WordEncoder = Callable[[pa.Array], pa.Array | Sequence[bytes]]
 MAX_CACHE_BYTES = 32 << 20
 MAX_CACHED_WORD_BYTES = 64
 
+# An encoder holds several hundred bytes for each word, so new words reach it in portions.
+WORDS_PER_CALL = 2048
+
 # First bytes of characters that cannot be white space. All Unicode spaces beyond ASCII start with
 # C2, E1, E2 or E3.
 _NEVER_SPACE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
@@ -34,6 +37,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+def _encoded_in_portions(words: pa.Array, encode_words: WordEncoder) -> pa.Array:
+    portions = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
+    return pa.chunked_array(map(encode_words, portions), pa.large_binary()).combine_chunks()
+
+
 class WordCache:
     """Tokenises texts word by word and remembers the ids of a bounded number of words.
 
@@ -66,7 +74,7 @@ class WordCache:
         is_new = np.ones(len(words), bool)
         is_new[place.drop_null()] = False
         new_words = words.filter(is_new)
-        new_ids = pa.array(encode_words(new_words.cast(pa.large_string())), pa.large_binary())
+        new_ids = _encoded_in_portions(new_words.cast(pa.large_string()), encode_words)
         ids = pa.concat_arrays([self._known["ids"].filter(place.is_valid()), new_ids])
 
         new = pa.record_batch([new_words, new_ids], self._known.schema)
