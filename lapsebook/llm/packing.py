@@ -172,10 +172,11 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a doc_id, a piece and a length.
 
-    A full piece is a sequence by itself, with a negative id, and is not shuffled. The others are
-    dealt to lanes and arrive there in the order of a hash, so ties and retries change nothing. Each
-    goes into the open bin that it fills best. If it fits none and ``open_bins`` are open, the
-    fullest is closed. Repeated rows are all packed; a length outside 1 to ``capacity`` is an error.
+    A full piece is a sequence by itself and is not shuffled; its id is negative and follows from
+    its place in the input. The others are dealt to lanes and arrive there in the order of a hash,
+    so ties, retries and partitioning change nothing. Each goes into the open bin that it fills
+    best. If it fits none and ``open_bins`` are open, the fullest is closed. Repeated rows are all
+    packed; a length outside 1 to ``capacity`` is an error.
     """
     if min(capacity, open_bins, lane_pieces) < 1:
         raise ValueError("capacity, open_bins and lane_pieces must be at least 1")

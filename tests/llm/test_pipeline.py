@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lapsebook.llm import queries
@@ -80,6 +82,33 @@ def test_tables_that_are_empty_or_hold_only_nulls(spark, small, tmp_path, n_rows
     assert found == [n_rows] * len(QUERIES) + [0]
 
 
+@pytest.fixture(scope="module")
+def reordered(medium, tmp_path_factory) -> str:
+    """The same rows in another order, dealt over several files."""
+    folder = tmp_path_factory.mktemp("reordered")
+    for table in ("documents", "pages", "labels"):
+        rows = pq.read_table(f"{medium}/{table}.parquet")
+        order = np.random.default_rng(0).permutation(len(rows))
+        (folder / f"{table}.parquet").mkdir()
+        for part in range(5):
+            pq.write_table(rows.take(order[part::5]), folder / f"{table}.parquet/{part}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_the_order_and_files_of_the_rows_change_no_result(spark, medium, reordered, query):
+    def rows_of(data: str) -> Counter:
+        rows = query(spark, data)
+        if query is queries.packed_sequences:
+            # A full piece is a sequence by itself, and its negative id is only a label.
+            rows = rows.withColumn("sequence_id", F.expr("greatest(sequence_id, -1)"))
+        return Counter(map(repr, rows.collect()))
+
+    first, second = run_concurrently(spark, rows_of, [medium, reordered])
+    assert first.total() == second.total() > 0
+    assert (first - second).total() == 0
+
+
 def test_slices_cover_all_rows_and_stay_small():
     texts = pa.array(["aaaa", "", "bbbb", "c" * 50, "dd", None, "e"])
     assert [texts[part].to_pylist() for part in slices(texts, 8)] == [
