@@ -221,7 +221,6 @@ def _edited(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return (
         rows.join(_repeated_digests(docs, chunking), "key", "left")
         .withColumn("edit", edit)
-        .transform(compute_once, "edit")
         .select(F.col("row").withField("text", text).alias("row"), "edit")
     )
 
@@ -246,5 +245,6 @@ def repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataF
 
 def drop_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """The rows with the text that ``repeated_passages`` leaves, less those that it empties."""
-    edited = _edited(docs, chunking)
-    return edited.where("edit.removed_words = 0 OR edit.text <> ''").select("row.*")
+    stays = F.expr("edit.removed_words = 0 OR edit.text <> '' AS stays")
+    edited = _edited(docs, chunking).select("row", stays)
+    return compute_once(edited, "stays").where("stays").select("row.*")
