@@ -111,8 +111,10 @@ def _range_join(
     from_left = _visits(left, (max_distance + 1) // 2, segment_bits).toDF("a", "home_a", "cell")
     from_right = _visits(right, max_distance // 2, segment_bits).toDF("b", "home_b", "cell")
     way = _distance("home_a", "cell") + _distance("cell", "home_b")
+    # Spark takes the visits to be as small as the points they come from, and would broadcast them.
+    meetings = from_left.join(from_right.hint("merge"), "cell")
     # Only a cell on a shortest way between two points counts, so that they do not meet in dozens.
-    candidates = from_left.join(from_right, "cell").where(way == _distance("home_a", "home_b"))
+    candidates = meetings.where(way == _distance("home_a", "home_b"))
     return candidates.where(_distance("a", "b") <= max_distance).select("a", "b")
 
 

@@ -14,7 +14,7 @@ from lapsebook.llm.components import connected_components
 from lapsebook.llm.queries import near_duplicate_components
 from lapsebook.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, frame, prose, stored, with_clashes
-from tests.support import bag
+from tests.support import bag, session_conf
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -92,3 +92,13 @@ def test_one_row_of_each_component_stays_whatever_the_ids_and_columns(spark):
         documents(spark, [ODD_ROWS[i] for i in (3, 4, 5, 7)]), "fingerprint", "kept"
     )
     assert bag(drop_near_duplicates(docs)) == bag(kept)
+
+
+@pytest.mark.parametrize("crowded_cell", [1, 200])
+def test_visits_are_not_broadcast_however_small_the_points(spark, capsys, crowded_cell):
+    given = spark.range(500).selectExpr("id AS fingerprint")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        fingerprint_links(given, crowded_cell=crowded_cell).explain()
+    on_cells = [line for line in capsys.readouterr().out.splitlines() if "Join [cell#" in line]
+    assert on_cells
+    assert all("SortMergeJoin" in line for line in on_cells)
