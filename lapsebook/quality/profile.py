@@ -2,39 +2,67 @@
 
 from __future__ import annotations
 
-from itertools import starmap
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsebook.frames import union_all
+from lapsebook.frames import literal_rows, union_all
+from lapsebook.operators.skew import large_groups, spread_by
 from lapsebook.operators.staging import staged_values
+from lapsebook.session import run_concurrently
 from lapsebook.sources.schemas import ID, Field, Source
+from lapsebook.sources.scratch import materialize, scratch_scope
 from lapsebook.sources.tables import Locations, read_sources
 
+PROFILE_SCHEMA = (
+    "source_name string, column_name string, n_rows bigint, n_null bigint, n_unreadable bigint,"
+    " n_distinct bigint, max_length bigint"
+)
+
+# A value in more than about this many rows is shuffled once, not with each of them.
+COMMON_VALUE_ROWS = 50_000
 
-def _column_profile(field: Field) -> str:
-    length, value = f"{field.raw}_length", f"{field.raw}_value"
-    return (
-        f"struct('{field.raw}' AS column_name, count(*) AS n_rows,"
-        f" count(*) - count({length}) AS n_null,"
-        f" count({length}) - count({value}) AS n_unreadable,"
-        f" count(DISTINCT {value}) AS n_distinct,"
-        f" CAST({'NULL' if field.sql_type == ID else f'max({length})'} AS bigint) AS max_length)"
-    )
 
+def distinct_values(rows: DataFrame, column: str, n_values: int) -> DataFrame:
+    """Each of a column's about ``n_values`` non-null values once, found in bounded tasks."""
+    values = rows.select(column).dropna()
+    if n_values <= COMMON_VALUE_ROWS:
+        return values.distinct()
+    common = large_groups(values, [column], COMMON_VALUE_ROWS)
+    if common is not None:
+        values = values.join(common, column, "left_anti").union(common)
+    return spread_by(values, n_values, column).distinct()
 
+
+@scratch_scope()
 def profile(source: Source, raw: DataFrame) -> DataFrame:
     """One row per column, from one scan. Distinct values are counted exactly, after staging."""
-    measured = raw.selectExpr(
+    spark = raw.sparkSession
+    measures = raw.selectExpr(
         *(f"length(CAST({column} AS string)) AS {column}_length" for column in source.raw_columns),
         *(f"{value} AS {field.raw}_value" for field, value in staged_values(raw, source).items()),
     )
-    profiles = ", ".join(_column_profile(field) for field in source.fields)
-    return measured.selectExpr(f"array({profiles}) AS profiles").selectExpr(
-        f"'{source.name}' AS source_name", "inline(profiles)"
+    measured = materialize(measures, "measured")
+    summaries = (
+        f"struct(count(*), count({name}_length), count({name}_value), max({name}_length)) AS {name}"
+        for name in source.raw_columns
     )
+    summary = measured.selectExpr(*summaries).first()
+
+    def describe(field: Field) -> dict:
+        n_rows, n_delivered, n_readable, max_length = summary[field.raw]
+        return {
+            "source_name": source.name,
+            "column_name": field.raw,
+            "n_rows": n_rows,
+            "n_null": n_rows - n_delivered,
+            "n_unreadable": n_delivered - n_readable,
+            "n_distinct": distinct_values(measured, f"{field.raw}_value", n_readable).count(),
+            "max_length": None if field.sql_type == ID else max_length,
+        }
+
+    return literal_rows(spark, run_concurrently(spark, describe, source.fields), PROFILE_SCHEMA)
 
 
 def source_profile(spark: SparkSession, data: Locations) -> DataFrame:
     """Nulls, unreadable values, distinct values and the longest text of every source column."""
-    return union_all(starmap(profile, read_sources(spark, data).items()))
+    sources = read_sources(spark, data).items()
+    return union_all(run_concurrently(spark, lambda each: profile(*each), sources))
