@@ -60,3 +60,20 @@ def test_the_report_counts_a_billion_assignments_without_listing_them(spark, tmp
         ("not_null", "payment_id", 1),
         ("no_overbooking", None, 20_000),
     }
+
+
+def test_only_cycles_whose_positive_hours_pass_the_plan_are_searched(spark, tmp_path):
+    payments = [(student, student, "2026-01-01", "4", "1") for student in (1, 2, 3)]
+    hours = {1: ["2", "2"], 2: ["5", "-3"], 3: ["-3", "5"]}
+    lessons = [
+        (None, student, f"2026-01-0{day}", booked)
+        for student, own in hours.items()
+        for day, booked in enumerate(own, start=2)
+    ]
+    data = write_tables(tmp_path, {"raw_payments": payments, "raw_lessons": lessons})
+    models = Models.load(spark, data)
+    suspects, nearby = running.at_risk(models.intervals, models.lessons, 28)
+    assert bag(suspects.select("payment_id")) == {(2,): 1, (3,): 1}
+    assert bag(nearby.select("student_id")) == {(2,): 2, (3,): 2}
+    alerts = running.first_overbooking(suspects, nearby)
+    assert bag(alerts) == {(2, 2, 4, datetime(2026, 1, 2), 5, 2): 1}
