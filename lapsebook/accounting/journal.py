@@ -12,9 +12,11 @@ from lapsebook.frames import union_all
 from lapsebook.functions.amounts import COMMISSION, to_hours
 from lapsebook.operators.mart import commission_on, settle
 from lapsebook.operators.progress import calendar_days
+from lapsebook.operators.skew import spread_by
+from lapsebook.operators.staging import staged_values
 from lapsebook.plans.models import Models
 from lapsebook.settings import DEFAULTS, Settings
-from lapsebook.sources.schemas import LESSONS, PAYMENTS
+from lapsebook.sources.schemas import LESSONS, PAYMENTS, Source
 from lapsebook.sources.scratch import materialize, scratch_folder, scratch_scope
 from lapsebook.sources.stored import StoredTable
 from lapsebook.sources.tables import Locations, read_sources, read_table
@@ -53,12 +55,37 @@ def earned_amounts(models: Models) -> DataFrame:
     )
 
 
-def _difference(earned: DataFrame, posted: DataFrame, *keys: str) -> DataFrame:
-    both = union_all([earned, posted.withColumn("amount_usd", -F.col("amount_usd"))])
-    totals = both.groupBy(*keys).agg(F.sum("amount_usd").cast(COMMISSION).alias("amount_usd"))
+def _less(earned: DataFrame, posted: DataFrame) -> DataFrame:
+    return union_all([earned, posted.withColumn("amount_usd", -F.col("amount_usd"))])
+
+
+def _balances(amounts: DataFrame, *keys: str) -> DataFrame:
+    totals = amounts.groupBy(*keys).agg(F.sum("amount_usd").cast(COMMISSION).alias("amount_usd"))
     return totals.where("amount_usd <> 0")
 
 
+def unposted(earned: DataFrame, posted: DataFrame) -> DataFrame:
+    """What is earned less what is posted, entry by entry. Both should be stored."""
+    amounts = _less(earned, posted)
+    # A payment has few entries, and they compress far better when they travel together.
+    return _balances(spread_by(amounts, amounts.count(), "payment_id"), *ENTRY_KEY)
+
+
+def _has_distinct_ids(payments: DataFrame) -> bool:
+    """Whether no two payments share an id, so that no two of their entries have to be added up."""
+    return payments.groupBy("payment_id").count().where("count > 1").isEmpty()
+
+
+def _after_changes(raw: DataFrame, feed: DataFrame, source: Source) -> DataFrame:
+    """A source with its feed merged in. Values are read first, since text is larger to shuffle."""
+
+    def typed(rows: DataFrame) -> DataFrame:
+        values = staged_values(rows, source)
+        return rows.withColumns({field.raw: F.expr(value) for field, value in values.items()})
+
+    return apply_changes(typed(raw), typed(feed), source)
+
+
 class RevenueJournal:
     """A run posts what has been earned less what the journal already holds, in one step.
 
@@ -80,12 +107,16 @@ class RevenueJournal:
 
         with scratch_scope():
             earned, posted = materialize(earned_amounts(models), "earned"), self.read()
-            postings = _difference(earned, posted, *ENTRY_KEY).select(
-                F.lit(run_date).alias("run_date"), "*", is_late.alias("is_adjustment")
+            is_all_new = self._table.is_cleared and _has_distinct_ids(models.payments)
+            postings = (earned if is_all_new else unposted(earned, posted)).select(
+                F.lit(run_date).alias("run_date"),
+                *ENTRY_KEY,
+                "amount_usd",
+                is_late.alias("is_adjustment"),
             )
             draft = self._table.write(postings)
             books = posted.unionByName(draft.rows)
-            if gap := _difference(earned, books, "entry_type", "effective_date").first():
+            if gap := _balances(_less(earned, books), "entry_type", "effective_date").first():
                 raise RuntimeError(f"the journal would not balance: {gap}")
         latest_runs = [str(day) for day in (closed_until, run_date) if day]
         self._table.commit(draft, self._table.folders, latest_runs=latest_runs)
@@ -104,9 +135,8 @@ def revenue_journal(
     journal = RevenueJournal(spark, scratch_folder(spark, "revenue-journal"))
     sources = read_sources(spark, data)
     journal.post(Models(sources, settings))
-    merged = sources._replace(
-        payments=apply_changes(sources.payments, read_table(spark, data, PAYMENTS.feed), PAYMENTS),
-        lessons=apply_changes(sources.lessons, read_table(spark, data, LESSONS.feed), LESSONS),
-    )
+    payments = _after_changes(sources.payments, read_table(spark, data, PAYMENTS.feed), PAYMENTS)
+    lessons = _after_changes(sources.lessons, read_table(spark, data, LESSONS.feed), LESSONS)
+    merged = sources._replace(payments=materialize(payments, "payments"), lessons=lessons)
     journal.post(Models(merged, settings.on(max(until, settings.as_of))))
     return journal.read()
