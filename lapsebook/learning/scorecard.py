@@ -36,6 +36,9 @@ TOLERANCE = 1e-14
 # The weight, in payments, of the belief that a level does not change the odds.
 LOGISTIC_PRIOR_WEIGHT = 40.0
 
+# Effects are sent to the payments while they take about this much room at most.
+MAX_BROADCAST_BYTES = 8 << 20
+
 _EFFECTS_SCHEMA = "factor string, factor_value string, n_payments bigint, effect double"
 
 # The SQL expression of each factor, by name.
@@ -45,9 +48,12 @@ Factors = Mapping[str, str]
 Solver = Callable[..., LinearRegressionModel | LogisticRegressionModel]
 
 
+def _each_level(factors: Factors) -> list[str]:
+    return [f"'{name}=' || CAST({value} AS string)" for name, value in factors.items()]
+
+
 def _levels(factors: Factors) -> str:
-    levels = ", ".join(f"'{name}=' || CAST({value} AS string)" for name, value in factors.items())
-    return f"array_compact(array({levels}))"
+    return f"array_compact(array({', '.join(_each_level(factors))}))"
 
 
 def _encoded(cells: DataFrame, numbered: DataFrame, n_levels: int) -> DataFrame:
@@ -139,13 +145,30 @@ def fit_logistic(rows: DataFrame, factors: Factors, outcome: str) -> DataFrame:
     return _fit(cells.unionByName(imagined), solve)
 
 
+def _score_in_place(rows: DataFrame, factors: Factors, by_level: DataFrame) -> DataFrame:
+    """Add up the effects factor by factor, from a broadcast, without moving the payments."""
+    sent = F.broadcast(by_level.toDF("_level", "_effect"))
+    scored = rows.where("payment_id IS NOT NULL").withColumn("score", F.expr("double(NULL)"))
+    for level in [*_each_level(factors), f"'{INTERCEPT}'"]:
+        scored = (
+            scored.join(sent, F.expr(f"_level = ({level})"), "left")
+            .withColumn("score", F.expr("coalesce(score + _effect, score, _effect)"))
+            .drop("_level", "_effect")
+        )
+    return scored.select("payment_id", *scored.drop("payment_id").columns)
+
+
 def apply_effects(rows: DataFrame, factors: Factors, effects: DataFrame) -> DataFrame:
     """Add ``score``: the intercept plus the payment's effects. An unseen or null level has none.
 
-    A level may be shared by half of all payments, so levels are looked up in salted shares.
-    ``rows`` has one row per payment, and is read several times.
+    A small model is broadcast. In a large one, a level may still be shared by half of all payments,
+    so levels are looked up in salted shares. ``rows`` has one row per payment, and may be read
+    several times.
     """
-    own = f"explode(array_append({_levels(factors)}, '{INTERCEPT}')) AS level"
     by_level = effects.selectExpr("concat_ws('=', factor, factor_value) AS level", "effect")
+    (n_bytes,) = by_level.selectExpr("zeroifnull(sum(octet_length(level) + 64))").first()
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return _score_in_place(rows, factors, by_level)
+    own = f"explode(array_append({_levels(factors)}, '{INTERCEPT}')) AS level"
     found = salted_lookup(rows.selectExpr("payment_id", own), by_level, "level", "payment_id")
     return rows.join(found.groupBy("payment_id").agg(F.sum("effect").alias("score")), "payment_id")
