@@ -89,8 +89,10 @@ def _tables_without_assignments(models: Models) -> dict[str, DataFrame]:
 
 def _assignment_counts(models: Models) -> DataFrame:
     """Bookings with the ``n_rows`` they have among the assignments, found without making those."""
-    bookings = models.lessons.groupBy("student_id", "booked_at", "lesson_id").count()
     lengths, accounts = [models.settings.cycle_days], models.timelines
+    alike = ("student_id", "booked_at", "lesson_id")
+    each = models.lessons.selectExpr(*alike, "1L AS count")
+    bookings = accounts.merge_ties(each, lambda rows: rows.groupBy(*alike).count())
     covered = count_covering_cycles(bookings, models.payments, lengths, accounts, ["lesson_id"])
     return covered.selectExpr(
         "lesson_id", "n_cycles[0] = 0 AS is_orphan", "count * greatest(n_cycles[0], 1) AS n_rows"

@@ -95,3 +95,8 @@ def test_a_lookback_reaches_the_files_of_typed_bookings(spark, small, tmp_path,
     with session_conf(spark, {"spark.sql.maxMetadataStringLength": "500"}):
         plan = final_plan(QUERIES["burn_curves_lookback"](spark, data), capsys)
     assert "GreaterThanOrEqual(booking_ts,2026-01-17" in plan
+
+
+def test_ordinary_bookings_are_not_grouped_before_their_cycles_are_counted(spark, worked, capsys):
+    plan = final_plan(QUERIES["check_unique"](spark, worked), capsys)
+    assert not re.search(r"Aggregate\(keys=\[student_id#\w+, booked_at", plan)
