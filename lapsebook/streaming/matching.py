@@ -21,7 +21,7 @@ from lapsebook.session import run_concurrently
 from lapsebook.settings import DEFAULTS, Settings
 from lapsebook.sources.patched import PatchedTable
 from lapsebook.sources.schemas import LESSONS, PAYMENTS
-from lapsebook.sources.scratch import scratch_scope
+from lapsebook.sources.scratch import materialize, scratch_scope
 from lapsebook.streaming.job import StreamJob, is_pending
 from lapsebook.streaming.received import Reach, Received
 
@@ -82,18 +82,29 @@ class AssignLessons(TwoStreamJob):
         days = self.settings.cycle_days
         new_cycles = cycle_bounds(payments, days)
         all_cycles = cycle_bounds(self.payments.within(reach).unionByName(payments), days)
+        arrived = self._match(lessons, all_cycles)
         if is_pending(self._assigned, batch_id):
             adopted = lesson_cycles(self.lessons.within(reach), new_cycles, days, "inner")
-            arrived = lesson_cycles(lessons, all_cycles, days, "inner")
-            self._assigned.append(adopted.unionByName(arrived), batch_id=batch_id)
+            matched = arrived.where("is_matched").drop("is_matched")
+            self._assigned.append(adopted.unionByName(matched), batch_id=batch_id)
         if is_pending(self._waiting.table, batch_id):
             # Only a month in which a waiting booking has found its payment is written again.
             found = join_cycles(self._waiting.within(reach), new_cycles, days, "left_semi")
             months = Reach.of(found, "booked_at").months
             still = join_cycles(self._waiting.table.read(months), new_cycles, days, "left_anti")
-            newly = join_cycles(lessons, all_cycles, days, "left_anti")
+            newly = arrived.where("NOT is_matched").select(*lessons.columns)
             self._waiting.record(union_all([still, newly]), batch_id, replacing=months)
 
+    def _match(self, lessons: DataFrame, cycles: DataFrame) -> DataFrame:
+        """The assignments of some bookings and, from the same join, those left without one."""
+        intervals = cycles.selectExpr(
+            "payment_id", "student_id", "cycle_start", "cycle_end_exclusive"
+        )
+        pairs = join_cycles(lessons, intervals, self.settings.cycle_days, "left").selectExpr(
+            *lessons.columns, "payment_id", "cycle_start IS NOT NULL AS is_matched"
+        )
+        return materialize(pairs, "arrived").withColumn("booked_date", date_of("booked_at"))
+
     def result(self) -> DataFrame:
         orphans = self._waiting.read().withColumn("booked_date", date_of("booked_at"))
         return union_all([self._assigned.read(), orphans])

@@ -116,3 +116,18 @@ def test_a_job_refuses_to_resume_under_another_cycle_length(spark, tmp_path):
     AssignLessons(spark, str(tmp_path))
     with pytest.raises(ValueError, match="was started with"):
         AssignLessons(spark, str(tmp_path), Settings(cycle_days=30))
+
+
+def test_new_bookings_are_read_once_to_be_assigned_or_left_waiting(spark, worked, tmp_path):
+    models, reads = Models.load(spark, worked), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lessons = models.lessons.mapInArrow(counted, models.lessons.schema)
+    job = AssignLessons(spark, str(tmp_path))
+    job.update(models.payments, lessons, Reach([]), batch_id=0)
+    assert reads.value == models.lessons.count()
+    assert_matches_definition(job.result(), worked, "stream_lesson_cycles")
