@@ -26,7 +26,7 @@ def _choose_labels(links: DataFrame, seed: int) -> DataFrame:
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links that remain between different labels."""
     for end in "ab":
-        relabelled = links.join(labels.withColumnRenamed("node", end), end)
+        relabelled = links.join(labels.withColumnRenamed("node", end).hint("merge"), end)
         links = relabelled.drop(end).withColumnRenamed("label", end)
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where("a <> b").distinct()
@@ -39,6 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours and so shrinks the graph by a constant factor, even if it is one long chain. It runs
     until no link is left. Neighbours are only ever aggregated, and every join has a shuffle of its
     own on both sides, which lets adaptive execution split the rows of a node with many links.
+    None is a broadcast, since those of all passes would pile up in one process.
     """
     links = materialize(links.select("a", "b"), "links")
     passes: list[DataFrame] = []
@@ -48,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        later = labels.toDF("label", "final")
+        later = labels.toDF("label", "final").hint("merge")
         labels = earlier.join(later, "label", "left").select(
             "node", F.coalesce("final", "label").alias("label")
         )

@@ -47,4 +47,5 @@ def with_leader(rows: DataFrame, group: str, order: str, weight: str | None = No
     totals = shares.withColumns(
         {"leader": F.min("leader").over(whole), "group_size": F.sum("group_size").over(whole)}
     )
-    return salted.join(totals, [group, "salt"]).drop("salt")
+    # Both sides can be as long as ``rows``, however small its compressed files look.
+    return salted.join(totals.hint("merge"), [group, "salt"]).drop("salt")

@@ -157,8 +157,8 @@ def _verdicts(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFra
     key = document_key().alias("key")
     rows = map_texts(docs, compute, "fingerprint long", [key], slice_bytes=SMALL_SLICE_BYTES)
     rows = materialize(rows, "fingerprints")
-    labels = connected_components(fingerprint_links(rows, max_distance))
-    labelled = salted_lookup(rows, labels.toDF("fingerprint", "label"), "fingerprint", "key")
+    labels = connected_components(fingerprint_links(rows, max_distance)).toDF("fingerprint", "label")
+    labelled = salted_lookup(rows.hint("merge"), labels, "fingerprint", "key")
     labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
     return with_leader(materialize(labelled, "components"), "label", "key")
 

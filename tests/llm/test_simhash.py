@@ -10,9 +10,11 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from lapsebook.llm import components, simhash
 from lapsebook.llm.components import connected_components
 from lapsebook.llm.queries import near_duplicate_components
 from lapsebook.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
+from lapsebook.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, frame, prose, stored, with_clashes
 from tests.support import bag, session_conf
 
@@ -102,3 +104,19 @@ def test_visits_are_not_broadcast_however_small_the_points(spark, capsys, crowde
     on_cells = [line for line in capsys.readouterr().out.splitlines() if "Join [cell#" in line]
     assert on_cells
     assert all("SortMergeJoin" in line for line in on_cells)
+
+
+def test_no_step_broadcasts_documents_links_or_labels(spark, capsys, monkeypatch):
+    def explained(rows, label):
+        rows.explain()
+        return materialize(rows, label)
+
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "materialize", explained)
+    chain = frame(spark, list(pairwise(range(12))), a=pa.int64(), b=pa.int64())
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        near_duplicates(documents(spark, ODD_ROWS)).explain()
+        connected_components(chain).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    assert "BroadcastExchange" not in plans
