@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from lapsebook.functions.dates import date_text
+from datetime import date
+
+import pytest
+
+from lapsebook.functions.dates import date_text, recent_date_text
+from tests.support import session_conf
 
 
 def test_a_dates_text_is_that_of_a_cast_in_any_year(spark):
@@ -10,3 +15,11 @@ def test_a_dates_text_is_that_of_a_cast_in_any_year(spark):
         "date_from_unix_date(nullif(id, -800000)) AS day"
     )
     assert days.where(f"NOT ({date_text('day')} <=> CAST(day AS string))").count() == 0
+
+
+@pytest.mark.parametrize("zone", ["America/Sao_Paulo", "Pacific/Apia"])
+def test_a_listed_dates_text_is_that_of_a_cast_even_where_clocks_skip(spark, zone):
+    text = recent_date_text("day", date(2013, 4, 17))
+    with session_conf(spark, {"spark.sql.session.timeZone": zone}):
+        days = spark.range(20_000).selectExpr("date_from_unix_date(nullif(id, 0)) AS day")
+        assert days.where(f"NOT ({text} <=> CAST(day AS string))").count() == 0

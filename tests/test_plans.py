@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lapsebook import Models
+from lapsebook.quality.tallies import Evidence, _evidence_rows
 from lapsebook.queries import QUERIES
 from lapsebook.reports.dashboard import expiring_watchlist
 from lapsebook.sources.schemas import LESSONS, SOURCES
@@ -100,3 +101,16 @@ def test_a_lookback_reaches_the_files_of_typed_bookings(spark, small, tmp_path,
 def test_ordinary_bookings_are_not_grouped_before_their_cycles_are_counted(spark, worked, capsys):
     plan = final_plan(QUERIES["check_unique"](spark, worked), capsys)
     assert not re.search(r"Aggregate\(keys=\[student_id#\w+, booked_at", plan)
+
+
+def test_daily_keys_take_their_dates_from_a_list_that_is_made_once(spark, worked, capsys):
+    plan = final_plan(Models.load(spark, worked).daily_progress, capsys)
+    assert "[2026-04-17,2026-04-16," in plan
+
+
+def test_evidence_for_checks_is_gathered_without_a_struct_per_row(spark, capsys):
+    rows = spark.range(4).selectExpr("nullif(id, 3) AS value")
+    wanted = [(5, Evidence("t", "value > 1", id="value")), (8, Evidence("t", "value IS NULL"))]
+    evidence = _evidence_rows(rows, wanted)
+    assert "struct(" not in final_plan(evidence, capsys)
+    assert sorted(evidence.collect()) == [(5, 2, None, 1, 0, 0), (8, None, None, 1, 0, 0)]
