@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lapsebook import Models
+from lapsebook.quality.quarantine import sort_payments
 from lapsebook.quality.tallies import Evidence, _evidence_rows
 from lapsebook.queries import QUERIES
 from lapsebook.reports.dashboard import expiring_watchlist
@@ -114,3 +115,8 @@ def test_evidence_for_checks_is_gathered_without_a_struct_per_row(spark, capsys)
     evidence = _evidence_rows(rows, wanted)
     assert "struct(" not in final_plan(evidence, capsys)
     assert sorted(evidence.collect()) == [(5, 2, None, 1, 0, 0), (8, None, None, 1, 0, 0)]
+
+
+def test_rows_that_pass_the_quarantine_have_their_text_read_once(spark, worked, capsys):
+    kept = sort_payments(Models.load(spark, worked).sources.payments).kept
+    assert final_plan(kept, capsys).count("RLIKE(payment_ts") == 1
