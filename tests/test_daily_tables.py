@@ -4,10 +4,25 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 
+from lapsebook.operators import progress
+from lapsebook.plans import layers
+from lapsebook.settings import DEFAULTS
 from lapsebook.sources.stored import StoredTable
 from tests.support import bag
 
 
+def usage_of(spark, n_payments: int, start: str):
+    return spark.range(n_payments).selectExpr(
+        "id AS payment_id",
+        f"date_from_unix_date({start}) AS cycle_start_date",
+        "CAST(cycle_start_date AS timestamp_ntz) AS cycle_start",
+        "4S AS plan_hours",
+        "false AS is_renewal",
+        "true AS is_closed",
+        "array_repeat(0L, 29) AS booked",
+    )
+
+
 def test_ids_and_dates_keep_their_ranges_but_texts_and_wide_amounts_do_not(spark, tmp_path):
     rows = spark.range(0, 50, 1, 1).selectExpr(
         "id",
@@ -21,3 +36,11 @@ def test_ids_and_dates_keep_their_ranges_but_texts_and_wide_amounts_do_not(spark
     assert [group.column(place).is_stats_set for place in range(4)] == [True, True, False, False]
     for condition in ("true", "label IS NULL", "label IS NOT NULL", "label = '9'", "amount > 40"):
         assert bag(stored.where(condition)) == bag(rows.where(condition))
+
+
+def test_every_core_writes_the_same_number_of_portions(spark, monkeypatch):
+    monkeypatch.setattr(progress, "PAYMENTS_PER_PORTION", 100)
+    cores = spark.sparkContext.defaultParallelism
+    tables = {layers.CYCLE_USAGE: usage_of(spark, 100 * cores + 1, "id")}
+    days = layers.STORED_MODELS[layers.DAILY_PROGRESS].build(tables, DEFAULTS)
+    assert days.rdd.getNumPartitions() == 2 * cores
