@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from lapsebook import Models
+from lapsebook import Models, Settings
+from lapsebook.operators.usage import usage_from_assignments
 from lapsebook.quality.quarantine import sort_payments
 from lapsebook.quality.tallies import Evidence, _evidence_rows
 from lapsebook.queries import QUERIES
@@ -120,3 +121,12 @@ def test_evidence_for_checks_is_gathered_without_a_struct_per_row(spark, capsys)
 def test_rows_that_pass_the_quarantine_have_their_text_read_once(spark, worked, capsys):
     kept = sort_payments(Models.load(spark, worked).sources.payments).kept
     assert final_plan(kept, capsys).count("RLIKE(payment_ts") == 1
+
+
+@pytest.mark.parametrize("cycle_days", [1, 30, 90])
+def test_usage_finds_its_starting_total_once_for_a_cycle(spark, worked, capsys, cycle_days):
+    models = Models.load(spark, worked, Settings(cycle_days=cycle_days))
+    usage = usage_from_assignments(models.intervals, models.lesson_cycles, cycle_days)
+    assert not re.search("lambdafunction.*coalesce", final_plan(usage, capsys))
+    found, expected = (rows.select("payment_id", "booked") for rows in (usage, models.usage))
+    assert dict(found.collect()) == dict(expected.collect())
