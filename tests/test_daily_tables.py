@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from lapsebook.operators import progress
 from lapsebook.plans import layers
@@ -44,3 +48,27 @@ def test_every_core_writes_the_same_number_of_portions(spark, monkeypatch):
     tables = {layers.CYCLE_USAGE: usage_of(spark, 100 * cores + 1, "id")}
     days = layers.STORED_MODELS[layers.DAILY_PROGRESS].build(tables, DEFAULTS)
     assert days.rdd.getNumPartitions() == 2 * cores
+
+
+@pytest.mark.parametrize("start", ["1 + id % 400", "IF(id % 2 = 0, 77, nullif(id % 400, 1))"])
+def test_portions_are_even_and_in_date_order_without_a_trial_pass(spark, capsys, start):
+    cores = spark.sparkContext.defaultParallelism
+    usage = usage_of(spark, 2000 * cores, start).drop("booked")
+    portions = progress.in_portions(usage, sized_by=usage)
+    portions.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+    assert bag(portions) == bag(usage)
+
+    spans = portions.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"),
+        F.min("cycle_start_date").alias("first"),
+        F.max("cycle_start_date").alias("last"),
+    )
+    spans = sorted(spans.collect())
+    assert [span.n for span in spans] == pytest.approx([2000] * cores, rel=0.1)
+    assert all(before.last <= after.first for before, after in pairwise(spans))
+
+
+def test_payments_that_were_not_counted_still_get_a_portion(spark):
+    usage = usage_of(spark, 50, "id").drop("booked")
+    assert bag(progress.in_portions(usage, sized_by=usage.where("false"))) == bag(usage)
