@@ -23,6 +23,7 @@ from lapsebook.quality.quarantine import repeat_rows
 from lapsebook.quality.tallies import Evidence, Tally
 from lapsebook.session import run_concurrently
 from lapsebook.settings import DEFAULTS, Settings
+from lapsebook.sources.schemas import LESSONS, PAYMENTS, Source
 from lapsebook.sources.scratch import materialize, scratch_scope
 from lapsebook.sources.tables import Locations
 
@@ -105,6 +106,16 @@ def _without_pairs(check: checks.Check) -> checks.Check:
     return replace(check, tally=lambda *_: _ASSIGNMENT_TALLIES[check.name, check.column])
 
 
+def _read_once(models: Models) -> Models:
+    """The same models over stored, typed payments and bookings, whose text is not read again."""
+
+    def store(source: Source) -> DataFrame:
+        return materialize(models[source.staging_model].toDF(*source.raw_columns), source.name)
+
+    payments, lessons = run_concurrently(models.spark, store, (PAYMENTS, LESSONS))
+    return Models(models.sources._replace(payments=payments, lessons=lessons), models.settings)
+
+
 @scratch_scope()
 def quality_report(
     spark: SparkSession, data: Locations, settings: Settings = DEFAULTS
@@ -114,13 +125,15 @@ def quality_report(
     The assignments of bookings to cycles are counted, not listed, so that the work stays in
     proportion however many of an account's cycles overlap.
     """
-    models = Models.load(spark, data, settings)
+    delivered = Models.load(spark, data, settings)
+    models = _read_once(delivered)
     steps = [
         partial(_tables_without_assignments, models),
         lambda: materialize(_assignment_counts(models), ASSIGNMENT_COUNTS),
     ]
     tables, counts = run_concurrently(spark, call, steps)
     tables[ASSIGNMENT_COUNTS] = counts
+    tables |= {source.name: raw for source, raw in delivered.sources.items()}
     restated = [_without_pairs(check) for check in checks.CHECKS]
     return checks.report(spark, checks.count_failures(spark, tables, settings, restated))
 

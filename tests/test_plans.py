@@ -8,11 +8,12 @@ import pytest
 
 from lapsebook import Models, Settings
 from lapsebook.operators.usage import usage_from_assignments
+from lapsebook.quality import checks
 from lapsebook.quality.quarantine import sort_payments
 from lapsebook.quality.tallies import Evidence, _evidence_rows
 from lapsebook.queries import QUERIES
 from lapsebook.reports.dashboard import expiring_watchlist
-from lapsebook.sources.schemas import LESSONS, SOURCES
+from lapsebook.sources.schemas import LESSONS, PAYMENTS, SOURCES
 from tests.support import session_conf
 
 
@@ -130,3 +131,20 @@ def test_usage_finds_its_starting_total_once_for_a_cycle(spark, worked, capsys,
     assert not re.search("lambdafunction.*coalesce", final_plan(usage, capsys))
     found, expected = (rows.select("payment_id", "booked") for rows in (usage, models.usage))
     assert dict(found.collect()) == dict(expected.collect())
+
+
+def test_the_report_checks_sources_as_delivered_but_reads_their_text_once(
+    spark, worked, monkeypatch
+):
+    from_delivery = {}
+
+    def note_files(_, tables, *rest):
+        for name, rows in tables.items():
+            from_delivery[name] = any(worked in path for path in rows.inputFiles())
+        return {}
+
+    monkeypatch.setattr(checks, "count_failures", note_files)
+    QUERIES["quality_report"](spark, worked)
+    for source in (PAYMENTS, LESSONS):
+        assert from_delivery[source.name]
+        assert not from_delivery[source.staging_model]
